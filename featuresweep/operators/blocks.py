@@ -1,0 +1,97 @@
+"""Where the nine feature blocks get their values.
+
+Every feature reaches a device through an *item*: its phone, an hour of the week, or an app. Items
+are far fewer than events, so text cleaning, word splitting and coding happen once per item, and
+only pairs of a device and an item are handled at the scale of the data.
+"""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from featuresweep.functions.calendar import HOURS_PER_WEEK, bucket_names, week_hour
+from featuresweep.operators import links
+from featuresweep.operators.vocabulary import block_values
+from featuresweep.session import concurrently
+from featuresweep.sources.tables import Tables
+from featuresweep.sources.workspace import stage, stage_counted
+
+PHONE_BLOCKS = ("brand", "model")
+TIME_BLOCKS = ("weekday", "hour", "slot")
+APP_BLOCKS = ("app", "label", "category", "word")
+
+
+@dataclass(frozen=True)
+class FeatureSource:
+    """Which devices have which items, and which feature values the items stand for.
+
+    ``links`` has ``device_id`` and ``item``. ``values`` has ``item``, ``block`` and
+    ``feature_value``, and includes the values that own a matrix column although no device has
+    them. ``max_values`` bounds its rows, if a bound is known.
+    """
+
+    links: DataFrame
+    values: DataFrame
+    max_values: int | None = None
+
+
+def feature_sources(
+    spark: SparkSession, tables: Tables, blocks: Collection[str]
+) -> list[FeatureSource]:
+    """Reduce the inputs to the sources of the given blocks, reading each large table once."""
+    builders = {PHONE_BLOCKS: _phone_source, TIME_BLOCKS: _time_source, APP_BLOCKS: _app_source}
+    steps = [
+        partial(build, tables, wanted)
+        for offered, build in builders.items()
+        if (wanted := [block for block in offered if block in blocks])
+    ]
+    return concurrently(spark, steps)
+
+
+def _phone_source(tables: Tables, blocks: list[str]) -> FeatureSource:
+    """Brands and models of all devices. A model is coded by its name, whatever the brand."""
+    phones = links.first_phones(tables["phone_brand_device_model"])
+    owned = stage(phones.selectExpr("device_id", "struct(phone_brand, device_model) AS item"))
+    names = "stack(2, 'brand', item.phone_brand, 'model', item.device_model)"
+    values = owned.select("item").distinct().selectExpr("*", f"{names} AS (block, feature_value)")
+    return FeatureSource(owned, values.where(F.col("block").isin(blocks)))
+
+
+def _time_source(tables: Tables, blocks: list[str]) -> FeatureSource:
+    """All weekdays and hours, but only the slots in which some event fell, with a device or not."""
+    timed = tables["device_events"].where("event_time IS NOT NULL")
+    active = stage(timed.select("device_id", week_hour("event_time").alias("item")).distinct())
+    week = active.sparkSession.range(0, HOURS_PER_WEEK, 1, 1).selectExpr("int(id) AS item")
+    names = F.explode(bucket_names(F.col("item"))).alias("block", "feature_value")
+    fixed = week.select("item", names).where("block != 'slot'")
+    observed = active.select("item").distinct().select("item", names).where("block = 'slot'")
+    values = fixed.union(observed).where(F.col("block").isin(blocks))
+    return FeatureSource(active, values, HOURS_PER_WEEK * len(blocks))
+
+
+def _app_source(tables: Tables, blocks: list[str]) -> FeatureSource:
+    """Apps and what the catalogue says about them.
+
+    The blocks differ in scope: every listed app and every catalogue label has a column, a
+    category needs an app that is listed, and a word needs an app that is on a known device.
+    """
+    uses = links.app_uses(tables["device_events"], tables["app_events"], keep_orphans=True)
+    pairs = stage(uses.select("device_id", "app_id").distinct())
+    apps = pairs.groupBy("app_id").agg(F.expr("bool_or(device_id IS NOT NULL) AS on_device"))
+
+    parts = []
+    if "app" in blocks:
+        parts.append(block_values(apps, "app_id", "app", "app_id"))
+    if "label" in blocks:
+        parts.append(block_values(tables["app_labels"], "label_id", "label", "app_id"))
+    if "category" in blocks:
+        reached = links.app_categories(tables).join(apps, "app_id")
+        parts.append(block_values(reached, "category", "category", "app_id"))
+    if "word" in blocks:
+        reached = links.app_categories(tables).join(apps.where("on_device"), "app_id")
+        parts.append(block_values(links.with_words(reached), "word", "word", "app_id"))
+    values = reduce(DataFrame.union, parts).withColumnRenamed("app_id", "item")
+    return FeatureSource(pairs.withColumnRenamed("app_id", "item"), *stage_counted(values))
