@@ -41,6 +41,15 @@ def predicted_class(tolerance: float = 0.0) -> Column:
     return (F.array_position("probs", best) - 1).cast("int")
 
 
+def top_group(classes: list[str]) -> list[Column]:
+    """``predicted_group`` and its ``probability``; of groups that tie, the first is predicted."""
+    label = predicted_class(TIE_TOLERANCE)
+    return [
+        F.get(F.lit(classes), label).alias("predicted_group"),
+        F.get("probs", label).alias("probability"),
+    ]
+
+
 def squared_error() -> Column:
     """The mean squared distance between ``probs`` and the one-hot true class."""
     return F.expr(

@@ -1,0 +1,246 @@
+"""Tempered multinomial naive Bayes, cross-validated for any number of candidates in one pass.
+
+The model is nothing but counts. Counting once per fold, class and feature therefore gives every
+fit of every candidate, by adding up the folds it is fitted on.
+
+The counts grow with the matrix, so they are never broadcast. Rows are cut into shards, each shard
+is joined to the counts of just the features it has, and a task scores the shard's rows with them.
+A feature that every device has thus crosses the network once per shard, not once per device.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from featuresweep.functions.scores import PROBABILITY_CLIP
+from featuresweep.learners.dataset import Dataset, shard_count
+from featuresweep.learners.numeric import list_column, softmax
+from featuresweep.operators.joins import literal_table
+from featuresweep.operators.matrix import Layout
+from featuresweep.sources.workspace import stage, write_table
+
+# Logits held at a time while many candidates score the same rows.
+_LOGITS_AT_ONCE = 1 << 17
+
+_COUNTS = "feature_index bigint, fold int, label int, devices bigint"
+_SUMMARY = """classes array<string>, blocks array<string>, widths array<bigint>,
+    powers array<double>, alpha double, rows array<array<bigint>>,
+    entries array<array<array<bigint>>>"""
+_SUMS = pa.schema(
+    {
+        "fold": pa.int32(),
+        "outer_fold": pa.int32(),
+        "n": pa.int64(),
+        "candidate_no": pa.list_(pa.int32()),
+        "log_sum": pa.list_(pa.float64()),
+    }
+)
+
+
+@dataclass(frozen=True)
+class BayesParams:
+    """``alpha`` smooths the counts, and each block's likelihoods are raised to its power.
+
+    Powers below 1 temper the overconfidence that correlated features cause. A block without a
+    power is dropped: it counts neither in fitting, nor in the width, nor in scoring.
+    """
+
+    alpha: float
+    powers: Mapping[str, float]
+
+
+@dataclass(frozen=True)
+class _Totals:
+    """The small part of a model: ``rows[fold, label]`` and ``entries[block, fold, label]``."""
+
+    layout: Layout
+    rows: np.ndarray
+    entries: np.ndarray
+
+    def log_prior(self, folds: list[int]) -> np.ndarray:
+        fitted = self.rows[folds].sum(axis=0)
+        with np.errstate(divide="ignore"):
+            return np.log(fitted / fitted.sum())
+
+    def powers(self, params: BayesParams) -> np.ndarray:
+        return np.array([params.powers.get(block, 0.0) for block in self.layout.spans])
+
+    def log_normalizer(self, folds: list[int], params: BayesParams) -> np.ndarray:
+        kept = np.array([block in params.powers for block in self.layout.spans])
+        width = sum(len(self.layout.spans[block]) for block in params.powers)
+        return np.log(self.entries[kept][:, folds].sum(axis=(0, 1)) + params.alpha * max(width, 1))
+
+
+class _Evidence:
+    """Some rows of a shard, with the counts of their features."""
+
+    def __init__(self, totals: _Totals, rows: pa.Table, counts: pa.Table):
+        indices = rows["indices"].combine_chunks()
+        entries = indices.flatten().to_numpy()
+        features, self.entries = np.unique(entries, return_inverse=True)
+        ends = [span.stop for span in totals.layout.spans.values()]
+        cells = indices.value_parent_indices().to_numpy() * len(ends)
+        cells += np.searchsorted(ends, entries, "right")
+        self.cells, self.runs = np.unique(cells, return_index=True)
+        self.totals, self.shape = totals, (len(rows), len(ends))
+
+        own = counts.filter(pc.is_in(counts["feature_index"], pa.array(features)))
+        fold, label, feature, n = (
+            own[name].to_numpy() for name in ("fold", "label", "feature_index", "devices")
+        )
+        self.counts = np.zeros((*totals.rows.shape, len(features)))
+        self.counts[fold, label, features.searchsorted(feature)] = n
+
+    def block_logs(self, folds: list[int], params: BayesParams) -> np.ndarray:
+        """Log likelihoods by class, row and block, of the model fitted on the given folds."""
+        logs = np.log(self.counts[folds].sum(axis=0) + params.alpha)
+        logs -= self.totals.log_normalizer(folds, params)[:, None]
+        sums = np.zeros((len(logs), self.shape[0] * self.shape[1]))
+        for of_class, feature_logs in zip(sums, logs):
+            of_class[self.cells] = np.add.reduceat(feature_logs.take(self.entries), self.runs)
+        return sums.reshape(len(logs), *self.shape)
+
+
+@dataclass(frozen=True)
+class NaiveBayes:
+    """``counts`` holds the ``devices`` per ``feature_index``, ``fold`` and ``label``."""
+
+    counts: DataFrame
+    classes: list[str]
+    totals: _Totals
+
+    @classmethod
+    def fit(cls, data: Dataset) -> "NaiveBayes":
+        """Count the features of a data set."""
+        ones = data.rows.selectExpr("explode(indices) AS feature_index", "fold", "label")
+        counts = stage(ones.groupBy(ones.columns).agg(F.count("*").alias("devices")))
+        blocks = list(data.layout.spans)
+        block = data.layout.locate("feature_index")["block"]
+        entries = np.zeros((len(blocks), *data.counts.shape), int)
+        for name, fold, label, n in counts.groupBy(block, "fold", "label").sum("devices").collect():
+            entries[blocks.index(name), fold, label] = n
+        return cls(counts, data.classes, _Totals(data.layout, data.counts, entries))
+
+    def cross_validate(
+        self, data: Dataset, candidates: Sequence[BayesParams], nested: bool = False
+    ) -> DataFrame:
+        """``n_rows`` and negative log loss, ``score``, per ``candidate_no`` and ``fold``.
+
+        A fit leaves out ``fold`` and ``outer_fold``. They are equal, unless ``nested`` asks for
+        every pair of non-empty folds. Fits without rows are skipped.
+        """
+        totals, folds = self.totals, list(data.fold_sizes)
+        fits = {
+            (fold, outer): fitted
+            for fold, outer in (product(folds, folds) if nested else zip(folds, folds))
+            if (fitted := [other for other in folds if other not in (fold, outer)])
+        }
+        # Candidates that differ only in their powers share their likelihoods.
+        alike = {}
+        for number, params in enumerate(candidates):
+            alike.setdefault((params.alpha, frozenset(params.powers)), []).append(number)
+        families = [
+            (numbers, candidates[numbers[0]], np.array([totals.powers(candidates[n]) for n in numbers]))
+            for numbers in alike.values()
+        ]
+
+        def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
+            results = []
+            for fold in rows["fold"].unique().to_pylist():
+                held_out = rows.filter(pc.equal(rows["fold"], fold))
+                evidence, labels = _Evidence(totals, held_out, counts), held_out["label"].to_numpy()
+                for outer, (numbers, params, powers) in product(folds, families):
+                    if fitted := fits.get((fold, outer)):
+                        logs = evidence.block_logs(fitted, params)
+                        sums = _log_sums(logs, totals.log_prior(fitted), powers, labels)
+                        results.append((fold, outer, len(labels), numbers, sums))
+            return pa.Table.from_pylist([dict(zip(_SUMS.names, row)) for row in results], _SUMS)
+
+        return (
+            self._per_shard(data.rows, data.cells, score, from_arrow_schema(_SUMS))
+            .selectExpr("fold", "outer_fold", "n", "inline(arrays_zip(candidate_no, log_sum))")
+            .groupBy("candidate_no", "fold", "outer_fold")
+            .agg(F.sum("n").alias("n_rows"), F.expr("sum(log_sum) / sum(n) AS score"))
+        )
+
+    def predict(self, rows: DataFrame, cells: int, params: BayesParams) -> DataFrame:
+        """Replace ``indices`` by ``probs`` from the model fitted on all folds.
+
+        ``cells`` is the size of the rows, as ``stage_rows`` measures it.
+        """
+        totals, folds = self.totals, list(range(len(self.totals.rows)))
+
+        def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
+            logs = _Evidence(totals, rows, counts).block_logs(folds, params)
+            logits = (logs * totals.powers(params)).sum(axis=2) + totals.log_prior(folds)[:, None]
+            kept = rows.drop_columns(["indices", "shard"])
+            return kept.append_column("probs", list_column(softmax(logits)))
+
+        scored = rows.drop("indices").withColumn("probs", F.lit(None).cast("array<double>"))
+        return self._per_shard(rows, cells, score, scored.schema)
+
+    def save(self, path: str, params: BayesParams) -> None:
+        """Store the model together with the parameters to apply it with."""
+        spark, totals = self.counts.sparkSession, self.totals
+        summary = (
+            self.classes,
+            list(totals.layout.spans),
+            [len(span) for span in totals.layout.spans.values()],
+            [params.powers.get(block) for block in totals.layout.spans],
+            params.alpha,
+            totals.rows.tolist(),
+            totals.entries.tolist(),
+        )
+        write_table(self.counts, f"{path}/counts")
+        write_table(literal_table(spark, [summary], _SUMMARY), f"{path}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> tuple["NaiveBayes", BayesParams]:
+        """Open a saved model and its parameters."""
+        (summary,) = spark.read.schema(_SUMMARY).parquet(f"{path}/summary").collect()
+        classes, blocks, widths, powers, alpha, rows, entries = summary
+        totals = _Totals(Layout.of(dict(zip(blocks, widths))), np.array(rows), np.array(entries))
+        kept = {block: power for block, power in zip(blocks, powers) if power is not None}
+        counts = spark.read.schema(_COUNTS).parquet(f"{path}/counts")
+        return cls(counts, classes, totals), BayesParams(alpha, kept)
+
+    def _per_shard(self, rows: DataFrame, cells: int, task: Callable, schema) -> DataFrame:
+        """Run a task on each shard of the rows together with the counts that it needs."""
+        n_shards = shard_count(rows.sparkSession, cells)
+        shard = f"int(pmod(xxhash64(device_id), {n_shards})) AS shard"
+        needs = rows.selectExpr(shard, "explode(indices) AS feature_index").distinct()
+        own_rows, own_counts = (
+            frame.repartitionById(n_shards, "shard").groupBy("shard")
+            for frame in (rows.selectExpr("*", shard), needs.join(self.counts, "feature_index"))
+        )
+        return own_rows.cogroup(own_counts).applyInArrow(task, schema)
+
+
+def _log_sums(
+    logs: np.ndarray, log_prior: np.ndarray, powers: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """Per candidate, a line of ``powers``, the sum of the rows' clipped true-class logs.
+
+    Logits are taken relative to the true class, whose probability is then 1 / sum(exp). Where
+    that overflows, the probability is below the clip anyway.
+    """
+    sums = np.zeros(len(powers))
+    step = max(1, _LOGITS_AT_ONCE // (len(logs) * len(powers)))
+    weights = np.vstack([powers.T, np.ones(len(powers))])
+    prior = np.broadcast_to(log_prior.clip(-1e300)[:, None, None], (*logs.shape[:2], 1))
+    terms = np.concatenate([logs, prior], axis=2)
+    terms -= terms[labels, np.arange(len(labels))]
+    for first in range(0, len(labels), step):
+        some = terms[:, first : first + step]
+        with np.errstate(over="ignore"):
+            odds = np.exp(some.reshape(-1, len(weights)) @ weights)
+            p = 1 / odds.reshape(*some.shape[:2], -1).sum(axis=0)
+        sums += np.log(p.clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)).sum(axis=0)
+    return sums

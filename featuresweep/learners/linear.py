@@ -1,0 +1,252 @@
+"""L2-penalised linear models, with every penalty and fold trained in the same passes over the rows.
+
+MLlib trains one model per pass, and its internal standardisation makes an unscaled penalty on rare
+features converge slowly: a 20-fit sweep takes it thousands of passes. Here each pass returns the
+loss and gradient of all unfinished fits, so the whole sweep takes as many as its slowest fit.
+"""
+
+import pickle
+from collections.abc import Generator, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
+from typing import Literal
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from featuresweep.learners.dataset import Dataset, shard_count
+from featuresweep.learners.numeric import list_column, softmax
+from featuresweep.operators.joins import literal_table
+from featuresweep.sources.workspace import stage
+
+Family = Literal["softmax", "logistic", "ridge"]
+
+# Coefficients that are broadcast together, and the most that a single model may have.
+COEFFICIENTS_PER_PASS = 8_000_000
+MAX_COEFFICIENTS = 64_000_000
+MAX_PASSES = 2_000
+
+_HISTORY = 12
+_FAN_IN = 16
+_PARTIAL = "fit int, shard bigint, loss double, gradient binary"
+_PREDICTIONS = {
+    True: "candidate_no int, fold int, target double, prediction double",
+    False: "candidate_no int, fold int, true_class int, probs array<double>",
+}
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """One penalty on one held-out fold. ``class_rows`` counts the training rows by label."""
+
+    family: Family
+    candidate_no: int
+    penalty: float
+    fold: int
+    class_rows: np.ndarray
+
+    @property
+    def outputs(self) -> int:
+        return len(self.class_rows) if self.family == "softmax" else 1
+
+    def probabilities(self, sums: np.ndarray) -> np.ndarray:
+        """Starting from the class shares saves passes, and gives absent classes probability 0."""
+        logits = sums if self.family == "softmax" else np.vstack([np.zeros_like(sums), sums])
+        with np.errstate(divide="ignore"):
+            return softmax(logits + np.log(self.class_rows)[:, None])
+
+    def loss(self, sums: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+        """The rows' total loss, and its derivative by their sums."""
+        if self.family == "ridge":
+            misses = sums - targets.astype(float)
+            return np.square(misses).sum() / 2, misses
+        p, true = self.probabilities(sums), (targets, np.arange(len(targets)))
+        loss = -np.log(p[true].clip(1e-300)).sum()
+        p[true] -= 1
+        return loss, p[-self.outputs :]
+
+
+def out_of_fold(
+    data: Dataset,
+    family: Family,
+    penalties: Sequence[float],
+    target: str = "label",
+    tolerance: float = 3e-4,
+) -> DataFrame:
+    """Held-out predictions per ``candidate_no`` (place in ``penalties``) and ``fold``.
+
+    A fit minimises its mean log loss, or half its mean squared error, plus penalty / 2 times the
+    squared weights; intercepts are free. It stops when the gradient shows the objective to be
+    within the relative ``tolerance`` of its minimum. Folds without training rows are skipped.
+    """
+    if min(penalties) <= 0:
+        raise ValueError("Penalties must be positive, or there may be no minimum.")
+    spark, width = data.rows.sparkSession, data.layout.width
+    fits = [
+        _Fit(family, number, penalty, fold, class_rows)
+        for number, penalty in enumerate(penalties)
+        for fold in data.fold_sizes
+        if (class_rows := data.counts.sum(axis=0) - data.counts[fold]).any()
+    ]
+    if not fits:
+        return literal_table(spark, [], _PREDICTIONS[family == "ridge"])
+    if (size := fits[0].outputs * (width + 1)) > MAX_COEFFICIENTS:
+        raise ValueError(f"A model of {size} coefficients is too large; drop feature blocks.")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            folds, targets, indices = pa.concat_batches(batches).columns
+            shard = (folds.to_numpy(), targets.to_numpy(), *_index(indices, width))
+            yield pa.record_batch({"payload": [pickle.dumps(shard)]})
+
+    rows, n_shards = data.rows.select("fold", target, "indices"), shard_count(spark, data.cells)
+    packed = data.rows.repartition(n_shards, "device_id").sortWithinPartitions("device_id")
+    shards = packed.select(rows.columns).mapInArrow(pack, "payload binary")
+    shards = shards.selectExpr("payload", "spark_partition_id() AS shard").persist()
+    try:
+        predictions = [
+            stage(_predict(rows, some, _train(shards, n_shards, some, width, tolerance)))
+            for some in batched(fits, max(1, COEFFICIENTS_PER_PASS // size))
+        ]
+    finally:
+        shards.unpersist()
+    return reduce(DataFrame.union, predictions)
+
+
+def _train(
+    shards: DataFrame, n_shards: int, fits: Sequence[_Fit], width: int, tolerance: float
+) -> dict[int, np.ndarray]:
+    """Step all fits' optimisers together, one pass over the shards per step."""
+    searches = [
+        _lbfgs(np.zeros((fit.outputs, width + 1), np.float32), min(fit.penalty, 0.01) * tolerance)
+        for fit in fits
+    ]
+    trials, solved = {place: next(search) for place, search in enumerate(searches)}, {}
+    for _ in range(MAX_PASSES):
+        for place, (loss, gradient) in _losses(shards, n_shards, fits, trials).items():
+            fit, weights = fits[place], trials.pop(place)
+            penalised, rows = weights[:, :-1], int(fit.class_rows.sum())
+            gradient = gradient.reshape(weights.shape) / rows
+            gradient[:, :-1] += fit.penalty * penalised
+            value = loss / rows + fit.penalty / 2 * np.square(penalised).sum(dtype=float)
+            try:
+                trials[place] = searches[place].send((value, gradient))
+            except StopIteration as finished:
+                solved[place] = finished.value
+        if not trials:
+            return solved
+    raise RuntimeError(f"{len(trials)} fits did not converge in {MAX_PASSES} passes.")
+
+
+def _losses(
+    shards: DataFrame, n_shards: int, fits: Sequence[_Fit], trials: dict[int, np.ndarray]
+) -> dict[int, tuple[float, np.ndarray]]:
+    """Each trial's loss and gradient over all its training rows, added up in a tree of tasks."""
+    shared = shards.sparkSession.sparkContext.broadcast(trials)
+
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            folds, targets, features, by_row, by_feature = pickle.loads(row["payload"])
+            for place, weights in shared.value.items():
+                sums = _group_sums(weights.take(features, axis=1), *by_row)
+                (used,) = (folds != fits[place].fold).nonzero()
+                slopes, gradient = np.zeros_like(sums), np.zeros_like(weights)
+                loss, slopes[:, used] = fits[place].loss(sums.take(used, axis=1), targets[used])
+                gradient[:, features] = _group_sums(slopes, *by_feature)
+                yield from _partial(place, row["shard"], loss, gradient).to_batches()
+
+    def merge(key: tuple, parts: pa.Table) -> pa.Table:
+        return _partial(*[part.as_py() for part in key], *_add(parts))
+
+    parts = shards.mapInArrow(partials, _PARTIAL)
+    while n_shards > _FAN_IN:
+        siblings = parts.selectExpr("fit", f"shard DIV {_FAN_IN} AS shard", "loss", "gradient")
+        parts = siblings.groupBy("fit", "shard").applyInArrow(merge, _PARTIAL)
+        n_shards = -(-n_shards // _FAN_IN)
+    table = parts.toArrow()
+    shared.destroy()
+    return {place: _add(table.filter(pc.equal(table["fit"], place))) for place in trials}
+
+
+def _partial(fit: int, shard: int, loss: float, gradient: np.ndarray) -> pa.Table:
+    columns = [pa.array([fit], pa.int32()), [shard], [loss], [gradient.tobytes()]]
+    return pa.table(columns, ["fit", "shard", "loss", "gradient"])
+
+
+def _add(parts: pa.Table) -> tuple[float, np.ndarray]:
+    """Add in shard order, so that a rerun rounds the same way."""
+    order = parts["shard"].to_numpy().argsort()
+    gradients = (np.frombuffer(parts["gradient"][at].as_buffer(), np.float32) for at in order)
+    return parts["loss"].to_numpy()[order].sum(), reduce(np.add, gradients)
+
+
+def _predict(rows: DataFrame, fits: Sequence[_Fit], solved: dict[int, np.ndarray]) -> DataFrame:
+    shared, is_numeric = rows.sparkSession.sparkContext.broadcast(solved), fits[0].family == "ridge"
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, weights in shared.value.items():
+                fit = fits[place]
+                folds, targets, indices = batch.filter(pc.equal(batch["fold"], fit.fold)).columns
+                features, by_row, _ = _index(indices, weights.shape[1] - 1)
+                sums = _group_sums(weights[:, features].astype(float), *by_row)
+                if is_numeric:
+                    outcome = {"target": targets.cast("double"), "prediction": sums[0]}
+                else:
+                    outcome = {"true_class": targets, "probs": list_column(fit.probabilities(sums))}
+                numbers = np.full(len(folds), fit.candidate_no, np.int32)
+                yield pa.record_batch({"candidate_no": numbers, "fold": folds} | outcome)
+
+    return rows.mapInArrow(predict, _PREDICTIONS[is_numeric])
+
+
+def _index(indices: pa.ListArray, intercept: int) -> tuple:
+    """Some rows' distinct features, and their entries grouped by row and by feature."""
+    every_row = np.arange(len(indices))
+    rows = np.concatenate([indices.value_parent_indices().to_numpy(), every_row])
+    entries = np.concatenate([indices.flatten().to_numpy(), np.full(len(indices), intercept)])
+    features, columns = np.unique(entries, return_inverse=True)
+
+    def grouped(keys: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.bincount(keys)
+        return members[keys.argsort(kind="stable")], sizes.cumsum() - sizes
+
+    return features, grouped(rows, columns), grouped(columns, rows)
+
+
+def _group_sums(lines: np.ndarray, members: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.array([np.add.reduceat(line.take(members), starts) for line in lines])
+
+
+def _lbfgs(point: np.ndarray, tolerance: float) -> Generator[np.ndarray, tuple, np.ndarray]:
+    """Limited-memory BFGS (Liu and Nocedal, 1989): yields points, is sent value and gradient."""
+    value, gradient = yield point
+    history, scale = [], 1 / max(1.0, float(np.linalg.norm(gradient)))
+    while np.vdot(gradient, gradient) > 2 * tolerance * max(value, 1e-9):
+        direction, shares = gradient.copy(), []
+        for moved, change, curvature in reversed(history):
+            shares.append(np.vdot(moved, direction) / curvature)
+            direction -= shares[-1] * change
+        direction *= scale
+        for moved, change, curvature in history:
+            direction += (shares.pop() - np.vdot(change, direction) / curvature) * moved
+
+        step, slope = 1.0, float(np.vdot(direction, gradient))
+        while True:
+            if step * slope <= 1e-9 * value:
+                return point
+            trial = point - step * direction
+            new_value, new_gradient = yield trial
+            if new_value <= value - 1e-4 * step * slope:
+                break
+            step *= max(0.05, float(step * slope / (2 * (new_value - value + step * slope))))
+
+        moved, change = trial - point, new_gradient - gradient
+        if (curvature := np.vdot(moved, change)) > 0:
+            history = [*history, (moved, change, curvature)][-_HISTORY:]
+            scale = curvature / np.vdot(change, change)
+        point, value, gradient = trial, new_value, new_gradient
+    return point

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,10 +68,8 @@ class FeatureSpace:
         """Fit the given blocks, reading only the tables they need."""
         if not blocks or set(blocks) - set(BLOCKS):
             raise ValueError(f"Choose feature blocks from {BLOCKS}, not {blocks}.")
-        first, *others = sources = feature_sources(spark, tables, blocks)
-        values = first.values.drop("item")
-        for source in others:
-            values = values.union(source.values.drop("item"))
+        sources = feature_sources(spark, tables, blocks)
+        values = reduce(DataFrame.union, [source.values.drop("item") for source in sources])
         vocabulary = Vocabulary.fit(values, NUMERIC_BLOCKS)
         sizes = vocabulary.sizes | FIXED_WIDTHS
         return cls(sources, vocabulary, Layout.of({b: sizes.get(b, 0) for b in blocks}))
@@ -94,6 +93,11 @@ class FeatureSpace:
         indices = F.expr(f"sort_array(concat({', '.join(parts)})) AS indices")
         return rows.select(*devices.columns, indices)
 
+    def known_rows(self) -> DataFrame:
+        """The rows of all devices that the inputs mention, in a cohort or not."""
+        mentions = reduce(DataFrame.union, [s.links.select("device_id") for s in self.sources])
+        return self.rows(mentions.dropna().distinct())
+
     def entries(self, devices: DataFrame) -> DataFrame:
         """The devices' rows in long form: one ``block``, ``code`` and ``width`` per feature."""
         ones = self.rows(devices).withColumn("feature_index", F.explode("indices"))

@@ -8,10 +8,14 @@ optimizer true sizes to choose joins by.
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 _first_use = threading.Lock()
 
 
@@ -61,6 +65,48 @@ def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return staged, written.get["rows"]
 
 
+class IterationState:
+    """A DataFrame that a loop derives from itself again and again, as a context manager.
+
+    Each version is cached, and every ``checkpoint_every``-th is checkpointed, so that a lost
+    executor costs a bounded amount of recomputation. Older versions are released.
+    """
+
+    def __init__(self, checkpoint_every: int = 10):
+        self.checkpoint_every = checkpoint_every
+        self.frame: DataFrame | None = None
+        self._versions = 0
+        self._checkpoint: DataFrame | None = None
+
+    def advance(self, frame: DataFrame, action: Callable[[DataFrame], T]) -> T:
+        """Make a frame the current version, computing it through an action that reads all of it."""
+        spark, checkpoint = frame.sparkSession, self._checkpoint
+        if self._versions % self.checkpoint_every == 0:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(shared_folder(spark))
+            frame = checkpoint = frame.checkpoint()
+        try:
+            return action(frame.persist())
+        finally:
+            self._replace(frame, checkpoint)
+
+    def __enter__(self) -> "IterationState":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._replace(None, None)
+
+    def _replace(self, frame: DataFrame | None, checkpoint: DataFrame | None) -> None:
+        if self.frame is not None:
+            self.frame.unpersist()
+        if self._checkpoint is not None and self._checkpoint is not checkpoint:
+            written = self._checkpoint._jdf.queryExecution().logical().rdd().getCheckpointFile()
+            filesystem, path = _locate(self._checkpoint.sparkSession, written.get())
+            filesystem.delete(path, True)
+        self.frame, self._checkpoint = frame, checkpoint
+        self._versions += 1
+
+
 def file_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, path = _locate(spark, folder)
