@@ -32,10 +32,9 @@ def slot_of(hour_of_week: Column) -> Column:
 TIME_BUCKETS = {"weekday": weekday_of, "hour": hour_of, "slot": slot_of}
 
 
-def bucket_names(hour_of_week: Column) -> Column:
-    """A map from ``weekday``, ``hour`` and ``slot`` to the name of that bucket."""
-    names = [bucket(hour_of_week).cast("string") for bucket in TIME_BUCKETS.values()]
-    return F.map_from_arrays(F.lit(list(TIME_BUCKETS)), F.array(*names))
+def buckets(hour_of_week: Column) -> dict[str, Column]:
+    """The ``weekday``, ``hour`` and ``slot`` of an hour of the week."""
+    return {name: bucket(hour_of_week) for name, bucket in TIME_BUCKETS.items()}
 
 
 def hour_start(time: Column | str) -> Column:
@@ -45,5 +44,4 @@ def hour_start(time: Column | str) -> Column:
 
 def with_calendar(events: DataFrame, time: str = "event_time") -> DataFrame:
     """Add ``weekday``, ``hour`` and ``slot``, which are null where the time is."""
-    hour_of_week = week_hour(time)
-    return events.withColumns({name: bucket(hour_of_week) for name, bucket in TIME_BUCKETS.items()})
+    return events.withColumns(buckets(week_hour(time)))

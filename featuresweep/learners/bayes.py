@@ -23,7 +23,7 @@ from featuresweep.functions.scores import PROBABILITY_CLIP
 from featuresweep.learners.dataset import Dataset, shard_count
 from featuresweep.learners.numeric import list_column, softmax
 from featuresweep.operators.joins import literal_table
-from featuresweep.operators.matrix import Layout
+from featuresweep.operators.matrix import BLOCKS, Layout
 from featuresweep.sources.workspace import stage, write_table
 
 # Logits held at a time while many candidates score the same rows.
@@ -55,6 +55,11 @@ class BayesParams:
     alpha: float
     powers: Mapping[str, float]
 
+    @classmethod
+    def tempered(cls, alpha: float, weight: float, without: str | None = None) -> "BayesParams":
+        """One power for all blocks, or for all but one that is dropped."""
+        return cls(alpha, {block: weight for block in BLOCKS if block != without})
+
 
 @dataclass(frozen=True)
 class _Totals:
@@ -181,7 +186,7 @@ class NaiveBayes:
             logs = _Evidence(totals, rows, counts).block_logs(folds, params)
             logits = (logs * totals.powers(params)).sum(axis=2) + totals.log_prior(folds)[:, None]
             kept = rows.drop_columns(["indices", "shard"])
-            return kept.append_column("probs", list_column(softmax(logits)))
+            return kept.append_column("probs", list_column(softmax(logits).T))
 
         scored = rows.drop("indices").withColumn("probs", F.lit(None).cast("array<double>"))
         return self._per_shard(rows, cells, score, scored.schema)

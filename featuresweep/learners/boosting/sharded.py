@@ -1,51 +1,41 @@
 """Data-parallel boosting: one aggregation over all shards per tree level.
 
-Every shard sums its gradients per fit, node and feature, Spark adds those up in a shuffle, and only
-each node's few best splits are collected. All fits and classes share that one pass. Between rounds
-the rows' margins live in a cached and periodically checkpointed DataFrame.
+Every shard sums its gradients per fit, feature and node. A shuffle by feature brings those sums
+together, and only each node's few best splits are collected. All fits and classes share that pass.
+Between rounds the rows' margins live in a cached and periodically checkpointed DataFrame, in which
+each partition is one row with a shard followed by one row of margins per fit.
 """
 
-import pickle
 from collections.abc import Collection, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from featuresweep.learners.boosting.fits import Batches, Job, Rows
-from featuresweep.learners.boosting.trees import MIN_COVER, Splits, Trees
+from featuresweep.learners.boosting.fits import Job, Rows
+from featuresweep.learners.boosting.shards import Descent
+from featuresweep.learners.boosting.trees import Histogram, Splits, Trees
+from featuresweep.learners.numeric import Batches, binary_column, binary_lines, pack, unpack
 from featuresweep.sources.workspace import IterationState
 
 _STATE = pa.schema(
-    {
-        "fit_no": pa.int32(),
-        "payload": pa.binary(),
-        "margins": pa.binary(),
-        "totals": pa.list_(pa.float64()),
-    }
-)
-_SUMS = pa.schema(
-    {
-        "fit_no": pa.int64(),
-        "node": pa.int64(),
-        "feature": pa.int64(),
-        "g": pa.float64(),
-        "h": pa.float64(),
-    }
+    {"fit_no": pa.int32(), "payload": pa.binary(), "totals": pa.list_(pa.float64())}
 )
+_HISTOGRAMS = "fit_no bigint, feature bigint, sums binary"
+_SPLITS = "fit_no bigint, node bigint, feature bigint, g double, h double"
 
 
 def train_on_shards(rows: DataFrame, n_shards: int, job: Job) -> list[pa.RecordBatch]:
-    """Grow all fits' trees level by level, with one aggregation over all rows per level."""
+    """Grow all fits' trees level by level, and return each fit's report."""
     forests = {fit_no: [] for fit_no in job.fits}
     log_sums = {fit_no: [] for fit_no in job.fits}
     schema = from_arrow_schema(_STATE)
     last_round = max(fit.params.n_estimators for fit in job.fits.values())
+    shards = rows.repartition(n_shards, "device_id")
     with IterationState() as state:
-        totals = state.advance(rows.mapInArrow(partial(_first_state, job), schema), _totals)
+        totals = state.advance(shards.mapInArrow(partial(_first_state, job), schema), _totals)
         for round_no in range(job.rounds_done + 1, last_round + 1):
             growing = {
                 fit_no: Trees.plant(totals[fit_no][2:].view(complex), fit.params)
@@ -53,7 +43,8 @@ def train_on_shards(rows: DataFrame, n_shards: int, job: Job) -> list[pa.RecordB
                 if round_no <= fit.params.n_estimators
             }
             for level in range(max(trees.depth for trees in growing.values())):
-                _grow_level(state.frame, n_shards, job, growing, round_no, level)
+                deep_enough = {n: trees for n, trees in growing.items() if level < trees.depth}
+                _grow_level(state.frame, n_shards, job, deep_enough, round_no, level)
             step = partial(_next_state, job, growing, round_no)
             totals = state.advance(state.frame.mapInArrow(step, schema), _totals)
             for fit_no, trees in growing.items():
@@ -66,40 +57,40 @@ def train_on_shards(rows: DataFrame, n_shards: int, job: Job) -> list[pa.RecordB
 def _grow_level(
     state: DataFrame, n_shards: int, job: Job, growing: dict[int, Trees], round_no: int, level: int
 ) -> None:
-    growing = {fit_no: trees for fit_no, trees in growing.items() if level < trees.depth}
-
-    def shard_sums(batches: Batches) -> Batches:
-        for rows, fit_no, sample in _unpack(batches, "payload", growing):
-            params, shard = job.fits[fit_no].params, rows.shard
-            columns = params.drawn_features(shard.features, job.width, round_no, level)
-            places = shard.places(growing[fit_no], level)
-            for splits in shard.split_sums(columns, *sample, places, level):
-                yield _sums_batch(fit_no, splits)
-
-    def contenders(batches: Batches) -> Batches:
-        best = {}
-        for batch in batches:
-            for fit_no, splits in _splits_by_fit(batch):
-                seen = Splits.join([splits, best[fit_no]]) if fit_no in best else splits
-                best[fit_no] = growing[fit_no].contenders(seen, job.fits[fit_no].params)
-        yield from (_sums_batch(fit_no, splits) for fit_no, splits in best.items())
-
-    # A node's features are dealt into just enough buckets to occupy all tasks. Each bucket returns
-    # about one contender, so what is collected does not grow with nodes times tasks.
-    buckets = -(-4 * n_shards // (len(growing) * job.n_classes))
+    def shard_histograms(batches: Batches) -> Batches:
+        for rows, fit_no, margins in _fits_of(batches, growing):
+            fit, descent = job.fits[fit_no], Descent(rows.shard, growing[fit_no])
+            columns = fit.params.drawn_features(rows.shard.features, job.width, round_no, level)
+            drawn, pairs = job.sample(rows, fit, margins, round_no)
+            for features, sums in descent.histograms(level, columns, drawn, pairs, min_rows=1):
+                lines = {"feature": features, "sums": binary_column(sums)}
+                yield pa.record_batch({"fit_no": np.full(len(features), fit_no)} | lines)
+
+    def best_splits(key: tuple, batches: Batches) -> Batches:
+        fit_no = key[0].as_py()
+        trees, params = growing[fit_no], job.fits[fit_no].params
+        parts = (Histogram(b["feature"].to_numpy(), binary_lines(b["sums"], complex)) for b in batches)
+        total = reduce(Histogram.plus, parts, Histogram.empty(job.n_classes << level))
+        node, feature, present = trees.contenders(trees.allowed_splits(total), params)
+        splits = {"node": node, "feature": feature, "g": present.real, "h": present.imag}
+        yield pa.record_batch({"fit_no": np.full(len(node), fit_no)} | splits)
+
+    # A fit's features are dealt into just enough buckets to occupy all tasks. A bucket returns
+    # about one split per node, so what is collected does not grow with fits times tasks.
+    buckets = -(-n_shards // len(growing))
     best = (
         state.select("fit_no", "payload")
-        .mapInArrow(shard_sums, from_arrow_schema(_SUMS))
-        .selectExpr("*", f"feature % {buckets} AS bucket")
-        .repartition(n_shards, "fit_no", "node", "bucket")
-        .groupBy("fit_no", "node", "feature", "bucket")
-        .agg(F.expr("sum(g) AS g"), F.expr("sum(h) AS h"))
-        .where(f"h >= {MIN_COVER}D")
-        .mapInArrow(contenders, from_arrow_schema(_SUMS))
+        .mapInArrow(shard_histograms, _HISTOGRAMS)
+        .selectExpr("*", f"int(fit_no * {buckets} + pmod(hash(feature), {buckets})) AS bucket")
+        .repartitionById(n_shards, "bucket")
+        .groupBy("fit_no", "bucket")
+        .applyInArrow(best_splits, _SPLITS)
         .toArrow()
     )
-    for fit_no, splits in _splits_by_fit(best):
-        growing[fit_no].grow(splits, job.fits[fit_no].params)
+    fit_nos, node, feature, g, h = (column.to_numpy() for column in best.columns)
+    splits = Splits(node, feature, g + 1j * h)
+    for fit_no, trees in growing.items():
+        trees.grow(splits.take(fit_nos == fit_no), job.fits[fit_no].params)
 
 
 def _totals(state: DataFrame) -> dict[int, np.ndarray]:
@@ -112,19 +103,18 @@ def _totals(state: DataFrame) -> dict[int, np.ndarray]:
 
 
 def _first_state(job: Job, batches: Batches) -> Batches:
-    """A partition of the state is one row with the shard, followed by one row per fit."""
-    if rows := Rows.read(batches):
+    if batches := list(batches):
+        rows = Rows.of(batches)
         yield _state_row(payload=rows.to_bytes())
         for fit_no in job.fits:
             yield _fit_state(job, rows, fit_no, job.first_margins(rows, fit_no), job.rounds_done)
 
 
 def _next_state(job: Job, grown: dict[int, Trees], round_no: int, batches: Batches) -> Batches:
-    for place, (rows, fit_no, margins) in enumerate(_unpack(batches, "margins", grown)):
+    for place, (rows, fit_no, margins) in enumerate(_fits_of(batches, grown)):
         if place == 0:
             yield _state_row(payload=rows.to_bytes())
-        trees = grown[fit_no]
-        trees.add_to(margins, rows.shard.places(trees, trees.depth))
+        Descent(rows.shard, grown[fit_no]).add_leaves(margins)
         yield _fit_state(job, rows, fit_no, margins, round_no)
 
 
@@ -132,33 +122,20 @@ def _fit_state(
     job: Job, rows: Rows, fit_no: int, margins: np.ndarray, round_no: int
 ) -> pa.RecordBatch:
     fit = job.fits[fit_no]
-    _, pairs = sample = job.sample(rows, fit, margins, round_no + 1)
+    _, pairs = job.sample(rows, fit, margins, round_no + 1)
     totals = [*job.log_sums(rows, fit, margins, round_no), *pairs.sum(axis=1).view(float)]
-    return _state_row(
-        fit_no=fit_no, payload=pickle.dumps(sample), margins=pickle.dumps(margins), totals=totals
-    )
+    return _state_row(fit_no=fit_no, payload=pack(margins), totals=totals)
 
 
 def _state_row(**values) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([values], _STATE)
 
 
-def _unpack(batches: Batches, column: str, wanted: Collection[int]) -> Iterator[tuple]:
-    """The shard, number and given column of each wanted fit in a partition of the state."""
+def _fits_of(batches: Batches, wanted: Collection[int]) -> Iterator[tuple[Rows, int, np.ndarray]]:
+    """The rows, number and margins of each wanted fit in a partition of the state."""
     for batch in batches:
-        for place, fit_no in enumerate(batch["fit_no"].to_pylist()):
+        for fit_no, payload in zip(batch["fit_no"].to_pylist(), batch["payload"]):
             if fit_no is None:
-                rows = Rows.from_bytes(batch["payload"][place].as_buffer())
+                rows = Rows.from_bytes(payload)
             elif fit_no in wanted:
-                yield rows, fit_no, pickle.loads(batch[column][place].as_buffer())
-
-
-def _sums_batch(fit_no: int, splits: Splits) -> pa.RecordBatch:
-    node, feature, sums = splits
-    return pa.record_batch([np.full(len(node), fit_no), node, feature, sums.real, sums.imag], _SUMS)
-
-
-def _splits_by_fit(sums: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, Splits]]:
-    fit_nos, node, feature, g, h = (sums[name].to_numpy() for name in _SUMS.names)
-    splits = Splits(node, feature, g + 1j * h)
-    return ((fit_no, splits.take(fit_nos == fit_no)) for fit_no in np.unique(fit_nos).tolist())
+                yield rows, fit_no, *unpack(payload)

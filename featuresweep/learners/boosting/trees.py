@@ -1,7 +1,7 @@
 """The trees of one boosting round, and how their splits are chosen.
 
-A gradient g and its second derivative h are always summed together, so they travel as the complex
-number g + ih.
+A gradient g and its second derivative h are always summed together, so such a *pair* travels as
+the complex number g + ih.
 """
 
 from collections.abc import Iterable
@@ -31,17 +31,36 @@ NODES = pa.schema(
 )
 
 
+class Histogram(NamedTuple):
+    """``sums[i, j]`` adds the pairs of the rows in a level's node j that have ``features[i]``."""
+
+    features: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def empty(cls, n_nodes: int) -> "Histogram":
+        """The sums of no features."""
+        return cls(np.empty(0, int), np.empty((0, n_nodes), complex))
+
+    def plus(self, other: "Histogram") -> "Histogram":
+        """The lines of both, with those of equal features added up."""
+        features, sums = map(np.concatenate, zip(self, other))
+        order = features.argsort()
+        distinct, starts = np.unique(features[order], return_index=True)
+        return Histogram(distinct, np.add.reduceat(sums[order], starts))
+
+
 class Splits(NamedTuple):
-    """Possible splits: a node, a feature, and the sums over the node's rows that have it."""
+    """Possible splits: a node, a feature, and the sum over the node's rows that have it."""
 
-    node: np.ndarray
-    feature: np.ndarray
-    present: np.ndarray
+    node: np.ndarray = np.empty(0, int)
+    feature: np.ndarray = np.empty(0, int)
+    present: np.ndarray = np.empty(0, complex)
 
     @classmethod
     def join(cls, parts: Iterable["Splits"]) -> "Splits":
         """Several lists of splits as one."""
-        return cls(*map(np.concatenate, zip(*parts)))
+        return cls(*map(np.concatenate, zip(cls(), *parts)))
 
     def take(self, places: np.ndarray) -> "Splits":
         """The splits at the given places."""
@@ -68,52 +87,64 @@ class Trees:
     def plant(cls, root_sums: np.ndarray, params: BoostingParams) -> "Trees":
         """Trees that are only their roots."""
         trees = cls(len(root_sums), params.max_depth)
-        trees._add_nodes(trees.level(0), root_sums, params)
+        trees._add_nodes(np.arange(len(root_sums), 2 * len(root_sums)), root_sums, params)
         return trees
 
     def level(self, level: int) -> slice:
         """The nodes at a distance from the roots."""
         return slice(self.n_classes << level, self.n_classes << (level + 1))
 
+    def allowed_splits(self, histogram: Histogram) -> Splits:
+        """The splits on some features that leave enough H on both sides."""
+        features, sums = histogram
+        n_nodes = sums.shape[1]
+        cells = np.flatnonzero(sums.imag >= MIN_COVER)
+        line = cells // n_nodes
+        splits = Splits(n_nodes + cells - line * n_nodes, features[line], sums.take(cells))
+        return splits.take(self.sums.imag[splits.node] - splits.present.imag >= MIN_COVER)
+
     def contenders(self, splits: Splits, params: BoostingParams) -> Splits:
         """Those of some splits that could still win their node, whatever the other splits gain."""
-        absent_cover = self.sums.imag[splits.node] - splits.present.imag
-        splits = splits.take(np.minimum(splits.present.imag, absent_cover) >= MIN_COVER)
-        gain = self._gain(splits, params)
-        best = np.zeros(len(self.gain))
-        np.maximum.at(best, splits.node, gain)
-        near = np.flatnonzero((gain > MIN_GAIN) & (gain >= best[splits.node] * (1 - GAIN_TOLERANCE)))
-        near = near[np.argsort(splits.feature[near])]
-        return splits.take(near[np.unique(splits.node[near] + 1j * gain[near], True)[1]])
-
-    def grow(self, contenders: Splits, params: BoostingParams) -> None:
-        """Split every node that has a contender on its best one."""
-        tied = self.contenders(contenders, params)
-        tied = tied.take(np.argsort(tied.feature))
-        node, feature, present = won = tied.take(np.unique(tied.node, True)[1])
-        self.feature[node], self.gain[node] = feature, self._gain(won, params)
+        tied, gain = self._near_best(splits, params)
+        return tied.take(np.unique([tied.node, gain], axis=1, return_index=True)[1])
+
+    def grow(self, splits: Splits, params: BoostingParams) -> None:
+        """Split every node on the best of its splits, if any gains enough."""
+        tied, gain = self._near_best(splits, params)
+        _, firsts = np.unique(tied.node, return_index=True)
+        node, feature, present = tied.take(firsts)
+        self.feature[node], self.gain[node] = feature, gain[firsts]
         self._add_nodes(2 * node, self.sums[node] - present, params)
         self._add_nodes(2 * node + 1, present, params)
 
-    def add_to(self, margins: np.ndarray, places: np.ndarray) -> None:
-        """Add to each row's margins the leaves at or above its places on the deepest level."""
+    def outputs(self) -> np.ndarray:
+        """Per class and place on the deepest level, the value of the leaf at or above it."""
         outputs = self.value[self.level(0)]
         for level in range(1, self.depth + 1):
             own = self.value[self.level(level)]
             outputs = np.where(np.isnan(own), outputs.repeat(2), own)
-        for margin, output, place in zip(margins, outputs.reshape(self.n_classes, -1), places):
-            margin += output.take(place)
+        return outputs.reshape(self.n_classes, -1)
+
+    def _near_best(self, splits: Splits, params: BoostingParams) -> tuple[Splits, np.ndarray]:
+        """The splits that tie with their node's best, in feature order, and their gains."""
+        gain, best = self._gain(splits, params), np.zeros(len(self.gain))
+        np.maximum.at(best, splits.node, gain)
+        is_near = (gain > MIN_GAIN) & (gain >= best[splits.node] * (1 - GAIN_TOLERANCE))
+        near = np.flatnonzero(is_near)
+        near = near[splits.feature[near].argsort()]
+        return splits.take(near), gain[near]
 
-    def _add_nodes(self, nodes, sums: np.ndarray, params: BoostingParams) -> None:
+    def _add_nodes(self, nodes: np.ndarray, sums: np.ndarray, params: BoostingParams) -> None:
         self.sums[nodes] = sums
         step = _shrunk(sums, params) / _curvature(sums, params)
         self.value[nodes] = 0.0 - params.learning_rate * np.copysign(step, sums.real)
 
     def _gain(self, splits: Splits, params: BoostingParams) -> np.ndarray:
-        total = self.sums[splits.node]
-        sides = np.array([splits.present, total - splits.present, total])
-        present, absent, whole = _shrunk(sides, params) ** 2 / _curvature(sides, params)
-        return present + absent - whole
+        present, absent, unsplit = (
+            _shrunk(sums, params) ** 2 / _curvature(sums, params)
+            for sums in (splits.present, self.sums[splits.node] - splits.present, self.sums)
+        )
+        return present + absent - unsplit[splits.node]
 
 
 def node_table(forest: list[Trees], first_round: int = 1) -> pa.RecordBatch:
@@ -139,7 +170,7 @@ def node_table(forest: list[Trees], first_round: int = 1) -> pa.RecordBatch:
 
 
 def forest_of(nodes: pa.Table) -> list[Trees]:
-    """The rounds of a node table."""
+    """The rounds of a node table, with what it takes to apply them."""
     column = {name: nodes[name].to_numpy() for name in NODES.names}
     n_classes = int(column["label"].max()) + 1
     level = np.log2(column["node_no"]).astype(int)
@@ -149,8 +180,6 @@ def forest_of(nodes: pa.Table) -> list[Trees]:
     ends = np.cumsum(np.bincount(column["round_no"])[1:])
     for trees, rows in zip(forest, np.split(order, ends)):
         trees.feature[node[rows]] = np.nan_to_num(column["feature_index"][rows], nan=-1)
-        trees.gain[node[rows]] = column["gain"][rows]
-        trees.sums.imag[node[rows]] = column["cover"][rows]
         trees.value[node[rows]] = np.nan_to_num(column["leaf_value"][rows])
     return forest
 

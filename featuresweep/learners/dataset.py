@@ -3,14 +3,13 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from featuresweep.operators import cohorts
 from featuresweep.operators.matrix import FeatureSpace, Layout
 from featuresweep.session import concurrently
 from featuresweep.sources.tables import Tables
-from featuresweep.sources.workspace import stage
+from featuresweep.sources.workspace import stage_measured
 
 # Models hold a few numbers per class in every task.
 MAX_CLASSES = 1_000
@@ -69,9 +68,7 @@ class Dataset:
 
 def stage_rows(rows: DataFrame, n_classes: int) -> tuple[DataFrame, int]:
     """Stage feature rows and measure them in cells: their entries, plus one per row and class."""
-    written = Observation()
-    stored = stage(rows.observe(written, F.expr(f"sum(size(indices) + {n_classes}) AS cells")))
-    return stored, written.get["cells"] or 0
+    return stage_measured(rows, f"size(indices) + {n_classes}")
 
 
 def shard_count(spark: SparkSession, cells: int) -> int:

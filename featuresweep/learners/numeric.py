@@ -1,10 +1,14 @@
 """Array helpers for the learners' tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 from featuresweep.functions.scores import PROBABILITY_CLIP
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities over the classes, which lie along the first axis."""
@@ -21,7 +25,36 @@ def true_class_logs(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.log(p.clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP))
 
 
-def list_column(per_class: np.ndarray) -> pa.ListArray:
-    """A classes-by-rows array as an Arrow column with one list per row."""
-    offsets = np.arange(0, per_class.size + 1, len(per_class), dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, per_class.T.ravel())
+def list_column(lines: np.ndarray) -> pa.ListArray:
+    """A two-dimensional array as an Arrow column with one list per line."""
+    offsets = np.arange(len(lines) + 1, dtype=np.int32) * lines.shape[1]
+    return pa.ListArray.from_arrays(offsets, lines.ravel())
+
+
+def binary_column(lines: np.ndarray) -> pa.BinaryArray:
+    """A two-dimensional array as an Arrow column with the bytes of each line."""
+    offsets = np.arange(len(lines) + 1, dtype=np.int32) * lines.shape[1] * lines.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(lines.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lines), buffers)
+
+
+def binary_lines(column: pa.BinaryArray, dtype: type) -> np.ndarray:
+    """The array that ``binary_column`` made a non-empty column of."""
+    lines = column.to_numpy(zero_copy_only=False)
+    return np.frombuffer(b"".join(lines), dtype).reshape(len(lines), -1)
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Numeric arrays as one binary value, which Spark moves without converting each number."""
+    sink = pa.BufferOutputStream()
+    for array in arrays:
+        pa.ipc.write_tensor(pa.Tensor.from_numpy(array), sink)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(payload: pa.BinaryScalar) -> list[np.ndarray]:
+    """Writable copies of the arrays that ``pack`` joined."""
+    source, arrays = pa.BufferReader(payload.as_buffer()), []
+    while source.tell() < source.size():
+        arrays.append(pa.ipc.read_tensor(source).to_numpy().copy())
+    return arrays

@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuresweep.functions.calendar import DAYS_PER_WEEK, HOURS_PER_DAY, HOURS_PER_WEEK
-from featuresweep.operators.blocks import FeatureSource, feature_sources
-from featuresweep.operators.links import device_sets
+from featuresweep.operators import joins
+from featuresweep.operators.traits import ID_TRAIT, TRAIT, Traits
 from featuresweep.operators.vocabulary import Vocabulary
 from featuresweep.sources.tables import Tables
 
@@ -57,7 +56,7 @@ class Layout:
 class FeatureSpace:
     """Feature columns fitted on whole tables, so that every cohort gets the same ones."""
 
-    sources: list[FeatureSource]
+    traits: Traits
     vocabulary: Vocabulary
     layout: Layout
 
@@ -68,11 +67,11 @@ class FeatureSpace:
         """Fit the given blocks, reading only the tables they need."""
         if not blocks or set(blocks) - set(BLOCKS):
             raise ValueError(f"Choose feature blocks from {BLOCKS}, not {blocks}.")
-        sources = feature_sources(spark, tables, blocks)
-        values = reduce(DataFrame.union, [source.values.drop("item") for source in sources])
+        traits = Traits.of(spark, tables, blocks)
+        values = traits.values().where(F.col("block").isin(*blocks))
         vocabulary = Vocabulary.fit(values, NUMERIC_BLOCKS)
         sizes = vocabulary.sizes | FIXED_WIDTHS
-        return cls(sources, vocabulary, Layout.of({b: sizes.get(b, 0) for b in blocks}))
+        return cls(traits, vocabulary, Layout.of({b: sizes.get(b, 0) for b in blocks}))
 
     def columns(self) -> DataFrame:
         """The ``feature_index`` of each ``block`` and ``feature_value``, beside its ``code``."""
@@ -82,24 +81,51 @@ class FeatureSpace:
 
     def rows(self, devices: DataFrame) -> DataFrame:
         """Add each device's ascending ``indices``, which are empty if nothing is known of it."""
-        columns = self.columns()
-        rows, parts = devices, []
-        for number, source in enumerate(self.sources):
-            indexed = source.values.join(columns, ["block", "feature_value"])
-            members = indexed.selectExpr("item", "feature_index AS member")
-            sets = device_sets(source.links, members, source.max_values)
-            rows = rows.join(sets.toDF("device_id", f"_part{number}"), "device_id", "left")
-            parts.append(f"coalesce(_part{number}, array())")
-        indices = F.expr(f"sort_array(concat({', '.join(parts)})) AS indices")
-        return rows.select(*devices.columns, indices)
+        return with_indices(devices, self.known_rows())
 
     def known_rows(self) -> DataFrame:
-        """The rows of all devices that the inputs mention, in a cohort or not."""
-        mentions = reduce(DataFrame.union, [s.links.select("device_id") for s in self.sources])
-        return self.rows(mentions.dropna().distinct())
+        """The ``indices`` of all devices that the inputs mention, in a cohort or not."""
+        return encode_devices(self.traits, self.columns())
 
     def entries(self, devices: DataFrame) -> DataFrame:
         """The devices' rows in long form: one ``block``, ``code`` and ``width`` per feature."""
-        ones = self.rows(devices).withColumn("feature_index", F.explode("indices"))
+        ones = devices.join(_ones(self.traits, self.columns()), "device_id")
         located = ones.withColumn("_place", self.layout.locate("feature_index"))
         return located.select(*devices.columns, "_place.*")
+
+
+def encode_devices(traits: Traits, columns: DataFrame) -> DataFrame:
+    """Each device's ascending ``indices`` among fitted columns; values without one are left out.
+
+    Traits are distinct, so a device's group is as large as its row, however many events it sent.
+    If the implications are counted few enough to broadcast, the traits are shuffled to their device
+    first, and the many times larger fan-out never crosses the network.
+    """
+    if traits.n_implied > joins.MAX_BROADCAST_ROWS:
+        listed = F.expr("sort_array(collect_list(feature_index)) AS indices")
+        return _ones(traits, columns).groupBy("device_id").agg(listed)
+    by_trait = traits.implied_indices(columns).groupBy(ID_TRAIT)
+    implied = by_trait.agg(F.expr("array_distinct(collect_list(feature_index)) AS implied"))
+    merged = "collect_list(feature_index) || array_distinct(flatten(collect_list(implied)))"
+    return (
+        traits.held.where("device_id IS NOT NULL")
+        .join(traits.own_indices(columns), TRAIT, "left")
+        .repartition("device_id")
+        .join(F.broadcast(implied), ID_TRAIT, "left")
+        .groupBy("device_id")
+        .agg(F.expr(f"sort_array({merged}) AS indices"))
+    )
+
+
+def with_indices(devices: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Add the ``indices`` that ``encode_devices`` found, or none for a device it did not meet."""
+    rows = devices.join(encoded, "device_id", "left")
+    return rows.select(*devices.columns, F.expr("coalesce(indices, array()) AS indices"))
+
+
+def _ones(traits: Traits, columns: DataFrame) -> DataFrame:
+    """The distinct pairs of ``device_id`` and ``feature_index``."""
+    held, pair = traits.held.where("device_id IS NOT NULL"), ["device_id", "feature_index"]
+    own = held.join(traits.own_indices(columns), TRAIT)
+    implied = held.join(traits.implied_indices(columns), ID_TRAIT)
+    return own.select(pair).union(implied.select(pair).distinct())

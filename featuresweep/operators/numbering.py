@@ -1,17 +1,18 @@
 """Dense, ordered row numbers without sending a group through one task."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuresweep.operators.joins import literal_table
 from featuresweep.sources.workspace import stage
 
-# Limit on groups plus sorted partitions, each of which needs one collected offset.
-MAX_RUNS = 500_000
+# Groups are things like classes or cohorts. Each group and each sorted partition needs one
+# collected offset, and this limits their number together.
+MAX_OFFSETS = 500_000
 
 
 @dataclass(frozen=True)
@@ -37,25 +38,30 @@ def number_rows(frame: DataFrame, within: str, order_by: Sequence[Column | str])
     )
     runs = (
         ordered.groupBy("_task", within)
-        .agg(F.min("_serial").alias("_first"), F.count("*"))
+        .agg(F.expr("min(_serial) AS _first"), F.expr("count(*)"))
         .orderBy("_first")
-        .take(MAX_RUNS + 1)
+        .take(MAX_OFFSETS + 1)
     )
-    if len(runs) > MAX_RUNS:
+    if len(runs) > MAX_OFFSETS:
         raise ValueError(f"{within} has too many distinct values to number rows within them.")
 
-    sizes, shifts = Counter(), []
+    sizes, shifts, rows_before = Counter(), {}, 0
     for task, group, first, length in runs:
-        shift = sizes[group] - first
+        shifts[task] = rows_before - first
         sizes[group] += length
-        shifts.append((task, group, shift, len(sizes) - 1))
-    offsets = literal_table(
-        frame.sparkSession,
-        [(task, group, shift, number, sizes[group]) for task, group, shift, number in shifts],
-        f"_task int, `{within}` {dict(frame.dtypes)[within]}, _shift bigint, group_no int, "
-        "group_size bigint",
-    )
-    rows = ordered.join(F.broadcast(offsets), ["_task", within]).select(
-        *frame.columns, F.expr("_serial + _shift AS position"), "group_no", "group_size"
+        rows_before += length
+    task_shifts = _constants(shifts.get(task, 0) for task in range(max(shifts, default=0) + 1))
+    group_starts = _constants(accumulate(sizes.values(), initial=0))
+    groups = F.lit(list(sizes)).cast(f"array<{dict(frame.dtypes)[within]}>")
+    group_no = (F.array_position(groups, F.col(within)) - 1).cast("int")
+    rows = ordered.withColumn("group_no", group_no).selectExpr(
+        "* EXCEPT (_task, _serial)",
+        f"_serial + {task_shifts}[_task] - {group_starts}[group_no] AS position",
+        f"{_constants(sizes.values() or [0])}[group_no] AS group_size",
     )
     return Numbered(rows, dict(sizes))
+
+
+def _constants(numbers: Iterable[int]) -> str:
+    """SQL that folds into one array literal, and stays quick to parse however long it is."""
+    return f"CAST(split('{','.join(map(str, numbers))}', ',') AS array<bigint>)"

@@ -27,9 +27,13 @@ POWER_BLOCKS = {
 WIDE_GRID = dict.fromkeys(POWER_BLOCKS, [0, 0.03, 0.1, 0.3, 1])
 
 
-def tempered(alpha: float, weight: float, without: str | None = None) -> BayesParams:
-    """Naive Bayes with one power for all blocks, or for all but one that is dropped."""
-    return BayesParams(alpha, {block: weight for block in BLOCKS if block != without})
+def stratified_folds(
+    spark: SparkSession, input_dir: str, n_folds: int = cohorts.N_FOLDS
+) -> DataFrame:
+    """Each labelled device's class code and its fold; folds keep file order and class balance."""
+    train = read_table(spark, input_dir, "gender_age_train").drop("gender", "age")
+    folded = cohorts.assign_folds(train, "demo_group", n_folds=n_folds)
+    return folded.rows.select("device_id", "label", "fold")
 
 
 def prior_baseline_cv(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -97,7 +101,7 @@ def block_ablation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The cross-validated score without each feature block; a negative change means it helps."""
     _, data = training_data(spark, TableFolder(spark, input_dir))
     dropped, spans = ["none", *BLOCKS], data.layout.spans
-    candidates = [tempered(0.1, 0.1, without=block) for block in dropped]
+    candidates = [BayesParams.tempered(0.1, 0.1, without=block) for block in dropped]
     fold_scores = NaiveBayes.fit(data).cross_validate(data, candidates)
     summary = stage(selection.summarize(fold_scores, ["candidate_no"]))
     names = literal_table(
@@ -130,7 +134,7 @@ def nested_cv(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _bayes_candidates() -> list[BayesParams]:
-    return [tempered(**choices) for choices in expand(BAYES_GRID)]
+    return [BayesParams.tempered(**choices) for choices in expand(BAYES_GRID)]
 
 
 def _best_bayes(data: Dataset) -> tuple[NaiveBayes, int]:

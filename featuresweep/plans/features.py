@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from featuresweep.functions.text import comma_list
 from featuresweep.operators import cohorts, links
-from featuresweep.operators.blocks import PHONE_BLOCKS, TIME_BLOCKS
 from featuresweep.operators.joins import literal_table
 from featuresweep.operators.matrix import BLOCKS, FeatureSpace
+from featuresweep.operators.traits import PHONE_BLOCKS, TIME_BLOCKS
 from featuresweep.operators.vocabulary import Vocabulary
 from featuresweep.session import concurrently
 from featuresweep.sources.tables import TableFolder, Tables, read_table

@@ -11,7 +11,7 @@ from featuresweep.operators.numbering import number_rows
 from featuresweep.sources.event_feed import parse_lines
 from featuresweep.sources.stored import KeyedTable, StoredTable
 from featuresweep.sources.tables import TableFolder, Tables, read_table
-from featuresweep.sources.workspace import output_folder, stage_counted
+from featuresweep.sources.workspace import output_folder, stage_measured
 
 
 @dataclass(frozen=True)
@@ -71,14 +71,10 @@ def incremental_feature_refresh(
     table = KeyedTable(
         spark,
         f"{output_folder(spark, output_dir)}/device_apps",
-        "device_id bigint, app_id bigint, events bigint, first_day date, last_day date, days bigint",
+        "device_id bigint, app_id bigint, events bigint, first_day date, last_day date, "
+        "days bigint",
         key=["device_id", "app_id"],
-        merge=[
-            F.sum("events").alias("events"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-            F.sum("days").alias("days"),
-        ],
+        merge={"events": F.sum, "first_day": F.min, "last_day": F.max, "days": F.sum},
     )
     for load in pending_loads(table, tables["device_events"], n_loads):
         daily = (
@@ -88,7 +84,7 @@ def incremental_feature_refresh(
             .agg(F.count_distinct("event_id").alias("events"))
             .selectExpr("*", "day AS first_day", "day AS last_day", "1 AS days")
         )
-        table.upsert(daily.groupBy(table.key).agg(*table.merge), load.name)
+        table.upsert(table.combine(daily), load.name)
     return table.read()
 
 
@@ -131,7 +127,7 @@ def merge_event_feed(
     events = read_table(spark, input_dir, "device_events").drop("received_at")
     log.replace(events.withColumn("origin", F.lit("kept")), "device_events")
     lines = parse_lines(read_table(spark, input_dir, "event_lines"))
-    changes, n_changes = stage_counted(feed_changes(log.read(), lines))
+    changes, n_changes = stage_measured(feed_changes(log.read(), lines))
     if n_changes:
         log.upsert(changes, f"feed-{len(log.loads())}")
     return log.read().drop("original")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuresweep.functions.calendar import bucket_names, hour_of, weekday_of
+from featuresweep.functions.calendar import buckets, hour_of, weekday_of
 from featuresweep.operators import links
 from featuresweep.operators.cohorts import cohort_devices
 from featuresweep.operators.joins import lookup_join
@@ -46,9 +46,11 @@ def device_word_sets(spark: SparkSession, input_dir: str) -> DataFrame:
 def device_time_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     """The share of each device's events on each weekday, hour and weekday-hour slot."""
     hours = _week_hour_totals(read_table(spark, input_dir, "device_events"))
-    buckets = hours.select("*", F.explode(bucket_names(F.col("week_hour"))).alias("block", "bucket"))
+    names = {block: bucket.cast("string") for block, bucket in buckets(hours.week_hour).items()}
     return (
-        buckets.groupBy("device_id", "block", "bucket")
+        hours.withColumns(names)
+        .unpivot(["device_id", "events", "total"], list(names), "block", "bucket")
+        .groupBy("device_id", "block", "bucket")
         .agg(F.sum("events").alias("events"), F.max("total").alias("total"))
         .selectExpr("*", "events / total AS share")
     )

@@ -6,7 +6,7 @@ load changes nothing. A table has one writer at a time. Nothing is ever deleted:
 later full load supersedes are left to the storage's retention policy.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +65,9 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per non-null key, into which loads upsert their changed rows.
 
-    A new row replaces the stored one, or is combined with it by the associative aggregates in
-    ``merge``. A load writes only its own rows, and readers resolve them against the earlier ones;
-    every ``compact_every`` loads the resolved table is written out to keep reading cheap.
+    A new row replaces the stored one, or is combined with it by ``merge``, which names an
+    associative aggregate for each column. A load writes only its own rows, and readers resolve them
+    against the earlier ones; every ``compact_every`` loads the resolved table is written out.
     """
 
     def __init__(
@@ -76,7 +76,7 @@ class KeyedTable(StoredTable):
         path: str,
         schema: str,
         key: Sequence[str],
-        merge: Sequence[Column] = (),
+        merge: Mapping[str, Callable[[str], Column]] | None = None,
         compact_every: int = 16,
     ):
         super().__init__(spark, path, schema)
@@ -100,10 +100,15 @@ class KeyedTable(StoredTable):
             changes = self._scan(live[1:]).unionByName(rows.withColumn("load_no", F.lit(live.stop)))
             self.replace(self._resolve(self._scan(live[:1]), changes), load)
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows to one per key by the ``merge`` aggregates."""
+        merged = [aggregate(name).alias(name) for name, aggregate in self.merge.items()]
+        return rows.groupBy(self.key).agg(*merged)
+
     def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         columns = [name for name in base.columns if name != "load_no"]
         if self.merge:
-            return base.union(changes).groupBy(self.key).agg(*self.merge).select(columns)
+            return self.combine(base.union(changes)).select(columns)
         latest = changes.groupBy(self.key).agg(F.max_by(F.struct(*columns), "load_no").alias("row"))
         untouched = base.join(changes, self.key, "left_anti")
         return untouched.select(columns).union(latest.select("row.*"))

@@ -58,11 +58,11 @@ def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     return write_table(frame, f"{scratch_folder(frame.sparkSession)}/rows", partition_by)
 
 
-def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Stage a frame and count its rows in the same pass."""
+def stage_measured(frame: DataFrame, row_size: str = "1") -> tuple[DataFrame, int]:
+    """Stage a frame, and in the same pass count its rows or add up an SQL measure of them."""
     written = Observation()
-    staged = stage(frame.observe(written, F.count("*").alias("rows")))
-    return staged, written.get["rows"]
+    staged = stage(frame.observe(written, F.expr(f"sum({row_size}) AS size")))
+    return staged, written.get["size"] or 0
 
 
 class IterationState:

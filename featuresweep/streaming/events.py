@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from featuresweep.functions.calendar import TIME_BUCKETS, hour_start, week_hour
 from featuresweep.functions.text import comma_list
 from featuresweep.operators import links
-from featuresweep.session import concurrently
+from featuresweep.operators.joins import lookup_join
 from featuresweep.sources.event_feed import EVENT_COLUMNS, parse_lines
 from featuresweep.sources.stored import KeyedTable, StoredTable
 from featuresweep.sources.tables import TableFolder
 from featuresweep.sources.workspace import output_folder
-from featuresweep.streaming.runner import read_stream, run, run_batches
+from featuresweep.streaming.runner import cached, first_copies, read_stream, run_batches, sightings
 
 
 def stream_event_ingest(
@@ -19,18 +19,24 @@ def stream_event_ingest(
 ) -> DataFrame:
     """Parse the raw feed, append each distinct event once, and quarantine the bad lines."""
     output_dir = output_folder(spark, output_dir)
-    lines = parse_lines(read_stream(spark, input_dir, "event_lines"))
-    events = lines.where("status = 'ok'").select(*EVENT_COLUMNS).dropDuplicates()
-    rejects = lines.where("status != 'ok'").select("line_id", "line_text", "status")
+    events = StoredTable(
+        spark,
+        f"{output_dir}/feed_events",
+        "event_id bigint, device_id bigint, event_time timestamp_ntz",
+    )
+    quarantine = StoredTable(
+        spark, f"{output_dir}/feed_quarantine", "line_id bigint, line_text string, status string"
+    )
 
-    def append(rows: DataFrame, name: str) -> None:
-        writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
-        run(spark, writer, f"{output_dir}/checkpoints/{name}")
+    def store(batch: DataFrame, load: str) -> None:
+        with cached(batch):
+            quarantine.append(batch.where("reject IS NOT NULL").select("reject.*"), load)
+            events.append(batch.where("reject IS NULL").drop("reject"), load)
 
-    concurrently(
-        spark, [lambda: append(events, "feed_events"), lambda: append(rejects, "feed_quarantine")]
+    lines = parse_lines(read_stream(spark, input_dir, "event_lines")).selectExpr(
+        *EVENT_COLUMNS, "IF(status = 'ok', NULL, struct(line_id, line_text, status)) AS reject"
     )
-    return spark.read.schema(events.schema).parquet(f"{output_dir}/feed_events")
+    return run_batches(first_copies(lines), events, store)
 
 
 def stream_first_phone(
@@ -39,7 +45,7 @@ def stream_first_phone(
     """Keep each device's first phone in file order, in whatever order its reports arrive."""
     reports = read_stream(spark, input_dir, "phone_brand_device_model")
     phones = links.first_phones(reports, F.count("*").alias("reports"))
-    return _keep_current(phones, "device_id", output_folder(spark, output_dir), "device_phones")
+    return _keep_per_device(phones, f"{output_folder(spark, output_dir)}/device_phones")
 
 
 def stream_time_features(
@@ -57,7 +63,7 @@ def stream_time_features(
         for name, bucket in TIME_BUCKETS.items()
     ]
     features = active.select("device_id", "events", *lists)
-    return _keep_current(features, "device_id", output_folder(spark, output_dir), "device_times")
+    return _keep_per_device(features, f"{output_folder(spark, output_dir)}/device_times")
 
 
 def stream_hourly_activity(
@@ -65,25 +71,33 @@ def stream_hourly_activity(
 ) -> DataFrame:
     """Count events, distinct devices and events over an hour late, per clock hour.
 
-    A device counts when its pair with the hour is first seen. That state is spread by device, so
-    no hour ever holds the set of its devices.
+    An event counts towards its hour's totals, kept under a null device, and its device counts when
+    it is first seen in that hour. So no hour ever holds the set of its devices.
     """
-    events = read_stream(spark, input_dir, "device_events").where("event_time IS NOT NULL")
-    hourly = events.withColumn("hour_start", hour_start("event_time"))
-    arrivals = hourly.selectExpr(
-        "hour_start", "IF(received_at > event_time + INTERVAL 1 HOUR, 'late', 'timely') AS kind"
+    hours = KeyedTable(
+        spark,
+        f"{output_folder(spark, output_dir)}/hourly_activity",
+        "hour_start timestamp_ntz, events bigint, devices bigint, late_events bigint",
+        key=["hour_start"],
+        merge={"events": F.max, "devices": F.sum, "late_events": F.max},
     )
-    sightings = hourly.select("hour_start", "device_id").dropna().dropDuplicates()
-    activity = (
-        arrivals.union(sightings.selectExpr("hour_start", "'device'"))
-        .groupBy("hour_start")
-        .agg(
-            F.expr("count_if(kind != 'device') AS events"),
-            F.expr("count_if(kind = 'device') AS devices"),
-            F.expr("count_if(kind = 'late') AS late_events"),
+
+    def store(changed: DataFrame, load: str) -> None:
+        changes = changed.groupBy("hour_start").agg(
+            F.max("events").alias("events"),
+            F.expr("count_if(is_new AND device_id IS NOT NULL) AS devices"),
+            F.max("late_events").alias("late_events"),
         )
+        hours.upsert(changes, load)
+
+    events = read_stream(spark, input_dir, "device_events").where("event_time IS NOT NULL")
+    keyed = events.withColumn("hour_start", hour_start("event_time")).selectExpr(
+        "hour_start",
+        "explode(IF(device_id IS NULL, array(NULL), array(NULL, device_id))) AS device_id",
+        "received_at > event_time + INTERVAL 1 HOUR AS is_late",
     )
-    return _keep_current(activity, "hour_start", output_folder(spark, output_dir), "hourly_activity")
+    totals = [F.count("*").alias("events"), F.count_if("is_late").alias("late_events")]
+    return run_batches(sightings(keyed, ["hour_start", "device_id"], *totals), hours, store)
 
 
 def stream_device_labels(
@@ -106,35 +120,32 @@ def stream_device_labels(
         f"{output_dir}/device_labels",
         "device_id bigint, label_id bigint, first_received timestamp_ntz",
         key=["device_id", "label_id"],
-        merge=[F.min("first_received").alias("first_received")],
+        merge={"first_received": F.min},
     )
     catalogue = links.app_labels(TableFolder(spark, input_dir))
 
     def match(batch: DataFrame, load: str) -> None:
         known.append(batch.where("app_id IS NULL").drop("app_id"), load)
-        listed = waiting.read().union(batch.where("app_id IS NOT NULL").select("event_id", "app_id"))
+        listed = waiting.read().union(batch.select("event_id", "app_id").dropna())
         lowest, highest = listed.agg(F.min("event_id"), F.max("event_id")).first()
         # The id range lets the scan skip the row groups of older events.
         events = known.read().where(F.col("event_id").between(lowest, highest))
-        acquired = (
+        apps = (
             links.app_uses(events.where("device_id IS NOT NULL"), listed)
             .groupBy("device_id", "app_id")
             .agg(F.min("received_at").alias("first_received"))
-            .join(catalogue, "app_id")
         )
-        labels.upsert(acquired.groupBy(labels.key).agg(*labels.merge), load)
+        labels.upsert(labels.combine(lookup_join(apps, catalogue, "app_id")), load)
         # Last, so that a replayed batch still finds the app events that were waiting for it.
         waiting.replace(listed.join(events, "event_id", "left_anti").distinct(), load)
 
     events = read_stream(spark, input_dir, "device_events").drop("event_time")
     app_events = read_stream(spark, input_dir, "app_events").dropna()
-    both = events.unionByName(app_events, allowMissingColumns=True)
-    run_batches(both, match, f"{output_dir}/checkpoints/device_labels")
+    run_batches(events.unionByName(app_events, allowMissingColumns=True), waiting, match)
     return labels.read()
 
 
-def _keep_current(changes: DataFrame, key: str, output_dir: str, name: str) -> DataFrame:
+def _keep_per_device(changes: DataFrame, path: str) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a stored table, and return it."""
-    table = KeyedTable(changes.sparkSession, f"{output_dir}/{name}", changes.schema.toDDL(), [key])
-    run_batches(changes, table.upsert, f"{output_dir}/checkpoints/{name}")
-    return table.read()
+    table = KeyedTable(changes.sparkSession, path, changes.schema.toDDL(), ["device_id"])
+    return run_batches(changes, table, table.upsert)

@@ -4,35 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuresweep.functions import scores
-from featuresweep.learners.bayes import NaiveBayes
+from featuresweep.learners.bayes import BayesParams, NaiveBayes
 from featuresweep.learners.dataset import training_data
 from featuresweep.operators import selection
-from featuresweep.plans.baselines import tempered
+from featuresweep.operators.matrix import with_indices
 from featuresweep.session import concurrently
 from featuresweep.sources.stored import KeyedTable, StoredTable
 from featuresweep.sources.tables import TableFolder, read_table
 from featuresweep.sources.workspace import create_marker, file_names, output_folder, write_table
-from featuresweep.streaming.runner import read_stream, run_batches
+from featuresweep.streaming.runner import cached, first_copies, read_stream, run_batches
 
 
 def stream_sweep_leaderboard(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Follow searches from their finished fits: attempts, failures and the best candidate so far."""
+    """Follow searches from their finished fits: attempts, failures and the best candidate."""
     output_dir = output_folder(spark, output_dir)
     spaces = read_table(spark, input_dir, "search_spaces")
-    is_good = scores.is_finite("score")
-    changes = (
-        read_stream(spark, input_dir, "fit_log")
-        .dropDuplicates(["fit_id"])
-        .groupBy(selection.FIT_KEY)
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(~is_good).alias("failures"),
-            F.max_by("score", F.when(is_good, F.col("fit_id"))).alias("score"),
-        )
+    fits = KeyedTable(
+        spark,
+        f"{output_dir}/fit_status",
+        "run_id bigint, candidate_no int, fold int, attempts bigint, failures bigint, "
+        "counted struct<fit_id: bigint, score: double>",
+        key=selection.FIT_KEY,
+        merge={"attempts": F.sum, "failures": F.sum, "counted": F.max},
     )
-    fits = KeyedTable(spark, f"{output_dir}/fit_status", changes.schema.toDDL(), selection.FIT_KEY)
     board = KeyedTable(
         spark,
         f"{output_dir}/leaderboard",
@@ -41,13 +37,21 @@ def stream_sweep_leaderboard(
         key=["run_id"],
     )
 
-    def update(changed: DataFrame, load: str) -> None:
-        fits.upsert(changed, load)
-        touched = spaces.join(changed.select("run_id").distinct(), "run_id")
-        board.upsert(_standings(fits.read(), touched), load)
+    def update(new: DataFrame, load: str) -> None:
+        with cached(new):
+            is_good = scores.is_finite("score")
+            attempts = new.select(
+                *selection.FIT_KEY,
+                F.lit(1).alias("attempts"),
+                (~is_good).cast("int").alias("failures"),
+                F.when(is_good, F.struct("fit_id", "score")).alias("counted"),
+            )
+            fits.upsert(fits.combine(attempts), load)
+            touched = spaces.join(new.select("run_id").distinct(), "run_id")
+            board.upsert(_standings(fits.read().select("*", "counted.score"), touched), load)
 
-    run_batches(changes, update, f"{output_dir}/checkpoints/leaderboard")
-    return board.read()
+    log = read_stream(spark, input_dir, "fit_log").select("fit_id", *selection.FIT_KEY, "score")
+    return run_batches(first_copies(log), board, update)
 
 
 def stream_score_devices(
@@ -66,10 +70,11 @@ def stream_score_devices(
     scorer = f"{output_dir}/scorer"
     if "_READY" not in file_names(spark, scorer):
         space, data = training_data(spark, TableFolder(spark, input_dir))
+        params = BayesParams.tempered(alpha, weight)
         concurrently(
             spark,
             [
-                lambda: NaiveBayes.fit(data).save(f"{scorer}/model", tempered(alpha, weight)),
+                lambda: NaiveBayes.fit(data).save(f"{scorer}/model", params),
                 lambda: write_table(space.known_rows(), f"{scorer}/features"),
             ],
         )
@@ -85,22 +90,15 @@ def stream_score_devices(
     )
 
     def score(devices: DataFrame, load: str) -> None:
-        rows = (
-            features.join(devices, "device_id", "right")
-            .selectExpr("device_id", "coalesce(indices, array()) AS indices")
-            .selectExpr("*", "size(indices) AS features")
-            .persist()
-        )
-        (cells,) = rows.selectExpr(f"coalesce(sum(features + {len(model.classes)}), 0)").first()
-        scored = model.predict(rows, cells, params)
-        predictions.append(
-            scored.select("device_id", *scores.top_group(model.classes), "features"), load
-        )
-        rows.unpersist()
+        rows = with_indices(devices, features).selectExpr("*", "size(indices) AS features")
+        with cached(rows):
+            (cells,) = rows.selectExpr(f"coalesce(sum(features + {len(model.classes)}), 0)").first()
+            scored = model.predict(rows, cells, params)
+            top = scores.top_group(model.classes)
+            predictions.append(scored.select("device_id", *top, "features"), load)
 
     arrivals = read_stream(spark, input_dir, "gender_age_test").select("device_id")
-    run_batches(arrivals, score, f"{output_dir}/checkpoints/device_predictions")
-    return predictions.read()
+    return run_batches(arrivals, predictions, score)
 
 
 def _standings(fits: DataFrame, spaces: DataFrame) -> DataFrame:

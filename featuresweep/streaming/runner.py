@@ -2,11 +2,13 @@
 
 import re
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from featuresweep.sources.stored import StoredTable
 from featuresweep.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of this size, so a failure repeats a bounded amount of work.
@@ -25,41 +27,72 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(pattern)
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all available input and stop.
+def sightings(stream: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
+    """A streaming aggregate that also tells whether a key ``is_new`` in the current batch.
 
-    State grows with the keys seen, so it is kept off the heap in RocksDB, unless the session
-    names a state store of its own. A query copies the session's settings when it starts.
+    ``dropDuplicates`` would send every copy of a much repeated row to one task. An aggregate
+    combines the copies before the shuffle. A key is new while all its rows share one batch time.
     """
-    with _starting:
-        chosen = spark.conf.get(_STATE_STORE, None)
-        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
-        try:
-            query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
-        finally:
-            if not chosen:
-                spark.conf.unset(_STATE_STORE)
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*key).agg(F.expr("min(_batch_time) = max(_batch_time) AS is_new"), *measures)
+
+
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late it is repeated."""
+    return sightings(stream, stream.columns).where("is_new").drop("is_new")
+
+
+def run_batches(
+    stream: DataFrame, target: StoredTable, apply: Callable[[DataFrame, str], None]
+) -> DataFrame:
+    """Process all available input, then return the target table, which also keeps the progress.
+
+    ``apply`` gets each batch's new or changed rows and a load name, and must store that load in the
+    target last. A batch that is replayed after a failure has the same name, so it counts once.
+    """
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        if (load := f"batch-{batch_id}") not in target.loads():
+            apply(rows, load)
+        else:
+            drain(rows)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    with _state_off_heap(stream.sparkSession):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{target.path}/_stream")
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    return target.read()
 
 
-def run_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None], checkpoint: str
-) -> None:
-    """Hand each batch's new or changed rows to ``apply``, with a load name for stored tables.
+def drain(batch: DataFrame) -> None:
+    """Read a batch to its end. Spark commits its state only then, even on a replay."""
+    batch.write.format("noop").mode("overwrite").save()
 
-    A batch that is replayed after a failure has the same name, so a table applies it only once.
-    """
 
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        # Spark commits a batch's state only if all its rows are read, even on a replay.
-        rows.persist().count()
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for several uses."""
+    try:
+        drain(batch.persist())
+        yield batch
+    finally:
+        batch.unpersist()
+
+
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """State grows with the keys seen, so it goes to RocksDB unless the session names a store.
+
+    A query copies the session's settings when it starts, after which they can be put back.
+    """
+    with _starting:
+        chosen = spark.conf.get(_STATE_STORE, None)
+        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
         try:
-            apply(rows, f"batch-{batch_id}")
+            yield
         finally:
-            rows.unpersist()
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    run(stream.sparkSession, writer, checkpoint)
+            if not chosen:
+                spark.conf.unset(_STATE_STORE)
