@@ -32,13 +32,13 @@ def true_class_log() -> Column:
     return clipped_log(F.get("probs", "true_class"))
 
 
-def predicted_class(tolerance: float = 0.0) -> Column:
+def predicted_class(tolerance: float = 0.0, probs: str = "probs") -> Column:
     """The first position whose probability is within ``tolerance`` of the highest."""
-    best = F.array_max("probs")
+    best = F.array_max(probs)
     if tolerance:
         threshold = best - tolerance
-        best = F.get(F.filter("probs", lambda p: p >= threshold), 0)
-    return (F.array_position("probs", best) - 1).cast("int")
+        best = F.get(F.filter(probs, lambda p: p >= threshold), 0)
+    return (F.array_position(probs, best) - 1).cast("int")
 
 
 def top_group(classes: list[str]) -> list[Column]:

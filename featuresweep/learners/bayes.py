@@ -11,6 +11,7 @@ A feature that every device has thus crosses the network once per shard, not onc
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ class BayesParams:
     powers: Mapping[str, float]
 
     @classmethod
-    def tempered(cls, alpha: float, weight: float, without: str | None = None) -> "BayesParams":
+    def tempered(cls, alpha: float, weight: float, without: str | None = None) -> Self:
         """One power for all blocks, or for all but one that is dropped."""
         return cls(alpha, {block: weight for block in BLOCKS if block != without})
 
@@ -122,7 +123,7 @@ class NaiveBayes:
     totals: _Totals
 
     @classmethod
-    def fit(cls, data: Dataset) -> "NaiveBayes":
+    def fit(cls, data: Dataset) -> Self:
         """Count the features of a data set."""
         ones = data.rows.selectExpr("explode(indices) AS feature_index", "fold", "label")
         counts = stage(ones.groupBy(ones.columns).agg(F.count("*").alias("devices")))
@@ -220,12 +221,11 @@ class NaiveBayes:
         """Run a task on each shard of the rows together with the counts that it needs."""
         n_shards = shard_count(rows.sparkSession, cells)
         shard = f"int(pmod(xxhash64(device_id), {n_shards})) AS shard"
-        needs = rows.selectExpr(shard, "explode(indices) AS feature_index").distinct()
-        own_rows, own_counts = (
-            frame.repartitionById(n_shards, "shard").groupBy("shard")
-            for frame in (rows.selectExpr("*", shard), needs.join(self.counts, "feature_index"))
-        )
-        return own_rows.cogroup(own_counts).applyInArrow(task, schema)
+        own_rows = rows.selectExpr("*", shard).repartitionById(n_shards, "shard")
+        needs = own_rows.selectExpr("shard AS user", "explode(indices) AS feature_index").distinct()
+        own_counts = needs.join(self.counts, "feature_index").repartitionById(n_shards, "user")
+        shards = own_rows.groupBy("shard").cogroup(own_counts.groupBy("user"))
+        return shards.applyInArrow(task, schema)
 
 
 def _log_sums(

@@ -5,7 +5,7 @@ the complex number g + ih.
 """
 
 from collections.abc import Iterable
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ class Histogram(NamedTuple):
     sums: np.ndarray
 
     @classmethod
-    def empty(cls, n_nodes: int) -> "Histogram":
+    def empty(cls, n_nodes: int) -> Self:
         """The sums of no features."""
         return cls(np.empty(0, int), np.empty((0, n_nodes), complex))
 
@@ -84,7 +84,7 @@ class Trees:
         self.value = np.full(size, np.nan)
 
     @classmethod
-    def plant(cls, root_sums: np.ndarray, params: BoostingParams) -> "Trees":
+    def plant(cls, root_sums: np.ndarray, params: BoostingParams) -> Self:
         """Trees that are only their roots."""
         trees = cls(len(root_sums), params.max_depth)
         trees._add_nodes(np.arange(len(root_sums), 2 * len(root_sums)), root_sums, params)

@@ -1,6 +1,7 @@
 """Labelled feature rows, cut into folds, in the form that every learner takes."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ class Dataset:
     @classmethod
     def store(
         cls, rows: DataFrame, layout: Layout, class_sizes: dict, n_folds: int = cohorts.N_FOLDS
-    ) -> "Dataset":
+    ) -> Self:
         """Stage rows that ``assign_folds`` has labelled, given the class sizes it reported."""
         if not 0 < len(class_sizes) <= MAX_CLASSES:
             raise ValueError(f"Training needs 1 to {MAX_CLASSES} classes, not {len(class_sizes)}.")
@@ -50,7 +51,7 @@ class Dataset:
         target: str,
         order_by: str,
         n_folds: int = cohorts.N_FOLDS,
-    ) -> "Dataset":
+    ) -> Self:
         """Cut any frame with ``device_id``, ``indices`` and a target into stratified folds."""
         folded = cohorts.assign_folds(matrix, target, order_by, n_folds)
         return cls.store(folded.rows, layout, folded.sizes, n_folds)

@@ -23,12 +23,6 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Shuffle a compact scan over all cores before costly row-wise work, unless it fills them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
-
-
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few Python tuples as a DataFrame whose size the optimizer knows."""
     declared = StructType.fromDDL(schema)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from featuresweep.functions.calendar import week_hour
 from featuresweep.functions.text import clean_category, words
-from featuresweep.operators import joins
+from featuresweep.operators.joins import lookup_join
 from featuresweep.sources.tables import Tables
 
 
@@ -62,32 +62,18 @@ def label_categories(tables: Tables) -> DataFrame:
     return tables["label_categories"].select("label_id", cleaned)
 
 
-def app_categories(tables: Tables) -> DataFrame:
-    """The cleaned ``category`` of each label of each ``app_id``."""
-    labels = tables["app_labels"].select("app_id", "label_id").dropna()
-    return labels.join(label_categories(tables), "label_id").select("app_id", "category")
-
-
 def with_words(categories: DataFrame) -> DataFrame:
     """One row per ``word`` of each row's ``category``."""
     return categories.withColumn("word", F.explode(words("category")))
 
 
-def device_sets(links: DataFrame, members: DataFrame, max_members: int | None = None) -> DataFrame:
-    """Per device, the distinct ``members`` of all its items.
-
-    ``links`` holds distinct pairs of ``device_id`` and ``item``, so a device's group is as large
-    as its result, however many events it sent. ``members`` holds ``item`` and ``member``.
+def device_label_sets(tables: Tables) -> DataFrame:
+    """Per device, its number of ``apps`` and their distinct ``label_ids``.
 
-    If ``max_members`` proves fixed-width members few enough to broadcast, the narrow links are
-    shuffled to their device first and the much larger fan-out never crosses the network.
-    Otherwise the two are joined by item, with popular items split over tasks.
+    Only a device's distinct catalogued apps are collected, so the catalogue bounds its group.
     """
-    by_item = members.groupBy("item").agg(F.collect_set("member").alias("members"))
-    links = links.where("device_id IS NOT NULL")
-    if max_members is not None and max_members <= joins.MAX_BROADCAST_ROWS:
-        matched = links.repartition("device_id").join(F.broadcast(by_item), "item")
-    else:
-        matched = joins.lookup_join(links, by_item, "item")
-    merged = F.array_distinct(F.flatten(F.collect_list("members")))
-    return matched.groupBy("device_id").agg(merged.alias("members"))
+    catalogue = tables["app_labels"].groupBy("app_id").agg(F.collect_set("label_id").alias("ids"))
+    labelled = lookup_join(device_apps(tables), catalogue, "app_id", "left")
+    return labelled.groupBy("device_id").agg(
+        F.count("*").alias("apps"), F.expr("array_distinct(flatten(collect_list(ids))) AS label_ids")
+    )

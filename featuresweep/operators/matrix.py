@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ class Layout:
     spans: dict[str, range]
 
     @classmethod
-    def of(cls, widths: dict[str, int]) -> "Layout":
+    def of(cls, widths: dict[str, int]) -> Self:
         """Lay blocks of the given widths side by side."""
         ends = dict(zip(widths, accumulate(widths.values())))
         return cls({block: range(end - widths[block], end) for block, end in ends.items()})
@@ -63,7 +64,7 @@ class FeatureSpace:
     @classmethod
     def fit(
         cls, spark: SparkSession, tables: Tables, blocks: Sequence[str] = BLOCKS
-    ) -> "FeatureSpace":
+    ) -> Self:
         """Fit the given blocks, reading only the tables they need."""
         if not blocks or set(blocks) - set(BLOCKS):
             raise ValueError(f"Choose feature blocks from {BLOCKS}, not {blocks}.")

@@ -9,6 +9,7 @@ at the scale of the events; text cleaning and word splitting happen once per lab
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ class Traits:
     n_implied: int
 
     @classmethod
-    def of(cls, spark: SparkSession, tables: Tables, blocks: Collection[str]) -> "Traits":
+    def of(cls, spark: SparkSession, tables: Tables, blocks: Collection[str]) -> Self:
         """Reduce the inputs to what the given blocks need, reading each large table once."""
         sources = {PHONE_BLOCKS: _phones, TIME_BLOCKS: _week_hours, APP_BLOCKS: _apps}
         held = [read(tables) for offered, read in sources.items() if set(offered) & set(blocks)]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ class Vocabulary:
     sizes: dict[str, int]
 
     @classmethod
-    def fit(cls, values: DataFrame, numeric_blocks: Sequence[str] = ()) -> "Vocabulary":
+    def fit(cls, values: DataFrame, numeric_blocks: Sequence[str] = ()) -> Self:
         """Code the distinct non-null values of all blocks in one sort.
 
         Text is ordered by code point, and the values of ``numeric_blocks`` as integers.
@@ -33,13 +34,13 @@ class Vocabulary:
         return cls(codes, ranked.sizes)
 
     @classmethod
-    def fit_column(cls, frame: DataFrame, column: str, block: str) -> "Vocabulary":
+    def fit_column(cls, frame: DataFrame, column: str, block: str) -> Self:
         """Fit a single block on a text or integer column."""
         numeric = dict(frame.dtypes)[column] != "string"
         return cls.fit(block_values(frame, column, block), [block] if numeric else [])
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Open a saved vocabulary."""
         codes = spark.read.schema(SCHEMA).parquet(path)
         return cls(codes, dict(codes.groupBy("block").count().collect()))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featuresweep.functions.calendar import buckets, hour_of, weekday_of
+from featuresweep.functions.text import words
 from featuresweep.operators import links
 from featuresweep.operators.cohorts import cohort_devices
 from featuresweep.operators.joins import lookup_join
@@ -24,7 +25,7 @@ def device_app_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
 def device_label_categories(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each device's labels, how many of its apps carry them, and their cleaned category."""
     tables = TableFolder(spark, input_dir)
-    labelled = links.device_apps(tables).join(links.app_labels(tables), "app_id")
+    labelled = lookup_join(links.device_apps(tables), links.app_labels(tables), "app_id")
     labels = labelled.groupBy("device_id", "label_id").agg(F.count("*").alias("apps"))
     named = labels.join(links.label_categories(tables), "label_id", "left")
     return named.select("device_id", "label_id", "apps", "category")
@@ -33,13 +34,14 @@ def device_label_categories(spark: SparkSession, input_dir: str) -> DataFrame:
 def device_word_sets(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sorted set of words in all the categories of each device's apps."""
     tables = TableFolder(spark, input_dir)
-    words = links.with_words(links.app_categories(tables))
-    sets = links.device_sets(
-        links.device_apps(tables).withColumnRenamed("app_id", "item"),
-        words.selectExpr("app_id AS item", "word AS member"),
-    )
-    return sets.selectExpr(
-        "device_id", "array_join(sort_array(members), ' ') AS words", "size(members) AS word_count"
+    label_words = links.label_categories(tables).select("label_id", words("category").alias("own"))
+    return (
+        links.device_label_sets(tables)
+        .selectExpr("device_id", "explode(label_ids) AS label_id")
+        .join(label_words.where("size(own) > 0"), "label_id")
+        .groupBy("device_id")
+        .agg(F.expr("sort_array(array_distinct(flatten(collect_list(own)))) AS words"))
+        .selectExpr("device_id", "array_join(words, ' ') AS words", "size(words) AS word_count")
     )
 
 
@@ -63,14 +65,8 @@ def device_activity_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     activity = events.groupBy("device_id").agg(
         F.count("*").alias("events"), F.count_distinct(F.to_date("event_time")).alias("active_days")
     )
-    catalogue = tables["app_labels"].groupBy("app_id").agg(F.collect_set("label_id").alias("ids"))
-    holdings = (
-        lookup_join(links.device_apps(tables), catalogue, "app_id", "left")
-        .groupBy("device_id")
-        .agg(
-            F.count("*").alias("apps"),
-            F.expr("bigint(size(array_distinct(flatten(collect_list(ids))))) AS labels"),
-        )
+    holdings = links.device_label_sets(tables).selectExpr(
+        "device_id", "apps", "bigint(size(label_ids)) AS labels"
     )
     phones = links.first_phones(tables["phone_brand_device_model"]).drop("file_pos")
     return (

@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Split a hot join key even if the next step then needs a shuffle of its own.
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even if the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_KEYS: "true",
     # A job has a few hundred generated classes; keeping them spares compiling them for each step.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every Column operation triples the time to build a plan.
@@ -28,6 +30,12 @@ def start_session(name: str = "featuresweep", settings: Mapping | None = None) -
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Turn on the one setting that the joins rely on, unless the session has its own choice."""
+    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS, "true")
+
+
 def concurrently(
     spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:

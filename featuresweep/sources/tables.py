@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featuresweep.session import split_hot_keys
+
 SCHEMAS = {
     "gender_age_train": "device_id bigint, gender string, age int, demo_group string, "
     "file_pos bigint",
@@ -32,6 +34,7 @@ Tables = Mapping[str, DataFrame]
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a directory, with its declared schema."""
+    split_hot_keys(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
