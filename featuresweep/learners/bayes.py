@@ -152,9 +152,9 @@ class NaiveBayes:
         alike = {}
         for number, params in enumerate(candidates):
             alike.setdefault((params.alpha, frozenset(params.powers)), []).append(number)
+        all_powers = np.array([totals.powers(params) for params in candidates])
         families = [
-            (numbers, candidates[numbers[0]], np.array([totals.powers(candidates[n]) for n in numbers]))
-            for numbers in alike.values()
+            (numbers, candidates[numbers[0]], all_powers[numbers]) for numbers in alike.values()
         ]
 
         def score(rows: pa.Table, counts: pa.Table) -> pa.Table:

@@ -55,7 +55,7 @@ class BoostedTreesClassifier(
         self._setDefault(idCol="device_id", **asdict(BoostingParams()))
 
     def _fit(self, dataset: DataFrame) -> "BoostedTreesModel":
-        params = BoostingParams(*[self.getOrDefault(field.name) for field in fields(BoostingParams)])
+        params = BoostingParams(*[self.getOrDefault(f.name) for f in fields(BoostingParams)])
         return self._copyValues(BoostedTreesModel(BoostedTrees.fit(self._rows(dataset), params)))
 
     def _rows(self, dataset: DataFrame) -> Dataset:

@@ -7,7 +7,7 @@ each partition is one row with a shard followed by one row of margins per fit.
 """
 
 from collections.abc import Collection, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -69,8 +69,10 @@ def _grow_level(
     def best_splits(key: tuple, batches: Batches) -> Batches:
         fit_no = key[0].as_py()
         trees, params = growing[fit_no], job.fits[fit_no].params
-        parts = (Histogram(b["feature"].to_numpy(), binary_lines(b["sums"], complex)) for b in batches)
-        total = reduce(Histogram.plus, parts, Histogram.empty(job.n_classes << level))
+        total = Histogram.empty(job.n_classes << level)
+        for batch in batches:
+            sums = binary_lines(batch["sums"], complex)
+            total = total.plus(Histogram(batch["feature"].to_numpy(), sums))
         node, feature, present = trees.contenders(trees.allowed_splits(total), params)
         splits = {"node": node, "feature": feature, "g": present.real, "h": present.imag}
         yield pa.record_batch({"fit_no": np.full(len(node), fit_no)} | splits)

@@ -75,5 +75,6 @@ def device_label_sets(tables: Tables) -> DataFrame:
     catalogue = tables["app_labels"].groupBy("app_id").agg(F.collect_set("label_id").alias("ids"))
     labelled = lookup_join(device_apps(tables), catalogue, "app_id", "left")
     return labelled.groupBy("device_id").agg(
-        F.count("*").alias("apps"), F.expr("array_distinct(flatten(collect_list(ids))) AS label_ids")
+        F.count("*").alias("apps"),
+        F.expr("array_distinct(flatten(collect_list(ids))) AS label_ids"),
     )

@@ -53,7 +53,8 @@ def _rows_per_key(key: str, **frames: DataFrame) -> DataFrame:
     Counting replaces the joins: hot and null keys shrink to one row per task before the shuffle.
     """
     tagged = [
-        frame.selectExpr(f"{key} AS key", f"{tag} AS tag") for tag, frame in enumerate(frames.values())
+        frame.selectExpr(f"{key} AS key", f"{tag} AS tag")
+        for tag, frame in enumerate(frames.values())
     ]
     counts = [F.expr(f"count_if(tag = {tag}) AS {name}") for tag, name in enumerate(frames)]
     return reduce(DataFrame.union, tagged).groupBy("key").agg(*counts)

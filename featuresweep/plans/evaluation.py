@@ -73,7 +73,8 @@ def best_by_metric(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which classes each candidate mistakes for which, over all folds."""
-    rows = _usable(spark, input_dir, "true_class", scores.predicted_class().alias("predicted_class"))
+    predicted = scores.predicted_class().alias("predicted_class")
+    rows = _usable(spark, input_dir, "true_class", predicted)
     cells = rows.groupBy(*_CANDIDATE, "true_class", "predicted_class").agg(
         F.count("*").alias("n_rows")
     )

@@ -133,9 +133,11 @@ def feature_layout(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each block lies in the matrix, and how many entries and devices it has per split."""
     tables = TableFolder(spark, input_dir)
     space = FeatureSpace.fit(spark, tables)
-    per_device = space.entries(cohorts.cohort_devices(tables)).groupBy("split", "device_id", "block")
     fill = (
-        per_device.count()
+        space.rows(cohorts.cohort_devices(tables))
+        .withColumn("feature_index", F.explode("indices"))
+        .groupBy("split", "device_id", space.layout.locate("feature_index")["block"].alias("block"))
+        .count()
         .groupBy("split", "block")
         .agg(F.sum("count").alias("entries"), F.count("*").alias("devices"))
     )

@@ -59,7 +59,8 @@ block_width AS (
 layout AS (
   SELECT block, width, (sum(width) OVER (ORDER BY block_no) - width)::BIGINT AS first_index
   FROM block_width),
-feature AS (SELECT *, first_index + code AS feature_index FROM vocabulary JOIN layout USING (block)),
+feature AS (
+  SELECT *, first_index + code AS feature_index FROM vocabulary JOIN layout USING (block)),
 entry AS (
   SELECT split, device_id, block, feature_value, code, width, feature_index
   FROM cohort JOIN device_value USING (device_id) JOIN feature USING (block, feature_value)),

@@ -17,7 +17,8 @@ last_entry AS (
   QUALIFY place = max(place) OVER (PARTITION BY run_id, grid_no, entry.param)),
 offered AS (
   SELECT *, unnest(options) AS choice, generate_subscripts(options, 1) AS place
-  FROM (SELECT *, rank() OVER (PARTITION BY run_id, grid_no ORDER BY param) AS step FROM last_entry)),
+  FROM (SELECT *, rank() OVER (PARTITION BY run_id, grid_no ORDER BY param) AS step
+        FROM last_entry)),
 chosen AS (
   SELECT run_id, grid_no, []::BIGINT[] AS places,
          []::STRUCT(param VARCHAR, choice VARCHAR)[] AS choices
@@ -77,7 +78,8 @@ SELECT run_id, 'param', c.param, NULL, c.choice FROM (SELECT run_id, unnest(choi
 
 PENDING_FITS = f"""{_SEARCHES}
 SELECT run_id, candidate_no, fold, params, count(DISTINCT fit_id) AS failed_attempts
-FROM (SELECT *, unnest(range(n_folds))::INT AS fold FROM candidate JOIN search_spaces USING (run_id))
+FROM (SELECT *, unnest(range(n_folds))::INT AS fold
+      FROM candidate JOIN search_spaces USING (run_id))
 ANTI JOIN counted USING (run_id, candidate_no, fold)
 LEFT JOIN fit_log USING (run_id, candidate_no, fold) GROUP BY ALL
 """

@@ -34,7 +34,8 @@ def sightings(stream: DataFrame, key: Sequence[str], *measures: Column) -> DataF
     combines the copies before the shuffle. A key is new while all its rows share one batch time.
     """
     timed = stream.withColumn("_batch_time", F.current_timestamp())
-    return timed.groupBy(*key).agg(F.expr("min(_batch_time) = max(_batch_time) AS is_new"), *measures)
+    is_new = F.expr("min(_batch_time) = max(_batch_time) AS is_new")
+    return timed.groupBy(*key).agg(is_new, *measures)
 
 
 def first_copies(stream: DataFrame) -> DataFrame:

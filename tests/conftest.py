@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,6 +28,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_cases):
+    """Run ``check(name)`` for all selected cases of a test at once, and report this case's outcome.
+
+    Jobs on tiny tables mostly wait for Spark to plan and schedule, so several fit on the cores.
+    """
+
+    def run(check):
+        cases = [item for item in request.session.items if item.obj is request.function]
+        if request.node not in finished_cases:
+            with ThreadPoolExecutor(4) as pool:
+                for case in cases:
+                    finished_cases[case] = pool.submit(check, case.callspec.params["name"])
+        finished_cases[request.node].result()
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of a test."""

@@ -31,7 +31,8 @@ def random_dataset(spark, n_rows: int = 240, width: int = 40, n_classes: int = 3
 
 
 def dense(data: Dataset) -> Dense:
-    return _dense(data.rows.select("device_id", "indices", "label", "fold").collect(), data.layout.width)
+    rows = data.rows.select("device_id", "indices", "label", "fold").collect()
+    return _dense(rows, data.layout.width)
 
 
 def dense_from_sql(folder: str, target: str, stratum: str, condition: str) -> Dense:

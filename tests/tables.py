@@ -1,6 +1,7 @@
 """Small input tables. Everything in them, including the damaged lines, is made up for the tests."""
 
 import random
+import re
 import uuid
 from datetime import datetime, timedelta
 from math import inf, nan
@@ -75,6 +76,7 @@ def _device_tables(rng: random.Random, devices: list[int]) -> dict[str, list[tup
         for at, d in enumerate(devices[:120])
     ]
     train += [(devices[120], None, None, None, 1), (devices[121], "F", 70, "alone", -5)]
+    test = [*devices[115:160], *devices[175:], 1]
     phones = [
         (7 * at, rng.choice([devices[0], *rng.sample([None, *devices], 2)]))
         + (rng.choice(_BRANDS), rng.choice(_MODELS))
@@ -95,7 +97,7 @@ def _device_tables(rng: random.Random, devices: list[int]) -> dict[str, list[tup
     catalogue = [(app, rng.choice([0, rng.randrange(11), 99])) for app in [*range(-10, 60)] * 2]
     return {
         "gender_age_train": train,
-        "gender_age_test": [(d, -at) for at, d in enumerate(devices[115:160] + devices[175:] + [1])],
+        "gender_age_test": [(device, -at) for at, device in enumerate(test)],
         "phone_brand_device_model": phones,
         "device_events": events,
         "app_events": listed,
@@ -160,11 +162,12 @@ def _predictions(rng: random.Random, devices: list[int]) -> list[tuple]:
                 probs = [rng.choice([0.0, 1.0, round(rng.random(), 1)]) for _ in range(n_classes)]
                 odd = [None, [], [None, 1.0], [nan, 0.5], [1.5, 0.0], [-0.0, 1.0], probs + [0.3]]
                 label = rng.choice([*range(n_classes)] * 8 + [None, -1, n_classes])
-                rows.append((device, sweep, candidate_no, at % 3, label, rng.choice([probs] * 30 + odd)))
+                given = rng.choice([probs] * 30 + odd)
+                rows.append((device, sweep, candidate_no, at % 3, label, given))
     unscorable = [(1, "none", 0, 0, None, None), (1, "one class", 0, 0, 0, [1.0])]
     return rows + rng.sample(rows, 40) + unscorable
 
 
 def _arrow_schema(name: str) -> pa.Schema:
-    columns = [column.split(" ", 1) for column in SCHEMAS[name].replace(", choices", "").split(", ")]
+    columns = re.findall(r"(\w+) (\w+(?:<.*>)?)", SCHEMAS[name])
     return pa.schema({column: _TYPES.get(kind, _GRIDS) for column, kind in columns})

@@ -168,7 +168,8 @@ def test_saved_ml_pipeline_predicts_as_brute_force_does(data, tmp_path):
     frame = data.rows.withColumn("features", sparse_vector("indices", data.layout.width))
     stages = [BoostedTreesClassifier(n_estimators=3, subsample=0.5, probabilityCol="p")]
     Pipeline(stages=stages).fit(frame).save(str(tmp_path / "model"))
-    scored = PipelineModel.load(str(tmp_path / "model")).transform(frame).sort("device_id").collect()
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    scored = loaded.transform(frame).sort("device_id").collect()
 
     _, history = brute_force(dense(data), BoostingParams(3, subsample=0.5))
     assert np.array([row.p for row in scored]) == pytest.approx(softmax(history[-1]))
@@ -179,6 +180,6 @@ def test_saved_ml_pipeline_predicts_as_brute_force_does(data, tmp_path):
     "label, value, message", [(0.0, 0.5, "must be 0 or 1"), (0.5, 1.0, "must be whole numbers")]
 )
 def test_estimator_refuses_what_it_cannot_learn(spark, label, value, message):
-    rows = [(1, label, Vectors.dense([value]))]
+    frame = spark.createDataFrame([(1, label, Vectors.dense([value]))], ["id", "label", "features"])
     with pytest.raises(Exception, match=message):
-        BoostedTreesClassifier().fit(spark.createDataFrame(rows, ["device_id", "label", "features"]))
+        BoostedTreesClassifier(idCol="id").fit(frame)

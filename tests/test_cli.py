@@ -23,7 +23,8 @@ def test_every_job_has_help(capsys):
 
 def test_options_reach_the_job(odd_dir, tmp_path):
     result = str(tmp_path / "result")
-    cli.main(["boosted_training_loss", odd_dir, "--params", '{"n_estimators": 2}', "--result", result])
+    options = ["--params", '{"n_estimators": 2}', "--result", result]
+    cli.main(["boosted_training_loss", odd_dir, *options])
     assert sorted(pq.read_table(result)["round_no"].to_pylist()) == [1, 2]
 
 

@@ -1,6 +1,8 @@
 """Stored results do not depend on how the input arrives, or on where a run was stopped."""
 
 from datetime import datetime
+from itertools import filterfalse
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from featuresweep.operators.joins import literal_table
 from featuresweep.sources import stored
 from featuresweep.sources.stored import KeyedTable, StoredTable
-from tests.compare import run_sql
+from tests.compare import assert_same_table, run_sql
 from tests.statements import JOBS, STATEMENTS, assert_matches_sql
 from tests.tables import odd_tables, write_tables
 
@@ -22,62 +24,67 @@ STREAMED = {
     "stream_sweep_leaderboard": ["fit_log"],
     "stream_score_devices": ["gender_age_test"],
 }
+EARLY_ROWS = {
+    "incremental_feature_refresh": ("device_events", lambda row: row[3] < datetime(2024, 3, 6)),
+    "extend_app_vocabulary": ("device_events", lambda row: row[3] < datetime(2024, 3, 5)),
+    "merge_event_feed": ("event_lines", lambda row: row[0] % 2),
+    "log_run_metrics": ("search_spaces", lambda row: row[0] == 1),
+}
 
 
-def crash_after_marker(spark, file, create=stored.create_marker):
-    create(spark, file)
-    raise OSError("made-up crash")
+@pytest.mark.parametrize("name", STREAMED)
+def test_stream_resumes_after_a_crash(spark, tmp_path, monkeypatch, side_by_side, name):
+    doomed = set()
 
+    def crash_after_a_load(spark, file, create=stored.create_marker):
+        create(spark, file)
+        if file.startswith(tuple(doomed)):
+            raise OSError("made-up crash")
 
-def crash_before_marker(spark, file):
-    raise OSError("made-up crash")
+    def check(name):
+        tables, output = odd_tables(), str(tmp_path / name / "output")
+        streamed = {table: tables.pop(table) for table in STREAMED[name]}
+        folder = write_tables(tmp_path / name / "input", tables)
 
+        def arrive_and_run(part):
+            write_tables(folder, {table: rows[part::3] for table, rows in streamed.items()})
+            return JOBS[name](spark, folder, output)
 
-@pytest.mark.parametrize("name", STREAMED)
-def test_stream_resumes_after_a_crash_between_arrivals(spark, tmp_path, monkeypatch, name):
-    tables, output = odd_tables(), str(tmp_path / "output")
-    streamed = {table: tables.pop(table) for table in STREAMED[name]}
-    folder = write_tables(tmp_path / "input", tables)
+        arrive_and_run(0)
+        doomed.add(output)
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            arrive_and_run(1)
+        doomed.remove(output)
+        assert_matches_sql(name, arrive_and_run(2), folder)
 
-    def arrive_and_run(part):
-        write_tables(folder, {table: rows[part::3] for table, rows in streamed.items()})
-        return JOBS[name](spark, folder, output)
+        if name == "stream_event_ingest":
+            bad = f"SELECT line_id FROM ({STATEMENTS['parse_event_lines']}) WHERE status <> 'ok'"
+            quarantined = spark.read.parquet(f"{output}/feed_quarantine").select("line_id")
+            assert_same_table(quarantined.toArrow(), run_sql(bad, folder))
 
-    arrive_and_run(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(stored, "create_marker", crash_after_marker)
-        arrive_and_run(1)
-    assert_matches_sql(name, arrive_and_run(2), folder)
+    monkeypatch.setattr(stored, "create_marker", crash_after_a_load)
+    side_by_side(check)
 
-    if name == "stream_event_ingest":
-        bad = f"SELECT line_id FROM ({STATEMENTS['parse_event_lines']}) WHERE status <> 'ok'"
-        quarantined = spark.read.parquet(f"{output}/feed_quarantine").toArrow()["line_id"]
-        assert quarantined.sort().to_pylist() == run_sql(bad, folder)[0].sort().to_pylist()
 
+@pytest.mark.parametrize("name", EARLY_ROWS)
+def test_incremental_job_catches_up_and_then_rests(spark, tmp_path, side_by_side, name):
+    def check(name):
+        table, is_early = EARLY_ROWS[name]
+        tables, output = odd_tables(), str(tmp_path / name / "output")
+        rows = tables.pop(table)
+        folder = write_tables(tmp_path / name / "input", tables)
+        for arrivals in (filter(is_early, rows), filterfalse(is_early, rows), []):
+            write_tables(folder, {table: list(arrivals)})
+            assert_matches_sql(name, JOBS[name](spark, folder, output), folder)
 
-@pytest.mark.parametrize(
-    "name, table, is_early",
-    [
-        ("incremental_feature_refresh", "device_events", lambda row: row[3] < datetime(2024, 3, 6)),
-        ("extend_app_vocabulary", "device_events", lambda row: row[3] < datetime(2024, 3, 5)),
-        ("merge_event_feed", "event_lines", lambda row: row[0] % 2),
-        ("log_run_metrics", "search_spaces", lambda row: row[0] == 1),
-    ],
-)
-def test_incremental_job_catches_up_and_then_rests(spark, tmp_path, name, table, is_early):
-    tables, output = odd_tables(), str(tmp_path / "output")
-    folder = write_tables(tmp_path / "input", tables | {table: [*filter(is_early, tables[table])]})
-    assert_matches_sql(name, JOBS[name](spark, folder, output), folder)
-    write_tables(folder, {table: [row for row in tables[table] if not is_early(row)]})
-    for _ in range(2):
-        assert_matches_sql(name, JOBS[name](spark, folder, output), folder)
+    side_by_side(check)
 
 
 def test_an_unfinished_load_is_invisible_and_can_be_redone(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(2), "first")
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(stored, "create_marker", crash_before_marker)
+        patch.setattr(stored, "create_marker", Mock(side_effect=OSError("made-up crash")))
         table.replace(spark.range(10), "second")
     assert table.read().count() == 2
     table.append(spark.range(3), "second")
@@ -86,11 +93,11 @@ def test_an_unfinished_load_is_invisible_and_can_be_redone(spark, tmp_path, monk
 
 
 @pytest.mark.parametrize(
-    "merge, expected", [(None, {0: 1, 1: 2, 2: 3, 3: 4, 4: 4}), ({"n": F.sum}, {0: 1, 1: 3, 2: 5, 3: 7, 4: 4})]
+    "merge, expected", [(None, [1, 2, 3, 4, 4]), ({"n": F.sum}, [1, 3, 5, 7, 4])]
 )
 def test_upserts_survive_compaction(spark, tmp_path, merge, expected):
     table = KeyedTable(spark, str(tmp_path), "id int, n bigint", ["id"], merge, compact_every=2)
     for n in range(1, 5):
         table.upsert(literal_table(spark, [(n - 1, n), (n, n)], table.schema), f"load-{n}")
-    assert dict(table.read().collect()) == expected
+    assert sorted(table.read().collect()) == list(enumerate(expected))
     assert not any("load_no=0" in file for file in table.read().inputFiles())

@@ -1,10 +1,7 @@
 """Every job that SQL can state returns exactly what DuckDB computes from that statement."""
 
-from functools import partial
-
 import pytest
 
-from featuresweep.session import concurrently
 from tests.statements import JOBS, STATEMENTS, assert_matches_sql
 
 NEED_TRAINING_ROWS = {
@@ -19,12 +16,12 @@ NEED_TRAINING_ROWS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_odd_and_empty_tables(spark, sample_dir, odd_dir, empty_dir, name):
-    def check(folder):
-        assert_matches_sql(name, JOBS[name](spark, folder), folder)
+def test_sample_odd_and_empty_tables(spark, sample_dir, odd_dir, empty_dir, side_by_side, name):
+    def check(name):
+        for folder in [sample_dir, odd_dir] + ([] if name in NEED_TRAINING_ROWS else [empty_dir]):
+            assert_matches_sql(name, JOBS[name](spark, folder), folder)
 
-    folders = [sample_dir, odd_dir] + ([] if name in NEED_TRAINING_ROWS else [empty_dir])
-    concurrently(spark, [partial(check, folder) for folder in folders])
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(
@@ -39,5 +36,5 @@ def test_on_sample_odd_and_empty_tables(spark, sample_dir, odd_dir, empty_dir, n
         "write_sweep_report",
     ],
 )
-def test_with_the_plans_of_large_tables(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(name, JOBS[name](spark, odd_dir), odd_dir)
+def test_with_the_plans_of_large_tables(spark, odd_dir, as_if_large, side_by_side, name):
+    side_by_side(lambda name: assert_matches_sql(name, JOBS[name](spark, odd_dir), odd_dir))
