@@ -1,7 +1,7 @@
-"""Fit-parallel boosting, for a data set that has been counted and is no larger than one shard.
+"""Fit-parallel boosting, for a data set that has been counted and found small enough to broadcast.
 
-With a single shard there is nothing to aggregate between tasks, so the shard is broadcast, from
-executor to executor, and Spark runs one task per fit. That saves a pass per tree level.
+The rows are copied from executor to executor, and Spark runs one task per fit. With a single shard
+there is nothing to aggregate between tasks, which saves a pass per tree level.
 """
 
 import pyarrow as pa

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuresweep.operators.numbering import Numbered, number_rows
-from featuresweep.operators.vocabulary import Vocabulary
 from featuresweep.sources.tables import Tables
 
 SPLITS = {"train": "gender_age_train", "test": "gender_age_test"}
@@ -20,24 +19,22 @@ _UNIQUE_KEYS = {
 
 
 def cohort_devices(tables: Tables, *columns: str) -> DataFrame:
-    """``split`` and ``device_id`` of both cohorts. A device in both has two rows."""
-    train, test = (
-        tables[name].select(F.lit(split).alias("split"), "device_id", *columns)
-        for split, name in SPLITS.items()
-    )
-    return train.union(test)
+    """``split``, ``device_id`` and further columns of both cohorts; a device may be in both."""
+    train, test = (tables[name].withColumn("split", F.lit(split)) for split, name in SPLITS.items())
+    return train.unionByName(test, allowMissingColumns=True).select("split", "device_id", *columns)
 
 
-def numbered_cohorts(tables: Tables) -> DataFrame:
+def numbered_cohorts(tables: Tables, *columns: str) -> DataFrame:
     """The cohort devices with ``row_id``, their position in their split's file order."""
-    numbered = number_rows(cohort_devices(tables, "file_pos"), "split", ["file_pos"])
-    return numbered.rows.selectExpr("split", "device_id", "position AS row_id")
+    numbered = number_rows(cohort_devices(tables, "file_pos", *columns), "split", ["file_pos"])
+    return numbered.rows.selectExpr("split", "device_id", "position AS row_id", *columns)
 
 
-def with_label(frame: DataFrame, target: str = "demo_group") -> DataFrame:
-    """Add ``label``, the rank of the target among its distinct values; null without a target."""
-    encoded = Vocabulary.fit_column(frame, target, "target").encode(frame, target, "target")
-    return encoded.select(*frame.columns, F.expr("int(code) AS label"))
+def class_labels(frame: DataFrame, target: str = "demo_group") -> DataFrame:
+    """Each non-null value of the target with its rank, ``label``, and its number of ``devices``."""
+    classes = frame.dropna(subset=target).groupBy(target).agg(F.count("*").alias("devices"))
+    ranked = number_rows(classes.selectExpr("*", "0 AS whole"), "whole", [target])
+    return ranked.rows.selectExpr(target, "int(position) AS label", "devices")
 
 
 def assign_folds(
@@ -68,12 +65,14 @@ def fold_sizes(rows: int, n_folds: int = N_FOLDS) -> list[int]:
 
 def require_unique_keys(tables: Tables) -> None:
     """Fail if a cohort device or an event id repeats, which would silently duplicate rows."""
-    keys = [
-        tables[name].selectExpr(f"'{name}.{key}' AS source", f"{key} AS id")
+    repeats = [
+        tables[name].groupBy(key).count().where("count > 1").selectExpr(f"'{name}.{key}'", key)
         for name, key in _UNIQUE_KEYS.items()
     ]
-    counts = reduce(DataFrame.union, keys).groupBy("source", "id").count()
-    repeats = counts.where("count > 1").groupBy("source").agg(F.count("*"), F.min("id")).collect()
-    if repeats:
-        found = [f"{source} repeats {n} value(s), such as {first}" for source, n, first in repeats]
+    by_source = reduce(DataFrame.union, repeats).toDF("source", "id").groupBy("source")
+    found = [
+        f"{source} repeats {n} value(s), such as {lowest}"
+        for source, n, lowest in by_source.agg(F.count("*"), F.min("id")).collect()
+    ]
+    if found:
         raise ValueError(f"Keys must be unique, but {'; '.join(sorted(found))}.")

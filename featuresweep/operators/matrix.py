@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuresweep.functions.calendar import DAYS_PER_WEEK, HOURS_PER_DAY, HOURS_PER_WEEK
-from featuresweep.operators import joins
 from featuresweep.operators.traits import ID_TRAIT, TRAIT, Traits
 from featuresweep.operators.vocabulary import Vocabulary
 from featuresweep.sources.tables import Tables
@@ -82,11 +81,7 @@ class FeatureSpace:
 
     def rows(self, devices: DataFrame) -> DataFrame:
         """Add each device's ascending ``indices``, which are empty if nothing is known of it."""
-        return with_indices(devices, self.known_rows())
-
-    def known_rows(self) -> DataFrame:
-        """The ``indices`` of all devices that the inputs mention, in a cohort or not."""
-        return encode_devices(self.traits, self.columns())
+        return encode_devices(devices, self.traits, self.columns())
 
     def entries(self, devices: DataFrame) -> DataFrame:
         """The devices' rows in long form: one ``block``, ``code`` and ``width`` per feature."""
@@ -95,38 +90,34 @@ class FeatureSpace:
         return located.select(*devices.columns, "_place.*")
 
 
-def encode_devices(traits: Traits, columns: DataFrame) -> DataFrame:
-    """Each device's ascending ``indices`` among fitted columns; values without one are left out.
+def encode_devices(devices: DataFrame, traits: Traits, columns: DataFrame) -> DataFrame:
+    """Add ``indices`` among fitted columns to distinct rows. Values without a column are left out.
 
     Traits are distinct, so a device's group is as large as its row, however many events it sent.
     If the implications are counted few enough to broadcast, the traits are shuffled to their device
     first, and the many times larger fan-out never crosses the network.
     """
-    if traits.n_implied > joins.MAX_BROADCAST_ROWS:
+    if not traits.few_implied:
+        ones = devices.join(_ones(traits, columns), "device_id", "left")
         listed = F.expr("sort_array(collect_list(feature_index)) AS indices")
-        return _ones(traits, columns).groupBy("device_id").agg(listed)
+        return ones.groupBy(devices.columns).agg(listed)
+
+    own = traits.of_devices().join(traits.own_indices(columns), TRAIT, "left")
     by_trait = traits.implied_indices(columns).groupBy(ID_TRAIT)
     implied = by_trait.agg(F.expr("array_distinct(collect_list(feature_index)) AS implied"))
     merged = "collect_list(feature_index) || array_distinct(flatten(collect_list(implied)))"
     return (
-        traits.held.where("device_id IS NOT NULL")
-        .join(traits.own_indices(columns), TRAIT, "left")
-        .repartition("device_id")
+        devices.join(own.hint("merge"), "device_id", "left")
         .join(F.broadcast(implied), ID_TRAIT, "left")
-        .groupBy("device_id")
+        .groupBy(devices.columns)
         .agg(F.expr(f"sort_array({merged}) AS indices"))
     )
 
 
-def with_indices(devices: DataFrame, encoded: DataFrame) -> DataFrame:
-    """Add the ``indices`` that ``encode_devices`` found, or none for a device it did not meet."""
-    rows = devices.join(encoded, "device_id", "left")
-    return rows.select(*devices.columns, F.expr("coalesce(indices, array()) AS indices"))
-
-
 def _ones(traits: Traits, columns: DataFrame) -> DataFrame:
     """The distinct pairs of ``device_id`` and ``feature_index``."""
-    held, pair = traits.held.where("device_id IS NOT NULL"), ["device_id", "feature_index"]
+    held, pair = traits.of_devices(), ["device_id", "feature_index"]
     own = held.join(traits.own_indices(columns), TRAIT)
-    implied = held.join(traits.implied_indices(columns), ID_TRAIT)
+    lookup = traits.implied_indices(columns)
+    implied = held.join(F.broadcast(lookup) if traits.few_implied else lookup, ID_TRAIT)
     return own.select(pair).union(implied.select(pair).distinct())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuresweep.functions import calendar
-from featuresweep.operators import links
+from featuresweep.operators import joins, links
 from featuresweep.operators.vocabulary import block_values
 from featuresweep.session import concurrently
 from featuresweep.sources.tables import Tables
@@ -63,6 +63,15 @@ class Traits:
         )
         return cls(staged, implied, n_implied)
 
+    @property
+    def few_implied(self) -> bool:
+        """Whether the implications were counted few enough to broadcast their indices."""
+        return self.n_implied <= joins.MAX_BROADCAST_ROWS
+
+    def of_devices(self) -> DataFrame:
+        """The traits that a known device holds."""
+        return self.held.where("device_id IS NOT NULL")
+
     def values(self) -> DataFrame:
         """The ``block`` and ``feature_value`` of every matrix column, among repeats and nulls."""
         seen = self.held.groupBy(TRAIT).agg(F.expr("bool_or(device_id IS NOT NULL) AS on_device"))

@@ -72,17 +72,16 @@ def design_matrix(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def write_design_matrix(spark: SparkSession, tables: Tables, output_dir: str) -> DataFrame:
     """Write ``design_matrix``, one folder per split, and the names of its ``feature_columns``."""
-    space, devices, train, _ = concurrently(
+    space, devices, classes, _ = concurrently(
         spark,
         [
             lambda: FeatureSpace.fit(spark, tables),
-            lambda: cohorts.numbered_cohorts(tables),
-            lambda: cohorts.with_label(tables["gender_age_train"]),
+            lambda: cohorts.numbered_cohorts(tables, "demo_group"),
+            lambda: cohorts.class_labels(tables["gender_age_train"]),
             lambda: cohorts.require_unique_keys(tables),
         ],
     )
-    labels = train.selectExpr("'train' AS split", "device_id", "label")
-    rows = space.rows(devices.join(labels, ["split", "device_id"], "left")).selectExpr(
+    rows = space.rows(devices.join(classes, "demo_group", "left")).selectExpr(
         "split", "device_id", "row_id", "label", f"{space.layout.width}L AS width", "indices"
     )
     stored, _ = concurrently(
@@ -122,11 +121,8 @@ def apply_vocabulary(
 
 def encode_target(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each training group's class code, size and share of the labelled devices."""
-    labelled = read_table(spark, input_dir, "gender_age_train").where("demo_group IS NOT NULL")
-    groups = stage(labelled.groupBy("demo_group").agg(F.count("*").alias("devices")))
-    total = groups.agg(F.sum("devices")).scalar()
-    share = (F.col("devices") / total).alias("share")
-    return cohorts.with_label(groups).select("demo_group", "label", "devices", share)
+    classes = cohorts.class_labels(read_table(spark, input_dir, "gender_age_train"))
+    return classes.withColumn("share", F.col("devices") / classes.agg(F.sum("devices")).scalar())
 
 
 def feature_layout(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -43,17 +43,19 @@ def pending_loads(table: StoredTable, events: DataFrame, n_loads: int) -> list[L
     Days rather than load names decide what is new, so regrouping days never applies one twice. A
     day must therefore be complete when it is first loaded.
     """
-    applied = [[date.fromisoformat(day) for day in name.split("_")] for name in table.loads()]
-    days = (
-        events.groupBy(F.to_date("received_at").alias("day"))
+    applied = _applied_days(table)
+    unseen = " AND ".join(["true", *(f"NOT ({_received(*days)})" for days in applied)])
+    new_days = sorted(
+        events.where(unseen)
+        .groupBy(F.to_date("received_at").alias("day"))
         .agg(F.min("event_id").alias("lowest"), F.max("event_id").alias("highest"))
         .collect()
     )
-    new = sorted(row for row in days if not any(a <= row.day <= b for a, b in applied))
     groups = {}
-    for place, row in enumerate(new):
+    for place, row in enumerate(new_days):
+        # A load must not reach across days that are already applied.
         gap = sum(last < row.day for _, last in applied)
-        groups.setdefault((place * n_loads // len(new), gap), []).append(row)
+        groups.setdefault((place * n_loads // len(new_days), gap), []).append(row)
     return [
         Load(rows[0].day, rows[-1].day, min(r.lowest for r in rows), max(r.highest for r in rows))
         for rows in groups.values()
@@ -158,6 +160,17 @@ def feed_changes(log: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _applied_days(table: StoredTable) -> list[tuple[date, date]]:
+    """The first and last day of each unbroken run of applied days."""
+    runs = []
+    for name in sorted(table.loads()):
+        first, last = map(date.fromisoformat, name.split("_"))
+        if runs and (first - runs[-1][1]).days == 1:
+            first, _ = runs.pop()
+        runs.append((first, last))
+    return runs
+
+
 def _received(first_day: date, last_day: date) -> str:
     return (
         f"received_at >= TIMESTAMP_NTZ '{first_day}' "

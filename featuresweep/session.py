@@ -19,6 +19,8 @@ SETTINGS = {
     SPLIT_HOT_KEYS: "true",
     # Joins skip sorting both sides when every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Smaller Arrow batches let Python work on one while the next is on its way.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A job has a few hundred generated classes; keeping them spares compiling them for each step.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every Column operation triples the time to build a plan.

@@ -7,7 +7,6 @@ from featuresweep.functions import scores
 from featuresweep.learners.bayes import BayesParams, NaiveBayes
 from featuresweep.learners.dataset import training_data
 from featuresweep.operators import selection
-from featuresweep.operators.matrix import with_indices
 from featuresweep.session import concurrently
 from featuresweep.sources.stored import KeyedTable, StoredTable
 from featuresweep.sources.tables import TableFolder, read_table
@@ -69,16 +68,7 @@ def stream_score_devices(
     output_dir = output_folder(spark, output_dir)
     scorer = f"{output_dir}/scorer"
     if "_READY" not in file_names(spark, scorer):
-        space, data = training_data(spark, TableFolder(spark, input_dir))
-        params = BayesParams.tempered(alpha, weight)
-        concurrently(
-            spark,
-            [
-                lambda: NaiveBayes.fit(data).save(f"{scorer}/model", params),
-                lambda: write_table(space.known_rows(), f"{scorer}/features"),
-            ],
-        )
-        create_marker(spark, f"{scorer}/_READY")
+        _store_scorer(spark, input_dir, BayesParams.tempered(alpha, weight), scorer)
     model, params = NaiveBayes.load(spark, f"{scorer}/model")
     features = spark.read.schema("device_id bigint, indices array<bigint>").parquet(
         f"{scorer}/features"
@@ -90,7 +80,11 @@ def stream_score_devices(
     )
 
     def score(devices: DataFrame, load: str) -> None:
-        rows = with_indices(devices, features).selectExpr("*", "size(indices) AS features")
+        rows = (
+            devices.join(features, "device_id", "left")
+            .selectExpr("device_id", "coalesce(indices, array()) AS indices")
+            .selectExpr("*", "size(indices) AS features")
+        )
         with cached(rows):
             (cells,) = rows.selectExpr(f"coalesce(sum(features + {len(model.classes)}), 0)").first()
             scored = model.predict(rows, cells, params)
@@ -101,6 +95,19 @@ def stream_score_devices(
     return run_batches(arrivals, predictions, score)
 
 
+def _store_scorer(spark: SparkSession, input_dir: str, params: BayesParams, folder: str) -> None:
+    space, data = training_data(spark, TableFolder(spark, input_dir))
+    known = space.traits.of_devices().select("device_id").distinct()
+    concurrently(
+        spark,
+        [
+            lambda: NaiveBayes.fit(data).save(f"{folder}/model", params),
+            lambda: write_table(space.rows(known), f"{folder}/features"),
+        ],
+    )
+    create_marker(spark, f"{folder}/_READY")
+
+
 def _standings(fits: DataFrame, spaces: DataFrame) -> DataFrame:
     progress = fits.groupBy("run_id").agg(*[F.sum(n).alias(n) for n in ("attempts", "failures")])
     best = selection.winners(selection.complete_candidates(fits, spaces), ["run_id"])

@@ -108,7 +108,7 @@ def test_large_data_is_never_copied(data, monkeypatch):
 
 
 def test_histograms_in_pieces_give_the_same_trees(data, monkeypatch):
-    monkeypatch.setattr(shards, "_HISTOGRAM_CELLS", 20)
+    monkeypatch.setattr(shards, "_PIECE_VALUES", 20)
     nodes, _ = brute_force(dense(data), SAMPLED)
     assert_same_rows(BoostedTrees.fit(data, SAMPLED).nodes.collect(), nodes)
 
