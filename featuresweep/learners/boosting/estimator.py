@@ -19,7 +19,8 @@ from featuresweep.functions.scores import predicted_class
 from featuresweep.functions.vectors import vector_indices, vector_size
 from featuresweep.learners.boosting.model import BoostedTrees
 from featuresweep.learners.boosting.params import BoostingParams
-from featuresweep.learners.dataset import MAX_CLASSES, Dataset, stage_rows
+from featuresweep.learners.dataset import MAX_CLASSES, Dataset
+from featuresweep.learners.sharding import stage_rows
 from featuresweep.operators.matrix import Layout
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from featuresweep.learners.boosting.fits import ROUNDS, Fit, Job, Rows
 from featuresweep.learners.boosting.shards import Descent
 from featuresweep.learners.boosting.trees import Splits, Trees
-from featuresweep.learners.numeric import Batches
+from featuresweep.learners.sharding import Batches
 
 # More tasks than cores let Spark even out fits of different cost.
 _TASKS_PER_CORE = 8
@@ -24,7 +24,7 @@ def train_on_copies(rows: DataFrame, job: Job) -> DataFrame:
 
     def run(key: tuple, pieces: pa.Table) -> pa.Table:
         streams = [pa.ipc.open_stream(piece.as_buffer()) for piece in pieces["piece"]]
-        copy = Rows.of([stream.read_next_batch() for stream in streams])
+        copy = Rows.of(pa.concat_batches([stream.read_next_batch() for stream in streams]))
         return pa.Table.from_batches(_boost(job, copy, n) for n in order[key[0].as_py() :: tasks])
 
     return (

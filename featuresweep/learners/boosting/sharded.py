@@ -1,9 +1,9 @@
 """Data-parallel boosting: one aggregation over all shards per tree level.
 
-Every shard sums its gradients per fit, feature and node. A shuffle by feature brings those sums
-together, and only each node's few best splits are collected. All fits and classes share that pass.
-Between rounds the rows' margins live in a cached and periodically checkpointed DataFrame, in which
-each partition is one row with a shard followed by one row of margins per fit.
+Every task sums its shards' gradients per fit, feature and node. A shuffle by feature brings those
+sums together, and only each node's few best splits are collected. All fits and classes share that
+pass. Between rounds the rows' margins live in a cached and periodically checkpointed DataFrame, the
+*state*, in which each shard is one row, followed by one row of margins per fit.
 """
 
 from collections.abc import Collection, Iterator
@@ -16,10 +16,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from featuresweep.learners.boosting.fits import Job, Rows
 from featuresweep.learners.boosting.shards import Descent
-from featuresweep.learners.boosting.trees import Histogram, Splits, Trees
-from featuresweep.learners.numeric import Batches, binary_column, binary_lines, pack, unpack
+from featuresweep.learners.boosting.trees import Splits, Trees
+from featuresweep.learners.numeric import binary_column, binary_lines, pack, unpack
+from featuresweep.learners.sharding import Batches, FeatureSums, cut_shards
 from featuresweep.sources.workspace import IterationState
 
+# Sums that a task gathers over its shards before it sends them on: 256 MB.
+_GATHERED_SUMS = 1 << 24
+
 _STATE = pa.schema(
     {"fit_no": pa.int32(), "payload": pa.binary(), "totals": pa.list_(pa.float64())}
 )
@@ -27,15 +31,15 @@ _HISTOGRAMS = "fit_no bigint, feature bigint, sums binary"
 _SPLITS = "fit_no bigint, node bigint, feature bigint, g double, h double"
 
 
-def train_on_shards(rows: DataFrame, n_shards: int, job: Job) -> list[pa.RecordBatch]:
+def train_on_shards(rows: DataFrame, n_tasks: int, job: Job) -> list[pa.RecordBatch]:
     """Grow all fits' trees level by level, and return each fit's report."""
     forests = {fit_no: [] for fit_no in job.fits}
     log_sums = {fit_no: [] for fit_no in job.fits}
     schema = from_arrow_schema(_STATE)
     last_round = max(fit.params.n_estimators for fit in job.fits.values())
-    shards = rows.repartition(n_shards, "device_id")
+    rows = rows.repartition(n_tasks, "device_id")
     with IterationState() as state:
-        totals = state.advance(shards.mapInArrow(partial(_first_state, job), schema), _totals)
+        totals = state.advance(rows.mapInArrow(partial(_first_state, job), schema), _totals)
         for round_no in range(job.rounds_done + 1, last_round + 1):
             growing = {
                 fit_no: Trees.plant(totals[fit_no][2:].view(complex), fit.params)
@@ -44,7 +48,7 @@ def train_on_shards(rows: DataFrame, n_shards: int, job: Job) -> list[pa.RecordB
             }
             for level in range(max(trees.depth for trees in growing.values())):
                 deep_enough = {n: trees for n, trees in growing.items() if level < trees.depth}
-                _grow_level(state.frame, n_shards, job, deep_enough, round_no, level)
+                _grow_level(state.frame, n_tasks, job, deep_enough, round_no, level)
             step = partial(_next_state, job, growing, round_no)
             totals = state.advance(state.frame.mapInArrow(step, schema), _totals)
             for fit_no, trees in growing.items():
@@ -55,36 +59,31 @@ def train_on_shards(rows: DataFrame, n_shards: int, job: Job) -> list[pa.RecordB
 
 
 def _grow_level(
-    state: DataFrame, n_shards: int, job: Job, growing: dict[int, Trees], round_no: int, level: int
+    state: DataFrame, n_tasks: int, job: Job, growing: dict[int, Trees], round_no: int, level: int
 ) -> None:
-    def shard_histograms(batches: Batches) -> Batches:
-        for rows, fit_no, margins in _fits_of(batches, growing):
-            fit, descent = job.fits[fit_no], Descent(rows.shard, growing[fit_no])
-            columns = fit.params.drawn_features(rows.shard.features, job.width, round_no, level)
-            drawn, pairs = job.sample(rows, fit, margins, round_no)
-            for features, sums in descent.histograms(level, columns, drawn, pairs, min_rows=1):
-                lines = {"feature": features, "sums": binary_column(sums)}
-                yield pa.record_batch({"fit_no": np.full(len(features), fit_no)} | lines)
+    def histogram_rows(batches: Batches) -> Batches:
+        for fit_no, (features, sums) in _histograms(job, growing, round_no, level, batches):
+            lines = {"feature": features, "sums": binary_column(sums)}
+            yield pa.record_batch({"fit_no": np.full(len(features), fit_no)} | lines)
 
     def best_splits(key: tuple, batches: Batches) -> Batches:
-        fit_no = key[0].as_py()
-        trees, params = growing[fit_no], job.fits[fit_no].params
-        total = Histogram.empty(job.n_classes << level)
+        fit_no, seen = key[0].as_py(), []
         for batch in batches:
-            sums = binary_lines(batch["sums"], complex)
-            total = total.plus(Histogram(batch["feature"].to_numpy(), sums))
-        node, feature, present = trees.contenders(trees.allowed_splits(total), params)
+            part = FeatureSums(batch["feature"].to_numpy(), binary_lines(batch["sums"], complex))
+            seen = [FeatureSums.total(*seen, part)]
+        trees, params = growing[fit_no], job.fits[fit_no].params
+        node, feature, present = trees.contenders(trees.allowed_splits(*seen), params)
         splits = {"node": node, "feature": feature, "g": present.real, "h": present.imag}
         yield pa.record_batch({"fit_no": np.full(len(node), fit_no)} | splits)
 
     # A fit's features are dealt into just enough buckets to occupy all tasks. A bucket returns
     # about one split per node, so what is collected does not grow with fits times tasks.
-    buckets = -(-n_shards // len(growing))
+    buckets = -(-n_tasks // len(growing))
     best = (
         state.select("fit_no", "payload")
-        .mapInArrow(shard_histograms, _HISTOGRAMS)
+        .mapInArrow(histogram_rows, _HISTOGRAMS)
         .selectExpr("*", f"int(fit_no * {buckets} + pmod(hash(feature), {buckets})) AS bucket")
-        .repartitionById(n_shards, "bucket")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("fit_no", "bucket")
         .applyInArrow(best_splits, _SPLITS)
         .toArrow()
@@ -95,6 +94,24 @@ def _grow_level(
         trees.grow(splits.take(fit_nos == fit_no), job.fits[fit_no].params)
 
 
+def _histograms(
+    job: Job, growing: dict[int, Trees], round_no: int, level: int, batches: Batches
+) -> Iterator[tuple[int, FeatureSums]]:
+    """Each fit's histogram over a partition of the state; in several parts if it gets large."""
+    gathered = {}
+    for rows, fit_no, margins in _fits_of(batches, growing):
+        fit, descent = job.fits[fit_no], Descent(rows.shard, growing[fit_no])
+        columns = fit.params.drawn_features(rows.shard.features, job.width, round_no, level)
+        drawn, pairs = job.sample(rows, fit, margins, round_no)
+        parts = list(descent.histograms(level, columns, drawn, pairs, min_rows=1))
+        if fit_no in gathered:
+            parts.append(gathered[fit_no])
+        gathered[fit_no] = FeatureSums.total(*parts) if len(parts) > 1 else parts[0]
+        if gathered[fit_no].sums.size > _GATHERED_SUMS // len(growing):
+            yield fit_no, gathered.pop(fit_no)
+    yield from gathered.items()
+
+
 def _totals(state: DataFrame) -> dict[int, np.ndarray]:
     """Per fit: the two log sums of the last round, then G and H of the next round's roots."""
     sums = state.selectExpr("fit_no", "posexplode(totals)").groupBy("fit_no", "pos").sum("col")
@@ -105,16 +122,15 @@ def _totals(state: DataFrame) -> dict[int, np.ndarray]:
 
 
 def _first_state(job: Job, batches: Batches) -> Batches:
-    if batches := list(batches):
-        rows = Rows.of(batches)
+    for rows in map(Rows.of, cut_shards(batches, job.n_classes)):
         yield _state_row(payload=rows.to_bytes())
         for fit_no in job.fits:
             yield _fit_state(job, rows, fit_no, job.first_margins(rows, fit_no), job.rounds_done)
 
 
 def _next_state(job: Job, grown: dict[int, Trees], round_no: int, batches: Batches) -> Batches:
-    for place, (rows, fit_no, margins) in enumerate(_fits_of(batches, grown)):
-        if place == 0:
+    for rows, fit_no, margins in _fits_of(batches, grown):
+        if fit_no == min(grown):
             yield _state_row(payload=rows.to_bytes())
         Descent(rows.shard, grown[fit_no]).add_leaves(margins)
         yield _fit_state(job, rows, fit_no, margins, round_no)

@@ -1,7 +1,8 @@
 """The trees of one boosting round, and how their splits are chosen.
 
 A gradient g and its second derivative h are always summed together, so such a *pair* travels as
-the complex number g + ih.
+the complex number g + ih. A *histogram* holds, per feature and node of one level, the sum of the
+pairs of the node's rows that have the feature.
 """
 
 from collections.abc import Iterable
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from featuresweep.learners.boosting.params import BoostingParams
+from featuresweep.learners.sharding import FeatureSums
 
 # A split must gain more than this, and leave this much H on both sides.
 MIN_GAIN = 1e-6
@@ -31,25 +33,6 @@ NODES = pa.schema(
 )
 
 
-class Histogram(NamedTuple):
-    """``sums[i, j]`` adds the pairs of the rows in a level's node j that have ``features[i]``."""
-
-    features: np.ndarray
-    sums: np.ndarray
-
-    @classmethod
-    def empty(cls, n_nodes: int) -> Self:
-        """The sums of no features."""
-        return cls(np.empty(0, int), np.empty((0, n_nodes), complex))
-
-    def plus(self, other: "Histogram") -> "Histogram":
-        """The lines of both, with those of equal features added up."""
-        features, sums = map(np.concatenate, zip(self, other))
-        order = features.argsort()
-        distinct, starts = np.unique(features[order], return_index=True)
-        return Histogram(distinct, np.add.reduceat(sums[order], starts))
-
-
 class Splits(NamedTuple):
     """Possible splits: a node, a feature, and the sum over the node's rows that have it."""
 
@@ -94,7 +77,7 @@ class Trees:
         """The nodes at a distance from the roots."""
         return slice(self.n_classes << level, self.n_classes << (level + 1))
 
-    def allowed_splits(self, histogram: Histogram) -> Splits:
+    def allowed_splits(self, histogram: FeatureSums) -> Splits:
         """The splits on some features that leave enough H on both sides."""
         features, sums = histogram
         n_nodes = sums.shape[1]

@@ -6,16 +6,14 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from featuresweep.learners.sharding import stage_rows
 from featuresweep.operators import cohorts
 from featuresweep.operators.matrix import FeatureSpace, Layout
 from featuresweep.session import concurrently
 from featuresweep.sources.tables import Tables
-from featuresweep.sources.workspace import stage_measured
 
 # Models hold a few numbers per class in every task.
 MAX_CLASSES = 1_000
-# The size of the rows that one task works on at a time.
-SHARD_CELLS = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -67,16 +65,6 @@ class Dataset:
         return f"{self.layout.width}:{digest.first()[0]}"
 
 
-def stage_rows(rows: DataFrame, n_classes: int) -> tuple[DataFrame, int]:
-    """Stage feature rows and measure them in cells: their entries, plus one per row and class."""
-    return stage_measured(rows, f"size(indices) + {n_classes}")
-
-
-def shard_count(spark: SparkSession, cells: int) -> int:
-    """Enough shards to bound a task's memory and to keep every core busy."""
-    return max(spark.sparkContext.defaultParallelism, -(-cells // SHARD_CELLS))
-
-
 def training_data(
     spark: SparkSession,
     tables: Tables,

@@ -1,14 +1,10 @@
 """Array helpers for the learners' tasks."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
 from featuresweep.functions.scores import PROBABILITY_CLIP
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities over the classes, which lie along the first axis."""

@@ -123,7 +123,8 @@ def _implications(
     if not {"label", "category", "word"} & set(blocks):
         return of_hours, calendar.HOURS_PER_WEEK * len(names)
 
-    catalogue = tables["app_labels"].selectExpr("app_id AS id", "'app' AS kind", "label_id")
+    pairs = tables["app_labels"].select("app_id", "label_id").dropna(subset="label_id").distinct()
+    catalogue = pairs.selectExpr("app_id AS id", "'app' AS kind", "label_id")
     parts = [of_hours, block_values(catalogue, "label_id", "label", *ID_TRAIT)]
     if {"category", "word"} & set(blocks):
         categories = links.label_categories(tables)

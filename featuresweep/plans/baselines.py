@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuresweep.functions import scores
-from featuresweep.learners.bayes import BayesParams, NaiveBayes
-from featuresweep.learners.dataset import Dataset, stage_rows, training_data
+from featuresweep.learners.bayes.likelihood import BayesParams
+from featuresweep.learners.bayes.model import NaiveBayes
+from featuresweep.learners.dataset import Dataset, training_data
 from featuresweep.learners.results import best_of, ranking
+from featuresweep.learners.sharding import stage_rows
 from featuresweep.operators import cohorts, selection
 from featuresweep.operators.grids import candidate_table, expand
 from featuresweep.operators.joins import literal_table

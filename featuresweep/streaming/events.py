@@ -125,17 +125,19 @@ def stream_device_labels(
     catalogue = links.app_labels(TableFolder(spark, input_dir))
 
     def match(batch: DataFrame, load: str) -> None:
-        known.append(batch.where("app_id IS NULL").drop("app_id"), load)
-        listed = waiting.read().union(batch.select("event_id", "app_id").dropna())
-        lowest, highest = listed.agg(F.min("event_id"), F.max("event_id")).first()
-        # The id range lets the scan skip the row groups of older events.
-        events = known.read().where(F.col("event_id").between(lowest, highest))
+        new_events = batch.where("app_id IS NULL").drop("app_id")
+        new_apps = batch.select("event_id", "app_id").dropna()
+        lowest, highest = new_apps.agg(F.min("event_id"), F.max("event_id")).first()
+        # Waiting apps can only match new events, so the scan may skip older events by their ids.
+        events = known.read().where(F.col("event_id").between(lowest, highest)).union(new_events)
+        listed = waiting.read().union(new_apps)
         apps = (
             links.app_uses(events.where("device_id IS NOT NULL"), listed)
             .groupBy("device_id", "app_id")
             .agg(F.min("received_at").alias("first_received"))
         )
         labels.upsert(labels.combine(lookup_join(apps, catalogue, "app_id")), load)
+        known.append(new_events, load)
         # Last, so that a replayed batch still finds the app events that were waiting for it.
         waiting.replace(listed.join(events, "event_id", "left_anti").distinct(), load)
 

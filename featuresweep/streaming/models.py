@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuresweep.functions import scores
-from featuresweep.learners.bayes import BayesParams, NaiveBayes
+from featuresweep.learners.bayes.likelihood import BayesParams
+from featuresweep.learners.bayes.model import NaiveBayes
 from featuresweep.learners.dataset import training_data
 from featuresweep.operators import selection
 from featuresweep.session import concurrently

@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from featuresweep.learners import sharding
 from featuresweep.session import start_session
 from tests.tables import empty_tables, odd_tables, write_tables
 
@@ -67,8 +68,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
+def as_if_large(configure, monkeypatch):
     """Plan as for large tables: nothing is broadcast unasked, and partitions stay apart."""
+    monkeypatch.setattr(sharding, "SHARD_CELLS", 300)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

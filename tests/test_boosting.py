@@ -1,6 +1,7 @@
 """Boosted trees against a plain recursive version on dense arrays."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,13 +10,15 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from featuresweep.functions.vectors import sparse_vector
+from featuresweep.learners import sharding
 from featuresweep.learners.boosting import sharded, shards, training
 from featuresweep.learners.boosting.estimator import BoostedTreesClassifier
 from featuresweep.learners.boosting.fits import Fit
 from featuresweep.learners.boosting.model import BoostedTrees
 from featuresweep.learners.boosting.params import BoostingParams
-from featuresweep.learners.boosting.training import planned_shards, train
+from featuresweep.learners.boosting.training import is_worth_copying, train
 from featuresweep.plans import boosted
+from featuresweep.sources.workspace import IterationState
 from tests.compare import assert_same_rows
 from tests.datasets import Dense, dense, dense_from_sql, mean_log, random_dataset, softmax
 
@@ -88,16 +91,19 @@ def test_shards_give_the_same_bits_even_when_cached_state_is_lost(spark, data, m
         grow(state, *arguments)
 
     monkeypatch.setattr(sharded, "_grow_level", lose_cache_first)
+    monkeypatch.setattr(sharded, "_GATHERED_SUMS", 500)
+    monkeypatch.setattr(sharded, "IterationState", partial(IterationState, checkpoint_every=2))
+    monkeypatch.setattr(sharding, "SHARD_CELLS", 300)
     fits = [
         Fit(replace(SAMPLED, n_estimators=3), 0, {1, 3}, keep_trees=True),
         Fit(BoostingParams(2, 4), None, {2}, keep_trees=True),
     ]
-    assert sorted(train(data, fits, shards=3).collect()) == sorted(train(data, fits).collect())
+    assert sorted(train(data, fits, sharded=True).collect()) == sorted(train(data, fits).collect())
 
 
 def test_large_data_is_never_copied(data, monkeypatch):
-    assert planned_shards(data, [Fit(SAMPLED)]) == 1
-    assert planned_shards(replace(data, cells=10**12), [Fit(SAMPLED)] * 80) == 125_000
+    assert is_worth_copying(data, [Fit(SAMPLED)])
+    assert not is_worth_copying(replace(data, cells=10**8), [Fit(SAMPLED)] * 80)
 
     fits = [Fit(BoostingParams(1, 1), fold, {1}) for fold in range(3)]
     expected = sorted(train(data, fits).collect())
@@ -113,10 +119,10 @@ def test_histograms_in_pieces_give_the_same_trees(data, monkeypatch):
     assert_same_rows(BoostedTrees.fit(data, SAMPLED).nodes.collect(), nodes)
 
 
-@pytest.mark.parametrize("n_shards", [1, 2])
-def test_continuing_a_fit_equals_training_it_in_one_go(data, n_shards):
+@pytest.mark.parametrize("is_sharded", [False, True])
+def test_continuing_a_fit_equals_training_it_in_one_go(data, is_sharded):
     start = BoostedTrees.fit(data, replace(SAMPLED, n_estimators=3)).nodes
-    rest = train(data, [Fit(SAMPLED, keep_trees=True)], [start.toArrow()], n_shards)
+    rest = train(data, [Fit(SAMPLED, keep_trees=True)], [start.toArrow()], is_sharded)
     continued = start.union(BoostedTrees.of(rest, 0).nodes)
     assert sorted(continued.collect()) == sorted(BoostedTrees.fit(data, SAMPLED).nodes.collect())
 
