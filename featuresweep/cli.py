@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from functools import partial
@@ -57,6 +58,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and store or show the table it returns."""
     options = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     name, result_path = options.pop("job"), options.pop("result", None)
     result = jobs()[name](start_session(name), **options)
     if result_path:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from featuresweep.learners.boosting.fits import ROUNDS, Fit, Job, Rows
+from featuresweep.learners.boosting.fits import ROUNDS, Fit, Run, Rows
 from featuresweep.learners.boosting.shards import Descent
 from featuresweep.learners.boosting.trees import Splits, Trees
 from featuresweep.learners.sharding import Batches
@@ -17,22 +17,22 @@ from featuresweep.learners.sharding import Batches
 _TASKS_PER_CORE = 8
 
 
-def train_on_copies(rows: DataFrame, job: Job) -> DataFrame:
+def train_on_copies(rows: DataFrame, run: Run) -> DataFrame:
     """Every fit's report. The costliest fits start first."""
-    order = sorted(job.fits, key=lambda fit_no: -_cost(job.fits[fit_no]))
+    order = sorted(run.fits, key=lambda fit_no: -_cost(run.fits[fit_no]))
     tasks = min(len(order), _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
 
-    def run(key: tuple, pieces: pa.Table) -> pa.Table:
+    def boost_own_fits(key: tuple, pieces: pa.Table) -> pa.Table:
         streams = [pa.ipc.open_stream(piece.as_buffer()) for piece in pieces["piece"]]
         copy = Rows.of(pa.concat_batches([stream.read_next_batch() for stream in streams]))
-        return pa.Table.from_batches(_boost(job, copy, n) for n in order[key[0].as_py() :: tasks])
+        return pa.Table.from_batches(_boost(run, copy, n) for n in order[key[0].as_py() :: tasks])
 
     return (
         rows.mapInArrow(_compress, "piece binary")
         .selectExpr("piece", f"explode(sequence(0, {tasks - 1})) AS task")
         .repartitionById(tasks, "task")
         .groupBy("task")
-        .applyInArrow(run, from_arrow_schema(ROUNDS))
+        .applyInArrow(boost_own_fits, from_arrow_schema(ROUNDS))
     )
 
 
@@ -44,23 +44,23 @@ def _compress(batches: Batches) -> Batches:
         yield pa.record_batch({"piece": [sink.getvalue().to_pybytes()]})
 
 
-def _boost(job: Job, rows: Rows, fit_no: int) -> pa.RecordBatch:
-    fit, shard = job.fits[fit_no], rows.shard
-    margins, forest, log_sums = job.first_margins(rows, fit_no), [], []
-    for round_no in range(job.rounds_done + 1, fit.params.n_estimators + 1):
-        drawn, pairs = job.sample(rows, fit, margins, round_no)
+def _boost(run: Run, rows: Rows, fit_no: int) -> pa.RecordBatch:
+    fit, shard = run.fits[fit_no], rows.shard
+    margins, forest, log_sums = run.first_margins(rows, fit_no), [], []
+    for round_no in range(run.rounds_done + 1, fit.params.n_estimators + 1):
+        drawn, pairs = run.sample(rows, fit, margins, round_no)
         trees = Trees.plant(pairs.sum(axis=1), fit.params)
         descent = Descent(shard, trees)
         for level in range(trees.depth):
-            columns = fit.params.drawn_features(shard.features, job.width, round_no, level)
+            columns = fit.params.drawn_features(shard.features, run.width, round_no, level)
             # A row's h is at most 1/2, so a single row never makes a side of a split.
             histograms = descent.histograms(level, columns, drawn, pairs, min_rows=2)
             trees.grow(Splits.join(map(trees.allowed_splits, histograms)), fit.params)
         descent.add_leaves(margins)
-        log_sums.append(job.log_sums(rows, fit, margins, round_no))
+        log_sums.append(run.log_sums(rows, fit, margins, round_no))
         if fit.keep_trees:
             forest.append(trees)
-    return job.report(fit_no, forest, log_sums)
+    return run.report(fit_no, forest, log_sums)
 
 
 def _cost(fit: Fit) -> float:

@@ -6,6 +6,7 @@ pass. Between rounds the rows' margins live in a cached and periodically checkpo
 *state*, in which each shard is one row, followed by one row of margins per fit.
 """
 
+import logging
 from collections.abc import Collection, Iterator
 from functools import partial
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from featuresweep.learners.boosting.fits import Job, Rows
+from featuresweep.learners.boosting.fits import Run, Rows
 from featuresweep.learners.boosting.shards import Descent
 from featuresweep.learners.boosting.trees import Splits, Trees
 from featuresweep.learners.numeric import binary_column, binary_lines, pack, unpack
@@ -30,39 +31,42 @@ _STATE = pa.schema(
 _HISTOGRAMS = "fit_no bigint, feature bigint, sums binary"
 _SPLITS = "fit_no bigint, node bigint, feature bigint, g double, h double"
 
+_log = logging.getLogger(__name__)
 
-def train_on_shards(rows: DataFrame, n_tasks: int, job: Job) -> list[pa.RecordBatch]:
+
+def train_on_shards(rows: DataFrame, n_tasks: int, run: Run) -> list[pa.RecordBatch]:
     """Grow all fits' trees level by level, and return each fit's report."""
-    forests = {fit_no: [] for fit_no in job.fits}
-    log_sums = {fit_no: [] for fit_no in job.fits}
+    forests = {fit_no: [] for fit_no in run.fits}
+    log_sums = {fit_no: [] for fit_no in run.fits}
     schema = from_arrow_schema(_STATE)
-    last_round = max(fit.params.n_estimators for fit in job.fits.values())
+    last_round = max(fit.params.n_estimators for fit in run.fits.values())
     rows = rows.repartition(n_tasks, "device_id")
     with IterationState() as state:
-        totals = state.advance(rows.mapInArrow(partial(_first_state, job), schema), _totals)
-        for round_no in range(job.rounds_done + 1, last_round + 1):
+        totals = state.advance(rows.mapInArrow(partial(_first_state, run), schema), _totals)
+        for round_no in range(run.rounds_done + 1, last_round + 1):
             growing = {
                 fit_no: Trees.plant(totals[fit_no][2:].view(complex), fit.params)
-                for fit_no, fit in job.fits.items()
+                for fit_no, fit in run.fits.items()
                 if round_no <= fit.params.n_estimators
             }
             for level in range(max(trees.depth for trees in growing.values())):
                 deep_enough = {n: trees for n, trees in growing.items() if level < trees.depth}
-                _grow_level(state.frame, n_tasks, job, deep_enough, round_no, level)
-            step = partial(_next_state, job, growing, round_no)
+                _grow_level(state.frame, n_tasks, run, deep_enough, round_no, level)
+            step = partial(_next_state, run, growing, round_no)
             totals = state.advance(state.frame.mapInArrow(step, schema), _totals)
             for fit_no, trees in growing.items():
                 log_sums[fit_no].append(totals[fit_no][:2])
-                if job.fits[fit_no].keep_trees:
+                if run.fits[fit_no].keep_trees:
                     forests[fit_no].append(trees)
-    return [job.report(fit_no, forests[fit_no], log_sums[fit_no]) for fit_no in job.fits]
+            _log.info("Grew the trees of %d fits: %d of %d.", len(growing), round_no, last_round)
+    return [run.report(fit_no, forests[fit_no], log_sums[fit_no]) for fit_no in run.fits]
 
 
 def _grow_level(
-    state: DataFrame, n_tasks: int, job: Job, growing: dict[int, Trees], round_no: int, level: int
+    state: DataFrame, n_tasks: int, run: Run, growing: dict[int, Trees], round_no: int, level: int
 ) -> None:
     def histogram_rows(batches: Batches) -> Batches:
-        for fit_no, (features, sums) in _histograms(job, growing, round_no, level, batches):
+        for fit_no, (features, sums) in _histograms(run, growing, round_no, level, batches):
             lines = {"feature": features, "sums": binary_column(sums)}
             yield pa.record_batch({"fit_no": np.full(len(features), fit_no)} | lines)
 
@@ -71,7 +75,7 @@ def _grow_level(
         for batch in batches:
             part = FeatureSums(batch["feature"].to_numpy(), binary_lines(batch["sums"], complex))
             seen = [FeatureSums.total(*seen, part)]
-        trees, params = growing[fit_no], job.fits[fit_no].params
+        trees, params = growing[fit_no], run.fits[fit_no].params
         node, feature, present = trees.contenders(trees.allowed_splits(*seen), params)
         splits = {"node": node, "feature": feature, "g": present.real, "h": present.imag}
         yield pa.record_batch({"fit_no": np.full(len(node), fit_no)} | splits)
@@ -91,18 +95,18 @@ def _grow_level(
     fit_nos, node, feature, g, h = (column.to_numpy() for column in best.columns)
     splits = Splits(node, feature, g + 1j * h)
     for fit_no, trees in growing.items():
-        trees.grow(splits.take(fit_nos == fit_no), job.fits[fit_no].params)
+        trees.grow(splits.take(fit_nos == fit_no), run.fits[fit_no].params)
 
 
 def _histograms(
-    job: Job, growing: dict[int, Trees], round_no: int, level: int, batches: Batches
+    run: Run, growing: dict[int, Trees], round_no: int, level: int, batches: Batches
 ) -> Iterator[tuple[int, FeatureSums]]:
     """Each fit's histogram over a partition of the state; in several parts if it gets large."""
     gathered = {}
     for rows, fit_no, margins in _fits_of(batches, growing):
-        fit, descent = job.fits[fit_no], Descent(rows.shard, growing[fit_no])
-        columns = fit.params.drawn_features(rows.shard.features, job.width, round_no, level)
-        drawn, pairs = job.sample(rows, fit, margins, round_no)
+        fit, descent = run.fits[fit_no], Descent(rows.shard, growing[fit_no])
+        columns = fit.params.drawn_features(rows.shard.features, run.width, round_no, level)
+        drawn, pairs = run.sample(rows, fit, margins, round_no)
         parts = list(descent.histograms(level, columns, drawn, pairs, min_rows=1))
         if fit_no in gathered:
             parts.append(gathered[fit_no])
@@ -121,27 +125,27 @@ def _totals(state: DataFrame) -> dict[int, np.ndarray]:
     return {fit_no: np.array(values) for fit_no, values in totals.items()}
 
 
-def _first_state(job: Job, batches: Batches) -> Batches:
-    for rows in map(Rows.of, cut_shards(batches, job.n_classes)):
+def _first_state(run: Run, batches: Batches) -> Batches:
+    for rows in map(Rows.of, cut_shards(batches, run.n_classes)):
         yield _state_row(payload=rows.to_bytes())
-        for fit_no in job.fits:
-            yield _fit_state(job, rows, fit_no, job.first_margins(rows, fit_no), job.rounds_done)
+        for fit_no in run.fits:
+            yield _fit_state(run, rows, fit_no, run.first_margins(rows, fit_no), run.rounds_done)
 
 
-def _next_state(job: Job, grown: dict[int, Trees], round_no: int, batches: Batches) -> Batches:
+def _next_state(run: Run, grown: dict[int, Trees], round_no: int, batches: Batches) -> Batches:
     for rows, fit_no, margins in _fits_of(batches, grown):
         if fit_no == min(grown):
             yield _state_row(payload=rows.to_bytes())
         Descent(rows.shard, grown[fit_no]).add_leaves(margins)
-        yield _fit_state(job, rows, fit_no, margins, round_no)
+        yield _fit_state(run, rows, fit_no, margins, round_no)
 
 
 def _fit_state(
-    job: Job, rows: Rows, fit_no: int, margins: np.ndarray, round_no: int
+    run: Run, rows: Rows, fit_no: int, margins: np.ndarray, round_no: int
 ) -> pa.RecordBatch:
-    fit = job.fits[fit_no]
-    _, pairs = job.sample(rows, fit, margins, round_no + 1)
-    totals = [*job.log_sums(rows, fit, margins, round_no), *pairs.sum(axis=1).view(float)]
+    fit = run.fits[fit_no]
+    _, pairs = run.sample(rows, fit, margins, round_no + 1)
+    totals = [*run.log_sums(rows, fit, margins, round_no), *pairs.sum(axis=1).view(float)]
     return _state_row(fit_no=fit_no, payload=pack(margins), totals=totals)
 
 

@@ -1,5 +1,6 @@
 """The sparse 0/1 feature matrix: its columns, and the row of any device."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -18,6 +19,8 @@ BLOCKS = ("brand", "model", "app", "label", "category", "weekday", "hour", "slot
 NUMERIC_BLOCKS = ("app", "label", "weekday", "hour")
 FIXED_WIDTHS = {"weekday": DAYS_PER_WEEK, "hour": HOURS_PER_DAY, "slot": HOURS_PER_WEEK}
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -71,7 +74,9 @@ class FeatureSpace:
         values = traits.values().where(F.col("block").isin(*blocks))
         vocabulary = Vocabulary.fit(values, NUMERIC_BLOCKS)
         sizes = vocabulary.sizes | FIXED_WIDTHS
-        return cls(traits, vocabulary, Layout.of({b: sizes.get(b, 0) for b in blocks}))
+        widths = {block: sizes.get(block, 0) for block in blocks}
+        _log.info("Fitted feature blocks of widths %s.", widths)
+        return cls(traits, vocabulary, Layout.of(widths))
 
     def columns(self) -> DataFrame:
         """The ``feature_index`` of each ``block`` and ``feature_value``, beside its ``code``."""

@@ -6,6 +6,7 @@ load changes nothing. A table has one writer at a time. Nothing is ever deleted:
 later full load supersedes are left to the storage's retention policy.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from featuresweep.operators.joins import literal_table
 from featuresweep.sources.workspace import create_marker, file_names
 
+_log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """A table that loads append to or replace."""
@@ -45,6 +48,7 @@ class StoredTable:
             number = len(applied)
             rows.write.parquet(f"{self.path}/load_no={number}", mode="overwrite")
             create_marker(self.spark, f"{self.path}/_loads/{number:010d}.{extent}.{load}")
+            _log.info("Stored load %s in %s.", load, self.path)
 
     def _markers(self) -> list[list[str]]:
         return [name.split(".", 2)[1:] for name in file_names(self.spark, f"{self.path}/_loads")]
