@@ -69,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of the job's further parameters."""
+    """One subcommand per job, with an option for each further parameter but keyword-only ones."""
     parser = argparse.ArgumentParser("featuresweep", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
@@ -86,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
             flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
             if parameter.name.endswith("_dir"):
                 command.add_argument(flag, required=default is parameter.empty, metavar="FOLDER")
-            elif default is not None:
+            elif parameter.kind is not parameter.KEYWORD_ONLY:
                 parse = partial(_parse_like, default)
                 command.add_argument(flag, type=parse, metavar="JSON", help=f"default: {default}")
     return parser

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from featuresweep.learners.boosting.fits import ROUNDS, Fit, Run, Rows
+from featuresweep.learners.boosting.fits import ROUNDS, Fit, Rows, Run
 from featuresweep.learners.boosting.shards import Descent
 from featuresweep.learners.boosting.trees import Splits, Trees
 from featuresweep.learners.sharding import Batches

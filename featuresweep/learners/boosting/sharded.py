@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from featuresweep.learners.boosting.fits import Run, Rows
+from featuresweep.learners.boosting.fits import Rows, Run
 from featuresweep.learners.boosting.shards import Descent
 from featuresweep.learners.boosting.trees import Splits, Trees
 from featuresweep.learners.numeric import binary_column, binary_lines, pack, unpack
@@ -111,7 +111,7 @@ def _histograms(
         if fit_no in gathered:
             parts.append(gathered[fit_no])
         gathered[fit_no] = FeatureSums.total(*parts) if len(parts) > 1 else parts[0]
-        if gathered[fit_no].sums.size > _GATHERED_SUMS // len(growing):
+        if sum(part.sums.size for part in gathered.values()) > _GATHERED_SUMS:
             yield fit_no, gathered.pop(fit_no)
     yield from gathered.items()
 

@@ -5,6 +5,7 @@ Sizes are counted in *cells*: a row's entries, plus one per class. A task works
 tasks that take part in a shuffle can be chosen apart.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple, Self
 
@@ -16,6 +17,8 @@ from featuresweep.sources.workspace import stage_measured
 
 SHARD_CELLS = 8_000_000
 SHARDS_PER_TASK = 16
+# Fewer cells than this take less time than starting a task does.
+MIN_SHARD_CELLS = 125_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -41,13 +44,14 @@ def stage_rows(rows: DataFrame, n_classes: int) -> tuple[DataFrame, int]:
 
 
 def shard_count(spark: SparkSession, cells: int) -> int:
-    """Enough shards to bound a task's memory and to keep every core busy."""
-    return max(spark.sparkContext.defaultParallelism, -(-cells // SHARD_CELLS))
+    """Enough shards to bound a task's memory and to give each task one."""
+    return max(task_count(spark, cells), math.ceil(cells / SHARD_CELLS))
 
 
 def task_count(spark: SparkSession, cells: int) -> int:
-    """Enough tasks to bound the cost of retrying one and to keep every core busy."""
-    return shard_count(spark, cells // SHARDS_PER_TASK)
+    """Enough tasks to bound the cost of retrying one, and to use the cores there is work for."""
+    useful_cores = min(spark.sparkContext.defaultParallelism, math.ceil(cells / MIN_SHARD_CELLS))
+    return max(2, useful_cores, math.ceil(cells / (SHARD_CELLS * SHARDS_PER_TASK)))
 
 
 def cut_shards(batches: Batches, n_classes: int) -> Batches:

@@ -118,10 +118,10 @@ def _implications(
     spark: SparkSession, tables: Tables, blocks: Collection[str]
 ) -> tuple[DataFrame, int]:
     week = spark.range(0, calendar.HOURS_PER_WEEK, 1, 1).selectExpr("id", "'week_hour' AS kind")
-    names = {block: bucket.cast("string") for block, bucket in calendar.buckets(week.id).items()}
-    of_hours = week.withColumns(names).unpivot(ID_TRAIT, list(names), "block", "feature_value")
+    names = F.explode(calendar.bucket_names(week.id)).alias("block", "feature_value")
+    of_hours = week.select("*", names)
     if not {"label", "category", "word"} & set(blocks):
-        return of_hours, calendar.HOURS_PER_WEEK * len(names)
+        return of_hours, calendar.HOURS_PER_WEEK * len(TIME_BLOCKS)
 
     pairs = tables["app_labels"].select("app_id", "label_id").dropna(subset="label_id").distinct()
     catalogue = pairs.selectExpr("app_id AS id", "'app' AS kind", "label_id")

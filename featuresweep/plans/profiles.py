@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuresweep.functions.calendar import buckets, hour_of, weekday_of
+from featuresweep.functions.calendar import bucket_names, hour_of, weekday_of
 from featuresweep.functions.text import words
 from featuresweep.operators import links
 from featuresweep.operators.cohorts import cohort_devices
@@ -48,10 +48,8 @@ def device_word_sets(spark: SparkSession, input_dir: str) -> DataFrame:
 def device_time_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     """The share of each device's events on each weekday, hour and weekday-hour slot."""
     hours = _week_hour_totals(read_table(spark, input_dir, "device_events"))
-    names = {block: bucket.cast("string") for block, bucket in buckets(hours.week_hour).items()}
     return (
-        hours.withColumns(names)
-        .unpivot(["device_id", "events", "total"], list(names), "block", "bucket")
+        hours.select("*", F.explode(bucket_names(hours.week_hour)).alias("block", "bucket"))
         .groupBy("device_id", "block", "bucket")
         .agg(F.sum("events").alias("events"), F.max("total").alias("total"))
         .selectExpr("*", "events / total AS share")
@@ -117,6 +115,7 @@ def group_top_apps(spark: SparkSession, input_dir: str, top: int = 20) -> DataFr
         "CAST(devices AS DECIMAL(18)) * CAST(everyone AS DECIMAL(18))"
         " - CAST(with_app AS DECIMAL(18)) * CAST(in_group AS DECIMAL(18))"
     )
+    # Given the filter on the rank, every task sends only its own best apps to a group's window.
     ranking = Window.partitionBy("demo_group").orderBy(excess.desc(), "app_id")
     return (
         lookup_join(counts, groups, "demo_group")

@@ -8,12 +8,15 @@ optimizer true sizes to choose joins by.
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from featuresweep.session import concurrently
+
 T = TypeVar("T")
 
 _first_use = threading.Lock()
@@ -53,6 +56,13 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
     return stored.select(frame.columns) if partition_by else stored
 
 
+def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write named tables under a folder, side by side, and return the stored copies."""
+    spark = next(iter(frames.values())).sparkSession
+    writes = [partial(write_table, frame, f"{folder}/{name}") for name, frame in frames.items()]
+    return dict(zip(frames, concurrently(spark, writes)))
+
+
 def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once and return its copy in a scratch table."""
     return write_table(frame, f"{scratch_folder(frame.sparkSession)}/rows", partition_by)

@@ -47,8 +47,8 @@ def stream_sweep_leaderboard(
                 F.when(is_good, F.struct("fit_id", "score")).alias("counted"),
             )
             fits.upsert(fits.combine(attempts), load)
-            touched = spaces.join(new.select("run_id").distinct(), "run_id")
-            board.upsert(_standings(fits.read().select("*", "counted.score"), touched), load)
+            touched = fits.read().join(new.select("run_id").distinct(), "run_id", "left_semi")
+            board.upsert(_standings(touched.select("*", "counted.score"), spaces), load)
 
     log = read_stream(spark, input_dir, "fit_log").select("fit_id", *selection.FIT_KEY, "score")
     return run_batches(first_copies(log), board, update)
@@ -81,8 +81,10 @@ def stream_score_devices(
     )
 
     def score(devices: DataFrame, load: str) -> None:
+        # Unlike the outer join, the semi-join can broadcast a small batch to the stored features.
+        needed = features.join(devices, "device_id", "left_semi")
         rows = (
-            devices.join(features, "device_id", "left")
+            devices.join(needed, "device_id", "left")
             .selectExpr("device_id", "coalesce(indices, array()) AS indices")
             .selectExpr("*", "size(indices) AS features")
         )

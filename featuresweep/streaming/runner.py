@@ -22,7 +22,7 @@ _starting = threading.Lock()
 def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Stream ``<folder>/<name>.parquet``, a file or a growing directory, by its declared schema."""
     # The file source takes a single file only when it is named by a pattern.
-    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + f"/{{{name}}}.parquet"
+    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder)) + f"/{{{name}}}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.option("maxFileAge", "36500d").parquet(pattern)
 
