@@ -21,8 +21,8 @@ from featuresweep.learners.bayes.likelihood import (
 from featuresweep.learners.dataset import Dataset
 from featuresweep.learners.numeric import list_column, softmax
 from featuresweep.learners.sharding import shard_count, task_count
-from featuresweep.operators.joins import literal_table
 from featuresweep.operators.matrix import Layout
+from featuresweep.sources.tables import literal_table
 from featuresweep.sources.workspace import stage, write_table
 
 ShardTask = Callable[[pa.Table, pa.Table], pa.Table]

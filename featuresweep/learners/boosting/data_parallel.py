@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from featuresweep.learners.boosting.fits import Rows, Run
-from featuresweep.learners.boosting.shards import Descent
+from featuresweep.learners.boosting.histograms import Descent
 from featuresweep.learners.boosting.trees import Splits, Trees
 from featuresweep.learners.numeric import binary_column, binary_lines, pack, unpack
 from featuresweep.learners.sharding import Batches, FeatureSums, cut_shards

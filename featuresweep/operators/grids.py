@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuresweep.operators.joins import literal_table
+from featuresweep.sources.tables import literal_table
 
 SLICE_CANDIDATES = 1024
 

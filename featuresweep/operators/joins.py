@@ -1,11 +1,6 @@
-"""Joins and partitioning that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 # Fixed-width rows that a lookup may have, by an actual count, to be broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -21,10 +16,3 @@ def lookup_join(
     aggregate would keep its own partitioning, so the lookup is rebalanced to give that up.
     """
     return rows.join(lookup.hint("rebalance"), on, how)
-
-
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few Python tuples as a DataFrame whose size the optimizer knows."""
-    declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

@@ -11,10 +11,9 @@ from featuresweep.learners.results import best_of, ranking
 from featuresweep.learners.sharding import stage_rows
 from featuresweep.operators import cohorts, selection
 from featuresweep.operators.grids import candidate_table, expand
-from featuresweep.operators.joins import literal_table
 from featuresweep.operators.matrix import BLOCKS
 from featuresweep.session import concurrently
-from featuresweep.sources.tables import TableFolder, read_table
+from featuresweep.sources.tables import TableFolder, literal_table, read_table
 from featuresweep.sources.workspace import stage
 
 BAYES_GRID = {"alpha": [0.1, 1, 10], "weight": [0.03, 0.1, 0.3, 1]}
@@ -32,7 +31,11 @@ WIDE_GRID = dict.fromkeys(POWER_BLOCKS, [0, 0.03, 0.1, 0.3, 1])
 def stratified_folds(
     spark: SparkSession, input_dir: str, n_folds: int = cohorts.N_FOLDS
 ) -> DataFrame:
-    """Each labelled device's class code and its fold; folds keep file order and class balance."""
+    """Each labelled device's class code and its fold; folds keep file order and class balance.
+
+    All learners use these folds, so their scores can be compared. Nothing is shuffled at random:
+    each class is cut into contiguous runs, the larger first.
+    """
     train = read_table(spark, input_dir, "gender_age_train").drop("gender", "age")
     folded = cohorts.assign_folds(train, "demo_group", n_folds=n_folds)
     return folded.rows.select("device_id", "label", "fold")
@@ -66,7 +69,11 @@ def prior_baseline_cv(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def bayes_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every fold score of a grid search over the smoothing and tempering of naive Bayes."""
+    """Every fold score of a grid search over the smoothing and tempering of naive Bayes.
+
+    It needs a single pass over the rows, which makes it the first model to try. Scores are negative
+    log loss.
+    """
     _, data = training_data(spark, TableFolder(spark, input_dir))
     fold_scores = NaiveBayes.fit(data).cross_validate(data, _bayes_candidates())
     named = fold_scores.join(candidate_table(spark, BAYES_GRID), "candidate_no")
@@ -74,7 +81,11 @@ def bayes_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def bayes_refit_predict(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Refit the best naive Bayes candidate and predict the group of every test device."""
+    """Refit the best naive Bayes candidate and predict the group of every test device.
+
+    One row per test device, with the winning candidate's number. A device without features gets the
+    class shares.
+    """
     tables = TableFolder(spark, input_dir)
     space, data = training_data(spark, tables)
     test = space.rows(tables["gender_age_test"].select("device_id"))
@@ -88,7 +99,11 @@ def bayes_refit_predict(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def wide_grid_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Cross-validate 3,125 combinations of per-block powers: 15,625 fold scores in one pass."""
+    """Cross-validate 3,125 combinations of per-block powers: 15,625 fold scores in one pass.
+
+    The best combination tells how much apps, labels, phone, text and time each deserve to be
+    trusted. A power of 0 ignores its blocks.
+    """
     _, data = training_data(spark, TableFolder(spark, input_dir))
     candidates = [
         BayesParams(1, {block: w for name, w in powers.items() for block in POWER_BLOCKS[name]})
@@ -100,7 +115,11 @@ def wide_grid_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def block_ablation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The cross-validated score without each feature block; a negative change means it helps."""
+    """The cross-validated score without each feature block; a negative change means it helps.
+
+    Naive Bayes is fitted once with all blocks (``none``) and once without each, to find blocks that
+    are not worth building.
+    """
     _, data = training_data(spark, TableFolder(spark, input_dir))
     dropped, spans = ["none", *BLOCKS], data.layout.spans
     candidates = [BayesParams.tempered(0.1, 0.1, without=block) for block in dropped]
@@ -118,7 +137,11 @@ def block_ablation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def nested_cv(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Choose a candidate without each outer fold and score it there: an unbiased estimate."""
+    """Choose a candidate without each outer fold and score it there: an unbiased estimate.
+
+    The best score of a plain search is flattered by having been chosen. Here ``inner_score`` does
+    the choosing and ``outer_score`` the judging.
+    """
     _, data = training_data(spark, TableFolder(spark, input_dir))
     summary = (
         NaiveBayes.fit(data)

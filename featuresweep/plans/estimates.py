@@ -23,7 +23,10 @@ _KEY_COLUMNS = {
 
 
 def approx_matrix_size(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the numbers of apps, labels, devices, device-slot pairs and device-app pairs."""
+    """Estimate the numbers of apps, labels, devices, device-slot pairs and device-app pairs.
+
+    They tell how wide and how full the matrix will be, without shuffling anything by those keys.
+    """
     tables = TableFolder(spark, input_dir)
     events = tables["device_events"].where("device_id IS NOT NULL")
     timed = events.where("event_time IS NOT NULL")
@@ -40,7 +43,10 @@ def approx_matrix_size(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_label_reach(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate how many devices each label reaches, by merging one device sketch per app."""
+    """Estimate how many devices each label reaches, by merging one device sketch per app.
+
+    Labels that reach almost every device, or almost none, make poor features.
+    """
     tables = TableFolder(spark, input_dir)
     catalogue = links.app_labels(tables)
     uses = links.device_app_uses(tables)
@@ -50,7 +56,10 @@ def approx_label_reach(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_activity_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate quantiles of events and of apps per device, to within 0.01% in rank."""
+    """Estimate quantiles of events and of apps per device, to within 0.01% in rank.
+
+    They show how uneven the feature rows will be. Every device that sent an event counts.
+    """
     tables = TableFolder(spark, input_dir)
     events = tables["device_events"].where("device_id IS NOT NULL")
     per_device = (

@@ -16,7 +16,10 @@ _FOLD = [*_CANDIDATE, "fold"]
 
 
 def fold_log_loss(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Negative log loss per candidate and fold, and the number of rows that had to be skipped."""
+    """Negative log loss per candidate and fold, and the number of rows that had to be skipped.
+
+    Probabilities are clipped away from 0 and 1, so scores are finite. Higher is better.
+    """
     log_p = F.when(scores.is_usable(), scores.true_class_log()).alias("log_p")
     rows = read_table(spark, input_dir, "holdout_predictions").select("device_id", *_FOLD, log_p)
     return (
@@ -42,7 +45,11 @@ def fold_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def fold_auc(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The exact area under the ROC curve, each class against the rest, per candidate and fold."""
+    """The exact area under the ROC curve, each class against the rest, per candidate and fold.
+
+    Equal probabilities count as half a win. The area is null if a class has no positive or no
+    negative rows.
+    """
     return metrics.class_auc(_usable(spark, input_dir, "true_class", "probs"), _FOLD)
 
 
@@ -52,13 +59,20 @@ def approx_pooled_auc(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def fold_rmse(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The root mean squared error of the probabilities, per candidate and fold."""
+    """The root mean squared error of the probabilities, per candidate and fold.
+
+    Each probability is compared with 1 for the true class and 0 for the others. Lower is better.
+    """
     rows = _usable(spark, input_dir, scores.squared_error().alias("error"))
     return rows.groupBy(_FOLD).agg(F.count("*").alias("n_rows"), F.expr("sqrt(avg(error)) AS rmse"))
 
 
 def best_by_metric(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The candidate that wins each sweep under log loss, accuracy, AUC and RMSE."""
+    """The candidate that wins each sweep under log loss, accuracy, AUC and RMSE.
+
+    It shows whether the choice of metric changes the winner. Losses are negated, so that the
+    highest mean wins under all four.
+    """
     rows = _usable(spark, input_dir, "true_class", "probs")
     means = metrics.mean_scores()
     fold_scores = (
@@ -72,7 +86,10 @@ def best_by_metric(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Which classes each candidate mistakes for which, over all folds."""
+    """Which classes each candidate mistakes for which, over all folds.
+
+    ``share`` is relative to the rows of the true class.
+    """
     predicted = scores.predicted_class().alias("predicted_class")
     rows = _usable(spark, input_dir, "true_class", predicted)
     cells = rows.groupBy(*_CANDIDATE, "true_class", "predicted_class").agg(
@@ -83,7 +100,11 @@ def confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def log_loss_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Negative log loss by phone brand and by whether the device sent any event."""
+    """Negative log loss by phone brand and by whether the device sent any event.
+
+    It finds the devices that a model serves badly although its overall score is good. An unknown
+    brand is shown as empty text.
+    """
     reports = read_table(spark, input_dir, "phone_brand_device_model").drop("device_model")
     senders = read_table(spark, input_dir, "device_events").select("device_id").distinct()
     return (

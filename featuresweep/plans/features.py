@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from featuresweep.functions.text import comma_list
 from featuresweep.operators import cohorts, links
-from featuresweep.operators.joins import literal_table
 from featuresweep.operators.matrix import BLOCKS, FeatureSpace
 from featuresweep.operators.traits import PHONE_BLOCKS, TIME_BLOCKS
 from featuresweep.operators.vocabulary import Vocabulary
 from featuresweep.session import concurrently
-from featuresweep.sources.tables import TableFolder, Tables, read_table
+from featuresweep.sources.tables import TableFolder, Tables, literal_table, read_table
 from featuresweep.sources.workspace import output_folder, stage, write_table
 
 
 def attribute_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One-hot brand and model of each cohort device's first reported phone."""
+    """One-hot brand and model of each cohort device's first reported phone.
+
+    One row per split, device and block, with the value's ``code`` and the block's ``width``. Text
+    is compared exactly, and a missing value gives no row.
+    """
     return _block_entries(spark, input_dir, PHONE_BLOCKS)
 
 
@@ -29,22 +32,38 @@ def time_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def app_label_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The apps seen on each cohort device, and the labels of those apps."""
+    """The apps seen on each cohort device, and the labels of those apps.
+
+    One row per split, device, block and ``code``. Every app that an event lists and every label in
+    the catalogue has a code, whether or not a cohort device has it.
+    """
     return _block_entries(spark, input_dir, ("app", "label"))
 
 
 def category_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The whole cleaned category texts of each cohort device's apps."""
+    """The whole cleaned category texts of each cohort device's apps.
+
+    One row per split, device and category. Labels whose texts clean to the same string become one
+    feature, and a label without text counts as the category ``nan``.
+    """
     return _text_entries(spark, input_dir, "category")
 
 
 def word_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The binary bag of words over the categories of each cohort device's apps."""
+    """The binary bag of words over the categories of each cohort device's apps.
+
+    One row per split, device and word. Words let related categories, such as all kinds of game,
+    share a feature.
+    """
     return _text_entries(spark, input_dir, "word")
 
 
 def basic_features_job(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Number both cohorts and give each device its phone and time codes, without reading apps."""
+    """Number both cohorts and give each device its phone and time codes, without reading apps.
+
+    It is the quick run to try on new data. One row per split and device; weekdays, hours and slot
+    codes are ascending, comma-separated lists.
+    """
     tables = TableFolder(spark, input_dir)
     space, devices = concurrently(
         spark,
@@ -65,7 +84,12 @@ def basic_features_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the nine-block train and test matrices and return their rows, indices as text."""
+    """Store the nine-block train and test matrices and return their rows, indices as text.
+
+    One row per split and device: its place in file order, its class code if it has a group, the
+    matrix width, and the columns in which it has a 1. The job fails if a cohort device or an event
+    id repeats.
+    """
     tables = TableFolder(spark, input_dir)
     return write_design_matrix(spark, tables, output_folder(spark, output_dir))
 
@@ -97,7 +121,11 @@ def write_design_matrix(spark: SparkSession, tables: Tables, output_dir: str) ->
 def fit_vocabularies(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and store the codes of every block whose values come from the data."""
+    """Fit and store the codes of every block whose values come from the data.
+
+    Codes run from 0 without gaps, in numeric order for ids and code point order for text, so the
+    same tables always give the same codes.
+    """
     blocks = [block for block in BLOCKS if block not in ("weekday", "hour")]
     space = FeatureSpace.fit(spark, TableFolder(spark, input_dir), blocks)
     return space.vocabulary.save(f"{output_folder(spark, output_dir)}/vocabularies").codes
@@ -120,13 +148,19 @@ def apply_vocabulary(
 
 
 def encode_target(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each training group's class code, size and share of the labelled devices."""
+    """Each training group's class code, size and share of the labelled devices.
+
+    Codes follow the order of the group names. The shares show how uneven the classes are.
+    """
     classes = cohorts.class_labels(read_table(spark, input_dir, "gender_age_train"))
     return classes.withColumn("share", F.col("devices") / classes.agg(F.sum("devices")).scalar())
 
 
 def feature_layout(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Where each block lies in the matrix, and how many entries and devices it has per split."""
+    """Where each block lies in the matrix, and how many entries and devices it has per split.
+
+    One row per split and block. It shows which blocks make the matrix wide and which make it full.
+    """
     tables = TableFolder(spark, input_dir)
     space = FeatureSpace.fit(spark, tables)
     fill = (
@@ -150,7 +184,11 @@ def feature_layout(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def feature_support(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Name every matrix column and compare the shares of train and test devices that have it."""
+    """Name every matrix column and compare the shares of train and test devices that have it.
+
+    A large ``share_gap`` points to a feature whose use differs between the cohorts, on which a
+    model should not rely.
+    """
     tables = TableFolder(spark, input_dir)
     space = FeatureSpace.fit(spark, tables)
     support = (

@@ -93,7 +93,11 @@ def incremental_feature_refresh(
 def extend_app_vocabulary(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, n_loads: int = 2
 ) -> DataFrame:
-    """Give the apps of the days not yet applied the next free codes; earlier codes never change."""
+    """Give the apps of the days not yet applied the next free codes; earlier codes never change.
+
+    Refitting a vocabulary would shift the codes that a trained model relies on. Here apps are coded
+    by the day they first arrived, then by id.
+    """
     tables = TableFolder(spark, input_dir)
     table = StoredTable(
         spark,

@@ -13,7 +13,11 @@ from featuresweep.sources.workspace import stage
 
 
 def device_app_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each device's apps, with the number of events that list them and when they were seen."""
+    """Each device's apps, with the number of events that list them and when they were seen.
+
+    The app block keeps only whether a device has an app; this keeps how much and when. An app that
+    one event lists twice counts once.
+    """
     uses = links.device_app_uses(TableFolder(spark, input_dir))
     return uses.groupBy("device_id", "app_id").agg(
         F.count_distinct("event_id").alias("events"),
@@ -23,7 +27,11 @@ def device_app_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def device_label_categories(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each device's labels, how many of its apps carry them, and their cleaned category."""
+    """Each device's labels, how many of its apps carry them, and their cleaned category.
+
+    It traces where a device's label and category features come from. ``category`` is null for a
+    label that the category table lacks.
+    """
     tables = TableFolder(spark, input_dir)
     labelled = lookup_join(links.device_apps(tables), links.app_labels(tables), "app_id")
     labels = labelled.groupBy("device_id", "label_id").agg(F.count("*").alias("apps"))
@@ -32,7 +40,10 @@ def device_label_categories(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def device_word_sets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The sorted set of words in all the categories of each device's apps."""
+    """The sorted set of words in all the categories of each device's apps.
+
+    It is a readable form of the word block. Devices without any word have no row.
+    """
     tables = TableFolder(spark, input_dir)
     label_words = links.label_categories(tables).select("label_id", words("category").alias("own"))
     return (
@@ -46,7 +57,11 @@ def device_word_sets(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def device_time_shares(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The share of each device's events on each weekday, hour and weekday-hour slot."""
+    """The share of each device's events on each weekday, hour and weekday-hour slot.
+
+    These are the weights behind the 0/1 time features. A device's shares add up to 1 in each block;
+    events without a device or a time are left out.
+    """
     hours = _week_hour_totals(read_table(spark, input_dir, "device_events"))
     return (
         hours.select("*", F.explode(bucket_names(hours.week_hour)).alias("block", "bucket"))
@@ -57,7 +72,10 @@ def device_time_shares(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def device_activity_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """What is known about each cohort device: phone, events, active days, apps and labels."""
+    """What is known about each cohort device: phone, events, active days, apps and labels.
+
+    It shows for which devices a model has little to go on. Counts are 0 where nothing is known.
+    """
     tables = TableFolder(spark, input_dir)
     events = tables["device_events"].where("device_id IS NOT NULL")
     activity = events.groupBy("device_id").agg(
@@ -78,7 +96,11 @@ def device_activity_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def group_time_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """When in the week each target group is active, with every device weighing the same."""
+    """When in the week each target group is active, with every device weighing the same.
+
+    ``mean_share`` averages each device's own distribution over the week, so that one very busy
+    device cannot pass for its whole group.
+    """
     tables = TableFolder(spark, input_dir)
     hours = _week_hour_totals(tables["device_events"]).join(_labelled(tables), "device_id")
     cells = hours.groupBy("demo_group", "week_hour").agg(
@@ -100,7 +122,11 @@ def group_time_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def group_top_apps(spark: SparkSession, input_dir: str, top: int = 20) -> DataFrame:
-    """The apps whose share of a group's devices most exceeds their share of all devices."""
+    """The apps whose share of a group's devices most exceeds their share of all devices.
+
+    It is a check, before any training, that apps say something about the target. Only training
+    devices with a group and an app count, and the lower id wins a tie.
+    """
     tables = TableFolder(spark, input_dir)
     pairs = stage(links.device_apps(tables).join(_labelled(tables), "device_id"))
     groups = pairs.groupBy("demo_group").agg(F.count_distinct("device_id").alias("in_group"))

@@ -11,13 +11,21 @@ from featuresweep.sources.workspace import output_folder, stage
 
 
 def param_grid(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Expand each submitted search space into its numbered candidates."""
+    """Expand each submitted search space into its numbered candidates.
+
+    ``candidate_no`` is the number under which the fit log knows a candidate. Within a grid,
+    parameters are ordered by name and the last varies fastest.
+    """
     candidates = grids.candidates(read_table(spark, input_dir, "search_spaces"))
     return candidates.select("run_id", "candidate_no", "grid_no", "params")
 
 
 def cv_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each candidate's mean, spread and size-weighted mean over its folds' latest good fits."""
+    """Each candidate's mean, spread and size-weighted mean over its folds' latest good fits.
+
+    Unfinished candidates are included, so check ``folds`` before comparing two of them. Null, NaN
+    and infinite scores are failed fits and never count.
+    """
     fits = selection.counted_fits(read_table(spark, input_dir, "fit_log"))
     weighted = fits.selectExpr("*", "IF(n_rows > 0, double(n_rows), NULL) AS weight")
     weighted_score = F.expr("sum(score * weight) / sum(weight) AS weighted_score")
@@ -25,7 +33,11 @@ def cv_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def best_candidate(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The winner of every search among the candidates that were scored on all folds."""
+    """The winner of every search among the candidates that were scored on all folds.
+
+    Of means that are equal up to rounding, the lowest candidate number wins. A search without a
+    finished candidate has no row.
+    """
     return selection.winners(_results(spark, input_dir), ["run_id"]).selectExpr(
         "run_id",
         "metric",
@@ -39,7 +51,11 @@ def best_candidate(spark: SparkSession, input_dir: str) -> DataFrame:
 def write_sweep_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the text report of every search and return its lines as read back."""
+    """Write the text report of every search and return its lines as read back.
+
+    A report is the metric's name, then the mean, spread and parameters of each finished candidate.
+    Earlier reports are replaced.
+    """
     folder = f"{output_folder(spark, output_dir)}/sweep_reports"
     results = stage(_results(spark, input_dir).drop("choices"))
     runs = read_table(spark, input_dir, "search_spaces")
@@ -50,14 +66,21 @@ def write_sweep_report(
 def log_run_metrics(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Log the best score and winning parameters of searches not yet logged; return the table."""
+    """Log the best score and winning parameters of searches not yet logged; return the table.
+
+    The table holds key-value rows, so that searches over different parameters can be compared in
+    one place.
+    """
     table = reports.run_metrics_table(spark, output_folder(spark, output_dir))
     reports.log_winners(table, selection.winners(_results(spark, input_dir), ["run_id"]))
     return table.read()
 
 
 def pending_fits(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The planned fits that have no finite score yet, and how often each has failed."""
+    """The planned fits that have no finite score yet, and how often each has failed.
+
+    It is the work list for finishing stopped searches: one row per run, candidate and fold.
+    """
     spaces = read_table(spark, input_dir, "search_spaces").where("n_folds > 0")
     planned = grids.candidates(spaces).selectExpr(
         "run_id", "candidate_no", "explode(sequence(0, n_folds - 1)) AS fold", "params"
@@ -75,7 +98,10 @@ def pending_fits(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def param_effects(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How each value of each hyperparameter fared within its search, to guide the next grid."""
+    """How each value of each hyperparameter fared within its search, to guide the next grid.
+
+    One row per run, parameter and value, over the finished candidates that use the value.
+    """
     choices = _results(spark, input_dir).selectExpr("run_id", "mean_score", "inline(choices)")
     return (
         choices.fillna("None", "choice")

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuresweep.operators.joins import literal_table
+from featuresweep.sources.tables import literal_table
 from featuresweep.sources.workspace import create_marker, file_names
 
 _log = logging.getLogger(__name__)

@@ -17,7 +17,11 @@ from featuresweep.streaming.runner import cached, first_copies, read_stream, run
 def stream_event_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Parse the raw feed, append each distinct event once, and quarantine the bad lines."""
+    """Parse the raw feed, append each distinct event once, and quarantine the bad lines.
+
+    Events are compared by their parsed values, so a line that is sent again in another spelling is
+    a repeat, while a corrected one is a new row.
+    """
     output_dir = output_folder(spark, output_dir)
     events = StoredTable(
         spark,
@@ -42,7 +46,10 @@ def stream_event_ingest(
 def stream_first_phone(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each device's first phone in file order, in whatever order its reports arrive."""
+    """Keep each device's first phone in file order, in whatever order its reports arrive.
+
+    A report that arrives late but lies earlier in its file replaces the stored phone.
+    """
     reports = read_stream(spark, input_dir, "phone_brand_device_model")
     phones = links.first_phones(reports, F.count("*").alias("reports"))
     return _keep_per_device(phones, f"{output_folder(spark, output_dir)}/device_phones")
@@ -51,7 +58,11 @@ def stream_first_phone(
 def stream_time_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each device's active weekdays, hours and slots. Its state is at most 168 numbers."""
+    """Keep each device's active weekdays, hours and slots. Its state is at most 168 numbers.
+
+    Only devices with new events are written. Slots are stored by name, since their codes depend on
+    all other devices.
+    """
     events = read_stream(spark, input_dir, "device_events")
     active = (
         events.dropna(subset=["device_id", "event_time"])

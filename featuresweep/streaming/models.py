@@ -18,7 +18,11 @@ from featuresweep.streaming.runner import cached, first_copies, read_stream, run
 def stream_sweep_leaderboard(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Follow searches from their finished fits: attempts, failures and the best candidate."""
+    """Follow searches from their finished fits: attempts, failures and the best candidate.
+
+    One row per search, updated when one of its fits arrives. A candidate competes once all its
+    folds have a finite score.
+    """
     output_dir = output_folder(spark, output_dir)
     spaces = read_table(spark, input_dir, "search_spaces")
     fits = KeyedTable(

@@ -5,9 +5,9 @@ from typing import NamedTuple
 import numpy as np
 
 from featuresweep.learners.dataset import Dataset
-from featuresweep.operators.joins import literal_table
 from featuresweep.operators.matrix import Layout
 from featuresweep.plans.features_sql import DESIGN_MATRIX
+from featuresweep.sources.tables import literal_table
 from tests.compare import run_sql
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from featuresweep.functions.vectors import sparse_vector
 from featuresweep.learners import sharding
-from featuresweep.learners.boosting import sharded, shards, training
+from featuresweep.learners.boosting import data_parallel, histograms, training
 from featuresweep.learners.boosting.estimator import BoostedTreesClassifier
 from featuresweep.learners.boosting.fits import Fit
 from featuresweep.learners.boosting.model import BoostedTrees
@@ -86,13 +86,13 @@ def test_trees_and_scores_match_brute_force(data, params):
 
 
 def test_shards_give_the_same_bits_even_when_cached_state_is_lost(spark, data, monkeypatch):
-    def lose_cache_first(state, *arguments, grow=sharded._grow_level):
+    def lose_cache_first(state, *arguments, grow=data_parallel._grow_level):
         spark.catalog.clearCache()
         grow(state, *arguments)
 
-    monkeypatch.setattr(sharded, "_grow_level", lose_cache_first)
-    monkeypatch.setattr(sharded, "_GATHERED_SUMS", 500)
-    monkeypatch.setattr(sharded, "IterationState", partial(IterationState, checkpoint_every=2))
+    monkeypatch.setattr(data_parallel, "_grow_level", lose_cache_first)
+    monkeypatch.setattr(data_parallel, "_GATHERED_SUMS", 500)
+    monkeypatch.setattr(data_parallel, "IterationState", partial(IterationState, 2))
     monkeypatch.setattr(sharding, "SHARD_CELLS", 300)
     fits = [
         Fit(replace(SAMPLED, n_estimators=3), 0, {1, 3}, keep_trees=True),
@@ -114,7 +114,7 @@ def test_large_data_is_never_copied(data, monkeypatch):
 
 
 def test_histograms_in_pieces_give_the_same_trees(data, monkeypatch):
-    monkeypatch.setattr(shards, "_PIECE_VALUES", 20)
+    monkeypatch.setattr(histograms, "_PIECE_VALUES", 20)
     nodes, _ = brute_force(dense(data), SAMPLED)
     assert_same_rows(BoostedTrees.fit(data, SAMPLED).nodes.collect(), nodes)
 

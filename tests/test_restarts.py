@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from featuresweep.operators.joins import literal_table
 from featuresweep.sources import stored
 from featuresweep.sources.stored import KeyedTable, StoredTable
+from featuresweep.sources.tables import literal_table
 from tests.compare import assert_same_table, run_sql
 from tests.statements import JOBS, STATEMENTS, assert_matches_sql
 from tests.tables import odd_tables, write_tables
