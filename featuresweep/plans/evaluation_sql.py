@@ -1,7 +1,7 @@
 """The scoring jobs stated in DuckDB SQL."""
 
 _SCORES = """WITH
-judged AS (
+checked AS (
   SELECT *, coalesce(true_class BETWEEN 0 AND len(probs) - 1
                      AND len([p FOR p IN probs IF p BETWEEN 0 AND 1]) = len(probs), false) AS ok
   FROM (SELECT DISTINCT * FROM holdout_predictions)),
@@ -9,7 +9,7 @@ usable AS (
   SELECT *, ln(least(greatest(probs[true_class + 1], 1e-15), 1 - 1e-15)) AS log_p,
          (list_position(probs, list_max(probs)) - 1)::INT AS predicted_class,
          list_avg([pow(p - (i = true_class + 1)::INT, 2) FOR p, i IN probs]) AS error
-  FROM judged WHERE ok),
+  FROM checked WHERE ok),
 class_row AS (
   SELECT sweep, candidate_no, fold, true_class, unnest(probs) AS p,
          (generate_subscripts(probs, 1) - 1)::INT AS class_no
@@ -28,7 +28,7 @@ class_auc AS (
 FOLD_LOG_LOSS = f"""{_SCORES}
 SELECT sweep, candidate_no, fold, count(log_p) AS n_rows, count(*) - count(log_p) AS skipped,
        avg(log_p) AS score
-FROM judged LEFT JOIN usable USING (device_id, sweep, candidate_no, fold) GROUP BY ALL
+FROM checked LEFT JOIN usable USING (device_id, sweep, candidate_no, fold) GROUP BY ALL
 """
 
 FOLD_ACCURACY = f"""{_SCORES}

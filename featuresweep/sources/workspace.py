@@ -8,7 +8,8 @@ optimizer true sizes to choose joins by.
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -20,6 +21,7 @@ from featuresweep.session import concurrently
 T = TypeVar("T")
 
 _first_use = threading.Lock()
+_scratch_folders: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,9 +48,25 @@ def scratch_folder(spark: SparkSession) -> str:
     filesystem, path = _locate(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    _scratch_folders.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders that any thread has made since entering.
+
+    This is for long-lived sessions. Results that are needed afterwards must be stored inside it.
+    """
+    earlier = len(_scratch_folders)
+    try:
+        yield
+    finally:
+        while len(_scratch_folders) > earlier:
+            filesystem, path = _locate(spark, _scratch_folders.pop())
+            filesystem.delete(path, True)
+
+
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return the stored copy."""
     frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)

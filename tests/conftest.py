@@ -10,9 +10,7 @@ from tests.tables import empty_tables, odd_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Tests run thousands of tiny plans once each, which never repays the JVM's optimising compiler.
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmx4g"
-    os.environ.setdefault("_JAVA_OPTIONS", quick_start)
+    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx4g -XX:+UseParallelGC")
     settings = {
         "spark.master": "local[*]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -19,49 +19,13 @@ from featuresweep.learners.boosting.params import BoostingParams
 from featuresweep.learners.boosting.training import is_worth_copying, train
 from featuresweep.plans import boosted
 from featuresweep.sources.workspace import IterationState
+from tests.brute_force import boost
 from tests.compare import assert_same_rows
-from tests.datasets import Dense, dense, dense_from_sql, mean_log, random_dataset, softmax
+from tests.datasets import dense, dense_from_sql, mean_log, random_dataset, softmax
 
 SAMPLED = BoostingParams(4, 3, subsample=0.7, colsample_bytree=0.8, colsample_bylevel=0.5, seed=5)
 
 
-def brute_force(rows: Dense, params: BoostingParams, held_out: int | None = None):
-    """The nodes of all trees, and the margins of all rows after each round."""
-    n_classes, width = rows.y.max() + 1, rows.x.shape[1]
-    margins, nodes, history = np.zeros((len(rows.y), n_classes)), [], []
-
-    def shrunk(g):
-        return np.sign(g) * np.maximum(abs(g) - params.reg_alpha, 0)
-
-    def score(g, h):
-        return shrunk(g) ** 2 / (h + params.reg_lambda + 1e-300)
-
-    def grow(node_no, inside):
-        g_all, h_all = g[inside].sum(), h[inside].sum()
-        level = node_no.bit_length() - 1
-        offered = params.drawn_features(np.arange(width), width, round_no, level)
-        g_on, h_on = (values[inside] @ rows.x[inside][:, offered] for values in (g, h))
-        gains = score(g_on, h_on) + score(g_all - g_on, h_all - h_on) - score(g_all, h_all)
-        gains[np.minimum(h_on, h_all - h_on) < 1] = 0
-        if level == params.max_depth or gains.max() <= 1e-6:
-            leaf = -params.learning_rate * shrunk(g_all) / (h_all + params.reg_lambda)
-            margins[inside, label] += leaf
-            nodes.append((round_no, label, node_no, None, None, h_all, leaf))
-            return
-        best = np.argmax(gains >= gains.max() * (1 - 1e-9))
-        nodes.append((round_no, label, node_no, int(offered[best]), gains[best], h_all, None))
-        grow(2 * node_no, inside & ~rows.x[:, offered[best]])
-        grow(2 * node_no + 1, inside & rows.x[:, offered[best]])
-
-    for round_no in range(1, params.n_estimators + 1):
-        drawn = params.drawn_rows(rows.ids, round_no) & (rows.folds != held_out)
-        for label, p in enumerate(softmax(margins).T):
-            g, h = drawn * (p - (rows.y == label)), drawn * 2 * p * (1 - p)
-            grow(1, np.ones(len(p), bool))
-        history.append(margins.copy())
-    return nodes, history
-
-
 @pytest.fixture(scope="module")
 def data(spark):
     return random_dataset(spark)
@@ -74,7 +38,7 @@ def data(spark):
 )
 def test_trees_and_scores_match_brute_force(data, params):
     rows, every_round = dense(data), range(1, params.n_estimators + 1)
-    nodes, history = brute_force(rows, params, held_out=1)
+    nodes, history = boost(rows, params, held_out=1)
     rounds = train(data, [Fit(params, 1, every_round, keep_trees=True)])
     assert_same_rows(BoostedTrees.of(rounds, 0).nodes.collect(), nodes)
     sides = (rows.folds != 1, rows.folds == 1)
@@ -115,7 +79,7 @@ def test_large_data_is_never_copied(data, monkeypatch):
 
 def test_histograms_in_pieces_give_the_same_trees(data, monkeypatch):
     monkeypatch.setattr(histograms, "_PIECE_VALUES", 20)
-    nodes, _ = brute_force(dense(data), SAMPLED)
+    nodes, _ = boost(dense(data), SAMPLED)
     assert_same_rows(BoostedTrees.fit(data, SAMPLED).nodes.collect(), nodes)
 
 
@@ -156,7 +120,7 @@ def test_invalid_parameters_are_refused(bad):
 
 def test_training_loss_job_matches_brute_force(spark, odd_dir):
     rows = dense_from_sql(odd_dir, "label", "label", "label IS NOT NULL")
-    _, history = brute_force(rows, BoostingParams(20, 3))
+    _, history = boost(rows, BoostingParams(20, 3))
     losses = [(at, -mean_log(softmax(margins), rows.y)) for at, margins in enumerate(history, 1)]
     assert_same_rows(boosted.boosted_training_loss(spark, odd_dir).collect(), losses)
 
@@ -177,7 +141,7 @@ def test_saved_ml_pipeline_predicts_as_brute_force_does(data, tmp_path):
     loaded = PipelineModel.load(str(tmp_path / "model"))
     scored = loaded.transform(frame).sort("device_id").collect()
 
-    _, history = brute_force(dense(data), BoostingParams(3, subsample=0.5))
+    _, history = boost(dense(data), BoostingParams(3, subsample=0.5))
     assert np.array([row.p for row in scored]) == pytest.approx(softmax(history[-1]))
     assert [row.prediction for row in scored] == history[-1].argmax(axis=1).tolist()
 

@@ -1,5 +1,6 @@
 """The command line, and where jobs put their files."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -39,6 +40,17 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
         assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = workspace.stage(spark.range(3))
+    before = set(shared.iterdir())
+    with workspace.scratch_scope(spark):
+        stored = workspace.write_table(workspace.stage(earlier), str(tmp_path / "kept"))
+        assert set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
+    assert earlier.count() == stored.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
