@@ -29,13 +29,6 @@ APP_BLOCKS = ("app", "label", "category", "word")
 TRAIT = ["id", "name", "kind"]
 ID_TRAIT = ["id", "kind"]
 
-# Blocks differ in the values that own a matrix column: a category needs an app that is listed, a
-# word needs an app on a known device, and every weekday, hour and catalogue label has one anyway.
-_OWNS_A_COLUMN = """
-CASE WHEN block IN ('slot', 'category') THEN on_device IS NOT NULL
-     WHEN block = 'word' THEN on_device
-     ELSE true END"""
-
 
 @dataclass(frozen=True)
 class Traits:
@@ -73,12 +66,17 @@ class Traits:
         return self.held.where("device_id IS NOT NULL")
 
     def values(self) -> DataFrame:
-        """The ``block`` and ``feature_value`` of every matrix column, among repeats and nulls."""
+        """The ``block`` and ``feature_value`` of every matrix column, among repeats and nulls.
+
+        Every weekday, hour and catalogue label has a column. Other values need a trait that
+        occurs in the inputs, and words need one that occurs on a known device.
+        """
         seen = self.held.groupBy(TRAIT).agg(F.expr("bool_or(device_id IS NOT NULL) AS on_device"))
-        own = "IF(on_device IS NOT NULL, kind, NULL), IF(kind = 'app', string(id), name)"
-        implied = f"IF({_OWNS_A_COLUMN}, block, NULL), feature_value"
-        both = seen.join(self.implied.selectExpr("*", "'' AS name"), TRAIT, "full")
-        return both.selectExpr(f"stack(2, {own}, {implied}) AS (block, feature_value)")
+        own = "kind, IF(kind = 'app', string(id), name)"
+        implied = "block, IF(block != 'word' OR on_device, feature_value, NULL)"
+        reached = seen.join(self.implied, ID_TRAIT, "left")
+        always = self.implied.where("block IN ('weekday', 'hour', 'label')")
+        return always.drop(*ID_TRAIT).union(reached.selectExpr(f"stack(2, {own}, {implied})"))
 
     def own_indices(self, columns: DataFrame) -> DataFrame:
         """The ``feature_index`` of each trait that is itself a matrix column."""
@@ -123,8 +121,8 @@ def _implications(
     if not {"label", "category", "word"} & set(blocks):
         return of_hours, calendar.HOURS_PER_WEEK * len(TIME_BLOCKS)
 
-    pairs = tables["app_labels"].select("app_id", "label_id").dropna(subset="label_id").distinct()
-    catalogue = pairs.selectExpr("app_id AS id", "'app' AS kind", "label_id")
+    pairs = tables["app_labels"].select("app_id", "label_id").where("label_id IS NOT NULL")
+    catalogue = pairs.distinct().selectExpr("app_id AS id", "'app' AS kind", "label_id")
     parts = [of_hours, block_values(catalogue, "label_id", "label", *ID_TRAIT)]
     if {"category", "word"} & set(blocks):
         categories = links.label_categories(tables)

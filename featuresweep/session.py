@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Training runs thousands of shuffles, whose files go only when their plans are collected.
     "spark.cleaner.periodicGC.interval": "5min",
+    # A streaming batch then stores only the state that it changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job has a few hundred generated classes; keeping them spares compiling them for each step.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every Column operation triples the time to build a plan.

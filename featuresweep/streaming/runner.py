@@ -16,6 +16,7 @@ BATCH_BYTES = 256 * 1024**3
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Starting a query touches settings and callbacks that all threads of a session share.
 _starting = threading.Lock()
 
 
@@ -58,8 +59,8 @@ def run_batches(
         else:
             drain(rows)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    with _state_off_heap(stream.sparkSession):
+    with _starting, _state_off_heap(stream.sparkSession):
+        writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{target.path}/_stream")
     try:
         query.awaitTermination()
@@ -89,11 +90,10 @@ def _state_off_heap(spark: SparkSession) -> Iterator[None]:
 
     A query copies the session's settings when it starts, after which they can be put back.
     """
-    with _starting:
-        chosen = spark.conf.get(_STATE_STORE, None)
-        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
-        try:
-            yield
-        finally:
-            if not chosen:
-                spark.conf.unset(_STATE_STORE)
+    chosen = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(_STATE_STORE)
