@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmx4g"
     os.environ.setdefault("_JAVA_OPTIONS", quick_start)
     settings = {
-        "spark.master": "local[*]",
+        # Tasks get a second attempt, as they would on a cluster.
+        "spark.master": "local[*,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
@@ -22,6 +23,10 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Tiny tables need no large memory pages, and nobody reads the history of their plans.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
     }
     session = start_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")

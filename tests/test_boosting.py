@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -65,6 +66,22 @@ def test_shards_give_the_same_bits_even_when_cached_state_is_lost(spark, data, m
     assert sorted(train(data, fits, sharded=True).collect()) == sorted(train(data, fits).collect())
 
 
+@pytest.mark.parametrize("is_sharded", [False, True])
+def test_retried_tasks_give_the_same_bits(data, tmp_path, monkeypatch, is_sharded):
+    fits = [Fit(replace(SAMPLED, n_estimators=2, max_depth=1), 0, {2}, keep_trees=True)]
+    expected = sorted(train(data, fits).collect())
+
+    def fail_first_attempts(params, ids, round_no, draw=BoostingParams.drawn_rows):
+        if round_no == 2 and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "failed").touch()
+            raise OSError("made-up loss of a task")
+        return draw(params, ids, round_no)
+
+    monkeypatch.setattr(BoostingParams, "drawn_rows", fail_first_attempts)
+    assert sorted(train(data, fits, sharded=is_sharded).collect()) == expected
+    assert (tmp_path / "failed").exists()
+
+
 def test_large_data_is_never_copied(data, monkeypatch):
     assert is_worth_copying(data, [Fit(SAMPLED)])
     assert not is_worth_copying(replace(data, cells=10**8), [Fit(SAMPLED)] * 80)
