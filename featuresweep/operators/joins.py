@@ -16,3 +16,8 @@ def lookup_join(
     aggregate would keep its own partitioning, so the lookup is rebalanced to give that up.
     """
     return rows.join(lookup.hint("rebalance"), on, how)
+
+
+def broadcast_if_few(lookup: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast fixed-width rows whose count, or a bound on it, is small. More are shuffled."""
+    return lookup.hint("broadcast") if n_rows <= MAX_BROADCAST_ROWS else lookup

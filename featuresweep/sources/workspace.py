@@ -67,9 +67,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(path, True)
 
 
-def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    frame: DataFrame, path: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return the stored copy."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    frame.write.parquet(path, "overwrite", partition_by, compression)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(frame.columns) if partition_by else stored
 
@@ -81,9 +83,12 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(frames, concurrently(spark, writes)))
 
 
-def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+def stage(
+    frame: DataFrame, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute a frame once and return its copy in a scratch table."""
-    return write_table(frame, f"{scratch_folder(frame.sparkSession)}/rows", partition_by)
+    path = f"{scratch_folder(frame.sparkSession)}/rows"
+    return write_table(frame, path, partition_by, compression)
 
 
 def stage_measured(frame: DataFrame, row_size: str = "1") -> tuple[DataFrame, int]:
