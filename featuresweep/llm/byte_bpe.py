@@ -35,6 +35,16 @@ from featuresweep.llm.vocabularies import PerWorker, read_vocabulary
 # Contractions, then letters, digits or other signs with the space before them, then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Letters and digits added after Unicode 16. The splitter that rank files are used with reads them as
+# other signs, so that is what they must be here too.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER_LETTER = "[%s]" % regex.sub(r"\s*(\w+)", r"\\x{\1}", _NEWER_CODE_POINTS)
 _DECODED_ROWS = 256
 
 
@@ -96,7 +106,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of some texts. Each distinct pre-token among them is looked up once."""
-        matches = list(map(regex.compile(self.pattern).findall, as_objects(texts)))
+        matches = self._pre_tokens(texts)
         pieces = pa.array(list(chain.from_iterable(matches)), pa.binary()).dictionary_encode()
         offsets, data = text_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
         bounds = offsets[np.cumsum([0, *map(len, matches)])] // self.ids.itemsize
@@ -109,6 +119,14 @@ class Vocabulary:
         is_valid = np.diff(np.flatnonzero(slots < 0).searchsorted(bounds)) == 0
         return pc.if_else(is_valid, join_runs(self.tokens.take(slots.clip(0)), bounds), None)
 
+    def _pre_tokens(self, texts: pa.Array) -> list[list[str]]:
+        pattern, strings = regex.compile(self.pattern), as_objects(texts)
+        matches = list(map(pattern.findall, strings))
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _NEWER_LETTER)).to_pylist():
+            masked = pc.replace_substring_regex(texts[row], _NEWER_LETTER, "\uffff").as_py()
+            matches[row] = [strings[row][slice(*m.span())] for m in pattern.finditer(masked)]
+        return matches
+
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
         slots = self.lookup.slots(pieces)
         misses = pc.not_equal(self.tokens.take(slots), pieces)
