@@ -12,7 +12,7 @@ from featuresweep.learners.sharding import stage_rows
 from featuresweep.operators import cohorts, selection
 from featuresweep.operators.grids import candidate_table, expand
 from featuresweep.operators.matrix import BLOCKS
-from featuresweep.session import concurrently
+from featuresweep.session import concurrently, job
 from featuresweep.sources.tables import TableFolder, literal_table, read_table
 from featuresweep.sources.workspace import stage
 
@@ -28,6 +28,7 @@ POWER_BLOCKS = {
 WIDE_GRID = dict.fromkeys(POWER_BLOCKS, [0, 0.03, 0.1, 0.3, 1])
 
 
+@job
 def stratified_folds(
     spark: SparkSession, input_dir: str, n_folds: int = cohorts.N_FOLDS
 ) -> DataFrame:
@@ -41,6 +42,7 @@ def stratified_folds(
     return folded.rows.select("device_id", "label", "fold")
 
 
+@job
 def prior_baseline_cv(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fold scores of predicting just the class shares, which every model has to beat.
 
@@ -68,6 +70,7 @@ def prior_baseline_cv(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def bayes_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every fold score of a grid search over the smoothing and tempering of naive Bayes.
 
@@ -80,6 +83,7 @@ def bayes_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     return named.select("candidate_no", "fold", *BAYES_GRID, "n_rows", "score")
 
 
+@job
 def bayes_refit_predict(spark: SparkSession, input_dir: str) -> DataFrame:
     """Refit the best naive Bayes candidate and predict the group of every test device.
 
@@ -98,6 +102,7 @@ def bayes_refit_predict(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def wide_grid_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cross-validate 3,125 combinations of per-block powers: 15,625 fold scores in one pass.
 
@@ -114,6 +119,7 @@ def wide_grid_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     return candidate_table(spark, WIDE_GRID).join(summary, "candidate_no")
 
 
+@job
 def block_ablation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The cross-validated score without each feature block; a negative change means it helps.
 
@@ -136,6 +142,7 @@ def block_ablation(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def nested_cv(spark: SparkSession, input_dir: str) -> DataFrame:
     """Choose a candidate without each outer fold and score it there: an unbiased estimate.
 

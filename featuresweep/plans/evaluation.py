@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from featuresweep.functions import scores
 from featuresweep.operators import links, metrics, selection
+from featuresweep.session import job
 from featuresweep.sources.tables import read_table
 
 _CANDIDATE = ["sweep", "candidate_no"]
 _FOLD = [*_CANDIDATE, "fold"]
 
 
+@job
 def fold_log_loss(spark: SparkSession, input_dir: str) -> DataFrame:
     """Negative log loss per candidate and fold, and the number of rows that had to be skipped.
 
@@ -33,6 +35,7 @@ def fold_log_loss(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def fold_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
     """Accuracy per candidate and fold; of equally probable classes the first is predicted."""
     hit = (scores.predicted_class() == F.col("true_class")).alias("hit")
@@ -44,6 +47,7 @@ def fold_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def fold_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """The exact area under the ROC curve, each class against the rest, per candidate and fold.
 
@@ -53,11 +57,13 @@ def fold_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     return metrics.class_auc(_usable(spark, input_dir, "true_class", "probs"), _FOLD)
 
 
+@job
 def approx_pooled_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each candidate's AUC per class over all folds, within 0.004, without ranking the rows."""
     return metrics.approx_class_auc(_usable(spark, input_dir, "true_class", "probs"), _CANDIDATE)
 
 
+@job
 def fold_rmse(spark: SparkSession, input_dir: str) -> DataFrame:
     """The root mean squared error of the probabilities, per candidate and fold.
 
@@ -67,6 +73,7 @@ def fold_rmse(spark: SparkSession, input_dir: str) -> DataFrame:
     return rows.groupBy(_FOLD).agg(F.count("*").alias("n_rows"), F.expr("sqrt(avg(error)) AS rmse"))
 
 
+@job
 def best_by_metric(spark: SparkSession, input_dir: str) -> DataFrame:
     """The candidate that wins each sweep under log loss, accuracy, AUC and RMSE.
 
@@ -85,6 +92,7 @@ def best_by_metric(spark: SparkSession, input_dir: str) -> DataFrame:
     return selection.winners(summary, ["sweep", "metric"]).drop("folds", "candidates")
 
 
+@job
 def confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which classes each candidate mistakes for which, over all folds.
 
@@ -99,6 +107,7 @@ def confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     return cells.withColumn("share", F.col("n_rows") / in_class)
 
 
+@job
 def log_loss_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Negative log loss by phone brand and by whether the device sent any event.
 

@@ -8,11 +8,12 @@ from featuresweep.operators import cohorts, links
 from featuresweep.operators.matrix import BLOCKS, FeatureSpace
 from featuresweep.operators.traits import PHONE_BLOCKS, TIME_BLOCKS
 from featuresweep.operators.vocabulary import Vocabulary
-from featuresweep.session import concurrently
+from featuresweep.session import concurrently, job
 from featuresweep.sources.tables import TableFolder, Tables, literal_table, read_table
 from featuresweep.sources.workspace import output_folder, stage, write_table
 
 
+@job
 def attribute_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """One-hot brand and model of each cohort device's first reported phone.
 
@@ -22,6 +23,7 @@ def attribute_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return _block_entries(spark, input_dir, PHONE_BLOCKS)
 
 
+@job
 def time_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The weekdays, hours and weekday-hour slots in which each cohort device was active.
 
@@ -31,6 +33,7 @@ def time_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return _block_entries(spark, input_dir, TIME_BLOCKS)
 
 
+@job
 def app_label_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The apps seen on each cohort device, and the labels of those apps.
 
@@ -40,6 +43,7 @@ def app_label_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return _block_entries(spark, input_dir, ("app", "label"))
 
 
+@job
 def category_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The whole cleaned category texts of each cohort device's apps.
 
@@ -49,6 +53,7 @@ def category_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return _text_entries(spark, input_dir, "category")
 
 
+@job
 def word_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The binary bag of words over the categories of each cohort device's apps.
 
@@ -58,6 +63,7 @@ def word_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return _text_entries(spark, input_dir, "word")
 
 
+@job
 def basic_features_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Number both cohorts and give each device its phone and time codes, without reading apps.
 
@@ -83,6 +89,7 @@ def basic_features_job(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def design_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the nine-block train and test matrices and return their rows, indices as text.
 
@@ -118,6 +125,7 @@ def write_design_matrix(spark: SparkSession, tables: Tables, output_dir: str) ->
     return stored.withColumn("indices", comma_list(F.col("indices")))
 
 
+@job
 def fit_vocabularies(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -131,6 +139,7 @@ def fit_vocabularies(
     return space.vocabulary.save(f"{output_folder(spark, output_dir)}/vocabularies").codes
 
 
+@job
 def apply_vocabulary(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -147,6 +156,7 @@ def apply_vocabulary(
     return stored.encode(test, "app_id", "app", strict).selectExpr("*", "code IS NULL AS unseen")
 
 
+@job
 def encode_target(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each training group's class code, size and share of the labelled devices.
 
@@ -156,6 +166,7 @@ def encode_target(spark: SparkSession, input_dir: str) -> DataFrame:
     return classes.withColumn("share", F.col("devices") / classes.agg(F.sum("devices")).scalar())
 
 
+@job
 def feature_layout(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each block lies in the matrix, and how many entries and devices it has per split.
 
@@ -183,6 +194,7 @@ def feature_layout(spark: SparkSession, input_dir: str) -> DataFrame:
     return places.join(fill, ["split", "block"], "left").fillna(0)
 
 
+@job
 def feature_support(spark: SparkSession, input_dir: str) -> DataFrame:
     """Name every matrix column and compare the shares of train and test devices that have it.
 

@@ -8,10 +8,12 @@ from featuresweep.functions.text import words
 from featuresweep.operators import links
 from featuresweep.operators.cohorts import cohort_devices
 from featuresweep.operators.joins import lookup_join
+from featuresweep.session import job
 from featuresweep.sources.tables import TableFolder, read_table
 from featuresweep.sources.workspace import stage
 
 
+@job
 def device_app_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each device's apps, with the number of events that list them and when they were seen.
 
@@ -26,6 +28,7 @@ def device_app_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def device_label_categories(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each device's labels, how many of its apps carry them, and their cleaned category.
 
@@ -39,6 +42,7 @@ def device_label_categories(spark: SparkSession, input_dir: str) -> DataFrame:
     return named.select("device_id", "label_id", "apps", "category")
 
 
+@job
 def device_word_sets(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sorted set of words in all the categories of each device's apps.
 
@@ -56,6 +60,7 @@ def device_word_sets(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def device_time_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     """The share of each device's events on each weekday, hour and weekday-hour slot.
 
@@ -71,6 +76,7 @@ def device_time_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def device_activity_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """What is known about each cohort device: phone, events, active days, apps and labels.
 
@@ -95,6 +101,7 @@ def device_activity_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def group_time_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """When in the week each target group is active, with every device weighing the same.
 
@@ -121,6 +128,7 @@ def group_time_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def group_top_apps(spark: SparkSession, input_dir: str, top: int = 20) -> DataFrame:
     """The apps whose share of a group's devices most exceeds their share of all devices.
 

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from featuresweep.functions.scores import is_finite
 from featuresweep.operators import grids, selection
+from featuresweep.session import job
 from featuresweep.sources import reports
 from featuresweep.sources.tables import read_table
 from featuresweep.sources.workspace import output_folder, stage
 
 
+@job
 def param_grid(spark: SparkSession, input_dir: str) -> DataFrame:
     """Expand each submitted search space into its numbered candidates.
 
@@ -20,6 +22,7 @@ def param_grid(spark: SparkSession, input_dir: str) -> DataFrame:
     return candidates.select("run_id", "candidate_no", "grid_no", "params")
 
 
+@job
 def cv_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each candidate's mean, spread and size-weighted mean over its folds' latest good fits.
 
@@ -32,6 +35,7 @@ def cv_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return selection.summarize(weighted, ["run_id", "candidate_no"], weighted_score)
 
 
+@job
 def best_candidate(spark: SparkSession, input_dir: str) -> DataFrame:
     """The winner of every search among the candidates that were scored on all folds.
 
@@ -48,6 +52,7 @@ def best_candidate(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def write_sweep_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -63,6 +68,7 @@ def write_sweep_report(
     return reports.read_reports(spark, folder)
 
 
+@job
 def log_run_metrics(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -76,6 +82,7 @@ def log_run_metrics(
     return table.read()
 
 
+@job
 def pending_fits(spark: SparkSession, input_dir: str) -> DataFrame:
     """The planned fits that have no finite score yet, and how often each has failed.
 
@@ -97,6 +104,7 @@ def pending_fits(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def param_effects(spark: SparkSession, input_dir: str) -> DataFrame:
     """How each value of each hyperparameter fared within its search, to guide the next grid.
 

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from featuresweep.session import split_hot_keys
-
 SCHEMAS = {
     "gender_age_train": "device_id bigint, gender string, age int, demo_group string, "
     "file_pos bigint",
@@ -29,6 +27,12 @@ SCHEMAS = {
     "score double, fit_seconds double, finished_at timestamp_ntz",
     "holdout_predictions": "device_id bigint, sweep string, candidate_no int, fold int, "
     "true_class int, probs array<double>",
+    "later_devices": "device_id bigint, train_pos bigint, test_pos bigint, gender string, age int, "
+    "demo_group string, phones array<struct<phone_brand: string, device_model: string>>",
+    "later_events": "event_id bigint, device_id bigint, event_time timestamp_ntz, "
+    "received_at timestamp_ntz, app_ids array<bigint>",
+    "later_labels": "label_id bigint, listed boolean, category string, app_ids array<bigint>",
+    "export_files": "file_id bigint, file_name string, modified_at timestamp_ntz, zip_bytes binary",
 }
 
 # Input tables by name: a ``TableFolder``, or a plain dict of DataFrames from any other source.
@@ -37,7 +41,6 @@ Tables = Mapping[str, DataFrame]
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a directory, with its declared schema."""
-    split_hot_keys(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 

@@ -8,18 +8,16 @@ optimizer true sizes to choose joins by.
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
-from typing import TypeVar
+from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 from featuresweep.session import concurrently
 
-T = TypeVar("T")
-
 _first_use = threading.Lock()
 _scratch_folders: list[str] = []
 
@@ -92,52 +90,45 @@ def stage(
 
 
 def stage_measured(frame: DataFrame, row_size: str = "1") -> tuple[DataFrame, int]:
-    """Stage a frame, and in the same pass count its rows or add up an SQL measure of them."""
-    written = Observation()
-    staged = stage(frame.observe(written, F.expr(f"sum({row_size}) AS size")))
-    return staged, written.get["size"] or 0
-
-
-class IterationState:
-    """A DataFrame that a loop derives from itself again and again, as a context manager.
+    """Stage a frame, and count its rows or add up an SQL measure of them.
 
-    Each version is cached, and every ``checkpoint_every``-th is checkpointed, so that a lost
-    executor costs a bounded amount of recomputation. Older versions are released.
+    An ``Observation`` would save the second look, but in Spark 4.1 it leaves the session unable to
+    be serialised, after which MLlib's classifiers can no longer predict in it.
     """
-
-    def __init__(self, checkpoint_every: int = 10):
-        self.checkpoint_every = checkpoint_every
-        self.frame: DataFrame | None = None
-        self._versions = 0
-        self._checkpoint: DataFrame | None = None
-
-    def advance(self, frame: DataFrame, action: Callable[[DataFrame], T]) -> T:
-        """Make a frame the current version, computing it through an action that reads all of it."""
-        spark, checkpoint = frame.sparkSession, self._checkpoint
-        if self._versions % self.checkpoint_every == 0:
-            if not spark.sparkContext.getCheckpointDir():
-                spark.sparkContext.setCheckpointDir(shared_folder(spark))
-            frame = checkpoint = frame.checkpoint()
-        try:
-            return action(frame.persist())
-        finally:
-            self._replace(frame, checkpoint)
-
-    def __enter__(self) -> "IterationState":
+    staged = stage(frame)
+    ((size,),) = staged.selectExpr(f"sum({row_size})").collect()
+    return staged, size or 0
+
+
+class LoopCache:
+    """The RDDs that a loop keeps between its passes, as a context manager that releases them."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._kept = spark, set()
+        folder = shared_folder(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
+
+    def keep(self, rdd: RDD, checkpoint: bool = False) -> RDD:
+        """Cache an RDD when it is first computed. A checkpoint then also cuts its lineage."""
+        self._kept.add(rdd.persist(StorageLevel.MEMORY_AND_DISK))
+        if checkpoint:
+            rdd.checkpoint()
+        return rdd
+
+    def release(self, *rdds: RDD) -> None:
+        """Drop the cached copies and the checkpoints of kept RDDs that nothing depends on any more."""
+        for rdd in rdds:
+            self._kept.remove(rdd)
+            if written := rdd.unpersist().getCheckpointFile():
+                filesystem, path = _locate(self._spark, written)
+                filesystem.delete(path, True)
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        self._replace(None, None)
-
-    def _replace(self, frame: DataFrame | None, checkpoint: DataFrame | None) -> None:
-        if self.frame is not None:
-            self.frame.unpersist()
-        if self._checkpoint is not None and self._checkpoint is not checkpoint:
-            written = self._checkpoint._jdf.queryExecution().logical().rdd().getCheckpointFile()
-            filesystem, path = _locate(self._checkpoint.sparkSession, written.get())
-            filesystem.delete(path, True)
-        self.frame, self._checkpoint = frame, checkpoint
-        self._versions += 1
+        self.release(*self._kept)
 
 
 def file_names(spark: SparkSession, folder: str) -> list[str]:
