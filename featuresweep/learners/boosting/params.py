@@ -48,11 +48,6 @@ class BoostingParams:
         if broken := [rule for rule, holds in rules.items() if not holds]:
             raise ValueError(f"Invalid {self}: {'; '.join(broken)}.")
 
-    @property
-    def visited_share(self) -> float:
-        """The share of the matrix entries that one tree level looks at."""
-        return self.subsample * self.colsample_bytree * self.colsample_bylevel
-
     def drawn_rows(self, ids: np.ndarray, round_no: int) -> np.ndarray:
         """Which of the rows with these ids a round sees, by the SplitMix64 hash."""
         x = ids.view(np.uint64) + np.uint64(self._random(round_no, "rows").getrandbits(64))

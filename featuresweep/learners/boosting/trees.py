@@ -1,8 +1,8 @@
-"""The trees of one boosting round, and how their splits are chosen.
+"""Trees as arrays, and how their splits are chosen.
 
 A gradient g and its second derivative h are always summed together, so such a *pair* travels as
-the complex number g + ih. A *histogram* holds, per feature and node of one level, the sum of the
-pairs of the node's rows that have the feature.
+the complex number g + ih. The nodes of one level of all classes' trees are numbered from 0, class
+by class; ``totals`` has the sum of the pairs of each such node's rows.
 """
 
 from collections.abc import Iterable
@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 
 from featuresweep.learners.boosting.params import BoostingParams
-from featuresweep.learners.sharding import FeatureSums
 
 # A split must gain more than this, and leave this much H on both sides.
 MIN_GAIN = 1e-6
@@ -32,139 +31,127 @@ NODES = pa.schema(
     }
 )
 
+# What it takes to apply trees: the feature of every node above the deepest level, and the value of
+# the leaf at or above every place on that level.
+Rules = tuple[np.ndarray, np.ndarray]
+
 
 class Splits(NamedTuple):
-    """Possible splits: a node, a feature, and the sum over the node's rows that have it."""
+    """Possible splits: a node, a feature, the sum over the node's rows that have it, and the gain."""
 
-    node: np.ndarray = np.empty(0, int)
-    feature: np.ndarray = np.empty(0, int)
-    present: np.ndarray = np.empty(0, complex)
+    node: np.ndarray
+    feature: np.ndarray
+    present: np.ndarray
+    gain: np.ndarray
 
     @classmethod
-    def join(cls, parts: Iterable["Splits"]) -> "Splits":
-        """Several lists of splits as one."""
-        return cls(*map(np.concatenate, zip(cls(), *parts)))
+    def allowed(
+        cls,
+        node: np.ndarray,
+        feature: np.ndarray,
+        present: np.ndarray,
+        totals: np.ndarray,
+        params: BoostingParams,
+    ) -> Self:
+        """Rate the splits that leave enough H on both sides."""
+        kept = np.minimum(present.imag, totals.imag[node] - present.imag) >= MIN_COVER
+        node, feature, present = node[kept], feature[kept], present[kept]
+        with_it, without_it, unsplit = (
+            _shrunk(sums, params) ** 2 / _curvature(sums, params)
+            for sums in (present, totals[node] - present, totals)
+        )
+        return cls(node, feature, present, with_it + without_it - unsplit[node])
 
     def take(self, places: np.ndarray) -> "Splits":
         """The splits at the given places."""
-        return Splits(self.node[places], self.feature[places], self.present[places])
+        return Splits(*[column[places] for column in self])
+
+    def contenders(self) -> "Splits":
+        """Those that could still win their node, whatever other splits gain, in feature order."""
+        best = np.zeros(self.node.max(initial=0) + 1)
+        np.maximum.at(best, self.node, self.gain)
+        is_near = (self.gain > MIN_GAIN) & (self.gain >= best[self.node] * (1 - GAIN_TOLERANCE))
+        near = np.flatnonzero(is_near)
+        near = near[self.feature[near].argsort()]
+        _, firsts = np.unique(self.node[near] + 1j * self.gain[near], return_index=True)
+        return self.take(near[np.sort(firsts)])
 
 
-class Trees:
-    """One tree per class, in shared arrays.
+class Forest(NamedTuple):
+    """Arrays by round, class and node. The root is node 1, and ``value`` is NaN where none exists.
 
-    With K classes the roots are nodes K to 2K - 1. Node i sends rows that lack its feature to 2i
-    and the others to 2i + 1, so one level of all trees is a contiguous range. ``value`` is NaN
-    where there is no node.
+    Node n sends rows that lack its ``feature`` to 2n and the others to 2n + 1; a leaf has -1.
     """
 
-    def __init__(self, n_classes: int, depth: int):
-        self.n_classes, self.depth = n_classes, depth
-        size = n_classes << (depth + 1)
-        self.feature = np.full(size, -1)
-        self.gain = np.zeros(size)
-        self.sums = np.zeros(size, complex)
-        self.value = np.full(size, np.nan)
+    feature: np.ndarray
+    gain: np.ndarray
+    cover: np.ndarray
+    value: np.ndarray
 
     @classmethod
-    def plant(cls, root_sums: np.ndarray, params: BoostingParams) -> Self:
-        """Trees that are only their roots."""
-        trees = cls(len(root_sums), params.max_depth)
-        trees._add_nodes(np.arange(len(root_sums), 2 * len(root_sums)), root_sums, params)
-        return trees
-
-    def level(self, level: int) -> slice:
-        """The nodes at a distance from the roots."""
-        return slice(self.n_classes << level, self.n_classes << (level + 1))
-
-    def allowed_splits(self, histogram: FeatureSums) -> Splits:
-        """The splits on some features that leave enough H on both sides."""
-        features, sums = histogram
-        n_nodes = sums.shape[1]
-        cells = np.flatnonzero(sums.imag >= MIN_COVER)
-        line = cells // n_nodes
-        splits = Splits(n_nodes + cells - line * n_nodes, features[line], sums.take(cells))
-        return splits.take(self.sums.imag[splits.node] - splits.present.imag >= MIN_COVER)
-
-    def contenders(self, splits: Splits, params: BoostingParams) -> Splits:
-        """Those of some splits that could still win their node, whatever the other splits gain."""
-        tied, gain = self._near_best(splits, params)
-        return tied.take(np.unique([tied.node, gain], axis=1, return_index=True)[1])
-
-    def grow(self, splits: Splits, params: BoostingParams) -> None:
-        """Split every node on the best of its splits, if any gains enough."""
-        tied, gain = self._near_best(splits, params)
-        _, firsts = np.unique(tied.node, return_index=True)
-        node, feature, present = tied.take(firsts)
-        self.feature[node], self.gain[node] = feature, gain[firsts]
-        self._add_nodes(2 * node, self.sums[node] - present, params)
-        self._add_nodes(2 * node + 1, present, params)
-
-    def outputs(self) -> np.ndarray:
-        """Per class and place on the deepest level, the value of the leaf at or above it."""
-        outputs = self.value[self.level(0)]
-        for level in range(1, self.depth + 1):
-            own = self.value[self.level(level)]
-            outputs = np.where(np.isnan(own), outputs.repeat(2), own)
-        return outputs.reshape(self.n_classes, -1)
-
-    def _near_best(self, splits: Splits, params: BoostingParams) -> tuple[Splits, np.ndarray]:
-        """The splits that tie with their node's best, in feature order, and their gains."""
-        gain, best = self._gain(splits, params), np.zeros(len(self.gain))
-        np.maximum.at(best, splits.node, gain)
-        is_near = (gain > MIN_GAIN) & (gain >= best[splits.node] * (1 - GAIN_TOLERANCE))
-        near = np.flatnonzero(is_near)
-        near = near[splits.feature[near].argsort()]
-        return splits.take(near), gain[near]
+    def bare(cls, n_rounds: int, n_classes: int, depth: int) -> Self:
+        """Room for trees that have no nodes yet."""
+        return cls(*[np.full((n_rounds, n_classes, 2 << depth), x) for x in (-1, 0.0, 0.0, np.nan)])
 
-    def _add_nodes(self, nodes: np.ndarray, sums: np.ndarray, params: BoostingParams) -> None:
-        self.sums[nodes] = sums
-        step = _shrunk(sums, params) / _curvature(sums, params)
-        self.value[nodes] = 0.0 - params.learning_rate * np.copysign(step, sums.real)
+    @classmethod
+    def join(cls, parts: Iterable["Forest"]) -> Self:
+        """The rounds of several forests, one after the other."""
+        return cls(*map(np.concatenate, zip(*parts)))
 
-    def _gain(self, splits: Splits, params: BoostingParams) -> np.ndarray:
-        present, absent, unsplit = (
-            _shrunk(sums, params) ** 2 / _curvature(sums, params)
-            for sums in (splits.present, self.sums[splits.node] - splits.present, self.sums)
-        )
-        return present + absent - unsplit[splits.node]
-
-
-def node_table(forest: list[Trees], first_round: int = 1) -> pa.RecordBatch:
-    """The nodes of successive rounds, numbered from 1 at each root. Leaves have no feature."""
-    feature, gain, sums, value = (
-        np.array([getattr(trees, name) for trees in forest])
-        for name in ("feature", "gain", "sums", "value")
-    )
-    rounds, node = found = np.nonzero(~np.isnan(value))
-    n_classes = forest[0].n_classes
-    level = np.log2(node // n_classes).astype(int)
-    is_leaf = feature[found] < 0
-    columns = [
-        rounds + first_round,
-        (node >> level) - n_classes,
-        (1 << level) + node % (1 << level),
-        pa.array(feature[found], mask=is_leaf),
-        pa.array(gain[found], mask=is_leaf),
-        sums.imag[found],
-        pa.array(value[found], mask=~is_leaf),
-    ]
-    return pa.record_batch(columns, names=NODES.names).cast(NODES)
-
-
-def forest_of(nodes: pa.Table) -> list[Trees]:
-    """The rounds of a node table, with what it takes to apply them."""
-    column = {name: nodes[name].to_numpy() for name in NODES.names}
-    n_classes = int(column["label"].max()) + 1
-    level = np.log2(column["node_no"]).astype(int)
-    node = ((n_classes + column["label"] - 1) << level) + column["node_no"]
-    forest = [Trees(n_classes, int(level.max())) for _ in range(column["round_no"].max())]
-    order = np.argsort(column["round_no"])
-    ends = np.cumsum(np.bincount(column["round_no"])[1:])
-    for trees, rows in zip(forest, np.split(order, ends)):
-        trees.feature[node[rows]] = np.nan_to_num(column["feature_index"][rows], nan=-1)
-        trees.value[node[rows]] = np.nan_to_num(column["leaf_value"][rows])
-    return forest
+    @classmethod
+    def from_nodes(cls, nodes: pa.Table) -> Self:
+        """The forest that ``to_nodes`` made a table of."""
+        round_no, label, node_no, *figures = (nodes[name].to_numpy() for name in NODES.names)
+        depth = int(node_no.max(initial=1)).bit_length() - 1
+        forest = cls.bare(round_no.max(initial=0), label.max(initial=-1) + 1, depth)
+        for array, column, missing in zip(forest, figures, (-1, 0, 0, 0)):
+            array[round_no - 1, label, node_no] = np.nan_to_num(column, nan=missing)
+        return forest
+
+    @property
+    def n_rounds(self) -> int:
+        """The number of trees per class."""
+        return len(self.feature)
+
+    def rounds(self, start: int, stop: int | None = None) -> "Forest":
+        """A range of the rounds, counted from 0."""
+        return Forest(*[array[start:stop] for array in self])
+
+    def to_nodes(self) -> pa.Table:
+        """One row per node. Leaves have a value, and other nodes a feature and a gain."""
+        rounds, label, node_no = found = np.nonzero(~np.isnan(self.value))
+        is_leaf = self.feature[found] < 0
+        masks = (is_leaf, is_leaf, None, ~is_leaf)
+        figures = [pa.array(array[found], mask=mask) for array, mask in zip(self, masks)]
+        return pa.table([rounds + 1, label, node_no, *figures], NODES.names).cast(NODES)
+
+    def grow(self, level: int, totals: np.ndarray, splits: Splits, params: BoostingParams) -> bool:
+        """Split the last round's nodes of a level on their best splits, and tell if any was."""
+        if level == 0:
+            self._add_nodes(np.arange(len(totals)), 1, totals, params)
+        exists = ~np.isnan(self.value[-1, :, 1 << level : 2 << level].ravel())
+        tied = splits.take(exists[splits.node]).contenders()
+        node, feature, present, gain = tied.take(np.unique(tied.node, return_index=True)[1])
+        label, node_no = node >> level, (1 << level) + node % (1 << level)
+        self.feature[-1, label, node_no], self.gain[-1, label, node_no] = feature, gain
+        sides = np.stack([totals[node] - present, present])
+        self._add_nodes(label, 2 * node_no + [[0], [1]], sides, params)
+        return len(node) > 0
+
+    def rules(self) -> Rules:
+        """The trees in the form in which tasks apply them."""
+        outputs, n_places = self.value[..., 1:2], self.value.shape[-1] // 2
+        while (start := 2 * outputs.shape[-1]) <= n_places:
+            own = self.value[..., start : 2 * start]
+            outputs = np.where(np.isnan(own), outputs.repeat(2, axis=-1), own)
+        return self.feature[..., :n_places], outputs
+
+    def _add_nodes(
+        self, label: np.ndarray, node_no: np.ndarray | int, sums: np.ndarray, params: BoostingParams
+    ) -> None:
+        step = _shrunk(sums, params) / _curvature(sums, params)
+        self.value[-1, label, node_no] = 0.0 - params.learning_rate * np.copysign(step, sums.real)
+        self.cover[-1, label, node_no] = sums.imag
 
 
 def _shrunk(sums: np.ndarray, params: BoostingParams) -> np.ndarray:

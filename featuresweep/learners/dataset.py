@@ -1,6 +1,7 @@
 """Labelled feature rows, cut into folds, in the form that every learner takes."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -35,10 +36,11 @@ class Dataset:
         cls, rows: DataFrame, layout: Layout, class_sizes: dict, n_folds: int = cohorts.N_FOLDS
     ) -> Self:
         """Stage rows that ``assign_folds`` has labelled, given the class sizes it reported."""
-        if not 0 < len(class_sizes) <= MAX_CLASSES:
-            raise ValueError(f"Training needs 1 to {MAX_CLASSES} classes, not {len(class_sizes)}.")
+        if len(class_sizes) > MAX_CLASSES:
+            raise ValueError(f"Training takes at most {MAX_CLASSES} classes: {len(class_sizes)}.")
         stored, cells = stage_rows(rows, len(class_sizes))
-        counts = np.array([cohorts.fold_sizes(size, n_folds) for size in class_sizes.values()]).T
+        by_class = [cohorts.fold_sizes(size, n_folds) for size in class_sizes.values()]
+        counts = np.array(by_class, int).reshape(-1, n_folds).T
         return cls(stored, layout, list(class_sizes), counts, cells)
 
     @classmethod
@@ -59,10 +61,17 @@ class Dataset:
         """The rows of each non-empty fold."""
         return {fold: int(n) for fold, n in enumerate(self.counts.sum(axis=1)) if n}
 
+    @property
+    def n_rows(self) -> int:
+        """The rows of all folds."""
+        return int(self.counts.sum())
+
+    @cached_property
     def fingerprint(self) -> str:
         """A digest that changes if any row does, and does not depend on their order."""
-        digest = self.rows.selectExpr("hex(bit_xor(xxhash64(device_id, label, fold, indices)))")
-        return f"{self.layout.width}:{digest.first()[0]}"
+        row_hash = "xxhash64(device_id, label, fold, indices)"
+        digest = self.rows.selectExpr(f"sum(CAST({row_hash} AS decimal(38)))").first()[0]
+        return f"{self.layout.width}_{self.n_rows}_{digest}"
 
 
 def training_data(
@@ -70,6 +79,7 @@ def training_data(
     tables: Tables,
     devices: DataFrame | None = None,
     target: str = "demo_group",
+    n_folds: int = cohorts.N_FOLDS,
 ) -> tuple[FeatureSpace, Dataset]:
     """Fit the feature space, and build the rows of the (training) devices that have a target."""
     if devices is None:
@@ -78,9 +88,9 @@ def training_data(
         spark,
         [
             lambda: FeatureSpace.fit(spark, tables),
-            lambda: cohorts.assign_folds(devices, target),
+            lambda: cohorts.assign_folds(devices, target, n_folds=n_folds),
             lambda: cohorts.require_unique_keys(tables),
         ],
     )
     rows = space.rows(folded.rows.drop("file_pos", target))
-    return space, Dataset.store(rows, space.layout, folded.sizes)
+    return space, Dataset.store(rows, space.layout, folded.sizes, n_folds)

@@ -27,15 +27,8 @@ def list_column(lines: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, lines.ravel())
 
 
-def binary_column(lines: np.ndarray) -> pa.BinaryArray:
-    """A two-dimensional array as an Arrow column with the bytes of each line."""
-    offsets = np.arange(len(lines) + 1, dtype=np.int32) * lines.shape[1] * lines.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(lines.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(lines), buffers)
-
-
 def binary_lines(column: pa.BinaryArray, dtype: type) -> np.ndarray:
-    """The array that ``binary_column`` made a non-empty column of."""
+    """A non-empty column of equally long binaries as an array with one line per value."""
     lines = column.to_numpy(zero_copy_only=False)
     return np.frombuffer(b"".join(lines), dtype).reshape(len(lines), -1)
 
@@ -48,9 +41,9 @@ def pack(*arrays: np.ndarray) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def unpack(payload: pa.BinaryScalar) -> list[np.ndarray]:
+def unpack(payload: bytes) -> list[np.ndarray]:
     """Writable copies of the arrays that ``pack`` joined."""
-    source, arrays = pa.BufferReader(payload.as_buffer()), []
+    source, arrays = pa.BufferReader(payload), []
     while source.tell() < source.size():
         arrays.append(pa.ipc.read_tensor(source).to_numpy().copy())
     return arrays

@@ -6,11 +6,13 @@ tasks that take part in a shuffle can be chosen apart.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from featuresweep.sources.workspace import stage_measured
@@ -34,8 +36,26 @@ class FeatureSums(NamedTuple):
         """Add up the lines of equal features."""
         features, sums = map(np.concatenate, zip(*parts))
         order = features.argsort(kind="stable")
-        distinct, starts = np.unique(features[order], return_index=True)
-        return cls(distinct, np.add.reduceat(sums[order], starts))
+        starts = np.flatnonzero(np.diff(features[order], prepend=-1))
+        return cls(features[order[starts]], np.add.reduceat(sums[order], starts))
+
+
+class Shipped:
+    """An object whose methods many passes run. Its code and data reach each worker only once."""
+
+    def __init__(self, spark: SparkSession, target: object):
+        self._shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(target)})
+
+    def step(self, method: Callable, *arguments) -> Callable:
+        """One of the object's methods with its first arguments, as a function for tasks."""
+        return partial(_call, self._shared, method.__name__, *arguments)
+
+
+def _call(shared: Broadcast, method: str, *arguments):
+    kept = shared.value
+    if "target" not in kept:
+        kept["target"] = cloudpickle.loads(kept["pickled"])
+    return getattr(kept["target"], method)(*arguments)
 
 
 def stage_rows(rows: DataFrame, n_classes: int) -> tuple[DataFrame, int]:
@@ -43,9 +63,10 @@ def stage_rows(rows: DataFrame, n_classes: int) -> tuple[DataFrame, int]:
     return stage_measured(rows, f"size(indices) + {n_classes}")
 
 
-def shard_count(spark: SparkSession, cells: int) -> int:
-    """Enough shards to bound a task's memory and to give each task one."""
-    return max(task_count(spark, cells), math.ceil(cells / SHARD_CELLS))
+def shard_count(spark: SparkSession, cells: int, copies: int = 1) -> int:
+    """Enough shards to bound a task's memory and, with each in ``copies`` tasks, to use the cores."""
+    cores = math.ceil(spark.sparkContext.defaultParallelism / copies)
+    return max(2, min(cores, math.ceil(cells / MIN_SHARD_CELLS)), math.ceil(cells / SHARD_CELLS))
 
 
 def task_count(spark: SparkSession, cells: int) -> int:
@@ -54,6 +75,36 @@ def task_count(spark: SparkSession, cells: int) -> int:
     return max(2, useful_cores, math.ceil(cells / (SHARD_CELLS * SHARDS_PER_TASK)))
 
 
+def indexed_shards(
+    rows: DataFrame, index: Callable[[pa.RecordBatch], bytes], n_shards: int, copies: int = 1
+) -> RDD:
+    """Deal rows into shards and index each once. Partition n holds n and shard n // ``copies``.
+
+    The RDD has a partitioner, so its union with anything else that is dealt out by ``int`` keys to
+    as many partitions joins the two partition by partition, without a shuffle.
+    """
+
+    def index_shard(key: tuple, shard: pa.Table) -> pa.Table:
+        (batch,) = shard.sort_by("device_id").combine_chunks().to_batches()
+        return pa.table({"shard": [key[0]], "payload": [index(batch)]})
+
+    dealt = rows.selectExpr("*", f"int(pmod(xxhash64(device_id), {n_shards})) AS shard")
+    groups = dealt.repartitionById(n_shards, "shard").groupBy("shard")
+    tasks = groups.applyInArrow(index_shard, "shard int, payload binary").selectExpr(
+        f"explode(sequence(shard * {copies}, (shard + 1) * {copies} - 1))", "payload"
+    )
+    return tasks.rdd.partitionBy(n_shards * copies, int).mapValues(bytes)
+
+
+def deal(numbers: np.ndarray, n_hands: int) -> list[np.ndarray | slice]:
+    """For each remainder modulo ``n_hands``, the places of the numbers that have it."""
+    if n_hands == 1:
+        return [slice(None)]
+    hands = (numbers % n_hands).astype(np.min_scalar_type(n_hands))
+    ends = np.bincount(hands, minlength=n_hands).cumsum()
+    return np.split(hands.argsort(kind="stable"), ends[:-1])
+
+
 def cut_shards(batches: Batches, n_classes: int) -> Batches:
     """Regroup a task's rows, which have ``indices``, into one batch per shard."""
     pending, cells_before = [], 0

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from featuresweep.learners import sharding
+from featuresweep.learners.boosting import progress
 from featuresweep.session import start_session
 from tests.tables import empty_tables, odd_tables, write_tables
 
@@ -84,6 +85,18 @@ def as_if_large(configure, monkeypatch):
     )
 
 
+@pytest.fixture
+def forget_trees(monkeypatch, tmp_path_factory):
+    """Start without the trees that earlier tests have stored, and do so again on every call."""
+
+    def forget():
+        folder = str(tmp_path_factory.mktemp("trees"))
+        monkeypatch.setattr(progress, "shared_folder", lambda spark: folder)
+
+    forget()
+    return forget
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

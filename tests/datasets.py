@@ -35,11 +35,11 @@ def dense(data: Dataset) -> Dense:
     return _dense(rows, data.layout.width)
 
 
-def dense_from_sql(folder: str, target: str, stratum: str, condition: str) -> Dense:
+def dense_from_sql(folder: str, target: str, stratum: str, condition: str, k: int = 5) -> Dense:
     """The training rows that meet a condition, without any help from the Spark jobs."""
     table = run_sql(
         f"""SELECT device_id, [i::INT FOR i IN string_split(indices, ',') IF i <> ''] AS ones,
-                   {target} AS y, ntile(5) OVER (PARTITION BY {stratum} ORDER BY row_id) - 1, width
+                   {target} AS y, ntile({k}) OVER (PARTITION BY {stratum} ORDER BY row_id) - 1, width
             FROM ({DESIGN_MATRIX}) JOIN gender_age_train USING (device_id)
             WHERE split = 'train' AND {condition}""",
         folder,
@@ -57,6 +57,21 @@ def mean_log(probabilities: np.ndarray, y: np.ndarray) -> float:
     return np.log(probabilities[np.arange(len(y)), y].clip(1e-15, 1 - 1e-15)).mean()
 
 
+def plain_metrics(probabilities: np.ndarray, y: np.ndarray) -> dict[str, float]:
+    truth = y[:, None] == np.arange(probabilities.shape[1])
+    areas = [
+        (np.sign(p[is_true, None] - p[~is_true]).mean() + 1) / 2
+        for p, is_true in zip(probabilities.round(12).T, truth.T)
+        if is_true.any() and not is_true.all()
+    ]
+    return {
+        "neg_log_loss": mean_log(probabilities, y),
+        "accuracy": np.mean(probabilities.argmax(axis=1) == y),
+        "auc": np.mean(areas),
+        "neg_rmse": -np.sqrt(np.mean((probabilities - truth) ** 2)),
+    }
+
+
 def _dense(rows: list[tuple], width: int) -> Dense:
     ids, indices, y, folds = zip(*sorted(rows))
     x = np.zeros((len(ids), width), bool)

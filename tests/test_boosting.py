@@ -1,7 +1,7 @@
 """Boosted trees against a plain recursive version on dense arrays."""
 
 from dataclasses import replace
-from functools import partial
+from unittest.mock import DEFAULT, Mock
 
 import numpy as np
 import pytest
@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from featuresweep.functions.vectors import sparse_vector
 from featuresweep.learners import sharding
-from featuresweep.learners.boosting import data_parallel, histograms, training
+from featuresweep.learners.boosting import histograms, search, training
 from featuresweep.learners.boosting.estimator import BoostedTreesClassifier
 from featuresweep.learners.boosting.fits import Fit
-from featuresweep.learners.boosting.model import BoostedTrees
 from featuresweep.learners.boosting.params import BoostingParams
-from featuresweep.learners.boosting.training import is_worth_copying, train
+from featuresweep.learners.boosting.training import train
 from featuresweep.plans import boosted
-from featuresweep.sources.workspace import IterationState
 from tests.brute_force import boost
 from tests.compare import assert_same_rows
 from tests.datasets import dense, dense_from_sql, mean_log, random_dataset, softmax
@@ -32,89 +30,94 @@ def data(spark):
     return random_dataset(spark)
 
 
+def nodes_of(data, fits) -> list[list[tuple]]:
+    return [list(zip(*forest.to_nodes().to_pydict().values())) for forest in train(data, fits)]
+
+
 @pytest.mark.parametrize(
     "params",
     [BoostingParams(5, 4), BoostingParams(3, 2, 0.7, reg_alpha=0, reg_lambda=0), SAMPLED],
     ids=["plain", "unpenalised", "sampled"],
 )
 def test_trees_and_scores_match_brute_force(data, params):
-    rows, every_round = dense(data), range(1, params.n_estimators + 1)
+    rows = dense(data)
     nodes, history = boost(rows, params, held_out=1)
-    rounds = train(data, [Fit(params, 1, every_round, keep_trees=True)])
-    assert_same_rows(BoostedTrees.of(rounds, 0).nodes.collect(), nodes)
+    assert_same_rows(*nodes_of(data, [Fit(params, 1)]), nodes)
     sides = (rows.folds != 1, rows.folds == 1)
     scores = [
-        (round_no, *[mean_log(softmax(margins[side]), rows.y[side]) for side in sides])
-        for round_no, margins in zip(every_round, history)
-    ]
-    assert_same_rows(rounds.select("round_no", "train_score", "score").collect(), scores)
-
-
-def test_shards_give_the_same_bits_even_when_cached_state_is_lost(spark, data, monkeypatch):
-    def lose_cache_first(state, *arguments, grow=data_parallel._grow_level):
-        spark.catalog.clearCache()
-        grow(state, *arguments)
-
-    monkeypatch.setattr(data_parallel, "_grow_level", lose_cache_first)
-    monkeypatch.setattr(data_parallel, "_GATHERED_SUMS", 500)
-    monkeypatch.setattr(data_parallel, "IterationState", partial(IterationState, 2))
-    monkeypatch.setattr(sharding, "SHARD_CELLS", 300)
-    fits = [
-        Fit(replace(SAMPLED, n_estimators=3), 0, {1, 3}, keep_trees=True),
-        Fit(BoostingParams(2, 4), None, {2}, keep_trees=True),
+        (0, round_no, *[mean_log(softmax(margins[side]), rows.y[side]) for side in sides])
+        for round_no, margins in enumerate(history, 1)
     ]
-    assert sorted(train(data, fits, sharded=True).collect()) == sorted(train(data, fits).collect())
+    assert_same_rows(search.score_curves(data, [Fit(params, 1)]).collect(), scores)
+
+
+def test_any_sharding_gives_the_same_bits_even_when_cached_state_is_lost(
+    spark, data, monkeypatch, forget_trees
+):
+    def lose_cache_first(*arguments, grow=training._grow_trees):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return grow(*arguments)
+
+    fits = [Fit(replace(SAMPLED, max_depth=2), 0), Fit(BoostingParams(2, 3))]
+    expected = nodes_of(data, fits)
+    forget_trees()
+    monkeypatch.setattr(training, "_grow_trees", lose_cache_first)
+    monkeypatch.setattr(training, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(training, "TEAM_FITS", 1)
+    monkeypatch.setattr("featuresweep.learners.boosting.fits._WAITING_PARTS", 1)
+    monkeypatch.setattr(histograms, "_PIECE_VALUES", 20)
+    monkeypatch.setattr(histograms, "_BITS_PER_HOLDER", 2)
+    monkeypatch.setattr(sharding, "SHARD_CELLS", data.cells // 3)
+    assert nodes_of(data, fits) == expected
 
 
-@pytest.mark.parametrize("is_sharded", [False, True])
-def test_retried_tasks_give_the_same_bits(data, tmp_path, monkeypatch, is_sharded):
-    fits = [Fit(replace(SAMPLED, n_estimators=2, max_depth=1), 0, {2}, keep_trees=True)]
-    expected = sorted(train(data, fits).collect())
+def test_retried_tasks_give_the_same_bits_and_none_gets_all_rows(
+    data, tmp_path, monkeypatch, forget_trees
+):
+    fits = [Fit(replace(SAMPLED, n_estimators=2, max_depth=1), 0)]
+    expected = nodes_of(data, fits)
 
     def fail_first_attempts(params, ids, round_no, draw=BoostingParams.drawn_rows):
         if round_no == 2 and TaskContext.get().attemptNumber() == 0:
-            (tmp_path / "failed").touch()
+            (tmp_path / str(TaskContext.get().partitionId())).write_text(str(len(ids)))
             raise OSError("made-up loss of a task")
         return draw(params, ids, round_no)
 
+    forget_trees()
     monkeypatch.setattr(BoostingParams, "drawn_rows", fail_first_attempts)
-    assert sorted(train(data, fits, sharded=is_sharded).collect()) == expected
-    assert (tmp_path / "failed").exists()
-
+    assert nodes_of(data, fits) == expected
+    rows_per_task = [int(file.read_text()) for file in tmp_path.iterdir()]
+    assert max(rows_per_task) < sum(rows_per_task) == data.n_rows
 
-def test_large_data_is_never_copied(data, monkeypatch):
-    assert is_worth_copying(data, [Fit(SAMPLED)])
-    assert not is_worth_copying(replace(data, cells=10**8), [Fit(SAMPLED)] * 80)
 
-    fits = [Fit(BoostingParams(1, 1), fold, {1}) for fold in range(3)]
-    expected = sorted(train(data, fits).collect())
-    monkeypatch.setattr(training, "MAX_COPIED_CELLS", data.cells - 1)
-    monkeypatch.setattr(training, "FITS_PER_PASS", 2)
-    monkeypatch.delattr(training, "train_on_copies")
-    assert sorted(train(data, fits).collect()) == expected
+@pytest.mark.parametrize("n_fits", [1, 5, 48, 1000])
+@pytest.mark.parametrize("copies", [1, 10**4, 10**7])
+def test_a_task_stays_bounded_as_rows_and_fits_grow(data, n_fits, copies):
+    large = replace(data, counts=data.counts * copies, cells=data.cells * copies)
+    n_shards, n_teams = training.task_grid(large, n_fits)
+    margins = large.n_rows * len(large.classes)
+    held = large.cells - margins + margins * -(-n_fits // n_teams)
+    assert n_shards > 1 and held / n_shards <= sharding.SHARD_CELLS
 
 
-def test_histograms_in_pieces_give_the_same_trees(data, monkeypatch):
-    monkeypatch.setattr(histograms, "_PIECE_VALUES", 20)
-    nodes, _ = boost(dense(data), SAMPLED)
-    assert_same_rows(BoostedTrees.fit(data, SAMPLED).nodes.collect(), nodes)
-
+def test_a_stopped_fit_goes_on_from_its_stored_rounds(data, monkeypatch, forget_trees):
+    grow = Mock(wraps=training._grow_trees, side_effect=[DEFAULT] * 3 + [OSError("made-up stop")])
+    monkeypatch.setattr(training, "_grow_trees", grow)
+    monkeypatch.setattr(training, "ROUNDS_PER_SAVE", 2)
+    with pytest.raises(OSError, match="made-up stop"):
+        train(data, [Fit(SAMPLED)])
 
-@pytest.mark.parametrize("is_sharded", [False, True])
-def test_continuing_a_fit_equals_training_it_in_one_go(data, is_sharded):
-    start = BoostedTrees.fit(data, replace(SAMPLED, n_estimators=3)).nodes
-    rest = train(data, [Fit(SAMPLED, keep_trees=True)], [start.toArrow()], is_sharded)
-    continued = start.union(BoostedTrees.of(rest, 0).nodes)
-    assert sorted(continued.collect()) == sorted(BoostedTrees.fit(data, SAMPLED).nodes.collect())
+    grow.reset_mock(side_effect=True)
+    assert_same_rows(*nodes_of(data, [Fit(SAMPLED)]), boost(dense(data), SAMPLED)[0])
+    assert train(data, [Fit(replace(SAMPLED, n_estimators=3))])[0].n_rounds == 3
+    assert grow.call_count == 2
 
 
 def test_held_out_labels_do_not_reach_the_model(data):
-    relabelled = data.rows.withColumn("label", F.expr("IF(fold = 2, 0, label)"))
-    first, second = (
-        sorted(train(version, [Fit(SAMPLED, 2, keep_trees=True)]).collect())
-        for version in (data, replace(data, rows=relabelled))
-    )
-    assert first == second
+    relabelled = replace(data, rows=data.rows.withColumn("label", F.expr("IF(fold = 1, 0, label)")))
+    assert relabelled.fingerprint != data.fingerprint
+    assert nodes_of(relabelled, [Fit(SAMPLED, 1)]) == nodes_of(data, [Fit(SAMPLED, 1)])
 
 
 def test_draws_have_the_requested_shares_and_vary():

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from featuresweep.learners import sharding
-from featuresweep.learners.numeric import binary_column, binary_lines, pack, unpack
+from featuresweep.learners.numeric import binary_lines, pack, unpack
 
 
 @settings(deadline=None, database=None)
@@ -33,7 +33,8 @@ def test_sums_of_equal_features_are_added():
 
 def test_arrays_survive_their_binary_forms():
     arrays = [np.arange(3, dtype=np.int32), np.zeros(0), np.arange(6.0).reshape(2, 3).T]
-    for before, after in zip(arrays, unpack(pa.scalar(pack(*arrays))), strict=True):
+    for before, after in zip(arrays, unpack(pack(*arrays)), strict=True):
         np.testing.assert_array_equal(after, before, strict=True)
     pairs = np.arange(6).reshape(3, 2) * (1 + 2j)
-    np.testing.assert_array_equal(binary_lines(binary_column(pairs)[1:], complex), pairs[1:])
+    column = pa.array([line.tobytes() for line in pairs])
+    np.testing.assert_array_equal(binary_lines(column[1:], complex), pairs[1:])
