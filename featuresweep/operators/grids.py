@@ -5,7 +5,7 @@ therefore handled in *slices* of consecutive numbers: a huge grid spreads over m
 parameters of a few candidates can be looked up without expanding the rest.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Hashable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +15,8 @@ from featuresweep.sources.tables import literal_table
 
 SLICE_CANDIDATES = 1024
 
-Grid = Mapping[str, Sequence]
+# The choices for each parameter, which is given by name or as a Spark ML ``Param``.
+Grid = Mapping[Hashable, Sequence]
 
 _PARAMETERS = """
 transform(array_sort(array_distinct(array_compact(grid.param))),
@@ -39,22 +40,23 @@ AS params"""
 def expand(grids: Grid | Sequence[Grid]) -> list[dict]:
     """The candidates of a grid written in code, in the order that ``candidates`` numbers them."""
     return [
-        dict(zip(sorted(grid), choices))
+        dict(zip(keys, choices))
         for grid in ([grids] if isinstance(grids, Mapping) else grids)
-        for choices in product(*(grid[name] for name in sorted(grid)))
+        for keys in [sorted(grid, key=_name)]
+        for choices in product(*map(grid.get, keys))
     ]
 
 
 def describe(choices: Mapping) -> str:
     """A candidate's parameters as text."""
-    return ", ".join(f"{name}={value}" for name, value in choices.items())
+    return ", ".join(f"{_name(key)}={value}" for key, value in choices.items())
 
 
-def candidate_table(spark: SparkSession, grid: Grid) -> DataFrame:
+def candidate_table(spark: SparkSession, grid: Grid, integers: Collection[str] = ()) -> DataFrame:
     """``candidate_no`` and one column per parameter of a numeric grid written in code."""
     rows = [(number, *choices.values()) for number, choices in enumerate(expand(grid))]
-    columns = ", ".join(f"{name} double" for name in sorted(grid))
-    return literal_table(spark, rows, f"candidate_no int, {columns}")
+    columns = [f"{n} {'int' if n in integers else 'double'}" for n in sorted(map(_name, grid))]
+    return literal_table(spark, rows, ", ".join(["candidate_no int", *columns]))
 
 
 def candidates(spaces: DataFrame) -> DataFrame:
@@ -87,6 +89,10 @@ def slice_no() -> Column:
     return F.expr(f"candidate_no DIV {SLICE_CANDIDATES}")
 
 
+def _name(parameter: Hashable) -> str:
+    return getattr(parameter, "name", parameter)
+
+
 def _slices(spaces: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("run_id").orderBy("grid_no")
     return (
