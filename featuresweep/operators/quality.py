@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from featuresweep.sources.tables import Tables
 
+COLUMN_PROFILE = (
+    "inferred_type string, n_rows bigint, null_cells bigint, distinct_values bigint, "
+    "max_integer bigint"
+)
+
 
 def input_checks(tables: Tables) -> DataFrame:
     """``check_name``, ``total_rows`` and ``bad_rows`` of every check. Null matches nothing."""
@@ -72,3 +77,20 @@ def _tally(frame: DataFrame, **checks: tuple[str, str]) -> DataFrame:
         for name, (rows, bad) in checks.items()
     )
     return frame.selectExpr(f"array({sums}) AS checks").selectExpr("inline(checks)")
+
+
+def column_profile(table: DataFrame) -> list[tuple]:
+    """For each column in turn, the figures of ``COLUMN_PROFILE``. Distinct counts are exact."""
+    kinds = [kind for _, kind in table.dtypes]
+    numbered = table.toDF(*[f"c{place}" for place in range(len(kinds))])
+    # Adding zero makes one number of 0.0 and -0.0.
+    texts = [f"string(c{n}{' + 0' if kind == 'double' else ''})" for n, kind in enumerate(kinds)]
+    cells = numbered.selectExpr(f"posexplode(array({', '.join(texts)})) AS (place, value)")
+    figures = cells.groupBy("place", "value").count().groupBy("place").agg(
+        F.sum("count"),
+        F.expr("sum(IF(value IS NULL, count, 0))"),
+        F.count("value"),
+        F.max(F.when(F.lit(kinds)[F.col("place")] == "bigint", F.col("value").cast("bigint"))),
+    )
+    by_place = {place: rest for place, *rest in figures.collect()}
+    return [(kind, *by_place.get(place, (0, 0, 0, None))) for place, kind in enumerate(kinds)]

@@ -20,7 +20,12 @@ _TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
+    "boolean": pa.bool_(),
+    "array<bigint>": pa.list_(pa.int64()),
     "array<double>": pa.list_(pa.float64()),
+    "array<struct<phone_brand: string, device_model: string>>": pa.list_(
+        pa.struct({"phone_brand": pa.string(), "device_model": pa.string()})
+    ),
 }
 
 # The second week of March holds the hour that American daylight saving skips.
