@@ -20,6 +20,7 @@ from featuresweep.plans import (
     ingest,
     profiles,
     regression,
+    scoring,
     searches,
     tuning,
 )
@@ -33,6 +34,7 @@ _JOB_MODULES = (
     estimates,
     tuning,
     boosted,
+    scoring,
     baselines,
     regression,
     searches,
