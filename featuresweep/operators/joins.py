@@ -1,10 +1,14 @@
 """Joins that stay balanced when one key holds much of the data."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Fixed-width rows that a lookup may have, by an actual count, to be broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 
+_MAX_RANGES = 32
+_STRETCH_BITS = 12
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
@@ -21,3 +25,20 @@ def lookup_join(
 def broadcast_if_few(lookup: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast fixed-width rows whose count, or a bound on it, is small. More are shuffled."""
     return lookup.hint("broadcast") if n_rows <= MAX_BROADCAST_ROWS else lookup
+
+
+def near_ids(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a table, sorted by an integer key, in a few ranges that cover the wanted keys.
+
+    The ranges leave out the widest gaps between those keys. They reach the Parquet scan, which
+    skips the row groups outside them, so one stray key costs one row group rather than the table.
+    """
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return stored.limit(0)
+    stretch = F.shiftright(key, max(0, (highest - lowest).bit_length() - _STRETCH_BITS))
+    _, lows, highs = zip(*sorted(wanted.groupBy(stretch).agg(F.min(key), F.max(key)).collect()))
+    by_gap = sorted(range(1, len(lows)), key=lambda place: highs[place - 1] - lows[place])
+    cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(lows)]
+    ranges = [f"{key} >= {lows[a]}L AND {key} <= {highs[b - 1]}L" for a, b in zip(cuts, cuts[1:])]
+    return stored.where(" OR ".join(ranges))

@@ -25,6 +25,16 @@ def first_phones(reports: DataFrame, *measures: Column) -> DataFrame:
     return first_rows(reports, "device_id", "file_pos", *measures)
 
 
+def of_devices(tables: Tables, devices: DataFrame) -> Tables:
+    """The catalogue, and the phones, events and app events of only some devices."""
+    own = {
+        name: tables[name].join(devices, "device_id", "left_semi")
+        for name in ("phone_brand_device_model", "device_events")
+    }
+    own["app_events"] = tables["app_events"].join(own["device_events"], "event_id", "left_semi")
+    return own | {name: tables[name] for name in ("app_labels", "label_categories")}
+
+
 def app_uses(events: DataFrame, app_events: DataFrame, keep_orphans: bool = False) -> DataFrame:
     """Each listed app beside the columns of its event.
 

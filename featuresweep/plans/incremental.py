@@ -1,13 +1,16 @@
 """Jobs that keep stored tables current as new events arrive, without recomputing the past."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
+from itertools import groupby
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuresweep.operators import links
 from featuresweep.operators.numbering import number_rows
+from featuresweep.session import job
 from featuresweep.sources.event_feed import parse_lines
 from featuresweep.sources.stored import KeyedTable, StoredTable
 from featuresweep.sources.tables import TableFolder, Tables, read_table
@@ -16,58 +19,88 @@ from featuresweep.sources.workspace import output_folder, stage_measured
 
 @dataclass(frozen=True)
 class Load:
-    """The events received on a range of days, and the range that their ids lie in."""
+    """The events received on a range of days, and the range that their ids lie in.
+
+    The last day may still be open. ``until`` is its latest arrival and ``last_day_events`` counts
+    its events, so that a later load can take the rest: the events received ``after`` that time.
+    """
 
     first_day: date
-    last_day: date
-    lowest_id: int
-    highest_id: int
+    until: datetime
+    last_day_events: int
+    lowest_id: int = 0
+    highest_id: int = 0
+    after: datetime | None = None
+
+    @classmethod
+    def named(cls, name: str) -> Self:
+        """What the name of an applied load tells about it."""
+        first_day, until, events = name.split("_")
+        return cls(date.fromisoformat(first_day), datetime.fromisoformat(until), int(events))
 
     @property
     def name(self) -> str:
         """The name under which a table records the load."""
-        return f"{self.first_day}_{self.last_day}"
+        return f"{self.first_day}_{self.until.isoformat().replace(':', '')}_{self.last_day_events}"
 
     def app_uses(self, tables: Tables) -> DataFrame:
-        """The load's app uses with their ``day``. Both ranges reach the Parquet scans."""
-        events = tables["device_events"].where(_received(self.first_day, self.last_day))
-        listed = tables["app_events"].where(
-            F.col("event_id").between(self.lowest_id, self.highest_id)
-        )
-        return links.app_uses(events.withColumn("day", F.to_date("received_at")), listed)
+        """The app uses of the load's days, with their ``day`` and whether the event ``is_new``.
 
+        The ranges of times and ids both reach the Parquet scans.
+        """
+        events = tables["device_events"].where(_received(self.first_day, self.until))
+        is_new = f"received_at > TIMESTAMP_NTZ '{self.after}'" if self.after else "true"
+        dated = events.selectExpr("*", "to_date(received_at) AS day", f"{is_new} AS is_new")
+        in_range = F.col("event_id").between(self.lowest_id, self.highest_id)
+        return links.app_uses(dated, tables["app_events"].where(in_range))
 
-def pending_loads(table: StoredTable, events: DataFrame, n_loads: int) -> list[Load]:
-    """Cut the days of arrival that a table has not seen into about ``n_loads`` loads.
-
-    Days rather than load names decide what is new, so regrouping days never applies one twice. A
-    day must therefore be complete when it is first loaded.
-    """
-    applied = _applied_days(table)
-    unseen = " AND ".join(["true", *(f"NOT ({_received(*days)})" for days in applied)])
-    new_days = sorted(
-        events.where(unseen)
-        .groupBy(F.to_date("received_at").alias("day"))
-        .agg(F.min("event_id").alias("lowest"), F.max("event_id").alias("highest"))
-        .collect()
-    )
-    groups = {}
-    for place, row in enumerate(new_days):
-        # A load must not reach across days that are already applied.
-        gap = sum(last < row.day for _, last in applied)
-        groups.setdefault((place * n_loads // len(new_days), gap), []).append(row)
-    return [
-        Load(rows[0].day, rows[-1].day, min(r.lowest for r in rows), max(r.highest for r in rows))
-        for rows in groups.values()
-    ]
 
+def pending_loads(
+    table: StoredTable, events: DataFrame, n_loads: int, through_day: str = ""
+) -> list[Load]:
+    """Cut the arrivals that a table has not seen, up to the end of a day, into ``n_loads`` loads.
 
+    Times of arrival rather than load names decide what is new, so regrouping days never applies an
+    event twice. Events must appear in order of arrival, and no earlier than their app events. If
+    one has appeared among those of the last applied day, or before the first, that is an error.
+    """
+    applied = [Load.named(name) for name in table.loads()]
+    after = applied[-1].until if applied else None
+    if applied:
+        last, earlier = applied[-1], f"received_at < TIMESTAMP_NTZ '{applied[0].first_day}'"
+        found = events.where(f"{earlier} OR {_received(after.date(), after)}").count()
+        if found > last.last_day_events:
+            raise ValueError(
+                f"{found - last.last_day_events} events received by {after} appeared only after "
+                f"that time was loaded into {table.path}. Build it anew, and use through_day to "
+                "load only days that are complete."
+            )
+        events = events.where(f"received_at >= TIMESTAMP_NTZ '{after.date()}'")
+    if through_day:
+        next_day = date.fromisoformat(through_day) + timedelta(days=1)
+        events = events.where(f"received_at < TIMESTAMP_NTZ '{next_day}'")
+    by_day = events.dropna(subset="received_at").groupBy(F.to_date("received_at"))
+    figures = [F.max("received_at"), F.count("*"), F.min("event_id"), F.max("event_id")]
+    days = [row for row in sorted(by_day.agg(*figures).collect()) if not after or row[1] > after]
+    loads = []
+    for _, group in groupby(enumerate(days), lambda item: item[0] * n_loads // len(days)):
+        dates, latest, counts, lows, highs = zip(*(row for _, row in group))
+        loads.append(Load(dates[0], latest[-1], counts[-1], min(lows), max(highs), after))
+    return loads
+
+
+@job
 def incremental_feature_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, n_loads: int = 3
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    n_loads: int = 3,
+    through_day: str = "",
 ) -> DataFrame:
-    """Merge the days not yet applied into the stored device-app table, and return that table.
+    """Merge the events not yet applied into the stored device-app table, and return that table.
 
-    An event arrives on exactly one day, so the counts of different loads simply add up.
+    An event arrives once, so the counts of different loads simply add up. A day that was loaded in
+    part is completed by the next run, and counts once. ``through_day`` leaves later days alone.
     """
     tables = TableFolder(spark, input_dir)
     table = KeyedTable(
@@ -78,25 +111,37 @@ def incremental_feature_refresh(
         key=["device_id", "app_id"],
         merge={"events": F.sum, "first_day": F.min, "last_day": F.max, "days": F.sum},
     )
-    for load in pending_loads(table, tables["device_events"], n_loads):
+    for load in pending_loads(table, tables["device_events"], n_loads, through_day):
         daily = (
             load.app_uses(tables)
             .where("device_id IS NOT NULL")
             .groupBy(*table.key, "day")
-            .agg(F.count_distinct("event_id").alias("events"))
-            .selectExpr("*", "day AS first_day", "day AS last_day", "1 AS days")
+            .agg(
+                F.expr("count(DISTINCT IF(is_new, event_id, NULL)) AS events"),
+                F.expr("int(bool_and(is_new)) AS days"),
+            )
+            .where("events > 0")
+            .selectExpr("*", "day AS first_day", "day AS last_day")
         )
         table.upsert(table.combine(daily), load.name)
     return table.read()
 
 
+@job
 def extend_app_vocabulary(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, n_loads: int = 2
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    n_loads: int = 2,
+    through_day: str = "",
+    split_days: bool = False,
 ) -> DataFrame:
-    """Give the apps of the days not yet applied the next free codes; earlier codes never change.
+    """Give the apps of the events not yet applied the next free codes; earlier codes never change.
 
     Refitting a vocabulary would shift the codes that a trained model relies on. Here apps are coded
-    by the day they first arrived, then by id.
+    by the day they first arrived, then by id. The rest of a day that was loaded in part may bring
+    apps that this order would put among the coded ones. That is an error, unless ``split_days``
+    lets them follow instead. ``through_day`` avoids it by leaving later days alone.
     """
     tables = TableFolder(spark, input_dir)
     table = StoredTable(
@@ -104,17 +149,25 @@ def extend_app_vocabulary(
         f"{output_folder(spark, output_dir)}/app_vocabulary",
         "app_id bigint, code bigint, first_day date",
     )
-    next_code = table.read().count()
-    for load in pending_loads(table, tables["device_events"], n_loads):
+    place = "struct(first_day, app_id)"
+    next_code, last_coded = table.read().selectExpr("count(*)", f"max({place})").first()
+    for load in pending_loads(table, tables["device_events"], n_loads, through_day):
         arrivals = load.app_uses(tables).groupBy("app_id").agg(F.min("day").alias("first_day"))
         unseen = arrivals.join(table.read(), "app_id", "left_anti")
         ranked = number_rows(unseen.selectExpr("*", "0 AS load"), "load", ["first_day", "app_id"])
+        if last_coded and ranked.sizes and not split_days:
+            if ranked.rows.selectExpr(f"min({place})").first()[0] < last_coded:
+                raise ValueError(
+                    f"{last_coded.first_day} was coded before all its apps had arrived. Pass "
+                    "split_days to give them the next codes, or through_day to load whole days."
+                )
         codes = ranked.rows.selectExpr("app_id", f"position + {next_code} AS code", "first_day")
         table.append(codes, load.name)
         next_code += sum(ranked.sizes.values())
     return table.read()
 
 
+@job
 def merge_event_feed(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -164,19 +217,5 @@ def feed_changes(log: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _applied_days(table: StoredTable) -> list[tuple[date, date]]:
-    """The first and last day of each unbroken run of applied days."""
-    runs = []
-    for name in sorted(table.loads()):
-        first, last = map(date.fromisoformat, name.split("_"))
-        if runs and (first - runs[-1][1]).days == 1:
-            first, _ = runs.pop()
-        runs.append((first, last))
-    return runs
-
-
-def _received(first_day: date, last_day: date) -> str:
-    return (
-        f"received_at >= TIMESTAMP_NTZ '{first_day}' "
-        f"AND received_at < TIMESTAMP_NTZ '{last_day}' + INTERVAL 1 DAY"
-    )
+def _received(first_day: date, until: datetime) -> str:
+    return f"received_at >= TIMESTAMP_NTZ '{first_day}' AND received_at <= TIMESTAMP_NTZ '{until}'"

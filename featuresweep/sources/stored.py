@@ -2,8 +2,8 @@
 
 A load is written to its own ``load_no=N`` folder and counts only once a marker with its name exists
 in ``_loads``. A job that dies midway therefore leaves the table as it was, and a job that repeats a
-load changes nothing. A table has one writer at a time. Nothing is ever deleted: folders that a
-later full load supersedes are left to the storage's retention policy.
+load changes nothing. A table has one writer at a time. Nothing is ever deleted, since other jobs may
+still be reading: ``superseded`` lists the folders for the storage's retention policy to remove.
 """
 
 import logging
@@ -15,11 +15,19 @@ from pyspark.sql import functions as F
 from featuresweep.sources.tables import literal_table
 from featuresweep.sources.workspace import create_marker, file_names
 
+MERGED_LOADS = 16
+
+Tidy = Callable[[DataFrame], DataFrame]
+
 _log = logging.getLogger(__name__)
 
 
 class StoredTable:
-    """A table that loads append to or replace."""
+    """A table that loads append to or replace.
+
+    Every ``MERGED_LOADS``-th append also takes in the loads since the last such one, and so on at
+    every power of that number. A read thus opens few folders, and a row is rewritten few times.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -34,14 +42,27 @@ class StoredTable:
         """The table as of its last completed load."""
         return self._scan(self._live()).drop("load_no")
 
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add rows, unless a load of this name was applied before."""
-        self._commit(rows, load, "part")
+    def append(self, rows: DataFrame, load: str, tidy: Tidy = lambda rows: rows) -> None:
+        """Add rows, unless a load of this name was applied before.
+
+        When loads are merged, ``tidy`` may sort their rows, or drop those that are of no more use.
+        """
+        number, span = len(self.loads()), 1
+        while (number + 1) % (span * MERGED_LOADS) == 0:
+            span *= MERGED_LOADS
+        if merged := [earlier for earlier in self._live() if earlier > number - span]:
+            rows = tidy(self._scan(merged).drop("load_no").unionByName(rows))
+        self._commit(rows, load, f"from{merged[0]}" if merged else "part")
 
     def replace(self, rows: DataFrame, load: str) -> None:
         """Replace all rows, unless a load of this name was applied before."""
         self._commit(rows, load, "full")
 
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer reads, which may be removed once no job does."""
+        unused = set(range(max(live := self._live(), default=0))) - set(live)
+        return [f"{self.path}/load_no={number}" for number in sorted(unused)]
+
     def _commit(self, rows: DataFrame, load: str, extent: str) -> None:
         applied = self.loads()
         if load not in applied:
@@ -53,12 +74,14 @@ class StoredTable:
     def _markers(self) -> list[list[str]]:
         return [name.split(".", 2)[1:] for name in file_names(self.spark, f"{self.path}/_loads")]
 
-    def _live(self) -> range:
-        extents = [extent for extent, _ in self._markers()]
-        full = [number for number, extent in enumerate(extents) if extent == "full"]
-        return range(max(full, default=0), len(extents))
+    def _live(self) -> list[int]:
+        live = []
+        for number, (extent, _) in enumerate(self._markers()):
+            first = int({"full": 0, "part": number}.get(extent, extent.removeprefix("from")))
+            live = [earlier for earlier in live if earlier < first] + [number]
+        return live
 
-    def _scan(self, numbers: range) -> DataFrame:
+    def _scan(self, numbers: list[int]) -> DataFrame:
         schema = f"{self.schema}, load_no int"
         if not numbers:
             return literal_table(self.spark, [], schema)
@@ -99,9 +122,10 @@ class KeyedTable(StoredTable):
         """Apply rows with distinct keys, unless a load of this name was applied before."""
         live = self._live()
         if len(live) < self.compact_every:
-            self.append(rows, load)
+            self._commit(rows, load, "part")
         else:
-            changes = self._scan(live[1:]).unionByName(rows.withColumn("load_no", F.lit(live.stop)))
+            newest = rows.withColumn("load_no", F.lit(live[-1] + 1))
+            changes = self._scan(live[1:]).unionByName(newest)
             self.replace(self._resolve(self._scan(live[:1]), changes), load)
 
     def combine(self, rows: DataFrame) -> DataFrame:

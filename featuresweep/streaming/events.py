@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from featuresweep.functions.calendar import TIME_BUCKETS, hour_start, week_hour
 from featuresweep.functions.text import comma_list
 from featuresweep.operators import links
-from featuresweep.operators.joins import lookup_join
+from featuresweep.operators.joins import lookup_join, near_ids
+from featuresweep.session import job
 from featuresweep.sources.event_feed import EVENT_COLUMNS, parse_lines
 from featuresweep.sources.stored import KeyedTable, StoredTable
 from featuresweep.sources.tables import TableFolder
@@ -14,6 +15,7 @@ from featuresweep.sources.workspace import output_folder
 from featuresweep.streaming.runner import cached, first_copies, read_stream, run_batches, sightings
 
 
+@job
 def stream_event_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def stream_event_ingest(
     return run_batches(first_copies(lines), events, store)
 
 
+@job
 def stream_first_phone(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -55,6 +58,7 @@ def stream_first_phone(
     return _keep_per_device(phones, f"{output_folder(spark, output_dir)}/device_phones")
 
 
+@job
 def stream_time_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -77,6 +81,7 @@ def stream_time_features(
     return _keep_per_device(features, f"{output_folder(spark, output_dir)}/device_times")
 
 
+@job
 def stream_hourly_activity(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -111,13 +116,16 @@ def stream_hourly_activity(
     return run_batches(sightings(keyed, ["hour_start", "device_id"], *totals), hours, store)
 
 
+@job
 def stream_device_labels(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match app events to events, whichever come first, and record the labels devices acquire.
 
     A stream-stream join without a watermark would hold every app event in state for ever. Here
-    an app event waits in a table only until its event has arrived.
+    events, and the app events that came before theirs, are appended to tables sorted by event id. A
+    batch reads only the stretches of those that its own ids lie in. App events that have found
+    their event leave the table when its loads are merged.
     """
     output_dir = output_folder(spark, output_dir)
     known = StoredTable(
@@ -135,22 +143,25 @@ def stream_device_labels(
     )
     catalogue = links.app_labels(TableFolder(spark, input_dir))
 
+    def still_waiting(apps: DataFrame) -> DataFrame:
+        events = near_ids(known.read(), apps, "event_id")
+        return _by_event(apps.join(events, "event_id", "left_anti"))
+
     def match(batch: DataFrame, load: str) -> None:
-        new_events = batch.where("app_id IS NULL").drop("app_id")
-        new_apps = batch.select("event_id", "app_id").dropna()
-        lowest, highest = new_apps.agg(F.min("event_id"), F.max("event_id")).first()
-        # Waiting apps can only match new events, so the scan may skip older events by their ids.
-        events = known.read().where(F.col("event_id").between(lowest, highest)).union(new_events)
-        listed = waiting.read().union(new_apps)
-        apps = (
-            links.app_uses(events.where("device_id IS NOT NULL"), listed)
-            .groupBy("device_id", "app_id")
-            .agg(F.min("received_at").alias("first_received"))
-        )
-        labels.upsert(labels.combine(lookup_join(apps, catalogue, "app_id")), load)
-        known.append(new_events, load)
-        # Last, so that a replayed batch still finds the app events that were waiting for it.
-        waiting.replace(listed.join(events, "event_id", "left_anti").distinct(), load)
+        with cached(batch):
+            new_events = batch.where("app_id IS NULL").drop("app_id")
+            new_apps = batch.select("event_id", "app_id").dropna()
+            events = near_ids(known.read(), new_apps, "event_id").union(new_events)
+            listed = near_ids(waiting.read(), new_events, "event_id").union(new_apps)
+            apps = (
+                links.app_uses(events.where("device_id IS NOT NULL"), listed)
+                .groupBy("device_id", "app_id")
+                .agg(F.min("received_at").alias("first_received"))
+            )
+            labels.upsert(labels.combine(lookup_join(apps, catalogue, "app_id")), load)
+            known.append(_by_event(new_events), load, _by_event)
+            orphans = new_apps.join(events, "event_id", "left_anti").distinct()
+            waiting.append(_by_event(orphans), load, still_waiting)
 
     events = read_stream(spark, input_dir, "device_events").drop("event_time")
     app_events = read_stream(spark, input_dir, "app_events").dropna()
@@ -158,6 +169,10 @@ def stream_device_labels(
     return labels.read()
 
 
+def _by_event(rows: DataFrame) -> DataFrame:
+    return rows.orderBy("event_id")
+
+
 def _keep_per_device(changes: DataFrame, path: str) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a stored table, and return it."""
     table = KeyedTable(changes.sparkSession, path, changes.schema.toDDL(), ["device_id"])

@@ -7,14 +7,23 @@ from featuresweep.functions import scores
 from featuresweep.learners.bayes.likelihood import BayesParams
 from featuresweep.learners.bayes.model import NaiveBayes
 from featuresweep.learners.dataset import training_data
-from featuresweep.operators import selection
-from featuresweep.session import concurrently
+from featuresweep.operators import links, selection
+from featuresweep.operators.matrix import BLOCKS, encode_devices
+from featuresweep.operators.traits import Traits
+from featuresweep.session import concurrently, job
 from featuresweep.sources.stored import KeyedTable, StoredTable
 from featuresweep.sources.tables import TableFolder, read_table
-from featuresweep.sources.workspace import create_marker, file_names, output_folder, write_table
+from featuresweep.sources.workspace import (
+    create_marker,
+    file_names,
+    output_folder,
+    stage_measured,
+    write_table,
+)
 from featuresweep.streaming.runner import cached, first_copies, read_stream, run_batches
 
 
+@job
 def stream_sweep_leaderboard(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,6 +67,7 @@ def stream_sweep_leaderboard(
     return run_batches(first_copies(log), board, update)
 
 
+@job
 def stream_score_devices(
     spark: SparkSession,
     input_dir: str,
@@ -67,8 +77,9 @@ def stream_score_devices(
 ) -> DataFrame:
     """Predict the group of test devices as they arrive, from a stored model and stored features.
 
-    The first run fits naive Bayes and stores it with the features of every known device, since
-    any of them may arrive later. Later runs only score.
+    The first run fits naive Bayes and stores it with its columns and the features of every known
+    device, since any of them may arrive later. A device that has no stored features is encoded with
+    those columns from the phones and events that are there when it arrives.
     """
     output_dir = output_folder(spark, output_dir)
     scorer = f"{output_dir}/scorer"
@@ -85,13 +96,15 @@ def stream_score_devices(
     )
 
     def score(devices: DataFrame, load: str) -> None:
-        # Unlike the outer join, the semi-join can broadcast a small batch to the stored features.
+        # The semi-join can broadcast a small batch to the stored features.
         needed = features.join(devices, "device_id", "left_semi")
-        rows = (
-            devices.join(needed, "device_id", "left")
-            .selectExpr("device_id", "coalesce(indices, array()) AS indices")
-            .selectExpr("*", "size(indices) AS features")
-        )
+        newcomers, count = stage_measured(devices.join(needed, "device_id", "left_anti").distinct())
+        if count:
+            tables = links.of_devices(TableFolder(spark, input_dir), newcomers)
+            columns = spark.read.parquet(f"{scorer}/feature_columns")
+            encoded = encode_devices(newcomers, Traits.of(spark, tables, BLOCKS), columns)
+            needed = needed.union(encoded)
+        rows = devices.join(needed, "device_id").selectExpr("*", "size(indices) AS features")
         with cached(rows):
             (cells,) = rows.selectExpr(f"coalesce(sum(features + {len(model.classes)}), 0)").first()
             scored = model.predict(rows, cells, params)
@@ -110,6 +123,7 @@ def _store_scorer(spark: SparkSession, input_dir: str, params: BayesParams, fold
         [
             lambda: NaiveBayes.fit(data).save(f"{folder}/model", params),
             lambda: write_table(space.rows(known), f"{folder}/features"),
+            lambda: write_table(space.columns(), f"{folder}/feature_columns"),
         ],
     )
     create_marker(spark, f"{folder}/_READY")

@@ -4,14 +4,16 @@ from datetime import datetime
 from itertools import filterfalse
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from featuresweep.operators.joins import near_ids
 from featuresweep.sources import stored
 from featuresweep.sources.stored import KeyedTable, StoredTable
 from featuresweep.sources.tables import literal_table
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_rows, assert_same_table, run_sql
 from tests.statements import JOBS, STATEMENTS, assert_matches_sql
 from tests.tables import odd_tables, write_tables
 
@@ -24,8 +26,9 @@ STREAMED = {
     "stream_sweep_leaderboard": ["fit_log"],
     "stream_score_devices": ["gender_age_test"],
 }
+NOON = datetime(2024, 3, 4, 12)
 EARLY_ROWS = {
-    "incremental_feature_refresh": ("device_events", lambda row: row[3] < datetime(2024, 3, 6)),
+    "incremental_feature_refresh": ("device_events", lambda row: row[3] < NOON),
     "extend_app_vocabulary": ("device_events", lambda row: row[3] < datetime(2024, 3, 5)),
     "merge_event_feed": ("event_lines", lambda row: row[0] % 2),
     "log_run_metrics": ("search_spaces", lambda row: row[0] == 1),
@@ -80,6 +83,64 @@ def test_incremental_job_catches_up_and_then_rests(spark, tmp_path, side_by_side
     side_by_side(check)
 
 
+def test_the_rest_of_a_day_is_never_lost_from_the_vocabulary(spark, tmp_path):
+    noon, evening = (1, None, None, NOON), (2, None, None, NOON.replace(hour=20))
+    tables = {"device_events": [noon], "app_events": [(1, 7), (2, 5), (2, 7)]}
+    folder, output = write_tables(tmp_path / "input", tables), str(tmp_path / "output")
+    extend = JOBS["extend_app_vocabulary"]
+    assert extend(spark, folder, output, through_day="2024-03-03").count() == 0
+    assert extend(spark, folder, output).count() == 1
+
+    write_tables(folder, {"device_events": [evening]})
+    with pytest.raises(ValueError, match="coded before all its apps had arrived"):
+        extend(spark, folder, output)
+    codes = extend(spark, folder, output, split_days=True).select("app_id", "code")
+    assert_same_rows(codes.collect(), [(7, 0), (5, 1)])
+
+    write_tables(folder, {"device_events": [(3, None, None, NOON)]})
+    with pytest.raises(ValueError, match="appeared only after"):
+        extend(spark, folder, output)
+
+
+def test_a_device_that_arrives_with_its_events_is_scored_on_them(spark, tmp_path):
+    tables, output = odd_tables(), str(tmp_path / "output")
+    folder = write_tables(tmp_path / "input", tables)
+    known = JOBS["stream_score_devices"](spark, folder, output).sort(F.desc("features")).first()
+
+    events = {row[0]: row for row in tables["device_events"] if row[1] == known.device_id}
+    reports = [row for row in tables["phone_brand_device_model"] if row[1] == known.device_id]
+    twin = {
+        "gender_age_test": [(77, 1)],
+        "phone_brand_device_model": [(place + 1, 77, *phone) for place, _, *phone in reports],
+        "device_events": [(n + 5000, 77, *times) for n, _, *times in events.values()],
+        "app_events": [(n + 5000, app) for n, app in tables["app_events"] if n in events],
+    }
+    scored = JOBS["stream_score_devices"](spark, write_tables(folder, twin), output)
+    assert_same_rows(scored.where("device_id = 77").collect(), [(77, *known[1:])])
+
+
+def test_small_batches_do_not_rewrite_the_waiting_apps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGED_LOADS", 3)
+    tables = {"app_labels": [(1, 9)], "app_events": [(event, 1) for event in range(1000)]}
+    folder, output = write_tables(tmp_path / "input", tables), tmp_path / "output"
+    for n in range(6):
+        write_tables(folder, {"device_events": [(100 * n, n, None, NOON)], "app_events": [(~n, 1)]})
+        assert JOBS["stream_device_labels"](spark, folder, str(output)).count() == n + 1
+    written = [pq.read_table(output / "waiting_apps" / f"load_no={n}").num_rows for n in range(6)]
+    assert written == [1000, 1, 1000, 1, 1, 3]
+    waiting = StoredTable(spark, str(output / "waiting_apps"), "event_id bigint, app_id bigint")
+    assert [folder[-1] for folder in waiting.superseded()] == list("0134")
+
+
+def test_one_old_id_does_not_widen_the_scan_to_the_whole_history(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    spark.range(1_000_000).write.parquet(str(tmp_path / "history"))
+    wanted = spark.range(999_900, 1_000_000).union(spark.range(7, 8))
+    near = near_ids(spark.read.parquet(str(tmp_path / "history")), wanted, "id")
+    assert near.count() == 101
+    assert "LessThanOrEqual(id,7)" in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_unfinished_load_is_invisible_and_can_be_redone(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(2), "first")
