@@ -45,7 +45,7 @@ def top_group(classes: list[str]) -> list[Column]:
     """``predicted_group`` and its ``probability``; of groups that tie, the first is predicted."""
     label = predicted_class(TIE_TOLERANCE)
     return [
-        F.get(F.lit(classes), label).alias("predicted_group"),
+        F.get(F.lit(classes).cast("array<string>"), label).alias("predicted_group"),
         F.get("probs", label).alias("probability"),
     ]
 

@@ -76,13 +76,14 @@ class Evidence:
         own = counts.filter(pc.is_in(counts["feature_index"], pa.array(features)))
         tallies = own["tallies"].combine_chunks()
         places = features.searchsorted(own["feature_index"])[tallies.value_parent_indices()]
-        fold, label, devices = (field.to_numpy() for field in tallies.flatten().flatten())
-        self._counts = np.zeros((*totals.rows.shape, len(features)))
-        self._counts[fold, label, places] = devices
+        self._folds, label, self._devices = (f.to_numpy() for f in tallies.flatten().flatten())
+        self._cells, self._n_features = (label, places), len(features)
 
     def log_terms(self, folds: list[int], params: BayesParams) -> np.ndarray:
         """By class and row: each block's log likelihood, then the log prior, fitted on folds."""
-        logs = np.log(self._counts[folds].sum(axis=0) + params.alpha)
+        counts = np.zeros((self._totals.rows.shape[1], self._n_features))
+        np.add.at(counts, self._cells, self._devices * np.isin(self._folds, folds))
+        logs = np.log(counts + params.alpha)
         logs -= self._totals.log_normalizer(folds, params)[:, None]
         terms = np.zeros((len(logs), *self._shape))
         for of_class, feature_logs in zip(terms, logs):

@@ -100,7 +100,7 @@ class NaiveBayes:
             return kept.append_column("probs", list_column(softmax(logits).T))
 
         scored = rows.drop("indices").withColumn("probs", F.lit(None).cast("array<double>"))
-        return self._per_shard(rows, cells, score, scored.schema)
+        return self._per_shard(rows, cells, score, scored.schema) if self.classes else scored
 
     def save(self, path: str, params: BayesParams) -> None:
         """Store the model together with the parameters to apply it with."""

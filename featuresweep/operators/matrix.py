@@ -107,7 +107,10 @@ def encode_devices(devices: DataFrame, traits: Traits, columns: DataFrame) -> Da
         listed = F.expr("sort_array(collect_list(feature_index)) AS indices")
         return ones.groupBy(devices.columns).agg(listed)
 
-    own = traits.of_devices().join(traits.own_indices(columns), TRAIT, "left")
+    # Hours of the week are never columns themselves, and would be 168 hot keys in the join.
+    held, is_hour = traits.of_devices(), F.col("kind") == "week_hour"
+    indexed = held.where(~is_hour).join(traits.own_indices(columns), TRAIT, "left")
+    own = indexed.unionByName(held.where(is_hour), allowMissingColumns=True)
     by_trait = traits.implied_indices(columns).groupBy(ID_TRAIT)
     implied = by_trait.agg(F.expr("array_distinct(collect_list(feature_index)) AS implied"))
     merged = "collect_list(feature_index) || array_distinct(flatten(collect_list(implied)))"

@@ -60,13 +60,13 @@ METRICS: dict[str, Metric] = {
 def class_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """``positives``, ``negatives`` and the exact ``auc`` of each ``class_no`` against the rest.
 
-    Equal probabilities are counted together, then spread over tasks by range. Pairs are counted
-    within each range and then between the ranges' totals, so no task ranks a whole group.
+    Equal probabilities are counted together, and quantiles of all probabilities cut them into
+    spans. Pairs are counted within each span and then between the spans' totals, so no task ranks a
+    whole group.
     """
-    group = [*by, "class_no"]
-    tied = _class_rows(predictions, by).groupBy(*group, "p").agg(*_class_counts())
-    ranges = tied.repartitionByRange(*group, "p").selectExpr("*", "spark_partition_id() AS span")
-    within_spans = _count_wins(_with_ties(ranges), [*group, "span"], "p")
+    group, rows = [*by, "class_no"], _class_rows(predictions, by)
+    tied = _with_span(rows.groupBy(*group, "p").agg(*_class_counts()), rows)
+    within_spans = _count_wins(_with_ties(tied), [*group, "span"], "p")
     return _count_wins(within_spans, group, "span").selectExpr(
         *group, "positives", "negatives", "try_divide(wins, double(positives) * negatives) AS auc"
     )
@@ -106,6 +106,19 @@ def _class_rows(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     return exploded.selectExpr(*by, "class_no", "p", "class_no = true_class AS positive")
 
 
+def _with_span(frame: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the ``span`` of ``p`` among about one quantile per shuffle partition, by binary search."""
+    halvings = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    n_spans = 1 << halvings
+    bounds = rows.approxQuantile("p", [n / n_spans for n in range(n_spans)], 0.25 / n_spans)
+    listed = F.split(F.lit(",".join(map(repr, bounds or [0.0]))), ",").cast("array<double>")
+    frame, span = frame.withColumn("span", F.lit(0)), F.col("span")
+    for step in reversed(range(halvings)):
+        is_above = F.col("p") >= F.get(listed, span + (1 << step))
+        frame = frame.withColumn("span", span + F.when(is_above, 1 << step).otherwise(0))
+    return frame
+
+
 def _class_counts(weight: str = "1") -> list[Column]:
     return [
         F.expr(f"sum(IF(positive, {weight}, 0)) AS positives"),

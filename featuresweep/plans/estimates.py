@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from featuresweep.functions.calendar import week_hour
 from featuresweep.operators import links
 from featuresweep.operators.joins import lookup_join
+from featuresweep.session import job
 from featuresweep.sources.tables import TableFolder
 
 # Theta sketches count exactly up to 2 ** SKETCH_BITS values, and beyond that with a standard error
@@ -22,6 +23,7 @@ _KEY_COLUMNS = {
 }
 
 
+@job
 def approx_matrix_size(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the numbers of apps, labels, devices, device-slot pairs and device-app pairs.
 
@@ -42,6 +44,7 @@ def approx_matrix_size(spark: SparkSession, input_dir: str) -> DataFrame:
     return reduce(DataFrame.union, rows)
 
 
+@job
 def approx_label_reach(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many devices each label reaches, by merging one device sketch per app.
 
@@ -49,12 +52,14 @@ def approx_label_reach(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     tables = TableFolder(spark, input_dir)
     catalogue = links.app_labels(tables)
-    uses = links.device_app_uses(tables)
+    catalogued = tables["app_events"].join(tables["app_labels"].dropna(), "app_id", "left_semi")
+    uses = links.app_uses(tables["device_events"].where("device_id IS NOT NULL"), catalogued)
     per_app = uses.groupBy("app_id").agg(F.theta_sketch_agg("device_id", SKETCH_BITS).alias("seen"))
     reach = F.theta_sketch_estimate(F.theta_union_agg("seen", SKETCH_BITS))
     return lookup_join(catalogue, per_app, "app_id").groupBy("label_id").agg(reach.alias("devices"))
 
 
+@job
 def approx_activity_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate quantiles of events and of apps per device, to within 0.01% in rank.
 
@@ -78,6 +83,7 @@ def approx_activity_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_hot_keys(spark: SparkSession, input_dir: str, share: float = 0.01) -> DataFrame:
     """Find the apps, devices and labels that hold at least ``share`` of their table's rows.
 

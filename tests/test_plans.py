@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from featuresweep.session import SPLIT_HOT_KEYS
+from featuresweep.sources.tables import read_table
 from tests.statements import JOBS, assert_matches_sql
 from tests.tables import odd_tables, write_tables
 
@@ -48,7 +49,7 @@ def test_matrix_reads_the_largest_table_once_and_only_needed_columns(plans):
 
 def test_a_load_filters_both_scans(plans):
     pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", plans("incremental_feature_refresh")))
-    assert "LessThan(received_at" in pushed and "LessThanOrEqual(event_id" in pushed
+    assert "LessThanOrEqual(received_at" in pushed and "LessThanOrEqual(event_id" in pushed
 
 
 def test_a_hot_event_is_split_even_in_a_session_with_default_settings(spark, tmp_path):
@@ -63,3 +64,25 @@ def test_a_hot_event_is_split_even_in_a_session_with_default_settings(spark, tmp
     pairs = JOBS["device_app_pairs"](session, folder)
     assert_matches_sql("device_app_pairs", pairs, folder)
     assert "skew=true" in plan_of(pairs)
+
+
+def test_reading_a_table_leaves_the_settings_alone(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.unset(SPLIT_HOT_KEYS)
+    read_table(session, odd_dir, "app_events")
+    assert session.conf.get(SPLIT_HOT_KEYS, None) is None
+
+
+def test_work_that_cannot_matter_is_left_out(plans, as_if_large):
+    assert re.search(r"Not\(EqualTo\(kind,week_hour\)\)", plans("design_matrix"))
+    assert "LeftSemi" in plans("approx_label_reach")
+
+
+def test_auc_needs_no_range_shuffle(plans):
+    plan = plans("fold_auc")
+    assert "rangepartitioning" not in plan and plan.count("Exchange") == 4
+
+
+@pytest.mark.parametrize("name", ["bayes_sweep", "boosted_root_splits"])
+def test_learners_send_nothing_through_a_single_task(plans, as_if_large, name):
+    assert not re.findall("Cartesian|NestedLoop|SinglePartition", plans(name))

@@ -4,15 +4,8 @@ import pytest
 
 from tests.statements import JOBS, STATEMENTS, assert_matches_sql
 
-NEED_TRAINING_ROWS = {
-    "bayes_refit_predict",
-    "bayes_sweep",
-    "block_ablation",
-    "boosted_root_splits",
-    "nested_cv",
-    "stream_score_devices",
-    "wide_grid_sweep",
-}
+# Their SQL gives no rows without a model, where the jobs give their candidates with null scores.
+NEED_TRAINING_ROWS = {"block_ablation"}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
