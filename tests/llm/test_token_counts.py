@@ -45,11 +45,19 @@ def test_counts_equal_the_librarys(spark, name):
 def test_cutting_never_changes_the_ids(name, corpus):
     encoder = own_encoder(name)
     pieces, bounds = encoder.cut(pa.array(corpus, pa.string()))
-    ids = encoder.encode(pieces.to_pylist())
+    ids = encoder.encode_pieces(pieces.to_pylist())
     assert " " in encoder.separators
     assert [sum(ids[a:b], []) for a, b in zip(bounds, bounds[1:])] == encoder.encode(corpus)
 
 
+@pytest.mark.parametrize("name", FILES[:2])
+def test_plain_words_get_the_ids_of_the_whole_pipeline(name):
+    encoder, letters = own_encoder(name), [chr(point) for point in range(0x41, 0x190)]
+    words = [f"{lead}{c}Th{c}" for lead in ("", " ", "\n") for c in letters] + ["ab" * 500, "a b"]
+    assert len(encoder._spelling) > 200
+    assert encoder.encode_pieces(words) == encoder.encode(words)
+
+
 def test_a_tokenizer_whose_tokens_may_span_words_is_not_cut():
     tokenizer = tokenizers.Tokenizer.from_file(vocabulary_path(FILES[0]))
     tokenizer.add_tokens(["New York", "e.g"])
