@@ -68,7 +68,8 @@ class LanguageIdentifier:
             raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
         sizes = sizes or {UNDETERMINED: 1}
         label = F.array_position(F.lit(list(sizes)), rows.language) - 1
-        draw = F.pmod(F.hash("text"), F.get(F.lit(list(sizes.values())), label.cast("int")))
+        size = F.get(F.lit(list(sizes.values())), label.cast("int"))
+        draw = F.pmod(F.xxhash64("language", "text"), size)
         drawn = rows.where(draw < examples_per_language)
         examples = Examples.store(drawn.withColumn("label", label))
 

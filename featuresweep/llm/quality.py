@@ -1,9 +1,9 @@
 """A quality classifier: support vectors on naive Bayes features (Wang and Manning, 2012).
 
-A text is the set of its n-grams: of words, and of word *shapes*, which keep only case, digits, signs
-and whether a word repeats the one before it, and so carry over to unseen words and languages. Each
-indicator is scaled by the log of how much more often good texts have it than bad ones, and a linear
-hinge-loss model is fitted on the result.
+A text is the set of its n-grams: of words, and of word *shapes*, which keep only case, digits,
+signs and whether a word repeats the one before it, and so carry over to unseen words and languages.
+Each indicator is scaled by the log of how much more often good texts have it than bad ones, and a
+linear hinge-loss model is fitted on the result.
 """
 
 from collections.abc import Iterator
@@ -70,7 +70,9 @@ class QualityClassifier:
         context = documents.sparkSession.sparkContext
         known = labels.select(id_column, label_column).toDF("id", "label").dropna()
         known = known.where(known.label.cast("double").isin(0, 1)).distinct()
-        sample = known.orderBy(F.xxhash64("id"), "id", "label").limit(max_examples)
+        # Thinning first keeps the sort for the limit small, however many labels there are.
+        draw = F.pmod(F.xxhash64("id"), F.lit(max(1, known.count())))
+        sample = known.where(draw < max_examples).orderBy(draw, "id", "label").limit(max_examples)
         texts = documents.select(id_column, whole_text(documents[text_column])).toDF("id", "text")
         labelled = texts.join(broadcast_if_few(sample, max_examples), "id")
         examples = Examples.store(labelled.selectExpr("text", "int(label) AS label"))
@@ -101,7 +103,7 @@ def ngram_counts(texts: pa.Array) -> SparseRows:
 
 
 def _shape_hashes(words: pa.Array) -> np.ndarray:
-    """A hash of the steps from one kind of character to another, equal for "Hello," and "Café,"."""
+    """A hash of the steps between kinds of character, equal for "Hello," and "Café,"."""
     offsets, data = text_bytes(words)
     kinds = _SHAPE_OF_BYTE[data]
     before = np.roll(kinds, 1)
@@ -121,7 +123,7 @@ def _scores(ratios: Broadcast, model: Broadcast, texts: pa.Array) -> pa.Array:
 
 
 def _log_count_ratios(examples: Examples) -> np.ndarray:
-    """Count the texts of each class that have each feature, first in every task and then over all."""
+    """Count the texts of each class that have each feature, in every task and then over all."""
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << _FEATURE_BITS), np.int64)
