@@ -35,8 +35,8 @@ from featuresweep.llm.vocabularies import PerWorker, read_vocabulary
 # Contractions, then letters, digits or other signs with the space before them, then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Letters and digits added after Unicode 16. The splitter that rank files are used with reads them as
-# other signs, so that is what they must be here too.
+# Letters and digits added after Unicode 16. The splitter that rank files are used with reads them
+# as other signs, so that is what they must be here too.
 _NEWER_CODE_POINTS = """
     0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
     107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
@@ -56,7 +56,7 @@ class ByteBpe:
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> Self:
-        """Read a rank file, in which each line is a token in base 64 and its rank, which is its id."""
+        """Read a rank file, whose lines are a token in base 64 and its rank, which is its id."""
         lines = (line.split() for line in read_vocabulary(path).splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         if any(bytes([byte]) not in ranks for byte in range(256)):

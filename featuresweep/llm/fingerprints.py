@@ -94,6 +94,5 @@ def _weighted_terms(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _uniforms(seed: str, first: str, second: str) -> list[str]:
     """Two numbers strictly between 0 and 1, from the halves of one hash."""
     halves = {first: f"shiftrightunsigned(xxhash64({seed}), 32)", second: f"xxhash64({seed})"}
-    return [
-        f"(({bits} & {2**32 - 1}) + 0.5D) * {2.0**-32!r}D AS {name}" for name, bits in halves.items()
-    ]
+    mask, step = 2**32 - 1, 2.0**-32
+    return [f"(({bits} & {mask}) + 0.5D) * {step!r}D AS {name}" for name, bits in halves.items()]

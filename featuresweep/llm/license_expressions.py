@@ -1,4 +1,4 @@
-"""Licence expressions such as ``MIT OR (GPL-2.0 WITH Classpath-exception-2.0 AND BSD-3-Clause)``."""
+"""Licence expressions such as ``MIT OR (GPL-2.0 WITH Classpath-exception-2.0 AND ISC)``."""
 
 import re
 from typing import NamedTuple

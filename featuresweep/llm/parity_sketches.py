@@ -69,7 +69,7 @@ class Sketcher:
         return range(bisect_left(_BAND_TOPS, size), bisect_left(_BAND_TOPS, largest) + (size > 0))
 
     def allowance(self, size: int, band: int) -> int:
-        """The most shingles in which a set can differ from a similar one that it meets in a band."""
+        """The most shingles in which a set can differ from a similar one in a band."""
         shared, union = self.threshold.as_integer_ratio()
         by_own_size = size * (union - shared) // shared
         return min(by_own_size, (size + _BAND_TOPS[band]) * (union - shared) // (union + shared))
@@ -104,7 +104,7 @@ class Sketcher:
         return at_ends
 
     def _layout(self, band: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each part of a band, the highest shingle hash that falls into it, and its own mark."""
+        """For each part of a band, the highest shingle hash that falls into it, and its mark."""
         if band not in self._layouts:
             n_parts = math.ceil(_SPARE_PARTS * self.allowance(_BAND_TOPS[band], band)) + 1
             highest = [(part << 64) // n_parts - 1 for part in range(1, n_parts + 1)]

@@ -42,7 +42,7 @@ class PerfectHash:
         return cls(displacements)
 
     def slots(self, keys: pa.Array) -> np.ndarray:
-        """The slot of each key. An unknown key gets some slot too, so compare what is stored there."""
+        """The slot of each key. Unknown keys get one too, so compare what is stored there."""
         hashes, size = hash_values(keys), len(self.displacements)
         moves = self.displacements[_modulo(hashes, size)]
         return np.where(moves < 0, ~moves, _modulo(scramble(hashes + moves.view(np.uint64)), size))

@@ -29,7 +29,7 @@ def clustered(dimensions: int, min_cosine: float) -> np.ndarray:
 
 
 @pytest.mark.parametrize("name", SETTINGS)
-def test_links_and_groups_are_those_of_all_pairs(spark, as_if_large, monkeypatch, side_by_side, name):
+def test_links_are_those_of_all_pairs(spark, as_if_large, monkeypatch, side_by_side, name):
     def check(name):
         dimensions, min_cosine, options = SETTINGS[name]
         vectors = clustered(dimensions, min_cosine)

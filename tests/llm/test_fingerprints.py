@@ -38,11 +38,12 @@ def test_odd_texts_and_the_shortcut_for_hopeless_terms(spark, monkeypatch):
 
 def test_repeated_and_null_keys_and_no_rows(spark):
     rows = [(1, "a b"), (1, "a b"), (None, "b a"), (2, "a"), (2, "b")]
-    prints = fingerprint_texts(literal_table(spark, rows, "term int, weight string"), ["term"], "weight")
+    frame = literal_table(spark, rows, "term int, weight string")
+    prints = fingerprint_texts(frame, ["term"], "weight")
     assert prints.count() == 3 and prints.select("fingerprint").distinct().count() == 1
     assert fingerprint_texts(documents(spark, [])).collect() == []
 
 
 def test_the_plan_runs_no_python(spark):
-    plan = fingerprint_texts(documents(spark, ["a"]))._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Pandas", plan)
+    plan = fingerprint_texts(documents(spark, ["a"]))._jdf.queryExecution().executedPlan()
+    assert not re.search("Python|Arrow|Pandas", plan.toString())

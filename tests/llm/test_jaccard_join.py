@@ -21,14 +21,14 @@ SETTINGS = {"five words": (5, 0.8), "single words": (1, 0.5)}
 
 
 def all_pairs(corpus: list[str | None], n_words: int, threshold: float) -> list[tuple]:
-    sets = []
+    sets, least = [], Fraction(str(threshold))
     for words in ((text or "").encode().lower().split() for text in corpus):
         starts = range(max(len(words) - n_words + 1, bool(words)))
         sets.append({tuple(words[start : start + n_words]) for start in starts})
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
-        if (shared := len(a & b)) and shared >= Fraction(str(threshold)) * (len(a) + len(b) - shared)
+        if (shared := len(a & b)) and shared >= least * (len(a) + len(b) - shared)
     ]
     roots = smallest_reachable(range(len(sets)), links)
     return [(n, len(shingles), roots[n]) for n, shingles in enumerate(sets)]

@@ -69,7 +69,8 @@ def predicts_held_out_rows(name, result, folder):
         "language_predictions": ("documents", "lang", "lang_pred", 4, 2),
     }[name]
     rows, truth = result.collect(), stored(folder, table, truth)
-    held_out = {n: zlib.crc32(b"%d" % n) % modulus == remainder for n in stored(folder, "documents", "text")}
+    ids = stored(folder, "documents", "doc_id")
+    held_out = {n: zlib.crc32(b"%d" % n) % modulus == remainder for n in ids}
     assert_same_rows([row[:2] for row in rows], held_out.items())
     hits = [row[guess] == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
     assert np.mean(hits) > 0.95

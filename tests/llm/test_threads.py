@@ -18,8 +18,8 @@ def quoted(text: str, width: int = 40) -> str:
 
 
 def test_levels_attributions_and_normalising():
-    text = "Kim wrote:\n\n> Lee wrote:\n>> Is it   DONE?\n> Not\n> yet. Soon.\nThanks.\n\nI wrote:\nthis"
-    own_text, passages = parse_message(text)
+    quotes = "Kim wrote:\n\n> Lee wrote:\n>> Is it   DONE?\n> Not\n> yet. Soon."
+    own_text, passages = parse_message(f"{quotes}\nThanks.\n\nI wrote:\nthis")
     assert own_text == "Thanks.\n\nI wrote:\nthis"
     for level, source in [(2, "is it done"), (1, "Not yet! Soon"), (0, own_text)]:
         expected = {passage.hash for passage in parse_message(source)[1]}
@@ -35,7 +35,7 @@ def test_a_forest_of_replies_is_rebuilt(spark, as_if_large):
         mails.append("\n\n".join(rng.sample([said[n], quote], 2)))
         parents.append(parent)
         chains.append([n] if parent is None else [*chains[parent], n])
-    rows = literal_table(spark, [(-n, n, "user", mail, None) for n, mail in enumerate(mails)], SCHEMA)
+    rows = literal_table(spark, [(-n, n, "user", mails[n], None) for n in range(150)], SCHEMA)
     turns = link_conversations(with_clashing_columns(rows)).sort("sent_at").collect()
 
     assert [turn.parent_id for turn in turns] == [parent and -parent for parent in parents]
