@@ -27,7 +27,6 @@ from featuresweep.learners.numeric import list_column
 from featuresweep.llm.components import connected_components, local_components
 from featuresweep.llm.texts import scramble
 from featuresweep.llm.tiles import deal_into_tiles, in_each_tile, meeting
-from featuresweep.session import split_hot_keys
 from featuresweep.sources.workspace import stage
 
 _UNIT = 1 << 14
@@ -61,7 +60,6 @@ def deduplicate_embeddings(
     """
     if not (0 < min_cosine < 1 and 1 <= grid_axes <= block_size):
         raise ValueError("min_cosine must lie between 0 and 1, and the grid within a block.")
-    split_hot_keys(embeddings.sparkSession)
     search = _Search(min_cosine, block_size, grid_axes)
     rows = embeddings.select(
         embeddings[id_column].cast("bigint").alias("vec_id"),
@@ -212,7 +210,7 @@ def _without_loners(left: np.ndarray, right: np.ndarray, close: np.ndarray) -> t
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Doubles brought near 1 by a power of two, so that their squares neither overflow nor vanish."""
+    """Doubles brought near 1 by a power of two, so that squares neither overflow nor vanish."""
     vectors = vectors.astype(float)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 

@@ -10,6 +10,7 @@ from featuresweep.llm.language import LanguageIdentifier
 from featuresweep.llm.licenses import scan_licenses
 from featuresweep.llm.packing import pack_documents
 from featuresweep.llm.quality import MIN_SCORE, QualityClassifier
+from featuresweep.llm.session import corpus_job
 from featuresweep.llm.tables import read_corpus_table
 from featuresweep.llm.token_counts import token_count
 from featuresweep.llm.vocabularies import Tokenizer, vocabulary_path
@@ -25,12 +26,14 @@ HELD_OUT_FOR_QUALITY = "crc32(string(doc_id)) % 5 = 0"
 HELD_OUT_FOR_LANGUAGE = "crc32(string(doc_id)) % 4 = 2"
 
 
+@corpus_job
 def embedding_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the embeddings of each label that have a cosine of 0.98, and keep one of each group."""
     embeddings = read_corpus_table(spark, input_dir, "embeddings")
     return deduplicate_embeddings(embeddings, min_cosine=0.98, label_column="label")
 
 
+@corpus_job
 def token_counts(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None, limit: int = 1024
 ) -> DataFrame:
@@ -44,6 +47,7 @@ def token_counts(
     return counted.withColumn("over_limit", counted.n_tokens > limit)
 
 
+@corpus_job
 def bpe_round_trip(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -62,6 +66,7 @@ def bpe_round_trip(
     )
 
 
+@corpus_job
 def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report the licences that each document names, and how far they restrict reuse (``score``).
 
@@ -83,6 +88,7 @@ def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn quality from four fifths of the labels, and score every document.
 
@@ -99,6 +105,7 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict that of every one.
 
@@ -115,12 +122,14 @@ def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def shingle_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles have a Jaccard similarity of 0.85."""
     documents = read_corpus_table(spark, input_dir, "documents")
     return jaccard_groups(documents, n_words=4, threshold=0.85)
 
 
+@corpus_job
 def curve_packing(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -130,7 +139,7 @@ def curve_packing(
 
 
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 2,048 tokens; each piece has its ``ids`` and their CRC-32."""
+    """Pack documents into sequences of 2,048 tokens; pieces have their ``ids`` and a CRC-32."""
     path = vocabulary_path(PACKING_TOKENIZER, tokenizer_dir)
     tokenizer = Tokenizer.from_file(documents.sparkSession, path)
     return pack_documents(documents, tokenizer, END_OF_DOCUMENT_ID).selectExpr(

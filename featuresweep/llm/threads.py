@@ -13,7 +13,6 @@ from featuresweep.llm.ordering import with_total_before
 from featuresweep.llm.quotations import parse_message
 from featuresweep.llm.texts import as_objects, text_function
 from featuresweep.operators.joins import lookup_join
-from featuresweep.session import split_hot_keys
 from featuresweep.sources.workspace import stage, stage_measured
 
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -47,7 +46,6 @@ def link_conversations(
     role is "unknown", and a null scope is a scope like others. Rows without an id are left out; of
     rows that repeat an id, the least by time, role, text and scope counts. No rows give none.
     """
-    split_hot_keys(messages.sparkSession)
     scope = messages[scope_column] if scope_column else F.lit(None).cast("string")
     rows = messages.select(id_column, time_column, role_column, text_column, scope)
     rows = rows.toDF("id", "sent_at", "role", "text", "scope").where("id IS NOT NULL")
@@ -100,7 +98,7 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _with_roots(linked: DataFrame) -> DataFrame:
-    """Add each message's ``root`` and ``depth``. Every pass doubles how far a message has climbed."""
+    """Add each message's ``root`` and ``depth``. Every pass doubles how far it has climbed."""
     climbed = linked.selectExpr(
         "*",
         "coalesce(parent_id, id) AS root",
