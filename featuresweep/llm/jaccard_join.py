@@ -28,7 +28,6 @@ from featuresweep.llm.parity_sketches import Sketcher, shingle_sets
 from featuresweep.llm.texts import byte_batches, whole_text
 from featuresweep.llm.tiles import deal_into_tiles, in_each_tile, meeting
 from featuresweep.operators.joins import broadcast_if_few, lookup_join
-from featuresweep.session import split_hot_keys
 from featuresweep.sources.workspace import stage, stage_measured
 
 _PAIRS = "node bigint, other bigint"
@@ -50,7 +49,6 @@ def jaccard_groups(
     link with nothing. Repeated rows each get their row, and so do different texts under one id,
     whose links then all count for that id. No rows give none.
     """
-    split_hot_keys(documents.sparkSession)
     sketcher = Sketcher(n_words, threshold)
     texts = documents.select(
         documents[id_column].cast("bigint").alias("node"),
