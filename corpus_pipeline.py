@@ -15,11 +15,13 @@ from featuresweep.llm.jaccard_join import jaccard_groups
 from featuresweep.llm.language import LanguageIdentifier
 from featuresweep.llm.quality import MIN_SCORE, QualityClassifier
 from featuresweep.llm.queries import training_pieces
+from featuresweep.llm.session import corpus_job
 from featuresweep.llm.tables import read_corpus_table
 from featuresweep.operators.joins import broadcast_if_few
 from featuresweep.sources.workspace import stage, stage_measured
 
 
+@corpus_job
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the folder's ``labels``, rejects.
 
@@ -30,6 +32,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(classifier.score("text") >= MIN_SCORE)
 
 
+@corpus_job
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the languages that ``lang`` teaches.
 
@@ -39,6 +42,7 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return docs.where(~LanguageIdentifier.fit(docs).identify("text").ambiguous)
 
 
+@corpus_job
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8 in five-word shingles, keep the smallest id.
 
@@ -59,6 +63,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return kept.union(single.select("row.*"))
 
 
+@corpus_job
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens; a null or empty text is just its end mark."""
     return training_pieces(docs)
@@ -72,6 +77,7 @@ STAGES = [
 ]
 
 
+@corpus_job
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's ``documents``, and return the pieces of the sequences."""
     docs = read_corpus_table(spark, sf_dir, "documents")
