@@ -37,7 +37,7 @@ Rules = tuple[np.ndarray, np.ndarray]
 
 
 class Splits(NamedTuple):
-    """Possible splits: a node, a feature, the sum over the node's rows that have it, and the gain."""
+    """Possible splits: a node, a feature, the sum over its rows that have it, and the gain."""
 
     node: np.ndarray
     feature: np.ndarray

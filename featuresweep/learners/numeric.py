@@ -27,12 +27,6 @@ def list_column(lines: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, lines.ravel())
 
 
-def binary_lines(column: pa.BinaryArray, dtype: type) -> np.ndarray:
-    """A non-empty column of equally long binaries as an array with one line per value."""
-    lines = column.to_numpy(zero_copy_only=False)
-    return np.frombuffer(b"".join(lines), dtype).reshape(len(lines), -1)
-
-
 def pack(*arrays: np.ndarray) -> bytes:
     """Numeric arrays as one binary value, which Spark moves without converting each number."""
     sink = pa.BufferOutputStream()

@@ -5,6 +5,7 @@ Sizes are counted in *cells*: a row's entries, plus one per class. A task works
 tasks that take part in a shuffle can be chosen apart.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -55,6 +56,11 @@ def _call(shared: Broadcast, method: str, *arguments):
     kept = shared.value
     if "target" not in kept:
         kept["target"] = cloudpickle.loads(kept["pickled"])
+        # A worker collects its garbage after every task, which takes longer than a short task
+        # unless the objects of the imported libraries are set aside.
+        gc.unfreeze()
+        gc.collect()
+        gc.freeze()
     return getattr(kept["target"], method)(*arguments)
 
 
@@ -64,7 +70,7 @@ def stage_rows(rows: DataFrame, n_classes: int) -> tuple[DataFrame, int]:
 
 
 def shard_count(spark: SparkSession, cells: int, copies: int = 1) -> int:
-    """Enough shards to bound a task's memory and, with each in ``copies`` tasks, to use the cores."""
+    """Enough shards to bound a task's memory and, in ``copies`` tasks each, to use the cores."""
     cores = math.ceil(spark.sparkContext.defaultParallelism / copies)
     return max(2, min(cores, math.ceil(cells / MIN_SHARD_CELLS)), math.ceil(cells / SHARD_CELLS))
 

@@ -107,7 +107,7 @@ def _class_rows(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _with_span(frame: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the ``span`` of ``p`` among about one quantile per shuffle partition, by binary search."""
+    """Add the ``span`` of ``p`` among about one quantile per shuffle partition, by bisection."""
     halvings = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
     n_spans = 1 << halvings
     bounds = rows.approxQuantile("p", [n / n_spans for n in range(n_spans)], 0.25 / n_spans)

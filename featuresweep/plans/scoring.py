@@ -1,8 +1,8 @@
 """Jobs that apply a saved model to newer tables.
 
-The model is that in ``model_dir``, where a tuning job or ``boosted_trees_fit`` left it; without one,
-the standard model is first trained on the input tables and saved. The newer tables are the seven
-inputs in ``newer_dir``, or else the packed ``later_`` snapshot in the input folder.
+The model is that in ``model_dir``, where a tuning job or ``boosted_trees_fit`` left it; without
+one, the standard model is first trained on the input tables and saved. The newer tables are the
+seven inputs in ``newer_dir``, or else the packed ``later_`` snapshot in the input folder.
 """
 
 from functools import reduce

@@ -22,9 +22,9 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Smaller Arrow batches let Python work on one while the next is on its way.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-    # Over TCP every Python task first waits 40 ms for an acknowledgement, which adds up in training.
+    # Over TCP every Python task waits 40 ms for an acknowledgement, which adds up in training.
     "spark.python.unix.domain.socket.enabled": "true",
-    # Training runs thousands of shuffles, whose files go only when their plans are collected.
+    # The files of a shuffle go only when its plan is collected.
     "spark.cleaner.periodicGC.interval": "5min",
     # A streaming batch then stores only the state that it changed.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -42,22 +42,17 @@ def start_session(name: str = "featuresweep", settings: Mapping | None = None) -
 
 
 def job(function: Callable[..., T]) -> Callable[..., T]:
-    """Mark a function of a session as an entry point, which first lets joins split hot keys."""
+    """Mark an entry point. Unless the session has its own choice, it lets joins split hot keys."""
 
     @wraps(function)
     def run(spark: SparkSession, *arguments, **options) -> T:
-        split_hot_keys(spark)
+        if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
+            spark.conf.set(SPLIT_HOT_KEYS, "true")
         return function(spark, *arguments, **options)
 
     return run
 
 
-def split_hot_keys(spark: SparkSession) -> None:
-    """Turn on the one setting that the joins rely on, unless the session has its own choice."""
-    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
-        spark.conf.set(SPLIT_HOT_KEYS, "true")
-
-
 def concurrently(
     spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:

@@ -2,7 +2,7 @@
 
 A load is written to its own ``load_no=N`` folder and counts only once a marker with its name exists
 in ``_loads``. A job that dies midway therefore leaves the table as it was, and a job that repeats a
-load changes nothing. A table has one writer at a time. Nothing is ever deleted, since other jobs may
+load changes nothing. A table has one writer at a time. Nothing is ever deleted, as other jobs may
 still be reading: ``superseded`` lists the folders for the storage's retention policy to remove.
 """
 

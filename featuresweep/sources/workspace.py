@@ -111,13 +111,13 @@ class LoopCache:
 
     def keep(self, rdd: RDD, checkpoint: bool = False) -> RDD:
         """Cache an RDD when it is first computed. A checkpoint then also cuts its lineage."""
-        self._kept.add(rdd.persist(StorageLevel.MEMORY_AND_DISK))
+        self._kept.add(rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER))
         if checkpoint:
             rdd.checkpoint()
         return rdd
 
     def release(self, *rdds: RDD) -> None:
-        """Drop the cached copies and the checkpoints of kept RDDs that nothing depends on any more."""
+        """Drop the cached copies and checkpoints of kept RDDs that nothing depends on any more."""
         for rdd in rdds:
             self._kept.remove(rdd)
             if written := rdd.unpersist().getCheckpointFile():

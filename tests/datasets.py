@@ -39,7 +39,8 @@ def dense_from_sql(folder: str, target: str, stratum: str, condition: str, k: in
     """The training rows that meet a condition, without any help from the Spark jobs."""
     table = run_sql(
         f"""SELECT device_id, [i::INT FOR i IN string_split(indices, ',') IF i <> ''] AS ones,
-                   {target} AS y, ntile({k}) OVER (PARTITION BY {stratum} ORDER BY row_id) - 1, width
+                   {target} AS y, ntile({k}) OVER (PARTITION BY {stratum} ORDER BY row_id) - 1,
+                   width
             FROM ({DESIGN_MATRIX}) JOIN gender_age_train USING (device_id)
             WHERE split = 'train' AND {condition}""",
         folder,
