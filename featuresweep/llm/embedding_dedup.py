@@ -15,7 +15,6 @@ cell in which a pair is a candidate. Each link is thus counted once without ever
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +26,17 @@ from featuresweep.learners.numeric import list_column
 from featuresweep.llm.components import connected_components, local_components
 from featuresweep.llm.texts import scramble
 from featuresweep.llm.tiles import deal_into_tiles, in_each_tile, meeting
+from featuresweep.operators.joins import lookup_join
 from featuresweep.sources.workspace import stage
 
 _UNIT = 1 << 14
 # The side of a grid cell, in search radii. Wider cells copy fewer vectors to their neighbours.
 _CELL_RADII = 4
+# A label's grid divides as many of a block's axes as it takes to get cells of about this many
+# points. Each axis leaves a cell with this many times fewer, and shuffles a quarter more.
+_CELL_POINTS = 768
+_THINNING_PER_AXIS = 1.75
+_MAX_GRID_AXES = 8
 
 _CELLS = "bucket bigint, node bigint, block int, moves int, radius int, part array<smallint>"
 _CANDIDATES = "tile bigint, side tinyint, node bigint, block int, moves int"
@@ -45,7 +50,6 @@ def deduplicate_embeddings(
     vector_column: str = "embedding",
     label_column: str | None = None,
     block_size: int = 8,
-    grid_axes: int = 3,
 ) -> DataFrame:
     """Link vectors of equal length and label whose cosine, in double precision, is high enough.
 
@@ -53,14 +57,11 @@ def deduplicate_embeddings(
     reachable by links) and ``kept``, which marks that row. A row links with nothing if its id or
     label is null, or its vector is null, empty, zero or holds a null or non-finite number. Repeated
     rows are copies that link with each other; rows that share an id are one point of the graph.
-    No rows give none.
-
-    ``block_size`` and ``grid_axes`` (how many of a block's axes the grid divides) change only the
-    cost. Each further axis saves about a third of the comparisons and shuffles a quarter more.
+    No rows give none. ``block_size`` changes only the cost.
     """
-    if not (0 < min_cosine < 1 and 1 <= grid_axes <= block_size):
-        raise ValueError("min_cosine must lie between 0 and 1, and the grid within a block.")
-    search = _Search(min_cosine, block_size, grid_axes)
+    if not 0 < min_cosine < 1 or block_size < 1:
+        raise ValueError("min_cosine must lie between 0 and 1, and a block needs an axis.")
+    search = _Search(min_cosine, block_size)
     rows = embeddings.select(
         embeddings[id_column].cast("bigint").alias("vec_id"),
         embeddings[vector_column].alias("vector"),
@@ -77,8 +78,10 @@ def deduplicate_embeddings(
     )
 
     points = nodes.selectExpr("node", "xxhash64(label, size(point)) AS space", "point")
+    axes = f"ceil(log({_THINNING_PER_AXIS}, count(*) / {_CELL_POINTS})) AS axes"
+    points = lookup_join(points, points.groupBy("space").agg(F.expr(axes)), "space")
     cells = points.mapInArrow(search.grid_cells, _CELLS).withColumn("settled", F.lit(False))
-    tiles = deal_into_tiles(cells).drop("bucket", "settled")
+    tiles = deal_into_tiles(cells, 2 * _CELL_POINTS).drop("bucket", "settled")
     candidates = in_each_tile(tiles, search.with_candidates, _CANDIDATES)
     found = stage(in_each_tile(candidates.join(nodes.drop("label"), "node"), search.links, _LINKS))
 
@@ -102,7 +105,6 @@ def deduplicate_embeddings(
 class _Search:
     min_cosine: float
     block_size: int
-    grid_axes: int
 
     def radius(self, block_axes: int, dimensions: int) -> int:
         """A block's share of the distance, and room for the rounding of both vectors."""
@@ -117,10 +119,10 @@ class _Search:
         """
         for batch in batches:
             for rows, points in _by_length(batch["point"]):
-                nodes, spaces = (batch[name].to_numpy()[rows] for name in ("node", "space"))
+                nodes, spaces, axes = (batch[n].to_numpy()[rows] for n in ("node", "space", "axes"))
                 for block, part in enumerate(self._blocks(points)):
                     radius = self.radius(part.shape[1], points.shape[1])
-                    row, moves, cells = _cells_in_reach(part[:, : self.grid_axes], radius)
+                    row, moves, cells = _cells_in_reach(part, axes.clip(1, _MAX_GRID_AXES), radius)
                     bucket = scramble(spaces[row] + block)
                     for cell in cells.T:
                         bucket = scramble(bucket + cell.astype(np.uint64))
@@ -178,13 +180,15 @@ def _points(vectors: pa.Array) -> pa.Array:
     return pa.concat_arrays(points).take(np.concatenate(places).argsort())
 
 
-@lru_cache(4)
 def _rotation(dimensions: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(0).standard_normal((dimensions, dimensions))).Q
 
 
-def _cells_in_reach(points: np.ndarray, radius: int) -> tuple[np.ndarray, ...]:
-    own, above_border = np.divmod(points.astype(np.int64), _CELL_RADII * radius)
+def _cells_in_reach(part: np.ndarray, axes: np.ndarray, radius: int) -> tuple[np.ndarray, ...]:
+    """On the axes that its grid leaves whole, a point counts as lying far from any border."""
+    points = part[:, : axes.max()].astype(np.int64)
+    points[np.arange(points.shape[1]) >= axes[:, None]] = 2 * radius
+    own, above_border = np.divmod(points, _CELL_RADII * radius)
     steps = np.arange(1 << points.shape[1])[:, None] >> np.arange(points.shape[1]) & 1
     row, moves = np.nonzero(np.square(above_border) @ steps.T <= radius**2)
     return row, moves, own[row] - steps[moves]

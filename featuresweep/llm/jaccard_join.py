@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from featuresweep.learners.numeric import binary_lines
 from featuresweep.llm.components import connected_components, spanning_forest
 from featuresweep.llm.parity_sketches import Sketcher, shingle_sets
-from featuresweep.llm.texts import byte_batches, whole_text
-from featuresweep.llm.tiles import deal_into_tiles, in_each_tile, meeting
+from featuresweep.llm.texts import byte_batches, text_bytes, whole_text
+from featuresweep.llm.tiles import deal_into_tiles, in_batches_of_tiles, meeting_pairs
 from featuresweep.operators.joins import broadcast_if_few, lookup_join
 from featuresweep.sources.workspace import stage, stage_measured
 
+_STRIPE_ROWS = 512
 _PAIRS = "node bigint, other bigint"
 
 
@@ -125,8 +125,8 @@ def _sketched(sketcher: Sketcher, texts: DataFrame) -> DataFrame:
 def _components(sketcher: Sketcher, sets: DataFrame) -> DataFrame:
     """Connect sketched sets in three sweeps, each over the buckets that still hold two groups.
 
-    First each set tries one leader. Then every tile proposes just enough of its closest pairs
-    to connect it. Last come all pairs that pass the Hamming bound and are still apart, which
+    First each set tries one leader. Then tiles propose just enough of their closest pairs to
+    connect them. Last come all pairs that pass the Hamming bound and are still apart, which
     happens only where such a proposal failed.
     """
     entries = sets.selectExpr("node", "size", "inline(arrays_zip(bands.entry, bands.sketch))")
@@ -138,9 +138,9 @@ def _components(sketcher: Sketcher, sets: DataFrame) -> DataFrame:
         postings, undecided = stage_measured(_in_mixed_buckets(postings, components))
         if not undecided:
             break
-        tiles = deal_into_tiles(postings).join(entries, ["entry", "node"])
+        tiles = deal_into_tiles(postings, _STRIPE_ROWS).join(entries, ["entry", "node"])
         propose = partial(_close_pairs, sketcher, thrifty)
-        pairs = stage(in_each_tile(tiles, propose, _PAIRS).distinct())
+        pairs = stage(in_batches_of_tiles(tiles, propose, _PAIRS).distinct())
         links, n_links = stage_measured(_verified(sketcher, pairs, sets))
         if n_links:
             components = connected_components(components.union(links))
@@ -161,29 +161,30 @@ def _leader_pairs(sketcher: Sketcher, postings: DataFrame, entries: DataFrame) -
     others = entries.toDF("other", "other_size", "leader", "other_sketch")
     pairs = leaders.join(entries, "entry").join(others, "leader")
     sketches = pairs.selectExpr("node", "other", "size + other_size", "sketch", "other_sketch")
-    return _similar(sketcher, sketches, lambda first, second: np.bitwise_count(first ^ second).sum())
-
-
-def _close_pairs(sketcher: Sketcher, thrifty: bool, tile: pa.Table) -> pa.Table:
-    """The pairs from different groups that pass the Hamming bound, or a forest of them."""
-    left, right, meet = meeting(tile)
-    sketches, sizes = binary_lines(tile["sketch"], np.uint64), tile["size"].to_numpy()
-    groups = np.unique(tile["component"].to_numpy(), return_inverse=True)[1]
-    across = sketches[right]
-    distances = np.zeros(meet.shape, np.int64)
-    for line, sketch in zip(distances, sketches[left]):
-        np.bitwise_count(across ^ sketch).sum(axis=1, dtype=np.int64, out=line)
-    np.maximum(distances, abs(sizes[left, None] - sizes[right]), out=distances)
-    summed_sizes = sizes[left, None] + sizes[right]
-    meet &= groups[left, None] != groups[right]
-    lines, columns = found = np.nonzero(meet & sketcher.could_link(distances, summed_sizes))
-    closest_first = np.argsort(distances[found] / summed_sizes[found], kind="stable")
-    first, second = left[lines[closest_first]], right[columns[closest_first]]
+    return _similar(sketcher, sketches, lambda a, b: np.bitwise_count(a ^ b).sum())
+
+
+def _close_pairs(sketcher: Sketcher, thrifty: bool, tiles: pa.RecordBatch) -> pa.RecordBatch:
+    """The pairs from different groups that pass the Hamming bound, or a forest of the closest."""
+    offsets, data = text_bytes(tiles["sketch"])
+    n_parts, sizes = np.diff(offsets) // 8, tiles["size"].to_numpy()
+    sketches = np.zeros((len(tiles), n_parts.max()), np.uint64)
+    sketches[np.arange(n_parts.max()) < n_parts[:, None]] = data.view(np.uint64)
+    groups = np.unique(tiles["component"].to_numpy(), return_inverse=True)[1]
+    found = []
+    for first, second in meeting_pairs(tiles):
+        used = sketches[:, : n_parts[first].max(initial=0)]
+        hamming = np.bitwise_count(used[first] ^ used[second]).sum(axis=1, dtype=np.int64)
+        distances = np.maximum(hamming, abs(sizes[first] - sizes[second]))
+        summed_sizes = sizes[first] + sizes[second]
+        close = sketcher.could_link(distances, summed_sizes) & (groups[first] != groups[second])
+        found.append((first[close], second[close], distances[close] / summed_sizes[close]))
+    first, second, looseness = map(np.concatenate, zip(*found))
+    pairs = np.stack([first, second])[:, looseness.argsort(kind="stable")]
     if thrifty:
-        needed = spanning_forest(groups[first], groups[second], len(tile))
-        first, second = first[needed], second[needed]
-    nodes = np.sort(tile["node"].to_numpy()[[first, second]], axis=0)
-    return pa.table({"node": nodes[1], "other": nodes[0]})
+        pairs = pairs[:, spanning_forest(*groups[pairs], len(tiles))]
+    lower, higher = np.sort(tiles["node"].to_numpy()[pairs], axis=0)
+    return pa.record_batch({"node": higher, "other": lower})
 
 
 def _verified(sketcher: Sketcher, pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -193,7 +194,7 @@ def _verified(sketcher: Sketcher, pairs: DataFrame, sets: DataFrame) -> DataFram
     return _similar(
         sketcher,
         both.selectExpr("node", "other", "size + other_size", "shingles", "others"),
-        lambda first, second: len(np.setxor1d(first, second, assume_unique=True)),
+        lambda a, b: len(np.setxor1d(a, b, assume_unique=True)),
     ).distinct()
 
 
@@ -232,8 +233,8 @@ def _rarest_parts(sets: DataFrame) -> DataFrame:
     Similar sets differ in at most ``allowance`` parts, so in any common order of the parts, the
     first that they share is among the first ``allowance + 1`` of both.
     """
-    entries = sets.selectExpr("node", "inline(arrays_zip(bands.entry, bands.allowance, bands.keys))")
-    parts = entries.toDF("node", "entry", "allowance", "keys").selectExpr(
+    fields = "inline(arrays_zip(bands.entry, bands.allowance, bands.keys))"
+    parts = sets.selectExpr("node", f"{fields} AS (entry, allowance, keys)").selectExpr(
         "node", "entry", "allowance", "size(keys) AS n_parts", "explode(keys) AS bucket"
     )
     shared = parts.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1")

@@ -4,7 +4,7 @@ A bucket is dealt into *stripes*, and every two stripes meet in a *tile*. Each p
 exactly one tile, and the tiles of a crowded bucket spread over the cluster.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from featuresweep.operators.joins import lookup_join
 
-STRIPE_ROWS = 512
+_PAIRS_AT_ONCE = 1 << 13
 
 
-def deal_into_tiles(rows: DataFrame) -> DataFrame:
-    """Copy rows with ``bucket``, ``node`` and ``settled`` to their ``tile``, and add their ``side``.
+def deal_into_tiles(rows: DataFrame, stripe_rows: int) -> DataFrame:
+    """Copy rows with ``bucket``, ``node`` and ``settled`` to each ``tile`` that they meet in.
 
     Settled rows need not meet each other, and get no tiles for that. Rows with nobody to meet go.
     ``side`` is 1 or 2 where two stripes meet, and 0 where a stripe meets itself.
@@ -27,8 +27,8 @@ def deal_into_tiles(rows: DataFrame) -> DataFrame:
     )
     stripes = sizes.where("n_open > 0 AND n_open + n_settled > 1").selectExpr(
         "bucket",
-        f"ceil(n_open / {STRIPE_ROWS}) AS open_stripes",
-        f"ceil(n_settled / {STRIPE_ROWS}) AS settled_stripes",
+        f"ceil(n_open / {stripe_rows}) AS open_stripes",
+        f"ceil(n_settled / {stripe_rows}) AS settled_stripes",
     )
     # Settled stripes have negative numbers.
     own = "if(settled, ~pmod(xxhash64(node), settled_stripes), pmod(xxhash64(node), open_stripes))"
@@ -44,7 +44,7 @@ def deal_into_tiles(rows: DataFrame) -> DataFrame:
     )
 
 
-def in_each_tile(rows: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def in_each_tile(rows: DataFrame, compare: Callable, schema: str) -> DataFrame:
     """The results of a function on the rows of each tile, which it gets in node order."""
 
     def sort_and_compare(tile: pa.Table) -> pa.Table:
@@ -58,3 +58,33 @@ def meeting(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     side = tile["side"].to_numpy()
     left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
     return left, right, (left[:, None] < right) | side.any()
+
+
+def in_batches_of_tiles(rows: DataFrame, compare: Callable, schema: str) -> DataFrame:
+    """Like ``in_each_tile``, for tiles that are mostly tiny: the function gets many whole ones."""
+
+    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            tile = batch["tile"].to_numpy()
+            if last_start := tile.searchsorted(tile[-1]):
+                yield compare(batch[:last_start])
+            unfinished = [batch[last_start:]]
+        yield from map(compare, unfinished)
+
+    in_order = rows.repartition("tile").sortWithinPartitions("tile", "side", "node")
+    return in_order.mapInArrow(regroup, schema)
+
+
+def meeting_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of the pairs that meet in a batch of tiles, a bounded number at a time."""
+    tile, side = tiles["tile"].to_numpy(), tiles["side"].to_numpy()
+    rows, ends = np.arange(len(tile)), tile.searchsorted(tile, "right")
+    second_sides = (3 * ends + side).searchsorted(3 * ends + 2)
+    counts = ends - np.choose(side, [rows + 1, second_sides, ends])
+    cuts = counts.cumsum().searchsorted(range(_PAIRS_AT_ONCE, counts.sum(), _PAIRS_AT_ONCE))
+    for some in np.split(rows, cuts):
+        first = some.repeat(counts[some])
+        shifts = (ends[some] - counts[some].cumsum()).repeat(counts[some])
+        yield first, shifts + np.arange(len(first))

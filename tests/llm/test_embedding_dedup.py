@@ -5,7 +5,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from featuresweep.llm import tiles
+from featuresweep.llm import embedding_dedup
 from featuresweep.llm.embedding_dedup import deduplicate_embeddings
 from featuresweep.sources.tables import literal_table
 from tests.compare import assert_same_rows
@@ -14,7 +14,7 @@ from tests.llm.corpora import smallest_reachable, with_clashing_columns
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 SETTINGS = {
     "standard": (64, 0.98, {}),
-    "uneven blocks": (13, 0.9, {"block_size": 5, "grid_axes": 5}),
+    "uneven blocks": (13, 0.9, {"block_size": 5}),
 }
 
 
@@ -44,7 +44,7 @@ def test_links_are_those_of_all_pairs(spark, as_if_large, monkeypatch, side_by_s
         found = deduplicate_embeddings(rows, min_cosine, label_column="label", **options)
         assert_same_rows(found.collect(), expected)
 
-    monkeypatch.setattr(tiles, "STRIPE_ROWS", 40)
+    monkeypatch.setattr(embedding_dedup, "_CELL_POINTS", 30)
     side_by_side(check)
 
 

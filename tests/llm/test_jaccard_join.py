@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from featuresweep.llm import parity_sketches, tiles
+from featuresweep.llm import jaccard_join, parity_sketches
 from featuresweep.llm.components import connected_components, local_components, spanning_forest
 from featuresweep.llm.jaccard_join import jaccard_groups
 from featuresweep.llm.parity_sketches import Sketcher
@@ -63,7 +63,7 @@ def test_groups_are_those_of_all_pairs(spark, as_if_large, monkeypatch, side_by_
         assert_same_rows(found.collect(), all_pairs(corpus, *SETTINGS[name]))
 
     # Small stripes split the buckets, and small sketches make proposals fail.
-    monkeypatch.setattr(tiles, "STRIPE_ROWS", 16)
+    monkeypatch.setattr(jaccard_join, "_STRIPE_ROWS", 16)
     monkeypatch.setattr(parity_sketches, "_COMPARED_PARTS", 2)
     corpus = related_texts()
     side_by_side(check)
