@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from functools import partial
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -45,11 +46,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take a session and an input folder, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -57,24 +58,24 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run the job that the arguments name, and store or show the table it returns."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(modules).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     name, result_path = options.pop("job"), options.pop("result", None)
-    result = jobs()[name](start_session(name), **options)
+    result = jobs(modules)[name](start_session(name), **options)
     if result_path:
         result.write.parquet(result_path)
     else:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each further parameter but keyword-only ones."""
     parser = argparse.ArgumentParser("featuresweep", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
