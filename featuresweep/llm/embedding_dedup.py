@@ -123,11 +123,8 @@ class _Search:
                 for block, part in enumerate(self._blocks(points)):
                     radius = self.radius(part.shape[1], points.shape[1])
                     row, moves, cells = _cells_in_reach(part, axes.clip(1, _MAX_GRID_AXES), radius)
-                    bucket = scramble(spaces[row] + block)
-                    for cell in cells.T:
-                        bucket = scramble(bucket + cell.astype(np.uint64))
                     columns = {
-                        "bucket": bucket.view(np.int64),
+                        "bucket": (scramble(spaces[row] + block) + cells).view(np.int64),
                         "node": nodes[row],
                         "block": np.full(len(row), block, np.int32),
                         "moves": moves.astype(np.int32),
@@ -185,13 +182,18 @@ def _rotation(dimensions: int) -> np.ndarray:
 
 
 def _cells_in_reach(part: np.ndarray, axes: np.ndarray, radius: int) -> tuple[np.ndarray, ...]:
-    """On the axes that its grid leaves whole, a point counts as lying far from any border."""
+    """Each copy's row, its moves and a hash of its cell.
+
+    On the axes that its grid leaves whole, a point counts as lying in cell 0, far from any border.
+    Those axes add nothing to the hash, which so does not depend on the grids of other points.
+    """
     points = part[:, : axes.max()].astype(np.int64)
     points[np.arange(points.shape[1]) >= axes[:, None]] = 2 * radius
     own, above_border = np.divmod(points, _CELL_RADII * radius)
     steps = np.arange(1 << points.shape[1])[:, None] >> np.arange(points.shape[1]) & 1
     row, moves = np.nonzero(np.square(above_border) @ steps.T <= radius**2)
-    return row, moves, own[row] - steps[moves]
+    cells = (own[row] - steps[moves]).astype(np.uint64)
+    return row, moves, cells @ scramble(np.arange(points.shape[1]))
 
 
 def _range_join(tile: pa.Table, part: np.ndarray, radius: int) -> tuple[np.ndarray, ...]:

@@ -1,8 +1,10 @@
 """The subspace join against the cosines of all pairs."""
 
+from collections import Counter
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from featuresweep.llm import embedding_dedup
@@ -48,6 +50,25 @@ def test_links_are_those_of_all_pairs(spark, as_if_large, monkeypatch, side_by_s
     side_by_side(check)
 
 
+def cells_of(points: np.ndarray, fineness: list[int]) -> dict[tuple[int, int, int], int]:
+    """The moves of every node, block and bucket, for points that share a batch."""
+    columns = {"node": range(len(points)), "space": fineness, "axes": fineness}
+    batch = pa.record_batch(columns | {"point": list(points.astype(np.int16))})
+    cells = pa.Table.from_batches(embedding_dedup._Search(0.98, 8).grid_cells([batch]))
+    return {(c["node"], c["block"], c["bucket"]): c["moves"] for c in cells.to_pylist()}
+
+
+@pytest.mark.parametrize("fineness", [-3, 2, 8, 11, 40])
+def test_close_points_meet_in_one_cell_whatever_else_is_in_their_batches(fineness):
+    rng = np.random.default_rng(12)
+    points, shifts = rng.normal(0, 6000, (50, 8)), rng.standard_normal((50, 8)) ** 3
+    shifts *= 0.2 * embedding_dedup._UNIT / np.linalg.norm(shifts, axis=1, keepdims=True)
+    alone = cells_of(points, [fineness] * 50)
+    mixed = cells_of(np.vstack([points + shifts, points[:1]]), [fineness] * 50 + [9])
+    meetings = Counter(key[0] for key in alone.keys() & mixed if not alone[key] & mixed[key])
+    assert meetings == Counter(range(50))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf]] * 2
     rows = [(n, vector, 0) for n, vector in enumerate(unusable)]
