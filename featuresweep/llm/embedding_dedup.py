@@ -30,12 +30,13 @@ from featuresweep.operators.joins import lookup_join
 from featuresweep.sources.workspace import stage
 
 _UNIT = 1 << 14
-# The side of a grid cell, in search radii. Wider cells copy fewer vectors to their neighbours.
+# The widest side of a grid cell, in search radii. Wide cells copy few vectors to their neighbours.
 _CELL_RADII = 4
-# A label's grid divides as many of a block's axes as it takes to get cells of about this many
-# points. Each axis leaves a cell with this many times fewer, and shuffles a quarter more.
+# A label's grid is as fine as it takes to get cells of about this many points. A step of fineness
+# divides one more of a block's axes or, when none is left, narrows the cells towards one radius.
+# It leaves a cell with this many times fewer points, and shuffles about a quarter more.
 _CELL_POINTS = 768
-_THINNING_PER_AXIS = 1.75
+_THINNING_PER_STEP = 1.75
 _MAX_GRID_AXES = 8
 
 _CELLS = "bucket bigint, node bigint, block int, moves int, radius int, part array<smallint>"
@@ -78,8 +79,8 @@ def deduplicate_embeddings(
     )
 
     points = nodes.selectExpr("node", "xxhash64(label, size(point)) AS space", "point")
-    axes = f"ceil(log({_THINNING_PER_AXIS}, count(*) / {_CELL_POINTS})) AS axes"
-    points = lookup_join(points, points.groupBy("space").agg(F.expr(axes)), "space")
+    fineness = f"ceil(log({_THINNING_PER_STEP}, count(*) / {_CELL_POINTS})) AS fineness"
+    points = lookup_join(points, points.groupBy("space").agg(F.expr(fineness)), "space")
     cells = points.mapInArrow(search.grid_cells, _CELLS).withColumn("settled", F.lit(False))
     tiles = deal_into_tiles(cells, 2 * _CELL_POINTS).drop("bucket", "settled")
     candidates = in_each_tile(tiles, search.with_candidates, _CANDIDATES)
@@ -118,11 +119,12 @@ class _Search:
         for each axis on which a copy was moved down, so there their moves have no bit in common.
         """
         for batch in batches:
+            scalars = np.array([batch[name].to_numpy() for name in ("node", "space", "fineness")])
             for rows, points in _by_length(batch["point"]):
-                nodes, spaces, axes = (batch[n].to_numpy()[rows] for n in ("node", "space", "axes"))
+                nodes, spaces, fineness = scalars[:, rows]
                 for block, part in enumerate(self._blocks(points)):
                     radius = self.radius(part.shape[1], points.shape[1])
-                    row, moves, cells = _cells_in_reach(part, axes.clip(1, _MAX_GRID_AXES), radius)
+                    row, moves, cells = _cells_in_reach(part[:, :_MAX_GRID_AXES], fineness, radius)
                     columns = {
                         "bucket": (scramble(spaces[row] + block) + cells).view(np.int64),
                         "node": nodes[row],
@@ -181,15 +183,17 @@ def _rotation(dimensions: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(0).standard_normal((dimensions, dimensions))).Q
 
 
-def _cells_in_reach(part: np.ndarray, axes: np.ndarray, radius: int) -> tuple[np.ndarray, ...]:
+def _cells_in_reach(part: np.ndarray, fineness: np.ndarray, radius: int) -> tuple[np.ndarray, ...]:
     """Each copy's row, its moves and a hash of its cell.
 
     On the axes that its grid leaves whole, a point counts as lying in cell 0, far from any border.
     Those axes add nothing to the hash, which so does not depend on the grids of other points.
     """
+    axes, narrowings = fineness.clip(1), (fineness - part.shape[1]).clip(0)
+    sides = (radius * _CELL_RADII**2 // (_CELL_RADII + narrowings)).clip(radius)
     points = part[:, : axes.max()].astype(np.int64)
     points[np.arange(points.shape[1]) >= axes[:, None]] = 2 * radius
-    own, above_border = np.divmod(points, _CELL_RADII * radius)
+    own, above_border = np.divmod(points, sides[:, None])
     steps = np.arange(1 << points.shape[1])[:, None] >> np.arange(points.shape[1]) & 1
     row, moves = np.nonzero(np.square(above_border) @ steps.T <= radius**2)
     cells = (own[row] - steps[moves]).astype(np.uint64)

@@ -52,7 +52,7 @@ def test_links_are_those_of_all_pairs(spark, as_if_large, monkeypatch, side_by_s
 
 def cells_of(points: np.ndarray, fineness: list[int]) -> dict[tuple[int, int, int], int]:
     """The moves of every node, block and bucket, for points that share a batch."""
-    columns = {"node": range(len(points)), "space": fineness, "axes": fineness}
+    columns = {"node": range(len(points)), "space": fineness, "fineness": fineness}
     batch = pa.record_batch(columns | {"point": list(points.astype(np.int16))})
     cells = pa.Table.from_batches(embedding_dedup._Search(0.98, 8).grid_cells([batch]))
     return {(c["node"], c["block"], c["bucket"]): c["moves"] for c in cells.to_pylist()}
