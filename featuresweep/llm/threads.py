@@ -38,13 +38,15 @@ def link_conversations(
     ordered by time and then id, with null times first.
 
     One row per message: ``message_id``, ``scope``, ``sent_at``, ``parent_id``, ``conversation_id``
-    (the first message of its chain), ``depth``, ``position`` (from 0, by depth and then time, so
-    every reply follows its parent), ``role``, the ``text`` without quotes, and both ``formatted``
-    by the template. A conversation is thus never gathered in one row, however large it is.
-
-    A message that quotes nothing known, or has a null or empty text, starts a conversation. A null
-    role is "unknown", and a null scope is a scope like others. Rows without an id are left out; of
-    rows that repeat an id, the least by time, role, text and scope counts. No rows give none.
+    (the first message of its chain), ``branch_id``, ``depth``, ``position`` (from 0, by depth and
+    then time, so every reply follows its parent), ``role``, the ``text`` without quotes, and both
+    ``formatted`` by the template. A message's first reply continues its branch, and every later
+    reply begins one. A conversation is never gathered in one row, however large it is.
+
+    A message that quotes nothing known, or has a null or empty text, starts a conversation. Texts
+    count in full. A null role is "unknown", and a null scope is a scope like others. Rows without
+    an id are left out; of rows that repeat an id, the least by time, role, text and scope counts.
+    Other columns are ignored, whatever their names. No rows give none.
     """
     scope = messages[scope_column] if scope_column else F.lit(None).cast("string")
     rows = messages.select(id_column, time_column, role_column, text_column, scope)
@@ -62,7 +64,7 @@ def link_conversations(
         )
     )
 
-    linked = parsed.select("id", "sent_at").join(_parents(parsed), "id", "left")
+    linked = stage(parsed.select("id", "sent_at").join(_parents(parsed), "id", "left"))
     ordered = with_total_before(
         _with_roots(linked).withColumn("one", F.lit(1)), ["root", "depth", "sent_at", "id"], "one"
     )
@@ -74,6 +76,7 @@ def link_conversations(
         "sent_at",
         "parent_id",
         F.col("root").alias("conversation_id"),
+        F.coalesce("fork", "root").alias("branch_id"),
         "depth",
         F.expr("total_before - start AS position"),
         "role",
@@ -82,6 +85,27 @@ def link_conversations(
     )
 
 
+def assemble_dialogues(turns: DataFrame, max_turns: int = 64) -> DataFrame:
+    """Join linked messages into dialogues, in which every turn answers the one before it.
+
+    One row per branch of a conversation and ``part`` of at most ``max_turns``, so every message
+    lies in exactly one row. ``messages`` lists the turns, ``text`` is their chat format, and
+    ``answers_id`` is the message that the first of them answers, if any.
+    """
+    if max_turns < 1:
+        raise ValueError("A dialogue must hold at least one turn.")
+    message = F.struct("message_id", "role", "text").alias("message")
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "parent_id", message, "formatted")))
+    keys = ["scope", "conversation_id", "branch_id", "part"]
+    parts = turns.withColumn("part", F.expr(f"depth DIV {max_turns}")).groupBy(keys)
+    return parts.agg(in_order.alias("turns")).selectExpr(
+        *keys,
+        "turns[0].parent_id AS answers_id",
+        "turns.message AS messages",
+        "array_join(turns.formatted, '') AS text",
+    )
+
+
 def _parse(texts: pa.Array) -> pa.Array:
     return pa.array(list(map(parse_message, as_objects(texts))), _PARSED)
 
@@ -98,9 +122,15 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _with_roots(linked: DataFrame) -> DataFrame:
-    """Add each message's ``root`` and ``depth``. Every pass doubles how far it has climbed."""
-    climbed = linked.selectExpr(
-        "*",
+    """Add each message's ``root``, its ``depth``, and the nearest ``fork`` on its way up.
+
+    A fork is a reply that is not its parent's first. Every pass doubles how far a message has come.
+    """
+    replies = linked.where("parent_id IS NOT NULL").groupBy("parent_id")
+    firsts = replies.agg(F.expr("min(struct(sent_at, id)).id")).toDF("continued_id", "id")
+    climbed = linked.join(firsts, "id", "left").selectExpr(
+        *linked.columns,
+        "if(continued_id IS NULL, id, NULL) AS fork",
         "coalesce(parent_id, id) AS root",
         "bigint(parent_id IS NOT NULL) AS depth",
         "parent_id IS NULL AS arrived",
@@ -109,7 +139,7 @@ def _with_roots(linked: DataFrame) -> DataFrame:
         climbed, on_the_way = stage_measured(climbed, "int(NOT arrived)")
         if not on_the_way:
             return climbed.drop("arrived")
-        above = climbed.selectExpr("id AS root", "root AS higher", "depth AS more", "arrived")
-        moved = climbed.where("NOT arrived").drop("arrived").join(above, "root")
-        moved = moved.withColumns({"root": F.col("higher"), "depth": F.expr("depth + more")})
-        climbed = climbed.where("arrived").union(moved.select(climbed.columns))
+        above = climbed.selectExpr("id AS root", "struct(fork, root, depth, arrived) AS up")
+        moved = climbed.where("NOT arrived").join(above, "root")
+        higher = ["coalesce(fork, up.fork)", "up.root", "depth + up.depth", "up.arrived"]
+        climbed = climbed.where("arrived").union(moved.selectExpr(*linked.columns, *higher))

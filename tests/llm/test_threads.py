@@ -2,9 +2,10 @@
 
 import random
 import textwrap
+from itertools import chain
 
 from featuresweep.llm.quotations import parse_message
-from featuresweep.llm.threads import link_conversations
+from featuresweep.llm.threads import assemble_dialogues, link_conversations
 from featuresweep.sources.tables import literal_table
 from tests.llm.corpora import prose, with_clashing_columns
 
@@ -36,14 +37,24 @@ def test_a_forest_of_replies_is_rebuilt(spark, as_if_large):
         parents.append(parent)
         chains.append([n] if parent is None else [*chains[parent], n])
     rows = literal_table(spark, [(-n, n, "user", mails[n], None) for n in range(150)], SCHEMA)
-    turns = link_conversations(with_clashing_columns(rows)).sort("sent_at").collect()
+    linked = link_conversations(with_clashing_columns(rows))
+    turns = linked.sort("sent_at").collect()
 
     assert [turn.parent_id for turn in turns] == [parent and -parent for parent in parents]
     assert [turn.text for turn in turns] == said
-    for turn, chain in zip(turns, chains):
-        in_order = sorted((len(other), other[-1]) for other in chains if other[0] == chain[0])
-        assert (turn.conversation_id, turn.depth) == (-chain[0], len(chain) - 1)
-        assert turn.position == in_order.index((len(chain), chain[-1]))
+    for turn, own in zip(turns, chains):
+        in_order = sorted((len(other), other[-1]) for other in chains if other[0] == own[0])
+        forks = [n for n in own[1:] if parents.index(parents[n]) != n]
+        assert (turn.conversation_id, turn.depth) == (-own[0], len(own) - 1)
+        assert turn.position == in_order.index((len(own), own[-1]))
+        assert turn.branch_id == -[own[0], *forks][-1]
+
+    dialogues = assemble_dialogues(linked, max_turns=4).collect()
+    members = [[-message.message_id for message in row.messages] for row in dialogues]
+    assert sorted(chain(*members)) == list(range(150)) and max(map(len, members)) == 4
+    for row, own in zip(dialogues, members):
+        assert [turns[n].parent_id for n in own] == [row.answers_id, *(-n for n in own[:-1])]
+        assert row.text == "".join(turns[n].formatted for n in own)
 
 
 def test_odd_messages(spark):
@@ -69,4 +80,5 @@ def test_odd_messages(spark):
 
 
 def test_no_messages(spark):
-    assert link_conversations(literal_table(spark, [], SCHEMA)).collect() == []
+    turns = link_conversations(literal_table(spark, [], SCHEMA))
+    assert turns.collect() == assemble_dialogues(turns).collect() == []
