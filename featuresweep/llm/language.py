@@ -15,12 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuresweep.learners.numeric import list_column
 from featuresweep.llm.sparse import SparseRows, Tokens
 from featuresweep.llm.svm import Examples, fit_machines, margins_of
+from featuresweep.llm.tables import read_model, write_model
 from featuresweep.llm.texts import as_objects, text_function, whole_text
 
 UNDETERMINED = "und"
@@ -78,12 +79,24 @@ class LanguageIdentifier:
         model = documents.sparkSession.sparkContext.broadcast(machines)
         return cls(list(sizes), codewords, _bit_weights(examples, codewords, model), model)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open a saved identifier."""
+        languages, (codewords, bit_weights, machines) = read_model(spark, path)
+        return cls(languages, codewords, bit_weights, spark.sparkContext.broadcast(machines))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the identifier in a new table, for corpora that name no languages."""
+        arrays = [self.codewords, self.bit_weights, self.model.value]
+        write_model(spark, path, self.languages, arrays)
+
     def identify(self, text: Column | str) -> Column:
         """A struct of each whole text's ``language``, ``score`` and whether it is ``ambiguous``.
 
         The score runs from 0, where two codewords tie and the first language by name is taken,
         towards 1. A text that is null, empty or has no letter is ``und``, with score 0, and
-        ambiguous. Only the text counts, so equal texts get equal results.
+        ambiguous. Only the text counts, however long, so repeated texts get equal results and other
+        columns play no part. No rows give none.
         """
         languages, model = pa.array(self.languages), self.model
         codewords, bit_weights = self.codewords, self.bit_weights

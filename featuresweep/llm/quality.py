@@ -14,11 +14,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuresweep.llm.sparse import SparseRows, Tokens, run_sums
 from featuresweep.llm.svm import Examples, fit_machines, margins_of
+from featuresweep.llm.tables import read_model, write_model
 from featuresweep.llm.texts import (
     byte_batches,
     hash_values,
@@ -82,10 +83,21 @@ class QualityClassifier:
         model = fit_machines(examples, partial(_scaled, ratios), 1 << _FEATURE_BITS, signs, _COST)
         return cls(ratios, context.broadcast(model))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open a saved classifier."""
+        _, arrays = read_model(spark, path)
+        return cls(*map(spark.sparkContext.broadcast, arrays))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the classifier in a new table, to judge later corpora by the same standard."""
+        write_model(spark, path, ["bad", "good"], [self.ratios.value, self.model.value])
+
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, the higher the likelier the whole text is good. Only the text counts.
 
-        Null and empty texts get the score of the intercept, and equal texts equal scores.
+        Null and empty texts get the score of the intercept, and repeated texts equal scores. No
+        text is cut short, no other column is read, and no rows give none.
         """
         return text_function(partial(_scores, self.ratios, self.model), "double", text)
 

@@ -1,15 +1,35 @@
-"""The corpus tables: their declared schemas and how to read them from a folder."""
+"""The corpus tables with their declared schemas, and the tables in which models are saved."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from featuresweep.learners.numeric import pack, unpack
+from featuresweep.sources.tables import literal_table
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+_MODEL = "classes array<string>, arrays binary"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a directory, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def write_model(
+    spark: SparkSession, path: str, classes: Sequence[str], arrays: Sequence[np.ndarray]
+) -> None:
+    """Store a model's class names and arrays as a new table of one row."""
+    literal_table(spark, [(classes, pack(*arrays))], _MODEL).write.parquet(path)
+
+
+def read_model(spark: SparkSession, path: str) -> tuple[list[str], list[np.ndarray]]:
+    """The class names and arrays that ``write_model`` stored."""
+    ((classes, arrays),) = spark.read.schema(_MODEL).parquet(path).collect()
+    return classes, unpack(arrays)

@@ -34,31 +34,37 @@ def test_descent_finds_the_machine_worked_out_by_hand(monkeypatch):
     assert svm.descend([points], 1, signs, cost=1).ravel() == pytest.approx([1, 0], abs=1e-6)
 
 
-def test_quality_is_learned_from_a_sample_in_several_shards(spark, monkeypatch):
+def test_quality_is_learned_from_a_sample_in_several_shards(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(svm, "SHARD_BYTES", 150_000)
     rng, truth = random.Random(8), [int(n % 4 > 0) for n in range(700)]
     corpus = [(prose if good else junk)(rng, rng.randint(20, 200)) for good in truth]
     frame = documents(spark, corpus + varied_texts())
     known = [*enumerate(truth[:500]), (0, 0), (1, None), (2, 7), (None, 1), (700, 0), (-5, 1)]
     labels = with_clashing_columns(literal_table(spark, known, LABELS))
-    scores = column_of(frame, QualityClassifier.fit(frame, labels, max_examples=400).score("text"))
+    classifier = QualityClassifier.fit(frame, labels, max_examples=400)
+    scores = column_of(frame, classifier.score("text"))
 
     assert np.mean((np.array(scores[500:700]) >= MIN_SCORE) == truth[500:]) > 0.98
     assert all(0 <= score <= 1 for score in scores)
     assert scores[700] == scores[701] and scores[705] == scores[706] and scores[-1] > 0.5
 
+    classifier.save(spark, path := f"{tmp_path}/model")
+    assert column_of(frame, QualityClassifier.load(spark, path).score("text")) == scores
+
 
 def test_quality_without_examples_is_undecided(spark):
     classifier = QualityClassifier.fit(documents(spark, []), literal_table(spark, [], LABELS))
     assert set(column_of(documents(spark, ODD_TEXTS), classifier.score("text"))) == {0.5}
     assert column_of(documents(spark, [None]), classifier.score("text")) == [0.5]
+    assert column_of(documents(spark, []), classifier.score("text")) == []
 
 
-def test_languages_are_identified_and_mixtures_flagged(spark):
+def test_languages_are_identified_and_mixtures_flagged(spark, tmp_path):
     rng, truth = random.Random(9), ["en"] * 400 + ["de"] * 60 + ["ru"] * 20
     examples = [(prose(rng, 80, name), name) for name in truth] + [(None, "xx"), ("text", None)]
     rows = with_clashing_columns(literal_table(spark, examples * 2, "text string, lang string"))
-    identify = LanguageIdentifier.fit(rows, examples_per_language=150).identify("text")
+    LanguageIdentifier.fit(rows, examples_per_language=150).save(spark, f"{tmp_path}/model")
+    identify = LanguageIdentifier.load(spark, f"{tmp_path}/model").identify("text")
 
     unseen = list(SYLLABLES) * 30
     found = column_of(documents(spark, [prose(rng, 15, name) for name in unseen]), identify)
@@ -78,6 +84,7 @@ def test_fewer_than_two_languages(spark, examples, expected):
     identifier = LanguageIdentifier.fit(literal_table(spark, examples, "text string, lang string"))
     found = column_of(documents(spark, ["text", None]), identifier.identify("text"))
     assert [row.language for row in found] == [expected, "und"]
+    assert column_of(documents(spark, []), identifier.identify("text")) == []
 
 
 @pytest.mark.parametrize("n_languages", [2, 4, 5, 6, 17, 100])
