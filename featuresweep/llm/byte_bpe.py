@@ -66,7 +66,8 @@ class ByteBpe:
     def encode(self, text: Column | str) -> Column:
         """The ids of each whole text, however long; none for a null or empty one.
 
-        Of neighbours that tie in rank the leftmost merge first, so equal texts get equal ids.
+        Of neighbours that tie in rank the leftmost merge first, so equal texts get equal ids. No
+        other column is read, and no rows give none.
         """
         shared = self.vocabulary
         return text_function(lambda texts: shared.load().encode(texts), "array<int>", text)

@@ -58,7 +58,8 @@ def deduplicate_embeddings(
     reachable by links) and ``kept``, which marks that row. A row links with nothing if its id or
     label is null, or its vector is null, empty, zero or holds a null or non-finite number. Repeated
     rows are copies that link with each other; rows that share an id are one point of the graph.
-    No rows give none. ``block_size`` changes only the cost.
+    A cosine exactly at the threshold links. Other columns are ignored, whatever their names, and no
+    rows give none. ``block_size`` changes only the cost.
     """
     if not 0 < min_cosine < 1 or block_size < 1:
         raise ValueError("min_cosine must lie between 0 and 1, and a block needs an axis.")

@@ -34,8 +34,9 @@ def fingerprint_texts(
 
     The terms are the words between white space, and their weights how often they occur. Null and
     empty texts, and those without words, share one fingerprint that is unlike all others. Rows that
-    repeat their keys, null keys too, give one row, in which a term has its highest weight. No rows
-    give none. Texts are not shuffled; only each document's winning samples are.
+    repeat their keys, null keys too, give one row, in which a term has its highest weight. Terms
+    that tie in rank yield to the lower hash. Other columns are ignored, whatever their names, and
+    no rows give none. Texts are not shuffled, however long; only their winning samples are.
     """
     names = [f"key_{place}" for place in range(len(keys))]
     rows = documents.select(*keys, text_column).toDF(*names, "text")

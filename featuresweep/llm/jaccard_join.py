@@ -47,7 +47,7 @@ def jaccard_groups(
     is one shingle. Texts count in full, shingles are compared by 64-bit hashes, and a similarity
     exactly at the threshold links. Null and empty texts, texts without words and rows without an id
     link with nothing. Repeated rows each get their row, and so do different texts under one id,
-    whose links then all count for that id. No rows give none.
+    whose links then all count for that id. Other columns are ignored. No rows give none.
     """
     sketcher = Sketcher(n_words, threshold)
     texts = documents.select(

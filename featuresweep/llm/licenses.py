@@ -73,7 +73,8 @@ def scan_licenses(text: Column | str, notices: Mapping[str, str] = NOTICES) -> C
     from 0. ``labels`` are their licence families, distinct and sorted. ``restriction`` is that of
     the strictest, from 0 to 1; a phrase inside a longer one does not count towards it, and a label
     of one's own counts as ``unknown``. Null and empty texts have no words, no findings and
-    restriction 0. Repeated rows each get their result.
+    restriction 0. Repeated rows each get their result, however long. No other column is read, and
+    no rows give none.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

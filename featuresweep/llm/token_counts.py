@@ -12,7 +12,8 @@ def token_count(text: Column | str, tokenizer: Tokenizer) -> Column:
     """The number of tokens that the tokenizer's library gives each whole text.
 
     No special tokens are added; their strings inside a text count as the library counts them.
-    Null and empty texts have 0 tokens, and repeated rows each get their count.
+    Null and empty texts have 0 tokens, and repeated rows each get their count. No other column is
+    read, and no rows give none.
 
     A tokenizer needs about a hundred times a text's size in memory. Texts are therefore cut at
     boundaries that no token crosses, and the pieces that a worker has not met yet are encoded in
