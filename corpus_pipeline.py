@@ -8,16 +8,21 @@ The filters pass on all columns of their input unchanged, whatever these are cal
 stays empty through all stages, and texts count in full, however long.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuresweep.llm.jaccard_join import jaccard_groups
 from featuresweep.llm.language import LanguageIdentifier
+from featuresweep.llm.packing import assemble_sequences
 from featuresweep.llm.quality import MIN_SCORE, QualityClassifier
 from featuresweep.llm.queries import training_pieces
 from featuresweep.llm.session import corpus_job
 from featuresweep.llm.tables import read_corpus_table
 from featuresweep.operators.joins import broadcast_if_few
+from featuresweep.session import start_session
 from featuresweep.sources.workspace import stage, stage_measured
 
 
@@ -84,3 +89,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages, and store one row of token ids per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input_dir", help="folder or URI of the documents and their labels")
+    parser.add_argument("result", help="new Parquet table for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills the last sequence")
+    options, spark = parser.parse_args(argv), start_session("corpus_pipeline")
+    assemble_sequences(run(spark, options.input_dir), options.pad_id).write.parquet(options.result)
+
+
+if __name__ == "__main__":
+    main()
