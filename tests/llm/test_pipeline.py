@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -45,9 +46,21 @@ def empty_tables(spark, folder):
     assert "sequence_id" in pieces.columns and pieces.collect() == []
 
 
-CASES = {"planted cases": planted_cases, "empty tables": empty_tables}
+def command_line(spark, folder):
+    rng = random.Random(13)
+    rows = [(n, prose(rng, 300, name), name, None, None) for n, name in enumerate([*SYLLABLES] * 4)]
+    corpus_pipeline.main([write_corpus(spark, folder, documents=rows, labels=[]), f"{folder}/out"])
+    sequences = pq.read_table(f"{folder}/out").sort_by("sequence_id").to_pylist()
+    assert {row["n_tokens"] for row in sequences[:-1]} == {2048}
+    assert {n for row in sequences for n in row["doc_ids"]} == set(range(12))
+
+
+CASES = {"planted cases": planted_cases, "empty tables": empty_tables, "command line": command_line}
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path, side_by_side, name):
+def test_stages_drop_what_they_should_and_keep_the_rest(
+    spark, tmp_path, monkeypatch, side_by_side, name
+):
+    monkeypatch.setattr(corpus_pipeline, "start_session", lambda name: spark)
     side_by_side(lambda name: CASES[name](spark, tmp_path / name))

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 import tiktoken
 
+from featuresweep import cli
 from featuresweep.llm import queries, queries_sql
 from featuresweep.llm.byte_bpe import SPLIT_PATTERN
 from featuresweep.llm.tables import SCHEMAS
@@ -99,3 +100,10 @@ CHECKS = {
 @pytest.mark.parametrize("name", CHECKS)
 def test_job_on_the_sample_tables(spark, larger_dir, side_by_side, name):
     side_by_side(lambda n: CHECKS[n](n, getattr(queries, n)(spark, larger_dir), larger_dir))
+
+
+def test_the_command_line_offers_every_job(capsys):
+    assert cli.jobs([queries]).keys() == CHECKS.keys()
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["token_counts", "--help"], [queries])
+    assert "--tokenizer-dir" in capsys.readouterr().out
