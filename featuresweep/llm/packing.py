@@ -4,7 +4,8 @@ A document's hashed token counts are projected to a few dimensions, and its plac
 through that space is its sort key. The documents are laid end to end in that order and cut into
 sequences, so only the very last sequence has room for padding.
 
-Token ids travel as bytes, four to an id, little-endian and unsigned, as training loaders map them.
+Results hold token ids as bytes, four to an id, little-endian and unsigned, as training loaders map
+them. Until then, ids take only as many bytes as the vocabulary needs.
 """
 
 from functools import partial
@@ -17,14 +18,13 @@ from pyspark.sql import functions as F
 from featuresweep.llm.hilbert import hilbert_keys
 from featuresweep.llm.ordering import with_total_before
 from featuresweep.llm.sparse import SparseRows, Tokens
-from featuresweep.llm.texts import join_runs, scramble, text_bytes, text_function
+from featuresweep.llm.texts import binaries, join_runs, scramble, text_bytes, text_function
 from featuresweep.llm.vocabularies import ID_TYPE, Tokenizer
 from featuresweep.sources.workspace import stage
 
 _FEATURE_BITS = 14
 _DIMENSIONS = 6
 _CELL_BITS = 10
-_ID_BYTES = ID_TYPE.itemsize
 
 
 def pack_documents(
@@ -40,7 +40,8 @@ def pack_documents(
     One row per piece: ``doc_id``, the ``start`` and ``length`` of the piece among the document's
     ``doc_tokens``, its ``ids``, and its ``sequence_id`` and ``offset`` there. A null or empty text
     is just the end id, and a long one fills as many sequences as it needs. Documents that tie on
-    the curve follow in id order, null ids first. Repeated rows are each packed; no rows give none.
+    the curve follow in id order, null ids first. Repeated rows are each packed. Other columns are
+    ignored, whatever their names, and no rows give none.
 
     Texts are encoded once. The range sort moves only keys and lengths, and the ids are shuffled
     once, by a row number, so no number of copies can crowd a task.
@@ -48,15 +49,16 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
     directions = np.random.default_rng(0).standard_normal((1 << _FEATURE_BITS, _DIMENSIONS), "f4")
-    encode = partial(_encode_and_locate, tokenizer, directions)
+    narrow = np.min_scalar_type(max(tokenizer.load().highest_id(), end_id)).newbyteorder("<")
+    encode, width = partial(_encode_and_locate, tokenizer, directions, narrow), narrow.itemsize
     encoded = text_function(encode, "struct<ids: binary, key: bigint>", documents[text_column])
     rows = documents.select(
         documents[id_column].alias("doc_id"),
-        F.concat(encoded.ids, F.lit(_id_bytes(end_id))).alias("ids"),
+        F.concat(encoded.ids, F.lit(np.array(end_id, narrow).tobytes())).alias("ids"),
         encoded.key.alias("key"),
     ).selectExpr(
         "*",
-        f"length(ids) DIV {_ID_BYTES} AS doc_tokens",
+        f"length(ids) DIV {width} AS doc_tokens",
         "monotonically_increasing_id() AS row_no",
     )
     rows = stage(rows, compression="zstd")
@@ -67,21 +69,23 @@ def pack_documents(
         n AS sequence_id,
         substring(
             ids,
-            int(greatest(n * {capacity} - place, 0) * {_ID_BYTES} + 1),
-            int(least((n + 1) * {capacity} - place, {capacity}) * {_ID_BYTES})
+            int(greatest(n * {capacity} - place, 0) * {width} + 1),
+            int(least((n + 1) * {capacity} - place, {capacity}) * {width})
         ) AS ids))"""
+    widen = F.arrow_udf(lambda ids: _converted(ids, narrow, ID_TYPE), "binary")
     return (
         rows.join(places.selectExpr("row_no", "total_before AS place"), "row_no")
         .selectExpr("doc_id", "doc_tokens", "place", f"inline({pieces})")
         .selectExpr(
             "doc_id",
             f"greatest(sequence_id * {capacity} - place, 0) AS start",
-            f"length(ids) DIV {_ID_BYTES} AS length",
+            f"length(ids) DIV {width} AS length",
             "ids",
             "doc_tokens",
             "sequence_id",
             f"greatest(place - sequence_id * {capacity}, 0) AS offset",
         )
+        .withColumn("ids", widen("ids"))
     )
 
 
@@ -97,29 +101,33 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
+    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
     return sequences.select(
         "sequence_id",
-        F.rpad(ids, (size * _ID_BYTES).cast("int"), F.lit(_id_bytes(pad_id))).alias("ids"),
+        F.rpad(ids, (size * ID_TYPE.itemsize).cast("int"), padding).alias("ids"),
         "n_tokens",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
     )
 
 
-def _encode_and_locate(tokenizer: Tokenizer, directions: np.ndarray, texts: pa.Array) -> pa.Array:
+def _encode_and_locate(
+    tokenizer: Tokenizer, directions: np.ndarray, narrow: np.dtype, texts: pa.Array
+) -> pa.Array:
     encoder = tokenizer.load()
     words, bounds = encoder.cut(texts)
     ids = join_runs(encoder.piece_ids(words.dictionary).take(words.indices), bounds)
     offsets, data = text_bytes(ids)
-    rows = np.arange(len(texts)).repeat(np.diff(offsets) // _ID_BYTES)
+    rows = np.arange(len(texts)).repeat(np.diff(offsets) // ID_TYPE.itemsize)
     tokens = Tokens(scramble(data.view(ID_TYPE)), rows)
     counts = SparseRows.count([tokens], len(texts), _FEATURE_BITS)
     points = counts.unit_rows(np.sqrt(counts.values)).times(directions)
     # A projected unit vector is standard normal, which this curve spreads about evenly over 0 to 1.
     spread = (1 + np.tanh(0.85 * points)) / 2
     keys = hilbert_keys(spread * ((1 << _CELL_BITS) - 1), _CELL_BITS)
-    return pa.StructArray.from_arrays([ids, pa.array(keys)], ["ids", "key"])
+    return pa.StructArray.from_arrays([_converted(ids, ID_TYPE, narrow), keys], ["ids", "key"])
 
 
-def _id_bytes(token_id: int) -> bytes:
-    return np.array(token_id, ID_TYPE).tobytes()
+def _converted(ids: pa.Array, given: np.dtype, wanted: np.dtype) -> pa.Array:
+    offsets, data = text_bytes(ids)
+    return binaries(offsets // given.itemsize * wanted.itemsize, data.view(given).astype(wanted))

@@ -66,6 +66,10 @@ class Encoder(ABC):
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, without added special tokens, truncation or padding."""
 
+    @abstractmethod
+    def highest_id(self) -> int:
+        """The largest id that ``encode`` can give."""
+
     def lengths(self, texts: list[str]) -> list[int]:
         """How many ids ``encode`` gives each text."""
         return list(map(len, self.encode(texts)))
@@ -144,6 +148,9 @@ class _JsonEncoder(Encoder):
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._encodings(texts)]
 
+    def highest_id(self) -> int:
+        return max(self._tokenizer.get_vocab().values())
+
     def lengths(self, texts: list[str]) -> list[int]:
         return list(map(len, self._encodings(texts)))
 
@@ -207,6 +214,9 @@ class _PieceEncoder(Encoder):
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self._model.encode(texts, num_threads=1)
 
+    def highest_id(self) -> int:
+        return len(self._model) - 1
+
     def _token_enders(self) -> list[str]:
         pieces = self._model.id_to_piece(list(range(len(self._model))))
         return [] if any("▁" in piece.lstrip("▁") for piece in pieces) else [" "]

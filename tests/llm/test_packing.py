@@ -52,6 +52,11 @@ def test_ties_null_ids_and_repeated_rows(spark, tokenizer):
     assert len(ids_of([sequence])) == 8
 
 
+def test_ids_beyond_the_vocabulary_keep_their_value(spark, tokenizer):
+    pieces = pack_documents(documents(spark, ["a b c"]), tokenizer, 70_000, capacity=3)
+    assert ids_of(sorted(pieces.collect())) == [*library_encoder(TOKENIZER_FILE)("a b c"), 70_000]
+
+
 def test_no_documents_give_no_pieces(spark, tokenizer):
     assert pack_documents(documents(spark, []), tokenizer, 1).collect() == []
 
