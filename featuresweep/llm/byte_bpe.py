@@ -141,7 +141,7 @@ class Vocabulary:
         def merge_all(pieces: list[bytes]) -> list[bytes]:
             return [array("i", merge_bytes(piece, ranks)).tobytes() for piece in pieces]
 
-        return PieceMemory(merge_all, pa.binary())
+        return PieceMemory(merge_all)
 
     @cached_property
     def _top(self) -> int:

@@ -1,8 +1,9 @@
 """Batches of texts as Arrow and NumPy arrays, and column functions that work on such batches."""
 
 import math
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A task's working arrays are a few dozen times the size of the batch it is working on.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 19
 # Every text weighs this much more, for what is kept per text.
 _ROW_BYTES = 128
-# About 130 MB.
+# About 45 MB, with the slots.
 _REMEMBERED_PIECES = 800_000
+_SLOTS_PER_PIECE = 5
 _LONGEST_REMEMBERED = 32
 
 
@@ -97,23 +99,53 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class PieceMemory:
-    """Remembers what a function of a list gave for short pieces of text, such as words.
+    """Remembers the bytes that a function of a list gave for short pieces of text, such as words.
 
-    Most pieces of a batch were met in earlier ones. Frequent pieces turn up early, so a full
-    memory forgets its newest quarter.
+    Most pieces of a batch were met in earlier ones. They are kept in flat buffers, which take a
+    third of a dictionary's room, and found by the slot of their hash. Frequent pieces turn up
+    early, so a slot stays with its first piece, and a full memory forgets its newest quarter.
     """
 
-    def __init__(self, compute: Callable[[list], list], result_type: pa.DataType):
-        self._compute, self._result_type, self._known = compute, result_type, {}
+    def __init__(self, compute: Callable[[list], list[bytes]]):
+        self._compute, self._pieces, self._results = compute, _BinaryList(), _BinaryList()
+        self._places = np.full(_SLOTS_PER_PIECE * _REMEMBERED_PIECES, -1, np.int32)
 
     def __call__(self, pieces: pa.Array) -> pa.Array:
-        results = pa.array(list(map(self._known.get, as_objects(pieces))), self._result_type)
-        computed = []
-        for batch in map(as_objects, byte_batches(pieces.filter(results.is_null()))):
-            computed += (answers := self._compute(batch))
-            if len(self._known) > _REMEMBERED_PIECES:
-                for _ in range(_REMEMBERED_PIECES // 4):
-                    self._known.popitem()
-            pairs = zip(batch, answers)
-            self._known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED)
-        return pc.replace_with_mask(results, results.is_null(), pa.array(computed, results.type))
+        slots = hash_values(pieces) % len(self._places)
+        places = pa.array(found := self._places[slots], mask=found < 0)
+        is_new = pc.not_equal(self._pieces.take(places), pieces.cast(pa.binary())).fill_null(True)
+        new = pieces.filter(is_new)
+        answers = map(self._compute, map(as_objects, byte_batches(new)))
+        computed = pa.array(list(chain.from_iterable(answers)), pa.binary())
+        results = pc.replace_with_mask(self._results.take(places), is_new, computed)
+        self._remember(new, slots[is_new.to_numpy(zero_copy_only=False)], computed)
+        return results
+
+    def _remember(self, pieces: pa.Array, slots: np.ndarray, results: pa.Array) -> None:
+        if (kept := len(self._pieces)) > _REMEMBERED_PIECES:
+            kept = _REMEMBERED_PIECES * 3 // 4
+            self._places[self._places >= kept] = -1
+        is_short = pc.binary_length(pieces).to_numpy() <= _LONGEST_REMEMBERED
+        added = np.flatnonzero(is_short & (self._places[slots] < 0))
+        self._places[slots[added]] = kept + np.arange(len(added))
+        self._pieces.replace_from(kept, pieces.take(added))
+        self._results.replace_from(kept, results.take(added))
+
+
+class _BinaryList:
+    """The two buffers of an Arrow array of binaries, in a form that can grow in place."""
+
+    def __init__(self):
+        self._offsets, self._data = array("i", [0]), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    def take(self, places: pa.Array) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
+
+    def replace_from(self, place: int, values: pa.Array) -> None:
+        (offsets, data), start = text_bytes(values), self._offsets[place]
+        self._data[start:] = data.tobytes()
+        self._offsets[place:] = array("i", (start + offsets).tolist())

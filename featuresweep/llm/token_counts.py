@@ -4,8 +4,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from featuresweep.llm.sparse import run_sums
-from featuresweep.llm.texts import text_function
-from featuresweep.llm.vocabularies import Tokenizer
+from featuresweep.llm.texts import text_bytes, text_function
+from featuresweep.llm.vocabularies import LENGTH_TYPE, Tokenizer
 
 
 def token_count(text: Column | str, tokenizer: Tokenizer) -> Column:
@@ -23,7 +23,7 @@ def token_count(text: Column | str, tokenizer: Tokenizer) -> Column:
     def count(texts: pa.Array) -> pa.Array:
         encoder = tokenizer.load()
         pieces, bounds = encoder.cut(texts)
-        lengths = encoder.piece_lengths(pieces.dictionary).take(pieces.indices)
-        return pa.array(run_sums(lengths.to_numpy(), bounds))
+        _, lengths = text_bytes(encoder.piece_lengths(pieces.dictionary))
+        return pa.array(run_sums(lengths.view(LENGTH_TYPE)[pieces.indices.to_numpy()], bounds))
 
     return text_function(count, "bigint", text)

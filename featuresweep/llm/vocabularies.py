@@ -24,6 +24,7 @@ from featuresweep.llm.texts import PieceMemory, as_objects, binaries, text_bytes
 
 MAX_FILE_BYTES = 64 << 20
 ID_TYPE = np.dtype("<u4")
+LENGTH_TYPE = np.dtype("<i8")
 
 _SPACES, _PUNCTUATION = " \n", ".,!?;:"
 # The last but one byte, in UTF-8, of every white-space character outside ASCII and of U+2581,
@@ -100,8 +101,12 @@ class Encoder(ABC):
 
     @cached_property
     def piece_lengths(self) -> PieceMemory:
-        """Gives the number of tokens in each of some pieces."""
-        return PieceMemory(self.lengths, pa.int64())
+        """Gives the number of tokens in each of some pieces, as bytes of ``LENGTH_TYPE``."""
+
+        def packed(pieces: list[str]) -> list[bytes]:
+            return [n.to_bytes(LENGTH_TYPE.itemsize, "little") for n in self.lengths(pieces)]
+
+        return PieceMemory(packed)
 
     @cached_property
     def piece_ids(self) -> PieceMemory:
@@ -110,7 +115,7 @@ class Encoder(ABC):
         def packed(pieces: list[str]) -> list[bytes]:
             return [np.array(ids, ID_TYPE).tobytes() for ids in self.encode_pieces(pieces)]
 
-        return PieceMemory(packed, pa.binary())
+        return PieceMemory(packed)
 
     @abstractmethod
     def _token_enders(self) -> list[str]:

@@ -75,11 +75,19 @@ def test_batches_are_balanced_by_bytes_not_rows():
 
 def test_a_full_memory_forgets_but_stays_right(monkeypatch):
     monkeypatch.setattr(texts, "_REMEMBERED_PIECES", 40)
-    memory = texts.PieceMemory(lambda pieces: list(map(int, pieces)), pa.int64())
-    for start in range(0, 500, 5):
+    memory = texts.PieceMemory(lambda pieces: [bytes(int(piece)) for piece in pieces])
+    for start in [*range(0, 500, 5), *range(500, 0, -5)]:
         numbers = [0, *range(start, start + 9)]
-        assert memory(pa.array(map(str, numbers))).to_pylist() == numbers
-    assert len(memory._known) < 50
+        assert memory(pa.array(map(str, numbers))).to_pylist() == list(map(bytes, numbers))
+    assert len(memory._pieces) < 50
+
+
+def test_only_new_and_long_pieces_are_computed():
+    asked, long = [], b"x" * 40
+    memory = texts.PieceMemory(lambda pieces: asked.extend(pieces) or pieces)
+    for pieces in ([b"a", b"", long], [b"", b"b", b"a", long], [b"b"], []):
+        assert memory(pa.array(pieces, pa.binary())).to_pylist() == pieces
+    assert asked == [b"a", b"", long, b"b", long]
 
 
 def test_unknown_kinds_of_file_are_refused(spark):
