@@ -27,6 +27,9 @@ from featuresweep.sources.workspace import stage, write_table
 
 ShardTask = Callable[[pa.Table, pa.Table], pa.Table]
 
+# Every shard is sent its own copy of the counts that it needs, so shards are this much larger here.
+_SHARD_FACTOR = 4
+
 _COUNTS = "feature_index bigint, tallies array<struct<fold: int, label: int, devices: bigint>>"
 _SUMMARY = """classes array<string>, blocks array<string>, widths array<bigint>,
     powers array<double>, alpha double, rows array<array<bigint>>,
@@ -132,7 +135,8 @@ class NaiveBayes:
     ) -> DataFrame:
         """Run a task on each shard of the rows together with the counts that it needs."""
         spark = rows.sparkSession
-        n_shards, n_tasks = shard_count(spark, cells), task_count(spark, cells)
+        n_tasks = task_count(spark, cells)
+        n_shards = max(n_tasks, shard_count(spark, cells // _SHARD_FACTOR))
         shard = f"int(pmod(xxhash64(device_id), {n_shards})) AS shard"
         own_rows = rows.selectExpr("*", shard).repartitionById(n_tasks, "shard")
         own_counts = (

@@ -35,3 +35,14 @@ def test_arrays_survive_their_binary_forms():
     arrays = [np.arange(3, dtype=np.int32), np.zeros(0), np.arange(6.0).reshape(2, 3).T]
     for before, after in zip(arrays, unpack(pack(*arrays)), strict=True):
         np.testing.assert_array_equal(after, before, strict=True)
+
+
+def test_more_rows_make_more_shards_in_the_same_tasks(spark):
+    def index(batch):
+        return pack(batch["device_id"].to_numpy())
+
+    rows = spark.range(500).toDF("device_id")
+    tasks = sharding.indexed_shards(rows, index, 12).glom().collect()
+    assert [[number for number, _ in task] for task in tasks] == [[n] * 3 for n in range(4)]
+    ids = [unpack(payload)[0] for task in tasks for _, payload in task]
+    assert sorted(np.concatenate(ids)) == list(range(500))
