@@ -14,9 +14,10 @@ from featuresweep.functions.vectors import sparse_vector
 from featuresweep.learners import sharding
 from featuresweep.learners.boosting import histograms, search, training
 from featuresweep.learners.boosting.estimator import BoostedTreesClassifier
-from featuresweep.learners.boosting.fits import Fit
+from featuresweep.learners.boosting.fits import Fit, Rows, Run
 from featuresweep.learners.boosting.params import BoostingParams
 from featuresweep.learners.boosting.training import train
+from featuresweep.learners.boosting.trees import Forest
 from featuresweep.plans import boosted
 from tests.brute_force import boost
 from tests.compare import assert_same_rows
@@ -101,6 +102,21 @@ def test_a_task_stays_bounded_as_rows_and_fits_grow(data, n_fits, copies):
     assert n_shards > 1 and held / n_shards <= sharding.SHARD_CELLS
 
 
+def test_levels_read_only_drawn_entries_and_a_task_sends_each_cell_once(data):
+    params, rows = BoostingParams(1, 1, subsample=0.5, colsample_bylevel=0.25), dense(data)
+    run = Run({0: Fit(params)}, 1, data.n_rows, data.layout.width)
+    shards = [(0, Rows.index(batch)) for batch in data.rows.toArrow().to_batches(50)]
+    no_trees = {0: Forest.bare(0, 3, 1).rules()}
+    samples = list(run.samples(no_trees, run.first_states(Mock(value=no_trees), shards)))
+    offered = params.drawn_features(np.arange(data.layout.width), data.layout.width, 1, 0)
+    assert all(set(histograms.Shard(*index).features) <= set(offered) for _, index, *_ in samples)
+
+    ((_, (_, _, cells, sums)),) = run.histograms(0, {0: np.full((3, 1), -1)}, 1, samples)
+    gradients = (1 / 3 - (rows.y[:, None] == range(3))) * params.drawn_rows(rows.ids, 1)[:, None]
+    assert len(shards) > 1 and len(set(cells)) == len(cells) > 0
+    assert sums.real == pytest.approx((rows.x.T @ gradients).ravel()[cells], abs=1e-9)
+
+
 def test_a_stopped_fit_goes_on_from_its_stored_rounds(data, monkeypatch, forget_trees):
     grow = Mock(wraps=training._grow_trees, side_effect=[DEFAULT] * 3 + [OSError("made-up stop")])
     monkeypatch.setattr(training, "_grow_trees", grow)
