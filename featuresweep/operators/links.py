@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from featuresweep.functions.calendar import week_hour
 from featuresweep.functions.text import clean_category, words
 from featuresweep.operators.joins import lookup_join
+from featuresweep.session import widen_shuffles
 from featuresweep.sources.tables import Tables
 
+# App uses whose distinct events one task counts in memory.
+USES_PER_TASK = 250_000
+
 
 def first_rows(frame: DataFrame, key: str, order_by: str, *measures: Column) -> DataFrame:
     """The first row of each non-null key, with optional aggregates over all the key's rows.
@@ -49,6 +53,18 @@ def device_app_uses(tables: Tables) -> DataFrame:
     return app_uses(tables["device_events"].where("device_id IS NOT NULL"), tables["app_events"])
 
 
+def spread_uses(uses: DataFrame, n_uses: int, by: list[str]) -> DataFrame:
+    """Deal at most ``n_uses`` app uses by some columns into tasks of about ``USES_PER_TASK``.
+
+    Counting distinct events holds nearly every use in memory, so the number of tasks has to follow
+    the rows. So does that of the join before and the totals after, by ``widen_shuffles``.
+    """
+    spark, n_tasks = uses.sparkSession, -(-n_uses // USES_PER_TASK)
+    # Sorting a use for the join takes less than half the memory that counting it does.
+    widen_shuffles(spark, n_tasks // 2)
+    return uses.repartition(max(spark.sparkContext.defaultParallelism, n_tasks), *by)
+
+
 def device_apps(tables: Tables) -> DataFrame:
     """The distinct pairs of ``device_id`` and ``app_id``."""
     return device_app_uses(tables).select("device_id", "app_id").distinct()

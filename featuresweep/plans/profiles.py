@@ -20,7 +20,9 @@ def device_app_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     The app block keeps only whether a device has an app; this keeps how much and when. An app that
     one event lists twice counts once.
     """
-    uses = links.device_app_uses(TableFolder(spark, input_dir))
+    tables = TableFolder(spark, input_dir)
+    n_uses = tables["app_events"].count()
+    uses = links.spread_uses(links.device_app_uses(tables), n_uses, ["event_id", "app_id"])
     return uses.groupBy("device_id", "app_id").agg(
         F.count_distinct("event_id").alias("events"),
         F.min("event_time").alias("first_seen"),

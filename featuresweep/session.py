@@ -12,6 +12,8 @@ T = TypeVar("T")
 
 # Split a hot join key even if the next step then needs a shuffle of its own.
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# The partitions of a shuffle before adaptive execution merges the small ones.
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -53,6 +55,17 @@ def job(function: Callable[..., T]) -> Callable[..., T]:
     return run
 
 
+def widen_shuffles(spark: SparkSession, n_partitions: int) -> None:
+    """Let the session's shuffles start from at least this many partitions.
+
+    Unlike ``repartition``, this leaves adaptive execution free to split a join's hot keys, and to
+    merge the partitions again for smaller tables. The number is never lowered.
+    """
+    current = spark.conf.get(INITIAL_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_partitions > int(current):
+        spark.conf.set(INITIAL_PARTITIONS, n_partitions)
+
+
 def concurrently(
     spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from featuresweep.operators import links
 from featuresweep.session import SPLIT_HOT_KEYS
 from featuresweep.sources.tables import read_table
 from tests.statements import JOBS, assert_matches_sql
@@ -86,3 +87,19 @@ def test_auc_needs_no_range_shuffle(plans):
 @pytest.mark.parametrize("name", ["bayes_sweep", "boosted_root_splits"])
 def test_learners_send_nothing_through_a_single_task(plans, as_if_large, name):
     assert not re.findall("Cartesian|NestedLoop|SinglePartition", plans(name))
+
+
+def shuffle_widths(spark, tmp_path, monkeypatch, name: str) -> set[int]:
+    """Check a job on 400 app uses, 20 to a task, and return its last plan's partitions."""
+    monkeypatch.setattr(links, "USES_PER_TASK", 20)
+    tables = odd_tables()
+    uses = [(event[0], app % 7) for event in tables["device_events"][:40] for app in range(10)]
+    folder = write_tables(tmp_path, tables | {"app_events": uses})
+    result = JOBS[name](spark.newSession(), folder)
+    widths = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan_of(result))
+    assert_matches_sql(name, result, folder)
+    return set(map(int, widths))
+
+
+def test_pairs_are_joined_and_counted_in_tasks_that_follow_the_rows(spark, tmp_path, monkeypatch):
+    assert shuffle_widths(spark, tmp_path, monkeypatch, "device_app_pairs") == {10, 20}
