@@ -43,6 +43,11 @@ class Load:
         """The name under which a table records the load."""
         return f"{self.first_day}_{self.until.isoformat().replace(':', '')}_{self.last_day_events}"
 
+    def app_events(self, tables: Tables) -> DataFrame:
+        """The app events in the load's range of ids."""
+        in_range = F.col("event_id").between(self.lowest_id, self.highest_id)
+        return tables["app_events"].where(in_range)
+
     def app_uses(self, tables: Tables) -> DataFrame:
         """The app uses of the load's days, with their ``day`` and whether the event ``is_new``.
 
@@ -51,8 +56,7 @@ class Load:
         events = tables["device_events"].where(_received(self.first_day, self.until))
         is_new = f"received_at > TIMESTAMP_NTZ '{self.after}'" if self.after else "true"
         dated = events.selectExpr("*", "to_date(received_at) AS day", f"{is_new} AS is_new")
-        in_range = F.col("event_id").between(self.lowest_id, self.highest_id)
-        return links.app_uses(dated, tables["app_events"].where(in_range))
+        return links.app_uses(dated, self.app_events(tables))
 
 
 def pending_loads(
@@ -112,9 +116,9 @@ def incremental_feature_refresh(
         merge={"events": F.sum, "first_day": F.min, "last_day": F.max, "days": F.sum},
     )
     for load in pending_loads(table, tables["device_events"], n_loads, through_day):
+        uses = load.app_uses(tables).where("device_id IS NOT NULL")
         daily = (
-            load.app_uses(tables)
-            .where("device_id IS NOT NULL")
+            links.spread_uses(uses, load.app_events(tables).count(), [*table.key, "day"])
             .groupBy(*table.key, "day")
             .agg(
                 F.expr("count(DISTINCT IF(is_new, event_id, NULL)) AS events"),

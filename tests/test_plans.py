@@ -103,3 +103,8 @@ def shuffle_widths(spark, tmp_path, monkeypatch, name: str) -> set[int]:
 
 def test_pairs_are_joined_and_counted_in_tasks_that_follow_the_rows(spark, tmp_path, monkeypatch):
     assert shuffle_widths(spark, tmp_path, monkeypatch, "device_app_pairs") == {10, 20}
+
+
+def test_loads_are_merged_in_tasks_that_follow_the_rows(spark, tmp_path, monkeypatch):
+    widths = shuffle_widths(spark, tmp_path, monkeypatch, "incremental_feature_refresh")
+    assert min(widths) > int(spark.conf.get("spark.sql.shuffle.partitions"))
