@@ -117,6 +117,25 @@ def test_levels_read_only_drawn_entries_and_a_task_sends_each_cell_once(data):
     assert sums.real == pytest.approx((rows.x.T @ gradients).ravel()[cells], abs=1e-9)
 
 
+def test_a_sample_leaves_out_rows_without_drawn_features_but_the_roots_count_them(data):
+    params, rows = BoostingParams(1, 1, subsample=0.5, colsample_bylevel=0.05), dense(data)
+    run = Run({0: Fit(params)}, 1, data.n_rows, data.layout.width)
+    (batch,) = data.rows.toArrow().combine_chunks().to_batches()
+    no_trees = {0: Forest.bare(0, 3, 1).rules()}
+    states = run.first_states(Mock(value=no_trees), [(0, Rows.index(batch))])
+    ((_, index, *_, roots),) = run.samples(no_trees, states)
+    offered = params.drawn_features(np.arange(data.layout.width), data.layout.width, 1, 0)
+    drawn = params.drawn_rows(rows.ids, 1)
+    assert histograms.Shard(*index).n_rows == rows.x[drawn][:, offered].any(1).sum() < drawn.sum()
+    assert roots.real == pytest.approx(drawn.sum() / 3 - np.bincount(rows.y[drawn]))
+    assert roots.imag == pytest.approx(drawn.sum() * 4 / 9)
+
+
+def test_rounds_that_draw_hardly_any_rows_match_brute_force(data):
+    params = BoostingParams(3, 2, subsample=0.004, colsample_bylevel=0.01)
+    assert_same_rows(*nodes_of(data, [Fit(params)]), boost(dense(data), params)[0])
+
+
 def test_a_stopped_fit_goes_on_from_its_stored_rounds(data, monkeypatch, forget_trees):
     grow = Mock(wraps=training._grow_trees, side_effect=[DEFAULT] * 3 + [OSError("made-up stop")])
     monkeypatch.setattr(training, "_grow_trees", grow)
