@@ -18,6 +18,8 @@ from featuresweep.learners.boosting.fits import Fit, Rows, Run
 from featuresweep.learners.boosting.params import BoostingParams
 from featuresweep.learners.boosting.training import train
 from featuresweep.learners.boosting.trees import Forest
+from featuresweep.learners.dataset import Dataset
+from featuresweep.operators.matrix import Layout
 from featuresweep.plans import boosted
 from tests.brute_force import boost
 from tests.compare import assert_same_rows
@@ -136,6 +138,25 @@ def test_rounds_that_draw_hardly_any_rows_match_brute_force(data):
     assert_same_rows(*nodes_of(data, [Fit(params)]), boost(dense(data), params)[0])
 
 
+def test_features_with_too_few_holders_are_not_summed_but_two_even_rows_still_split(
+    spark, monkeypatch
+):
+    indices = "array(id, 600 + id DIV 2) AS indices"
+    matrix = spark.range(600).selectExpr("id AS device_id", "int(id < 200) AS target", indices)
+    data = Dataset.from_matrix(matrix, Layout.of({"all": 900}), "target", "device_id")
+    params, summed = BoostingParams(2, 2, reg_alpha=0), []
+
+    def record(samples, *arguments, grow=training._grow_trees):
+        shards = [histograms.Shard(*index) for _, index, *_ in samples.collect()]
+        summed.append({feature for shard in shards for feature in shard.features})
+        return grow(samples, *arguments)
+
+    monkeypatch.setattr(training, "_grow_trees", record)
+    (nodes,) = nodes_of(data, [Fit(params)])
+    assert_same_rows(nodes, boost(dense(data), params)[0])
+    assert len(nodes) > 4 and summed == [set(range(600, 900)), set()]
+
+
 def test_a_stopped_fit_goes_on_from_its_stored_rounds(data, monkeypatch, forget_trees):
     grow = Mock(wraps=training._grow_trees, side_effect=[DEFAULT] * 3 + [OSError("made-up stop")])
     monkeypatch.setattr(training, "_grow_trees", grow)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from featuresweep.learners import sharding
-from featuresweep.learners.numeric import pack, unpack
+from featuresweep.learners.numeric import byte_planes, from_byte_planes, pack, unpack
 
 
 @settings(deadline=None, database=None)
@@ -37,6 +37,12 @@ def test_arrays_survive_their_binary_forms():
         np.testing.assert_array_equal(after, before, strict=True)
 
 
+def test_numbers_survive_their_byte_planes():
+    for numbers in (np.array([3, -(2**40)]), np.array([0.1 - 2j]), np.zeros(0, complex)):
+        restored = from_byte_planes(byte_planes(numbers), numbers.dtype)
+        np.testing.assert_array_equal(restored, numbers, strict=True)
+
+
 def test_more_rows_make_more_shards_in_the_same_tasks(spark):
     def index(batch):
         return pack(batch["device_id"].to_numpy())
