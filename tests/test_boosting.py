@@ -1,5 +1,6 @@
 """Boosted trees against a plain recursive version on dense arrays."""
 
+import tracemalloc
 from dataclasses import replace
 from unittest.mock import DEFAULT, Mock
 
@@ -14,7 +15,7 @@ from featuresweep.functions.vectors import sparse_vector
 from featuresweep.learners import sharding
 from featuresweep.learners.boosting import histograms, search, training
 from featuresweep.learners.boosting.estimator import BoostedTreesClassifier
-from featuresweep.learners.boosting.fits import Fit, Rows, Run
+from featuresweep.learners.boosting.fits import Fit, Rows, Run, _added_up
 from featuresweep.learners.boosting.params import BoostingParams
 from featuresweep.learners.boosting.training import train
 from featuresweep.learners.boosting.trees import Forest
@@ -157,6 +158,18 @@ def test_features_with_too_few_holders_are_not_summed_but_two_even_rows_still_sp
     assert len(nodes) > 4 and summed == [set(range(600, 900)), set()]
 
 
+def test_wide_histograms_are_added_up_without_piling_up():
+    cells = np.arange(200_000)
+    parts = ((0, (1, cells[at:] * 3, np.full(len(cells) - at, 1 + 2j))) for at in range(19, -1, -1))
+    tracemalloc.start()
+    ((_, roots, found, sums),) = _added_up(parts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert roots == 20 and np.array_equal(found, cells * 3)
+    assert np.array_equal(sums, (cells + 1).clip(max=20) * (1 + 2j))
+    assert peak < 10 * (found.nbytes + sums.nbytes)
+
+
 def test_a_stopped_fit_goes_on_from_its_stored_rounds(data, monkeypatch, forget_trees):
     grow = Mock(wraps=training._grow_trees, side_effect=[DEFAULT] * 3 + [OSError("made-up stop")])
     monkeypatch.setattr(training, "_grow_trees", grow)
