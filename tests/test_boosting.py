@@ -183,6 +183,17 @@ def test_a_stopped_fit_goes_on_from_its_stored_rounds(data, monkeypatch, forget_
     assert grow.call_count == 2
 
 
+def test_a_search_on_many_rows_refits_only_its_winner(data, monkeypatch, forget_trees):
+    candidates = [BoostingParams(1, 1, rate) for rate in (0.01, 0.5, 0.02)]
+    grow = Mock(wraps=training._grow_trees)
+    monkeypatch.setattr(training, "_grow_trees", grow)
+    monkeypatch.setattr(search, "IDLE_CELLS", data.cells // 100)
+    result = search.grid_search(data, candidates)
+    assert [len(call.args[2]) for call in grow.call_args_list] == [3 * len(data.fold_sizes), 1]
+    assert result.best == 1
+    assert_same_rows(result.model.nodes.collect(), boost(dense(data), candidates[1])[0])
+
+
 def test_held_out_labels_do_not_reach_the_model(data):
     relabelled = replace(data, rows=data.rows.withColumn("label", F.expr("IF(fold = 1, 0, label)")))
     assert relabelled.fingerprint != data.fingerprint
