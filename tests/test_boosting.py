@@ -5,6 +5,7 @@ from dataclasses import replace
 from unittest.mock import DEFAULT, Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.ml import Pipeline, PipelineModel
@@ -170,6 +171,29 @@ def test_wide_histograms_are_added_up_without_piling_up():
     assert peak < 10 * (found.nbytes + sums.nbytes)
 
 
+@pytest.mark.parametrize("room, in_parts", [(10_000, False), (50, True)])
+def test_shards_are_summed_in_one_table_that_is_drained_when_full(room, in_parts):
+    rng = np.random.default_rng(3)
+    x, above = rng.random((600, 90)) < rng.random(90) ** 6, rng.integers(90, size=(3, 2))
+    pairs = rng.integers(-9, 9, (3, 600)) + 1j * rng.integers(1, 9, (3, 600))
+    table, parts = histograms.Histogram(above, room), []
+    for rows in np.split(np.arange(600), 3):
+        shard = histograms.Shard.of(pa.array([np.flatnonzero(row) for row in x[rows]]))
+        parts += table.add(shard, shard.features % 4 > 0, pairs[:, rows])
+    assert bool(parts) == in_parts and all(len(cells) <= 2 * room for cells, _ in parts)
+
+    inside = np.stack([~x[:, above[:, 1]], x[:, above[:, 1]]], axis=2)
+    expected = np.einsum("rf,cr,rcp->fcp", x * (np.arange(90) % 4 > 0), pairs, inside).ravel()
+    cells, sums = sharding.FeatureSums.total(*parts, table.drain())
+    assert np.array_equal(cells, np.flatnonzero(expected)) and np.array_equal(sums, expected[cells])
+
+
+def test_trees_are_the_same_when_tables_hold_one_feature(data, monkeypatch, forget_trees):
+    params = replace(SAMPLED, n_estimators=1)
+    monkeypatch.setattr("featuresweep.learners.boosting.fits._TABLE_CELLS", 1)
+    assert_same_rows(*nodes_of(data, [Fit(params)]), boost(dense(data), params)[0])
+
+
 def test_a_stopped_fit_goes_on_from_its_stored_rounds(data, monkeypatch, forget_trees):
     grow = Mock(wraps=training._grow_trees, side_effect=[DEFAULT] * 3 + [OSError("made-up stop")])
     monkeypatch.setattr(training, "_grow_trees", grow)
